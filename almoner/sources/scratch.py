@@ -32,10 +32,10 @@ def _single_machine_root() -> str:
     return tempfile.mkdtemp(prefix="almoner-")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a fresh folder. It lasts until the enclosing ``scratch_scope`` ends, if there is one."""
+def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+    """A fresh folder. It lasts until the enclosing ``scratch_scope`` ends, if there is one."""
     folders = _scope.get() or OwnFolders(scratch_root(spark))
-    return folders.new(purpose).path
+    return folders.new(purpose)
 
 
 @contextmanager
@@ -53,6 +53,6 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table now and return it as read back, so that its several users do not each compute it."""
     spark = frame.sparkSession
-    path = scratch_folder(spark, "table")
+    path = scratch_folder(spark, "table").path
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

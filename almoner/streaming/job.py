@@ -12,9 +12,9 @@ from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import SCHEMAS
 
 
-def landing_stream(spark: SparkSession, table: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+def landing_stream(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of one kind of export, as they appear in a folder."""
-    return spark.readStream.schema(SCHEMAS[table]).options(maxFilesPerTrigger=files_per_batch or 1000).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 class StreamJob(ABC):

@@ -40,8 +40,8 @@ def parse_amount(text: Column) -> Column:
 
 def parse_year(text: Column) -> Column:
     """A plain number cut to a whole year from 0 to 9999. Spreadsheets export years as ``2019.0``."""
-    year = plain_number(text).try_cast("int")
-    return F.when(year.between(0, 9999), year)
+    year = F.call_function("div", plain_number(text), F.lit(1))
+    return F.when(year.between(0, 9999), year).cast("int")
 
 
 def parse_count(text: Column) -> Column:

@@ -37,7 +37,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored tables up to date with one micro-batch."""
+        """Bring the stored tables up to date with one micro-batch, ``table`` last."""
 
     def result(self) -> DataFrame:
         """The result for everything processed so far."""
@@ -45,7 +45,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. The job looks for input ``every`` so often, or else ends once it has caught up."""
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=(self.location / "checkpoint").path)
 
@@ -53,6 +53,13 @@ class StreamJob(ABC):
         """Process all input that has arrived, and stop."""
         self.start(*streams).awaitTermination()
 
+    def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.table.has(batch_id):
+            # Spark saves the state of stateful steps only when their output is consumed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.apply(batch, batch_id)
+
 
 class RunningTotals(StreamJob):
     """A job whose table holds counts and sums per key."""

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -83,3 +84,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in previous.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
+    """A result for numerical checks, with decimals as floats."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    return table.to_pandas().astype({field.name: float for field in table.schema if pa.types.is_decimal(field.type)})

@@ -93,7 +93,7 @@ def _update_contacts(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _backfill_personas(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write or replace years of the persona history."""
-    backfill_history(read_ledger(spark, args.tables), args.years, args.store)
+    backfill_history(read_ledger(spark, args.tables), args.years, Location(spark, args.store))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

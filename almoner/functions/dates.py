@@ -3,21 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO = r"\A *+[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
+_ISO = r"\A *+[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\z|[ T])"
 _MONTH_DAY_YEAR = r"\A *+([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *+\z"
 
 
-def parse_date(text: Column, first_year: int = 1, last_year: int = 9999) -> Column:
+def parse_date(text: Column) -> Column:
     """The date in ``2024-03-09`` (any time of day after it is ignored) or in ``3/9/2024``.
 
-    Other text, a day that does not exist and a year outside the given range give null.
+    Other text and days that do not exist give null.
     """
-    trimmed = F.trim(text)
-
-    def year_fits(position: int) -> Column:
-        return F.substring(trimmed, position, 4).between(f"{first_year:04d}", f"{last_year:04d}")
-
-    iso = F.when(text.rlike(_ISO) & year_fits(1), F.substring(trimmed, 1, 10)).when(
-        text.rlike(_MONTH_DAY_YEAR) & year_fits(-4), F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    )
-    return iso.try_cast("date")
+    reordered = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    return F.when(text.rlike(_ISO), text).when(text.rlike(_MONTH_DAY_YEAR), reordered).try_cast("date")

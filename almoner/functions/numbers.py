@@ -1,4 +1,8 @@
-"""Read numbers from hand-entered text. Text that cannot be read gives null and never stops a job."""
+"""Read numbers from hand-entered text. Text that cannot be read gives null and never stops a job.
+
+Text is matched before it is cast: Spark's casts accept more than these rules do, and a failing ``try_cast``
+throws internally, which costs as much as reading dozens of good values.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,8 +24,8 @@ def plain_number(text: Column, decimal_type: str = _FINE) -> Column:
     digits = F.regexp_extract(text, _PLAIN, 1)
     # A decimal cast would spell out all the zeros of 1e-999999999, so the magnitude is checked first.
     magnitude = F.abs(digits.try_cast("double"))
-    tamed = F.when(text.rlike(_BARE), text).when(magnitude < 1e-39, "0").when(magnitude < 1e39, digits)
-    return tamed.try_cast(decimal_type)
+    tamed = F.when(magnitude < 1e-39, "0").when(magnitude < 1e39, digits)
+    return F.when(text.rlike(_BARE), text).when(text.rlike(_PLAIN), tamed).try_cast(decimal_type)
 
 
 def parse_amount(text: Column) -> Column:
@@ -34,14 +38,15 @@ def parse_amount(text: Column) -> Column:
     return (
         F.when(text.rlike(_BARE), text.try_cast(MONEY))
         .when(text.rlike(_PLAIN), plain_number(text, MONEY))
-        .otherwise(F.regexp_extract(undecorated, _BARE, 0).try_cast(MONEY))
+        .otherwise(F.get(F.regexp_extract_all(undecorated, F.lit(_BARE), 0), 0).try_cast(MONEY))
     )
 
 
 def parse_year(text: Column) -> Column:
     """A plain number cut to a whole year from 0 to 9999. Spreadsheets export years as ``2019.0``."""
     year = F.call_function("div", plain_number(text), F.lit(1))
-    return F.when(year.between(0, 9999), year).cast("int")
+    unusual = F.when(year.between(0, 9999), year).cast("int")
+    return F.when(text.rlike(r"\A[0-9]{4}\z"), text.cast("int")).otherwise(unusual)
 
 
 def parse_count(text: Column) -> Column:

@@ -15,13 +15,11 @@ _SAMPLE_FRACTION = 0.01
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a large table to one that has few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
-    A dimension within the session's broadcast limit is joined without shuffling the facts. A larger one is
-    joined on a salted key, which spreads the facts of each hot key, null included, over all tasks.
+    If either side is within the session's broadcast limit, Spark's own join is left alone. Otherwise the join
+    key is salted, which spreads the facts of each hot key, null included, over all tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-    hot = [] if fits_broadcast(facts) else hot_keys(facts, keys)
+    hot = [] if fits_broadcast(dimension) or fits_broadcast(facts) else hot_keys(facts, keys)
     if not hot:
         return facts.join(dimension, keys, how)
     salts = shuffle_partitions(facts)

@@ -1,10 +1,14 @@
 """Lloyd's k-means from given starting groups, which MLlib's DataFrame estimator cannot be seeded with."""
 
 from collections.abc import Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.joins import with_scalars
+
 Centres = dict[str, tuple[float, ...]]
 
 
@@ -42,14 +46,18 @@ def _centres(points: DataFrame, group: str, coordinates: Sequence[str]) -> Centr
 
 
 def _assign(points: DataFrame, centres: Centres, coordinates: Sequence[str]) -> DataFrame:
+    """The centres come in as data and not as literals, so every iteration reuses the same compiled code."""
     names = sorted(centres)
-    squares = (
-        " + ".join(f"({axis} - {at!r}D) * ({axis} - {at!r}D)" for axis, at in zip(coordinates, centres[name]))
-        for name in names
-    )
-    first_smallest = F.expr("CAST(array_position(_squares, array_min(_squares)) AS INT)")
-    return points.selectExpr("*", f"array({', '.join(squares)}) AS _squares").select(
-        *points.columns,
-        F.element_at(F.lit(names), first_smallest).alias("nearest"),
-        F.expr("sqrt(array_min(_squares)) AS distance"),
+    flat = [at for name in names for at in centres[name]]
+    one_row = points.sparkSession.createDataFrame(pa.table({"_names": [names], "_at": [flat]}))
+    gaps = [f"({axis} - _at[{index}])" for index, axis in enumerate([*coordinates] * len(names))]
+    squares = (" + ".join(f"{gap} * {gap}" for gap in centre) for centre in batched(gaps, len(coordinates)))
+    return (
+        with_scalars(points, one_row)
+        .selectExpr("*", f"array({', '.join(squares)}) AS _squares")
+        .selectExpr(
+            *points.columns,
+            "_names[array_position(_squares, array_min(_squares)) - 1] AS nearest",
+            "sqrt(array_min(_squares)) AS distance",
+        )
     )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from almoner.sources.scratch import materialize
 
-# Up to this many states, the transition matrix (at most 32 MB) is inverted directly.
-DENSE_STATE_LIMIT = 2000
+# Up to this many states, the transition matrix (at most a million counts) is inverted directly.
+DENSE_STATE_LIMIT = 1000
 
 _NEGLIGIBLE = 1e-13
 

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import ratio
 from almoner.plans.donors.personas import NO_PERSONA, assign_personas
 from almoner.plans.donors.profile import value_donors
-from almoner.sources.scratch import materialize
+from almoner.sources.locations import Location
 
 HISTORY_SCHEMA = "account_id string, amount_total decimal(28,2), dormancy_years int, persona string, as_of_year int"
 _COLUMNS = ("as_of_year", "account_id", "amount_total", "dormancy_years", "persona")
@@ -29,25 +29,27 @@ def persona_history(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
     return assign_personas(value_donors(standings), per=["as_of_year"]).select(*_COLUMNS)
 
 
-def backfill_history(ledger: DataFrame, years: Sequence[int], path: str) -> None:
+def backfill_history(ledger: DataFrame, years: Sequence[int], table: Location) -> None:
     """Write the given years into a table partitioned by year. Its other years are left as they are."""
-    history = materialize(persona_history(ledger, years))
-    history.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="as_of_year")
-    # A dynamic overwrite does not touch a year for which there are no donors any more.
-    filled = {row.as_of_year for row in history.select("as_of_year").distinct().collect()}
-    for year in set(years) - filled:
-        history.drop("as_of_year").limit(0).write.parquet(f"{path}/as_of_year={year}", "overwrite")
+    partitions = [table / f"as_of_year={year}" for year in years]
+    files_before = [partition.glob("*") for partition in partitions]
+    writer = persona_history(ledger, sorted(set(years))).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(table.path, "overwrite", partitionBy="as_of_year")
+    # A dynamic overwrite passes over a year that has no donors any more.
+    for partition, files in zip(partitions, files_before):
+        if partition.glob("*") == files:
+            read_history(table).drop("as_of_year").limit(0).write.parquet(partition.path, "overwrite")
 
 
-def read_history(spark: SparkSession, path: str) -> DataFrame:
+def read_history(table: Location) -> DataFrame:
     """The table that ``backfill_history`` writes."""
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*_COLUMNS)
+    return table.spark.read.schema(HISTORY_SCHEMA).parquet(table.path).select(*_COLUMNS)
 
 
 def persona_migration(history: DataFrame, from_year: int, to_year: int) -> DataFrame:
     """How many accounts went from each persona to each other, and what share of the former that is."""
 
-    def persona_in(year: int):
+    def persona_in(year: int) -> Column:
         return F.coalesce(F.max(F.when(F.col("as_of_year") == year, F.col("persona"))), F.lit(NO_PERSONA))
 
     moves = (

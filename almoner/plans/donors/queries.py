@@ -118,10 +118,10 @@ def persona_kmeans_refinement(
 
 def persona_history(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Every donor's persona at the end of each of the last six years, backfilled into a table by year."""
-    path = scratch_folder(spark, "persona-history").path
+    table = scratch_folder(spark, "persona-history")
     years = range(as_of_year - _HISTORY_YEARS + 1, as_of_year + 1)
-    history.backfill_history(read_ledger(spark, data_dir), years, path)
-    return history.read_history(spark, path)
+    history.backfill_history(read_ledger(spark, data_dir), years, table)
+    return history.read_history(table)
 
 
 def persona_migration(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:

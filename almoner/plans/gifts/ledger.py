@@ -8,18 +8,9 @@ from almoner.functions.numbers import parse_amount, plain_number
 from almoner.sources.tables import read_table
 
 # Close dates outside these years are taken for typing errors.
-FIRST_CLOSE_YEAR = 1678
-LAST_CLOSE_YEAR = 2261
+_PLAUSIBLE = "close_date BETWEEN DATE '1678-01-01' AND DATE '2261-12-31'"
 
-
-def amount() -> Column:
-    """The raw ``amount`` column as money."""
-    return parse_amount(F.col("amount")).alias("amount")
-
-
-def close_date() -> Column:
-    """The raw ``close_date`` column as a date."""
-    return parse_date(F.col("close_date"), FIRST_CLOSE_YEAR, LAST_CLOSE_YEAR).alias("close_date")
+_PARSERS = {"amount": parse_amount, "close_date": parse_date}
 
 
 def is_closed() -> Column:
@@ -28,18 +19,19 @@ def is_closed() -> Column:
     return F.coalesce(probability.isin("100%", "100") | (plain_number(probability) == 100), F.lit(False))
 
 
-def with_year_and_month(dated: DataFrame) -> DataFrame:
-    return dated.selectExpr("*", "year(close_date) AS year", "month(close_date) AS month")
-
-
 def parse_ledger(opportunities: DataFrame) -> DataFrame:
-    """Every opportunity with ``amount`` and ``close_date`` typed, plus that date's ``year`` and ``month``.
+    """Type whichever of ``amount`` and ``close_date`` are present, and add that date's ``year`` and ``month``.
 
-    The two values come out of a one-row generator. Filters on them then test the parsed value instead of
-    parsing again, while filters on the other columns still reach the scan.
+    The parsed values come out of a one-row generator. Filters on them then test the value instead of parsing
+    again, while filters on the other columns still reach the scan.
     """
-    others = [name for name in opportunities.columns if name not in ("amount", "close_date")]
-    return with_year_and_month(opportunities.select(*others, F.inline(F.array(F.struct(amount(), close_date())))))
+    others = [name for name in opportunities.columns if name not in _PARSERS]
+    parsed = [parse(F.col(name)).alias(name) for name, parse in _PARSERS.items() if name in opportunities.columns]
+    ledger = opportunities.select(*others, F.inline(F.array(F.struct(*parsed))))
+    if "close_date" not in opportunities.columns:
+        return ledger
+    day = F.expr(f"if({_PLAUSIBLE}, close_date, NULL)")
+    return ledger.withColumns({"close_date": day, "year": F.year(day), "month": F.month(day)})
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

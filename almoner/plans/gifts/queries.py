@@ -9,13 +9,12 @@ from almoner.sources.tables import read_table
 
 def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity's amount as exact money, null where its text cannot be read."""
-    return read_table(spark, data_dir, "opportunities").select("row_no", ledger.amount())
+    return ledger.parse_ledger(read_table(spark, data_dir, "opportunities").select("row_no", "amount"))
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity's close date with its year and month, null where its text cannot be read."""
-    dated = read_table(spark, data_dir, "opportunities").select("row_no", ledger.close_date())
-    return ledger.with_year_and_month(dated)
+    return ledger.parse_ledger(read_table(spark, data_dir, "opportunities").select("row_no", "close_date"))
 
 
 def closed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Sketches and sets are kept per campaign or contact; the default gives up hashing after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
-    # Recording the Python line of every column expression doubles the time it takes to build a plan.
+    # Recording the Python line of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -24,3 +25,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Under ``spark-submit``, leave ``master`` out."""
     builder = SparkSession.builder.appName("almoner").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those SQL settings that the session has no value of its own for."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -24,12 +24,13 @@ def scratch_root(spark: SparkSession) -> Location:
         return Location(spark, configured) / f"almoner-{spark.sparkContext.applicationId}"
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return Location(spark, _single_machine_root())
+    return Location(spark, f"file://{_single_machine_root().name}")
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="almoner-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    """Made once, and gone when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="almoner-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:

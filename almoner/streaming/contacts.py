@@ -1,10 +1,12 @@
 """What each contact does, from the stream of email activity."""
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.joins import lookup
 from almoner.plans.campaigns.events import CLICKED, OPENED, SENT, UNSUBSCRIBED, has_activity
 from almoner.sources.locations import Location
 from almoner.sources.stored_table import StoredTable
@@ -54,53 +56,49 @@ class ContactSessions(StreamJob):
 class SuppressionList(StreamJob):
     """The contacts who have unsubscribed: when they first did, and how many campaigns were sent after that.
 
-    An unsubscribe may arrive after the mail that followed it, so each batch's latest send per contact and
-    campaign is logged. Only listed contacts who occur in the batch are recounted from that log.
+    New sends are checked against the list. An unsubscribe may arrive after the mail that followed it, so sends
+    are also logged, and new unsubscribes are checked against the part of that log that is later than they are.
     """
 
     key = ("contact_id",)
 
     def __init__(self, location: Location):
         super().__init__(location)
-        self._log = StoredTable(location / "mailing_log")
+        self._sends = StoredTable(location / "sends")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(has_activity(SENT, UNSUBSCRIBED)).where("contact_id IS NOT NULL")
         return relevant.select("contact_id", "campaign_id", "activity", "activity_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.append(
-            batch_id,
-            batch.groupBy("contact_id", "campaign_id").agg(
-                F.max(F.when(has_activity(SENT), F.col("activity_at"))).alias("sent_at"),
-                F.bool_or(has_activity(UNSUBSCRIBED)).alias("unsubscribed"),
-                F.min(F.when(has_activity(UNSUBSCRIBED), F.col("activity_at"))).alias("unsubscribed_at"),
-            ),
-        )
-        arrived = self._log.read_batch(batch_id)
-        affected = arrived.where("unsubscribed").select("contact_id")
+        sends = batch.where(has_activity(SENT)).selectExpr("contact_id", "campaign_id", "activity_at AS sent_at")
+        self._sends.append(batch_id, sends)
+
+        unsubscribes = batch.where(has_activity(UNSUBSCRIBED))
+        leaving = unsubscribes.groupBy("contact_id").agg(F.min("activity_at").alias("unsubscribed_at"))
+        # As a literal, this bound lets the scan skip the log's older files.
+        since = F.lit(unsubscribes.agg(F.to_date(F.min("activity_at"))).first()[0]).cast("timestamp_ntz")
+        entries = [
+            leaving.withColumn("mailed_after", F.array().cast("array<string>")),
+            _mailed_after(self._sends.read().where(F.col("sent_at") >= since), leaving),
+        ]
         if self.table.batch_ids:
-            affected = affected.union(arrived.select("contact_id").join(self.table.read(), "contact_id", "semi"))
-        history = self._log.read().join(affected.distinct(), "contact_id", "semi")
-        self.table.merge(batch_id, _count_sends_after(history), _most_complete)
+            entries.append(_mailed_after(self._sends.read_batch(batch_id), self.table.read()))
+        self.table.merge(batch_id, reduce(DataFrame.union, entries), _unite_entries)
 
+    def result(self) -> DataFrame:
+        return self.table.read().selectExpr("contact_id", "unsubscribed_at", "bigint(size(mailed_after)) AS sends_after")
 
-def _count_sends_after(history: DataFrame) -> DataFrame:
-    per_campaign = history.groupBy("contact_id", "campaign_id").agg(
-        F.max("sent_at").alias("sent_at"), F.min("unsubscribed_at").alias("unsubscribed_at")
-    )
-    return (
-        per_campaign.withColumn("left_at", F.min("unsubscribed_at").over(Window.partitionBy("contact_id")))
-        .groupBy("contact_id")
-        .agg(
-            F.min("left_at").alias("unsubscribed_at"),
-            F.expr("count(campaign_id) FILTER (WHERE sent_at > left_at) AS sends_after"),
-        )
-    )
+
+def _mailed_after(sends: DataFrame, listed: DataFrame) -> DataFrame:
+    matched = lookup(sends, listed.select("contact_id", "unsubscribed_at"), "contact_id", "inner")
+    late = matched.where("sent_at > unsubscribed_at").groupBy("contact_id", "unsubscribed_at")
+    return late.agg(F.collect_set("campaign_id").alias("mailed_after"))
 
 
-def _most_complete(entries: DataFrame) -> DataFrame:
-    """More events can only move the time back and the count up."""
+def _unite_entries(entries: DataFrame) -> DataFrame:
+    """Mail after any unsubscribe is also after the first, so the sets, at most four per contact, only grow."""
     return entries.groupBy("contact_id").agg(
-        F.min("unsubscribed_at").alias("unsubscribed_at"), F.max("sends_after").alias("sends_after")
+        F.min("unsubscribed_at").alias("unsubscribed_at"),
+        F.array_distinct(F.flatten(F.collect_list("mailed_after"))).alias("mailed_after"),
     )

@@ -7,10 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from almoner.session import default_settings
 from almoner.sources.locations import Location
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import SCHEMAS
 
+# Without a watermark, state grows with the history, so it is kept on disk and not on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def landing_stream(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of one kind of export, as they appear in a folder."""
@@ -47,7 +57,8 @@ class StreamJob(ABC):
         """Start or resume. The job looks for input ``every`` so often, or else ends once it has caught up."""
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=(self.location / "checkpoint").path)
+        with default_settings(self.location.spark, _STATE_SETTINGS):
+            return writer.start(checkpointLocation=(self.location / "checkpoint").path)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, and stop."""

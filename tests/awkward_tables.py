@@ -9,12 +9,12 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 HOT_ID = "catch-all"
-IDS = [HOT_ID, "", " ", "a", "A", "a ", "é", "é", "～", "😀" * 16, 'x,"y"', *(f"id{n:016d}" for n in range(70))]
+IDS = [HOT_ID, "", " ", "a", "A", "a ", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀" * 16, 'x,"y"', *(f"id{n:016d}" for n in range(70))]
 
 AMOUNTS = [
     None, "", "0", "0.00", "-40", "25", "25", "25.00", "100", " 7.5\t", "1.005", "-1.005", ".5", "5.", "+3",
-    "1e3", "-1.5E+02", "1e30", "Currency(11, 12)", "Currency(-3, 5)", "USD 20.00", "1 250,00", "1,234",
-    "1,234.50", "$5", "(7)", "NaN", "Infinity", "in kind", "٣", "1.2.3", "--1", "99999999999999999",
+    "1e3", "-1.5E+02", "1e30", "Currency(11, 12)", "Currency(-3, 5)", "USD 20.00", "1\N{NBSP}250,00", "1,234",
+    "1,234.50", "$5", "(7)", "NaN", "Infinity", "in kind", "\N{ARABIC-INDIC DIGIT THREE}", "1.2.3", "--1", "99999999999999999",
 ]
 DATES = [
     None, "", "TBD", "2024", "2023-02-30", "13/1/2024", "2024-3-9", "2024-03-09x", "1/2/2024 10:00", "\t2024-01-01",
@@ -23,7 +23,7 @@ DATES = [
 ]
 PROBABILITIES = [*["100%", "100"] * 8, None, "", "100.0", " 100", "1e2", "100 %", "Won", "50%", "0", "99.9", "-5", "150"]
 RECORD_TYPES = [
-    None, "", "Household Account", "Household Account", "Church", " TEMPLE\t", " religious institution",
+    None, "", "Household Account", "Household Account", "Church", " TEMPLE\t", "\N{NBSP}religious institution",
     "Religious  Institution", "Church Group",
 ]
 YEARS = [None, "", "2019", "2019", "2021", "2019.0", " 2015.7 ", "2.02e3", "2024", "unknown", "FY19", "2,019", "10000", "-1"]
@@ -41,7 +41,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         ],
         "opportunities": _opportunities(draw),
         "addresses": [
-            (n, _person(draw), draw.choice([None, "", "Ohio", "ohio", "Ohio "]), draw.choice([None, "é", "é"]))
+            (n, _person(draw), draw.choice([None, "", "Ohio", "ohio", "Ohio "]), draw.choice([None, "é", "e\N{COMBINING ACUTE ACCENT}"]))
             for n in range(150)
         ],
         "campaigns": campaigns,
@@ -141,7 +141,7 @@ def _email_events(draw: random.Random, campaigns: list[tuple]) -> list[tuple]:
 _GIFT_HEADER = "AccountId,Amount,CloseDate,Probability"
 _FILES = {
     (1, "accounts"): {
-        0: '﻿,"ID",Account Record Type,recordtypeid,First_Gift_Year__c,npo02__LastCloseDate__c',
+        0: '\N{BOM},"ID",Account Record Type,recordtypeid,First_Gift_Year__c,npo02__LastCloseDate__c',
         1: '0,a1,"Church, ""Old""",ignored,2019.0,3/9/2024',
         2: '1,a2,"two\nlines",, NA,never',
         3: '2,"NA",""',
@@ -165,7 +165,7 @@ _FILES = {
     (2, "opportunities"): {0: "AccountId, Amount,CloseDate", 1: "a1,1,2024-01-01"},
     (2, "addresses"): {0: "npsp__Household_Account__c,npsp__MailingState__c,npsp__MailingCity__c"},
     (2, "contacts"): {0: 'Id,"goldenapp__Gender__c', 1: "a1,Male"},
-    (2, "campaigns"): {0: "﻿"},
+    (2, "campaigns"): {0: "\N{BOM}"},
     (2, "email_events"): {1: "no header"},
     (3, "readme"): {0: None},
     (4, "opportunities"): {0: _GIFT_HEADER + "\n", 1: "a1,1,2024-01-01,100"},

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from almoner.functions import csv_text, labels
 from almoner.functions.arithmetic import rounded_mean
-from almoner.functions.dates import parse_date
 from almoner.functions.numbers import parse_amount, parse_count, parse_percent, parse_year
-from almoner.plans.gifts.ledger import is_closed
+from almoner.plans.gifts.ledger import is_closed, parse_ledger
 from tests.support import frame, session_settings
 
 
@@ -41,7 +40,7 @@ def test_amounts(spark, ansi):
         assert evaluate(spark, parse_amount, expected) == expected
 
 
-def test_dates(spark):
+def test_close_dates(spark):
     same_day = ["2024-03-09", " 2024-03-09 ", "2024-03-09T23:09:00.000Z", "2024-03-09 any\ntext", "3/9/2024", " 03/09/2024 "]
     unreadable = [
         None, "", "2024", "2024-3-9", "2023-02-30", "13/1/2024", "0/1/2024", "3/9/24", "3/9/2024 10:00", "2024-03-09x",
@@ -49,7 +48,8 @@ def test_dates(spark):
     ]
     expected = dict.fromkeys(same_day, date(2024, 3, 9)) | dict.fromkeys(unreadable)
     expected |= {"1678-01-01": date(1678, 1, 1), "12/31/2261": date(2261, 12, 31)}
-    assert evaluate(spark, lambda text: parse_date(text, 1678, 2261), expected) == expected
+    ledger = parse_ledger(frame(spark, "text string, close_date string", [(text, text) for text in expected]))
+    assert dict(ledger.select("text", "close_date").collect()) == expected
 
 
 def test_years_are_truncated_plain_numbers(spark):

@@ -44,10 +44,10 @@ def test_an_older_update_does_not_undo_a_delete(spark, folder):
 
 def test_backfilling_a_year_replaces_only_that_year(spark, awkward_dir, folder):
     ledger = read_ledger(spark, awkward_dir)
-    backfill_history(ledger, [2022, 2023, 2024], folder.path)
-    before = rows(read_history(spark, folder.path))
-    backfill_history(ledger.where("account_id = 'catch-all' AND year = 2024"), [2023, 2024], folder.path)
-    after = rows(read_history(spark, folder.path))
+    backfill_history(ledger, [2022, 2023, 2024], folder)
+    before = rows(read_history(folder))
+    backfill_history(ledger.where("account_id = 'catch-all' AND year = 2024"), [2023, 2024], folder)
+    after = rows(read_history(folder))
     assert after[:-1] == [row for row in before if row[0] == 2022]
     assert after[-1][:2] == (2024, "catch-all")
 

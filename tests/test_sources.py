@@ -34,7 +34,7 @@ def test_every_table_survives_an_extract(spark, awkward_dir, folder, entity):
 
 
 def test_any_short_run_of_special_characters_survives_an_extract(spark, folder):
-    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\x00", "\N{ZERO WIDTH NO-BREAK SPACE}", "a"]
+    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\x00", "\N{BOM}", "a"]
     texts = ["".join(run) for length in (1, 2, 3) for run in itertools.product(alphabet, repeat=length)]
     contacts = frame(spark, "contact_id string, quality_note string", [(text, text) for text in texts])
     write_extract(contacts, CONTACTS, folder / "contacts.csv")
@@ -45,7 +45,7 @@ def test_any_short_run_of_special_characters_survives_an_extract(spark, folder):
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_columns_are_found_by_header(folder, line_end, multi_line):
     lines = [
-        '\N{ZERO WIDTH NO-BREAK SPACE}"Account Record Type",Owner.Name,NPO02__LASTCLOSEDATE__C,ID',
+        '\N{BOM}"Account Record Type",Owner.Name,NPO02__LASTCLOSEDATE__C,ID',
         '"Church, Old",Desk,3/9/2024,a1',
         "",
         "N/A,,never,a2",

@@ -62,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of CSV extracts and write the persona, campaign and church tables."""
     analyses = args.only or tuple(OUTPUTS)
-    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas, not args.single_line)
+    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +99,8 @@ def _backfill_personas(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job over the files that arrive in the tables' folders."""
     job_type, streamed, standing = _STREAM_JOBS[args.job]
-    job = job_type(Location(spark, args.store), *read_tables(spark, args.tables, *standing), **_year_for(job_type, args))
+    tables = read_tables(spark, args.tables, *standing)
+    job = job_type(Location(spark, args.store), *tables, **_year_for(job_type, args))
     streams = (landing_stream(spark, name, f"{args.tables}/{name}.parquet", args.files_per_batch) for name in streamed)
     job.start(*streams, every=args.every).awaitTermination()
     _deliver(job.result(), args)
@@ -146,7 +147,6 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("output", help="folder for the report's tables, log and status")
     report.add_argument("--only", nargs="+", choices=tuple(OUTPUTS), help="run only these analyses")
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
-    report.add_argument("--single-line", action="store_true", help="no field holds a line break: split large files")
 
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")
     command("ingest", _ingest, tables, store)

@@ -53,4 +53,5 @@ class ContactStore:
 
 def _newest(versions: DataFrame) -> DataFrame:
     """An aggregate, not a window: a contact that changes constantly is reduced before the shuffle."""
-    return versions.groupBy("contact_id").agg(F.max(F.struct(*_VERSION)).alias("newest")).select("contact_id", "newest.*")
+    newest = versions.groupBy("contact_id").agg(F.max(F.struct(*_VERSION)).alias("version"))
+    return newest.select("contact_id", "version.*")

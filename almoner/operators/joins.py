@@ -1,12 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SALT = "_salt"
-
 # Any key with more than a thousandth of the rows is among the thousand most frequent ones.
 _HOT_KEY_CANDIDATES = 1000
 _SAMPLE_FRACTION = 0.01
@@ -19,13 +20,9 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     key is salted, which spreads the facts of each hot key, null included, over all tasks.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if fits_broadcast(dimension) or fits_broadcast(facts) else hot_keys(facts, keys)
-    if not hot:
+    if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, keys, how)
-    salts = shuffle_partitions(facts)
-    # The input partition tells apart even rows that are exact copies, and is the same when a task reruns.
-    salted_facts = spread_hot_rows(facts, keys, hot, F.spark_partition_id(), salts)
-    return salted_facts.join(copy_hot_rows(dimension, keys, hot, salts), [*keys, SALT], how).drop(SALT)
+    return SaltedKey.sampled_from(facts, keys).join(facts, dimension, how)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -34,32 +31,32 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def shuffle_partitions(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that stand out in a sample. They steer where rows are joined, never whether."""
-    sampled = frame.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
-    frequent = sampled.where("count > 2").orderBy(F.desc("count"), "key").limit(_HOT_KEY_CANDIDATES)
-    return [row.key for row in frequent.collect()]
-
-
-def spread_hot_rows(
-    frame: DataFrame, keys: Sequence[str], hot: Sequence[int], spread: Column, salts: int
-) -> DataFrame:
-    """Add a salt that ``spread`` picks for the rows of hot keys and that is 0 for all others."""
-    return frame.withColumn(SALT, F.when(_is_hot(keys, hot), F.pmod(spread, salts)).otherwise(0).cast("int"))
-
-
-def copy_hot_rows(frame: DataFrame, keys: Sequence[str], hot: Sequence[int], salts: int) -> DataFrame:
-    """The other side of ``spread_hot_rows``: rows of hot keys once per salt, all others once."""
-    last_salt = F.when(_is_hot(keys, hot), salts - 1).otherwise(0)
-    return frame.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
-
-
-def _is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+@dataclass(frozen=True)
+class SaltedKey:
+    """Join columns, the hashes of their hot values, and the number of ways in which those are split."""
+
+    columns: list[str]
+    hot_hashes: list[int]
+    salts: int
+
+    @classmethod
+    def sampled_from(cls, facts: DataFrame, columns: Sequence[str]) -> SaltedKey:
+        """Take as hot what stands out in a sample. That steers where rows are joined, never whether."""
+        sampled = facts.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
+        frequent = sampled.where("count > 2").orderBy(F.desc("count"), "hash").take(_HOT_KEY_CANDIDATES)
+        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(list(columns), [row.hash for row in frequent], tasks)
+
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
+        """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join."""
+        if not self.hot_hashes:
+            return facts.join(dimension, [*self.columns, *also_on], how)
+        is_hot = f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hot_hashes))})"
+        n_salts = f"if({is_hot}, {self.salts}, 1)"
+        # The input partition tells apart even rows that are exact copies, and is the same when a task reruns.
+        salted = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {n_salts}"))
+        repeated = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
+        return salted.join(repeated, [*self.columns, *also_on, "_salt"], how).drop("_salt")
 
 
 def with_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fill_period_gaps(
-    series: DataFrame, period: str, per: Sequence[str] = (), through: int | None = None
-) -> DataFrame:
+def fill_period_gaps(series: DataFrame, period: str, per: Sequence[str] = (), through: int | None = None) -> DataFrame:
     """Add the years, months or days missing after a series' first one, with all measures 0. The series ends
     at its own last period, or at ``through``.
 
@@ -26,9 +24,7 @@ def fill_period_gaps(
     return stretched.select(*per, F.col("_period").alias(period), *measures)
 
 
-def trailing_sums(
-    daily: DataFrame, day: str, measures: Sequence[str], days: int, per: Sequence[str] = ()
-) -> DataFrame:
+def trailing_sums(daily: DataFrame, day: str, measures: Sequence[str], days: int, per: Sequence[str] = ()) -> DataFrame:
     """For every day in reach of an input row: each measure on that day, and as ``trailing_<measure>`` its
     sum from ``days`` days before through that day. Rows without a day lie in no window.
 

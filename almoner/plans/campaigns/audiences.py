@@ -1,6 +1,6 @@
 """The people behind the events: how many a campaign reaches, which personas, and who opens several."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import ratio
@@ -48,6 +48,32 @@ def persona_funnel(events: DataFrame, personas: DataFrame) -> DataFrame:
     )
 
 
+def mailing_fatigue(events: DataFrame, days: int = 30) -> DataFrame:
+    """Open and unsubscribe rates by ``recent_mailings``: the number of other campaigns that the recipient had
+    been sent in the ``days`` days before. A mailing is one campaign sent to one contact."""
+    mailings = (
+        events.where(has_activity(SENT, OPENED, UNSUBSCRIBED))
+        .where("campaign_id IS NOT NULL AND contact_id IS NOT NULL")
+        .groupBy("contact_id", "campaign_id")
+        .agg(
+            F.unix_date(F.to_date(F.min(F.when(has_activity(SENT), F.col("activity_at"))))).alias("sent_on"),
+            F.bool_or(has_activity(OPENED)).alias("opened"),
+            F.bool_or(has_activity(UNSUBSCRIBED)).alias("unsubscribed"),
+        )
+        .where("sent_on IS NOT NULL")
+    )
+    recent = Window.partitionBy("contact_id").orderBy("sent_on").rangeBetween(-days, -1)
+    return (
+        mailings.withColumn("recent_mailings", F.count("*").over(recent))
+        .groupBy("recent_mailings")
+        .agg(
+            F.count("*").alias("n_mailings"),
+            F.expr("avg(int(opened)) AS open_rate"),
+            F.expr("avg(int(unsubscribed)) AS unsubscribe_rate"),
+        )
+    )
+
+
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each two campaigns with an opener in common: how many, and their share of those who opened either."""
     shared = fence(shared_members(events.where(has_activity(OPENED)), "contact_id", "campaign_id"))

@@ -129,14 +129,17 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.estimated_reach(read_table(spark, data_dir, "email_events"))
 
 
-def campaign_persona_funnel(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def campaign_persona_funnel(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Per campaign and persona, how many people were mailed, opened, clicked and unsubscribed."""
     events = read_table(spark, data_dir, "email_events")
     return audiences.persona_funnel(events, assign_personas(spark, data_dir, as_of_year))
 
 
+def mailing_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How opens and unsubscribes change with the number of mailings that a person got in the month before."""
+    return audiences.mailing_fatigue(read_table(spark, data_dir, "email_events"))
+
+
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of campaigns that are opened by the same people."""
     return audiences.audience_overlap(read_table(spark, data_dir, "email_events"))

@@ -157,6 +157,24 @@ SELECT campaign_id, coalesce(donor.persona, 'none') AS persona,
 FROM email_events LEFT JOIN ({ASSIGN_PERSONAS}) donor ON account_id = contact_id
 WHERE campaign_id IS NOT NULL AND contact_id IS NOT NULL GROUP BY 1, 2"""
 
+MAILING_FATIGUE = """
+WITH mailing AS (
+    SELECT contact_id, campaign_id, (min(activity_at) FILTER (activity = 'Sent'))::DATE AS sent_on,
+        bool_or(activity = 'Opened') AS opened, bool_or(activity = 'Unsubscribed') AS unsubscribed
+    FROM email_events WHERE campaign_id IS NOT NULL AND contact_id IS NOT NULL
+    GROUP BY contact_id, campaign_id HAVING sent_on IS NOT NULL
+)
+SELECT recent_mailings, count(*) AS n_mailings, avg(opened::INT) AS open_rate,
+    avg(unsubscribed::INT) AS unsubscribe_rate
+FROM (
+    SELECT *, (
+        SELECT count(*) FROM mailing
+        WHERE contact_id = this.contact_id AND sent_on BETWEEN this.sent_on - 30 AND this.sent_on - 1
+    ) AS recent_mailings
+    FROM mailing this
+)
+GROUP BY recent_mailings"""
+
 CAMPAIGN_AUDIENCE_OVERLAP = """
 WITH opener AS (
     SELECT campaign_id, contact_id, count(*) OVER (PARTITION BY campaign_id) AS audience

@@ -30,9 +30,7 @@ def closed_amount_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.amount_by_year(series.monthly_giving(closed_gifts(spark, data_dir)))
 
 
-def closed_amount_by_month(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def closed_amount_by_month(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Closed church and other giving per month of the year, pooled over recent years."""
     return series.amount_by_month(series.monthly_giving(closed_gifts(spark, data_dir)), as_of_year)
 

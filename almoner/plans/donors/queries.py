@@ -40,16 +40,12 @@ def donor_quantiles(spark: SparkSession, data_dir: str, as_of_year: int = DEFAUL
     return standing.quantile_table(standing.donor_distribution(value_donors(spark, data_dir, as_of_year)))
 
 
-def approx_donor_quantiles(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def approx_donor_quantiles(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """A cheaper estimate of the donor quantiles."""
     return standing.estimated_quantile_table(value_donors(spark, data_dir, as_of_year))
 
 
-def donor_percentile_ranks(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def donor_percentile_ranks(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Each donor's place among all donors by total, gift count and dormancy."""
     donors = materialize(value_donors(spark, data_dir, as_of_year).select("account_id", *standing.RANKED_MEASURES))
     spread = materialize(standing.donor_distribution(donors))
@@ -78,9 +74,7 @@ def approx_personas(spark: SparkSession, data_dir: str, as_of_year: int = DEFAUL
     return personas.assign_estimated_personas(donors).drop("persona_group")
 
 
-def accounts_with_personas(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def accounts_with_personas(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The full account list with each donor's profile, ranks and persona."""
     donors = materialize(value_donors(spark, data_dir, as_of_year))
     values = personas.donor_values(donors, materialize(standing.donor_distribution(donors)))
@@ -102,16 +96,12 @@ def donor_leaderboard(spark: SparkSession, data_dir: str, as_of_year: int = DEFA
     return reports.leaderboard(_personas_with_counts(spark, data_dir, as_of_year))
 
 
-def persona_control_sample(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def persona_control_sample(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """A repeatable random tenth of each persona, to hold back from a mailing."""
     return personas.control_sample(assign_personas(spark, data_dir, as_of_year))
 
 
-def persona_kmeans_refinement(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def persona_kmeans_refinement(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The natural donor groups that k-means finds when it starts from the six personas."""
     return personas.refine_by_kmeans(_personas_with_counts(spark, data_dir, as_of_year))
 

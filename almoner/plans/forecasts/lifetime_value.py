@@ -45,7 +45,8 @@ def lifetime_value(
             F.sum("amount").alias("amount_to_date"),
         )
     )
-    donors = materialize(histories.join(flag_churches(accounts), "account_id", "left").select(*histories.columns, segment()))
+    flagged = histories.join(flag_churches(accounts), "account_id", "left")
+    donors = materialize(flagged.select(*histories.columns, segment()))
 
     chances = _giving_chances(donors)
     giving_years = {name: _expected_giving_years(own, horizon_years, discount_rate) for name, own in chances.items()}

@@ -67,5 +67,5 @@ def open_probabilities(events: DataFrame, campaigns: DataFrame, cutoff: date) ->
         .withColumn("contact_rate", rate_of_others(["contact_id"], F.lit(overall)))
         .withColumn("contact_topic_rate", rate_of_others(["contact_id", "topic"], F.col("contact_rate")))
     )
-    chance = fit_probability(described.where("is_past"), _FEATURES, "past_open")
-    return described.where("NOT is_past").select("campaign_id", "contact_id", "opened", chance.alias("open_probability"))
+    chance = fit_probability(described.where("is_past"), _FEATURES, "past_open").alias("open_probability")
+    return described.where("NOT is_past").select("campaign_id", "contact_id", "opened", chance)

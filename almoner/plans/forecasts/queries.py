@@ -16,9 +16,7 @@ def donor_lapse_model(spark: SparkSession, data_dir: str, as_of_year: int = DEFA
     return next_year.lapse_probabilities(read_ledger(spark, data_dir), as_of_year)
 
 
-def next_year_giving_model(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def next_year_giving_model(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """What each past donor is predicted to give this year, to guide ask amounts."""
     return next_year.predicted_giving(read_ledger(spark, data_dir), as_of_year)
 
@@ -35,8 +33,6 @@ def email_open_model(spark: SparkSession, data_dir: str, as_of_year: int = DEFAU
     return opens.open_probabilities(events, campaigns, cutoff=date(as_of_year, 7, 1))
 
 
-def monthly_giving_forecast(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def monthly_giving_forecast(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """This year's monthly closed giving of churches and other donors, as forecast and as it turned out."""
     return monthly.monthly_forecast(closed_gifts(spark, data_dir), as_of_year)

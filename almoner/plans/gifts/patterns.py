@@ -1,4 +1,4 @@
-"""How giving is spread over time: recent years, retention, intervals and pledges still to come."""
+"""How giving is spread over time: recent years, retention, gains and losses, rhythm, and pledges to come."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almoner.functions.arithmetic import money_sum, ratio
 from almoner.functions.numbers import parse_percent
 from almoner.operators.periods import fill_period_gaps
-from almoner.plans.gifts.ledger import gifts
+from almoner.plans.gifts.ledger import gifts, received_gifts
 
 
 def recent_years(ledger: DataFrame, as_of_year: int, n_years: int = 6) -> DataFrame:
@@ -28,14 +28,9 @@ def recent_years(ledger: DataFrame, as_of_year: int, n_years: int = 6) -> DataFr
 
 def retention_cohorts(ledger: DataFrame, as_of_year: int) -> DataFrame:
     """For the donors who first gave in each year: how many gave in every year since, and how much."""
-    account_years = (
-        gifts(ledger)
-        .where(F.col("year") <= as_of_year)
-        .groupBy("account_id", "year")
-        .agg(F.sum("amount").alias("amount"))
-    )
     active = (
-        account_years.withColumn("cohort_year", F.min("year").over(Window.partitionBy("account_id")))
+        _yearly_giving(ledger, as_of_year)
+        .withColumn("cohort_year", F.min("year").over(Window.partitionBy("account_id")))
         .groupBy("cohort_year", "year")
         .agg(F.count("*").alias("active_donors"), money_sum("amount").alias("amount"))
     )
@@ -47,6 +42,62 @@ def retention_cohorts(ledger: DataFrame, as_of_year: int) -> DataFrame:
     )
 
 
+def gains_and_losses(ledger: DataFrame, as_of_year: int) -> DataFrame:
+    """Why each year's giving differs from the year before: the donors, dollars and ``change`` of each movement.
+
+    A donor is ``new``, ``recovered`` after a pause, ``upgraded``, ``same``, ``downgraded``, or ``lapsed`` if it
+    gave only in the year before. The changes of a year add up to the change in its total.
+    """
+    own_years = Window.partitionBy("account_id").orderBy("year")
+    compared = _yearly_giving(ledger, as_of_year).withColumns(
+        {
+            "pause": F.col("year") - F.lag("year").over(own_years) - 1,
+            "before": F.lag("amount").over(own_years),
+            "next_year": F.lead("year").over(own_years),
+        }
+    )
+    movement = """CASE WHEN pause IS NULL THEN 'new' WHEN pause > 0 THEN 'recovered'
+        WHEN amount > before THEN 'upgraded' WHEN amount < before THEN 'downgraded' ELSE 'same' END"""
+    gave = f"struct(year, {movement} AS movement, amount, amount - if(pause = 0, before, 0) AS change)"
+    lapsed = "struct(year + 1 AS year, 'lapsed' AS movement, 0 AS amount, -amount AS change)"
+    movements = compared.selectExpr(f"inline(array({gave}, if(next_year = year + 1, NULL, {lapsed})))")
+    return (
+        movements.where(F.col("year") <= as_of_year)
+        .groupBy("year", "movement")
+        .agg(F.count("*").alias("n_donors"), money_sum("amount").alias("amount"), money_sum("change").alias("change"))
+    )
+
+
+def _yearly_giving(ledger: DataFrame, as_of_year: int) -> DataFrame:
+    """One row per account and year in which it gave, so windows over an account stay small."""
+    so_far = gifts(ledger).where(F.col("year") <= as_of_year)
+    return so_far.groupBy("account_id", "year").agg(F.sum("amount").alias("amount"))
+
+
+def monthly_giving_runs(ledger: DataFrame, as_of_year: int, min_months: int = 6) -> DataFrame:
+    """Each unbroken run of at least ``min_months`` calendar months in which an account's gifts came in.
+
+    The export does not mark standing orders, so this is how monthly donors are found. A run ``is_current`` if
+    it reaches November of the as-of year, as December's gift may not have been entered yet.
+    """
+    months = (
+        received_gifts(ledger)
+        .where(F.col("year") <= as_of_year)
+        .groupBy("account_id", "year", "month")
+        .agg(F.sum("amount").alias("amount"))
+    )
+    # Along a run, the month and the row number advance together.
+    run = F.expr("12 * year + month") - F.row_number().over(Window.partitionBy("account_id").orderBy("year", "month"))
+    runs = months.withColumn("run", run).groupBy("account_id", "run").agg(
+        F.expr("min(make_date(year, month, 1)) AS first_month"),
+        F.expr("max(make_date(year, month, 1)) AS last_month"),
+        F.count("*").alias("n_months"),
+        money_sum("amount").alias("amount"),
+    )
+    long_runs = runs.where(F.col("n_months") >= min_months).drop("run")
+    return long_runs.withColumn("is_current", F.expr(f"last_month >= make_date({as_of_year}, 11, 1)"))
+
+
 def gift_intervals(ledger: DataFrame) -> DataFrame:
     """Per account: the number, mean, median and maximum of the days between its different gift dates.
 

@@ -29,13 +29,21 @@ def donor_recent_years(spark: SparkSession, data_dir: str, as_of_year: int = DEF
     return patterns.recent_years(ledger.read_ledger(spark, data_dir), as_of_year)
 
 
-def donor_retention_cohorts(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def donor_retention_cohorts(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """How many of each year's new donors give again in later years, and how much."""
     return patterns.retention_cohorts(ledger.read_ledger(spark, data_dir), as_of_year)
 
 
+def giving_gains_and_losses(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """How much of each year's change in giving is due to new, recovered, upgraded, downgraded and lapsed donors."""
+    return patterns.gains_and_losses(ledger.read_ledger(spark, data_dir), as_of_year)
+
+
+def monthly_giving_runs(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """Monthly donors, found by their unbroken runs of giving, and whether each run is still going."""
+    return patterns.monthly_giving_runs(ledger.read_ledger(spark, data_dir), as_of_year)
+
+
 def gift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that pass between each donor's gifts."""
     return patterns.gift_intervals(ledger.read_ledger(spark, data_dir))

@@ -56,6 +56,33 @@ SELECT cohort_year, year, cohort_size, count(DISTINCT account_id) AS active_dono
     coalesce(sum(amount), 0)::DECIMAL(28,2) AS amount, active_donors / cohort_size AS retention
 FROM cell LEFT JOIN gift USING (cohort_year, year) GROUP BY cohort_year, year, cohort_size"""
 
+GIVING_GAINS_AND_LOSSES = f"""
+WITH yearly AS (
+    SELECT account_id, year, sum(amount) AS given, min(year) OVER (PARTITION BY account_id) AS first_year
+    FROM ({GIFTS}) GROUP BY account_id, year
+)
+SELECT year,
+    CASE WHEN given IS NULL THEN 'lapsed' WHEN year = first_year THEN 'new' WHEN earlier IS NULL THEN 'recovered'
+        WHEN given > earlier THEN 'upgraded' WHEN given < earlier THEN 'downgraded' ELSE 'same' END AS movement,
+    count(*) AS n_donors, coalesce(sum(given), 0)::DECIMAL(28,2) AS amount,
+    (amount - coalesce(sum(earlier), 0))::DECIMAL(28,2) AS change
+FROM yearly FULL JOIN (SELECT account_id, year + 1 AS year, given AS earlier FROM yearly) USING (account_id, year)
+WHERE year <= 2024 GROUP BY 1, 2"""
+
+MONTHLY_GIVING_RUNS = f"""
+WITH monthly AS (
+    SELECT account_id, make_date(year, month, 1) AS m, sum(amount) AS given
+    FROM ({GIFTS}) WHERE closed AND year <= 2024 GROUP BY ALL
+),
+start AS (
+    SELECT account_id, m AS first_month FROM monthly this
+    WHERE NOT EXISTS (FROM monthly WHERE account_id = this.account_id AND m = this.m - INTERVAL 1 MONTH)
+)
+SELECT monthly.account_id, first_month, max(m) AS last_month, count(*) AS n_months,
+    sum(given)::DECIMAL(28,2) AS amount, max(m) >= DATE '2024-11-01' AS is_current
+FROM monthly ASOF JOIN start ON monthly.account_id = start.account_id AND m >= first_month
+GROUP BY ALL HAVING count(*) >= 6"""
+
 GIFT_INTERVALS = f"""
 SELECT account_id, count(*) AS n_intervals, avg(gap) AS mean_days, median(gap::DOUBLE) AS median_days,
     max(gap)::INT AS max_days

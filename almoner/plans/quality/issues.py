@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.arithmetic import MONEY_TOTAL
 from almoner.operators.joins import lookup
 from almoner.plans.churches.accounts import first_gift_year
 from almoner.plans.gifts.ledger import parse_ledger, received_gifts
@@ -81,6 +82,15 @@ def _count_issues(frame: DataFrame, rows: str, issues: Mapping[str, str]) -> Dat
     return frame.selectExpr(f"array({counts}) AS counts").select(F.inline("counts"))
 
 
+def double_entered_gifts(ledger: DataFrame) -> DataFrame:
+    """Received gifts that one account has several times with the same day and amount, however these are spelled:
+    the first and last row, the number of entries, and the amount that all but one of them add to the books."""
+    entries = received_gifts(ledger).groupBy("account_id", "close_date", "amount").agg(
+        F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no"), F.count("*").alias("n_entries")
+    )
+    return entries.where("n_entries > 1").withColumn("excess", F.expr("amount * (n_entries - 1)").cast(MONEY_TOTAL))
+
+
 def last_close_reconciliation(accounts: DataFrame, ledger: DataFrame, as_of_year: int) -> DataFrame:
     """Accounts whose recorded last gift date is not that of their latest received gift, and in which way."""
     latest = (

@@ -16,9 +16,12 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return issues.quality_report(*read_tables(spark, data_dir, *names))
 
 
-def last_close_reconciliation(
-    spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR
-) -> DataFrame:
+def double_entered_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gifts that seem to have been entered more than once, for the office to look into."""
+    return issues.double_entered_gifts(read_ledger(spark, data_dir))
+
+
+def last_close_reconciliation(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Accounts whose recorded last gift date disagrees with the gift ledger."""
     accounts = read_table(spark, data_dir, "accounts")
     return issues.last_close_reconciliation(accounts, read_ledger(spark, data_dir), as_of_year)

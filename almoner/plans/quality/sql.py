@@ -37,6 +37,11 @@ EXTRACT_QUALITY_REPORT = " UNION ALL ".join(
     for issue, (table, clause) in _ISSUES.items()
 )
 
+DOUBLE_ENTERED_GIFTS = f"""
+SELECT account_id, close_date, amount, min(row_no) AS first_row_no, max(row_no) AS last_row_no,
+    count(*) AS n_entries, (sum(amount) - amount)::DECIMAL(28,2) AS excess
+FROM ({GIFTS}) WHERE closed GROUP BY account_id, close_date, amount HAVING count(*) > 1"""
+
 LAST_CLOSE_RECONCILIATION = f"""
 SELECT account_id, last_close_date, ledger_date,
     CASE WHEN last_close_date IS NULL THEN 'not_recorded' WHEN ledger_date IS NULL THEN 'no_gift'

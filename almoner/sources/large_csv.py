@@ -1,0 +1,108 @@
+"""Read CSV files of any size in parallel, even if quoted fields hold line breaks.
+
+With ``multiLine``, Spark gives a whole file to one task, because a task that starts in the middle cannot tell
+whether it is inside quotes. But a line is inside quotes exactly if an odd number of quotes comes before it, and
+that is a running total, which can be taken per file split and then offset by the splits before.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from almoner.functions.csv_text import is_well_quoted
+from almoner.operators.joins import lookup
+from almoner.sources.csv_tables import DIALECT, QUOTING
+from almoner.sources.locations import Location
+from almoner.sources.scratch import materialize
+
+_SPLIT = ["file", "split_start"]
+
+
+def read_text_columns(files: Location, header: Sequence[str], line_end: str) -> DataFrame:
+    """The records of a headered file, or of a folder of such files, as text columns ``_c0``, ``_c1``, ..."""
+    by_position = _text_schema([f"_c{at}" for at in range(len(header))])
+
+    def read_with_spark(multi_line: bool) -> DataFrame:
+        # Given the real names, Spark fails on a part whose header differs instead of mixing up its columns.
+        named = len({name.lower() for name in header}) == len(header)
+        reader = files.spark.read.options(**DIALECT).schema(_text_schema(header) if named else by_position)
+        columns = reader.csv(files.path, multiLine=multi_line, lineSep=line_end, enforceSchema=not named)
+        return columns.toDF(*by_position.names)
+
+    if not _has_file_worth_splitting(files):
+        return read_with_spark(multi_line=True)
+    lines = _lines(files, line_end)
+    if lines.where("flips = 1").isEmpty():
+        return read_with_spark(multi_line=False)
+    counted = _with_flips_so_far(lines)
+    if not _is_regular(counted):
+        return read_with_spark(multi_line=True)
+    fields = F.from_csv("record", by_position.simpleString(), QUOTING)
+    return _records(counted, line_end).select(fields.alias("fields")).select("fields.*")
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _has_file_worth_splitting(files: Location) -> bool:
+    limit = 4 * files.spark._jconf.filesMaxPartitionBytes()
+    if files.size() <= limit:
+        return False
+    listing = files.spark.read.format("binaryFile").load(files.path)
+    return not listing.select("length").where(F.col("length") > limit).isEmpty()
+
+
+def _lines(files: Location, line_end: str) -> DataFrame:
+    """Physical lines. ``flips`` is 1 for a line that leaves a quoted field open, or closes one."""
+    return files.spark.read.text(files.path, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS position",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+    )
+
+
+def _with_flips_so_far(lines: DataFrame) -> DataFrame:
+    """Add ``flips_so_far`` within the file, this line included, and ``is_header``."""
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    has_text = F.col("text") != ""
+    is_header = (F.col("split_start") == 0) & has_text & (F.count_if(has_text).over(in_split) == 1)
+    counted = materialize(lines.withColumns({"in_split": F.sum("flips").over(in_split), "is_header": is_header}))
+
+    splits = counted.groupBy(*_SPLIT).agg(F.sum("flips").alias("total"))
+    before = F.sum("total").over(Window.partitionBy("file").orderBy("split_start")) - F.col("total")
+    offsets = materialize(splits.select(*_SPLIT, before.alias("before")))
+    return lookup(counted, offsets, _SPLIT).withColumn("flips_so_far", F.col("before") + F.col("in_split"))
+
+
+def _is_regular(counted: DataFrame) -> bool:
+    """Whether counting quotes can be trusted. Stray quotes and unequal headers are left to Spark's parser."""
+    opens_field = is_well_quoted(F.concat("text", F.lit('"'))) & ~F.col("is_header")
+    stray = F.expr("flips = 1 AND flips_so_far % 2 = 1") & ~opens_field
+    n_stray, n_headers, n_left_open = (
+        counted.where("flips = 1 OR is_header")
+        .agg(
+            F.count_if(stray),
+            F.expr("count(DISTINCT if(is_header, text, NULL))"),
+            F.expr("sum(flips * if(flips_so_far % 2 = 1, 1, -1))"),
+        )
+        .first()
+    )
+    return (n_stray, n_headers, n_left_open) == (0, 1, 0)
+
+
+def _records(counted: DataFrame, line_end: str) -> DataFrame:
+    """Whole records. The k-th one with line breaks runs from its file's flip 2k - 1 through flip 2k."""
+    is_whole = F.expr("flips = 0 AND flips_so_far % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("split_start", "position", "text")))
+    rejoined = (
+        counted.where(~is_whole)
+        .groupBy("file", F.expr("(flips_so_far + 1) DIV 2"))
+        .agg(F.array_join(in_order["text"], line_end).alias("record"))
+    )
+    whole = counted.where(is_whole).where("NOT is_header AND text != ''")
+    return whole.selectExpr("text AS record").union(rejoined.select("record"))

@@ -30,6 +30,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def glob(self, pattern: str) -> list[Location]:
         """The children that match a pattern, in order of name."""
         file_system, path = (self / pattern)._resolve()

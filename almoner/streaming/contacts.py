@@ -87,7 +87,8 @@ class SuppressionList(StreamJob):
         self.table.merge(batch_id, reduce(DataFrame.union, entries), _unite_entries)
 
     def result(self) -> DataFrame:
-        return self.table.read().selectExpr("contact_id", "unsubscribed_at", "bigint(size(mailed_after)) AS sends_after")
+        sends_after = F.size("mailed_after").cast("bigint").alias("sends_after")
+        return self.table.read().select("contact_id", "unsubscribed_at", sends_after)
 
 
 def _mailed_after(sends: DataFrame, listed: DataFrame) -> DataFrame:

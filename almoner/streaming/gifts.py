@@ -1,12 +1,13 @@
 """Personas, church giving and campaign credit from the stream of gifts."""
 
 import json
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.jobs.incremental.profiles import ProfileStore
-from almoner.operators.joins import SALT, copy_hot_rows, hot_keys, shuffle_partitions, spread_hot_rows
+from almoner.operators.joins import SaltedKey
 from almoner.plans.campaigns.events import timed_opens
 from almoner.plans.churches.accounts import clean_accounts, closed_gifts
 from almoner.plans.churches.series import monthly_giving
@@ -56,29 +57,36 @@ class GiftsAfterOpens(StreamJob):
 
     def __init__(self, location: Location, known_gifts: DataFrame, days: int = 7):
         super().__init__(location)
-        layout = location / "join_layout.json"
-        if not layout.exists():
-            chosen = {"days": days, "hot": hot_keys(known_gifts, ["account_id"]), "salts": shuffle_partitions(known_gifts)}
-            layout.write_text(json.dumps(chosen))
-        self._layout = json.loads(layout.read_text())
+        layout_file = location / "join_layout.json"
+        if not layout_file.exists():
+            account_key = SaltedKey.sampled_from(known_gifts, ["account_id"])
+            layout_file.write_text(json.dumps({"days": days, "account_key": asdict(account_key)}))
+        layout = json.loads(layout_file.read_text())
+        if layout["days"] != days:
+            raise ValueError(f"{location.path} was started with a window of {layout['days']} days")
+        self._days = days
+        self._account_key = SaltedKey(**layout["account_key"])
 
     def prepare(self, opportunities: DataFrame, events: DataFrame) -> DataFrame:
-        days, hot, salts = self._layout["days"], self._layout["hot"], self._layout["salts"]
-
-        def block(day):
-            return F.floor(F.unix_date(day) / (days + 1))
-
-        gifts = received_gifts(parse_ledger(opportunities)).select("row_no", "account_id", "close_date", "amount")
-        gifts = spread_hot_rows(gifts, ["account_id"], hot, F.xxhash64("row_no"), salts).withColumn("block", block("close_date"))
+        gifts = received_gifts(parse_ledger(opportunities)).select(
+            "row_no", "account_id", "close_date", "amount", self._block("close_date").alias("block")
+        )
+        blocks_in_reach = F.sequence(self._block("opened_on"), self._block(F.date_add("opened_on", self._days)))
         opens = (
             timed_opens(events)
             .selectExpr("contact_id AS account_id", "campaign_id", "to_date(activity_at) AS opened_on")
             .dropDuplicates()
-            .withColumn("block", F.explode(F.sequence(block("opened_on"), block(F.date_add("opened_on", days)))))
+            .withColumn("block", F.explode(blocks_in_reach))
         )
-        pairs = gifts.join(copy_hot_rows(opens, ["account_id"], hot, salts), ["account_id", "block", SALT])
-        in_window = pairs.where(F.datediff("close_date", "opened_on").between(0, days))
-        return in_window.select("row_no", "campaign_id", "account_id", "close_date", "amount").dropDuplicates(["row_no", "campaign_id"])
+        return (
+            self._account_key.join(gifts, opens, "inner", also_on=["block"])
+            .where(F.datediff("close_date", "opened_on").between(0, self._days))
+            .select("row_no", "campaign_id", "account_id", "close_date", "amount")
+            .dropDuplicates(["row_no", "campaign_id"])
+        )
+
+    def _block(self, day: Column | str) -> Column:
+        return F.floor(F.unix_date(day) / (self._days + 1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch_id, batch)

@@ -9,26 +9,36 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 HOT_ID = "catch-all"
-IDS = [HOT_ID, "", " ", "a", "A", "a ", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "😀" * 16, 'x,"y"', *(f"id{n:016d}" for n in range(70))]
+COMPOSED, DECOMPOSED = "é", "e\N{COMBINING ACUTE ACCENT}"
+IDS = [HOT_ID, "", " ", "a", "A", "a ", COMPOSED, DECOMPOSED, "～", "😀" * 16, 'x,"y"']
+IDS += [f"id{n:016d}" for n in range(70)]
 
 AMOUNTS = [
     None, "", "0", "0.00", "-40", "25", "25", "25.00", "100", " 7.5\t", "1.005", "-1.005", ".5", "5.", "+3",
     "1e3", "-1.5E+02", "1e30", "Currency(11, 12)", "Currency(-3, 5)", "USD 20.00", "1\N{NBSP}250,00", "1,234",
-    "1,234.50", "$5", "(7)", "NaN", "Infinity", "in kind", "\N{ARABIC-INDIC DIGIT THREE}", "1.2.3", "--1", "99999999999999999",
+    "1,234.50", "$5", "(7)", "NaN", "Infinity", "in kind", "\N{ARABIC-INDIC DIGIT THREE}", "1.2.3", "--1",
+    "99999999999999999",
 ]
 DATES = [
     None, "", "TBD", "2024", "2023-02-30", "13/1/2024", "2024-3-9", "2024-03-09x", "1/2/2024 10:00", "\t2024-01-01",
     "1677-12-31", "2262-01-01", "0000-01-01", "1970-01-01", "2025-06-01", " 2024-02-29 ", "2024-03-10T02:30:00Z",
     "2023-12-31 23:59:59\n-11:00",
 ]
-PROBABILITIES = [*["100%", "100"] * 8, None, "", "100.0", " 100", "1e2", "100 %", "Won", "50%", "0", "99.9", "-5", "150"]
+PROBABILITIES = ["100%", "100"] * 8
+PROBABILITIES += [None, "", "100.0", " 100", "1e2", "100 %", "Won", "50%", "0", "99.9", "-5", "150"]
 RECORD_TYPES = [
     None, "", "Household Account", "Household Account", "Church", " TEMPLE\t", "\N{NBSP}religious institution",
     "Religious  Institution", "Church Group",
 ]
-YEARS = [None, "", "2019", "2019", "2021", "2019.0", " 2015.7 ", "2.02e3", "2024", "unknown", "FY19", "2,019", "10000", "-1"]
+YEARS = [
+    None, "", "2019", "2019", "2021", "2019.0", " 2015.7 ", "2.02e3", "2024", "unknown", "FY19", "2,019", "10000", "-1",
+]
+STATES, CITIES = [None, "", "Ohio", "ohio", "Ohio "], [None, COMPOSED, DECOMPOSED]
 ACTIVITIES = [*["Sent", "Opened"] * 12, *["Clicked"] * 5, "Bounced", "opened", "Opened ", "", None]
-NOTES = [None, "", "NA", " NA", "null", 'says "hi", twice', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r", " x ", "#1", "é" * 20000]
+NOTES = [
+    None, "", "NA", " NA", "null", 'says "hi", twice', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf\r",
+    " x ", "#1", "é" * 20000,
+]
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
@@ -40,10 +50,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
             for key in IDS[:-6]
         ],
         "opportunities": _opportunities(draw),
-        "addresses": [
-            (n, _person(draw), draw.choice([None, "", "Ohio", "ohio", "Ohio "]), draw.choice([None, "é", "e\N{COMBINING ACUTE ACCENT}"]))
-            for n in range(150)
-        ],
+        "addresses": [(n, _person(draw), draw.choice(STATES), draw.choice(CITIES)) for n in range(150)],
         "campaigns": campaigns,
         "contacts": _contacts(draw),
         "email_events": _email_events(draw, campaigns),
@@ -83,6 +90,8 @@ def _opportunities(draw: random.Random) -> list[tuple]:
         amount = draw.choice(AMOUNTS) if draw.random() < 0.6 else f"{draw.randrange(50000) / 100}"
         entries.append((account, amount, text, draw.choice(PROBABILITIES)))
     entries += entries[:30]
+    months = [month for month in range(1, 13) if month != 5]
+    entries += [("monthly", "5", f"{month}/1/{year}", "100") for year in (2023, 2024) for month in months]
     entries += [
         ("undated", "10", None, "100"),
         ("unreadable", "n/a", "2024-01-01", "100"),
@@ -157,7 +166,8 @@ _FILES = {
     },
     (1, "opportunities"): {0: _GIFT_HEADER, 1: "a1,25,2024-01-01,100%", 2: "a1,25,2024-01-01,100%", 3: ",,,"},
     (1, "campaigns"): {
-        0: "Name,wbsendit__Campaign_Id__c,wbsendit__Num_Opens__c,wbsendit__Num_Clicks__c,NUM_RECIPIENTS,NUM_UNSUBSCRIBED",
+        0: "Name,wbsendit__Campaign_Id__c,wbsendit__Num_Opens__c,wbsendit__Num_Clicks__c,"
+        "NUM_RECIPIENTS,NUM_UNSUBSCRIBED",
         1: "Appeal,c1,120.0,1.5,many,null",
     },
     (1, "readme"): {0: "Hello", 1: "there"},

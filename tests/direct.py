@@ -1,6 +1,5 @@
 """Slow and literal computations that the Spark plans are compared with."""
 
-from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -13,12 +12,10 @@ def removal_effects_by_removing(paths: Sequence[tuple[Sequence[str], bool]]) ->
     states = sorted({state for path, _ in paths for state in path})
     number = {state: at for at, state in enumerate(states)}
     start, success, loss = range(len(states), len(states) + 3)
-    steps = Counter(
-        step for path, succeeded in paths for step in pairwise([start, *map(number.get, path), success if succeeded else loss])
-    )
     chain = np.zeros((loss + 1, loss + 1))
-    for step, n in steps.items():
-        chain[step] = n
+    for path, succeeded in paths:
+        for step in pairwise([start, *map(number.get, path), success if succeeded else loss]):
+            chain[step] += 1
     chain /= np.maximum(chain.sum(axis=1, keepdims=True), 1)
 
     def success_chance(removed: int) -> float:

@@ -102,7 +102,8 @@ def test_lifetime_value_of_a_donor_who_never_misses_a_year(spark):
 )
 def test_later_gifts_do_not_change_predictions(spark, awkward_dir, model, prediction):
     ledger = read_ledger(spark, awkward_dir)
-    with_later, without = (model(known, 2024).select("account_id", prediction) for known in (ledger, ledger.where("year < 2024")))
+    with_later = model(ledger, 2024).select("account_id", prediction)
+    without = model(ledger.where("year < 2024"), 2024).select("account_id", prediction)
     assert rows(with_later) == rows(without)
     assert all(0 <= value < float("inf") for _, value in rows(without))
 

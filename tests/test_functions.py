@@ -41,7 +41,8 @@ def test_amounts(spark, ansi):
 
 
 def test_close_dates(spark):
-    same_day = ["2024-03-09", " 2024-03-09 ", "2024-03-09T23:09:00.000Z", "2024-03-09 any\ntext", "3/9/2024", " 03/09/2024 "]
+    same_day = ["2024-03-09", " 2024-03-09 ", "2024-03-09T23:09:00.000Z", "2024-03-09 any\ntext"]
+    same_day += ["3/9/2024", " 03/09/2024 "]
     unreadable = [
         None, "", "2024", "2024-3-9", "2023-02-30", "13/1/2024", "0/1/2024", "3/9/24", "3/9/2024 10:00", "2024-03-09x",
         "2024-03-09\n", "\t2024-03-09", "1677-12-31", "1/1/2262",
@@ -88,7 +89,8 @@ def test_means_round_half_to_even_on_the_exact_value(spark, decimals):
 def test_short_dollars(spark):
     texts = {
         "999": "$999", "999.5": "$1000", "1000": "$1.0K", "1250": "$1.2K", "1250.01": "$1.3K", "1350": "$1.4K",
-        "999990": "$1000.0K", "2500000": "$2.5M", "2250000000.01": "$2.3B", "-1500": "$-1500", "-0.4": "$0", "2.5": "$2",
+        "999990": "$1000.0K", "2500000": "$2.5M", "2250000000.01": "$2.3B", "-1500": "$-1500",
+        "-0.4": "$0", "2.5": "$2",
     }
     expected = {Decimal(amount): text for amount, text in texts.items()}
     assert evaluate(spark, labels.short_dollars, expected, "decimal(28,2)") == expected

@@ -21,7 +21,7 @@ from almoner.operators.periods import fill_period_gaps, trailing_sums
 from almoner.operators.ranking import top_k
 from almoner.operators.regression import fit_mean, fit_probability
 from tests.direct import removal_effects_by_removing
-from tests.support import frame, rows
+from tests.support import frame, rows, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -67,12 +67,9 @@ def test_salted_lookup_equals_a_plain_join(skewed, as_if_large, how):
 
 def test_salted_lookup_spreads_hot_keys(spark, skewed, as_if_large):
     with_task = lookup(*skewed, "key").withColumn("task", F.spark_partition_id())
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         tasks = with_task.where("key = 0 OR key IS NULL").groupBy("key").agg(F.count_distinct("task"))
         assert [n_tasks > 1 for _, n_tasks in rows(tasks)] == [True, True]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_top_k(spark):

@@ -16,7 +16,9 @@ from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import read_table
-from tests.support import assert_same, frame, rows
+from tests.support import assert_same, frame, rows, session_settings
+
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def file_with(folder: Location, name: str, text: str) -> Location:
@@ -33,17 +35,38 @@ def test_every_table_survives_an_extract(spark, awkward_dir, folder, entity):
     assert_same(read_extract(folder / "extract.csv", entity), table.withColumns(blanked))
 
 
-def test_any_short_run_of_special_characters_survives_an_extract(spark, folder):
+@pytest.mark.parametrize("split_bytes", ["128m", "500"])
+def test_any_short_run_of_special_characters_survives_an_extract(spark, folder, split_bytes):
     alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\x00", "\N{BOM}", "a"]
     texts = ["".join(run) for length in (1, 2, 3) for run in itertools.product(alphabet, repeat=length)]
     contacts = frame(spark, "contact_id string, quality_note string", [(text, text) for text in texts])
-    write_extract(contacts, CONTACTS, folder / "contacts.csv")
-    assert_same(read_extract(folder / "contacts.csv", CONTACTS), contacts)
+    write_extract(contacts.coalesce(2), CONTACTS, folder / "contacts.csv")
+    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
+        assert_same(read_extract(folder / "contacts.csv", CONTACTS), contacts)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_columns_are_found_by_header(folder, line_end, multi_line):
+def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, folder, line_end):
+    note = line_end.join(['a "quote"', "", "Id,quality_note", *["longer than a split"] * 20])
+    quoted = note.replace('"', '""')
+    lines = ["", "Id,quality_note", "p1,plain", f'p2,"{quoted}"', "", 'p3,"a\nb"', "p4,last"]
+    with session_settings(spark, {SPLIT_BYTES: "100"}):
+        contacts = read_extract(file_with(folder, "contacts.csv", line_end.join(lines)), CONTACTS)
+        assert contacts.rdd.getNumPartitions() > 1
+    assert rows(contacts) == [("p1", "plain"), ("p2", note), ("p3", "a\nb"), ("p4", "last")]
+
+
+@pytest.mark.parametrize("records", ['p1,5" nail\np2,"a\nb"\np3,6" nail\n', 'p1,plain\np2,"cut off\np3,x\n'])
+def test_badly_quoted_files_read_the_same_at_any_size(spark, folder, records):
+    extract = file_with(folder, "contacts.csv", "Id,quality_note\n" + records)
+    with session_settings(spark, {SPLIT_BYTES: "10"}):
+        as_large = read_extract(extract, CONTACTS)
+    assert_same(as_large, read_extract(extract, CONTACTS))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("split_bytes", ["128m", "16"])
+def test_columns_are_found_by_header(spark, folder, line_end, split_bytes):
     lines = [
         '\N{BOM}"Account Record Type",Owner.Name,NPO02__LASTCLOSEDATE__C,ID',
         '"Church, Old",Desk,3/9/2024,a1',
@@ -52,14 +75,20 @@ def test_columns_are_found_by_header(folder, line_end, multi_line):
         "short",
     ]
     extract = file_with(folder, "accounts.csv", line_end.join(lines))
-    accounts = read_extract(extract, ACCOUNTS, keep_extra=True, multi_line=multi_line)
+    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
+        accounts = read_extract(extract, ACCOUNTS, keep_extra=True)
     assert accounts.columns == ["account_id", "record_type", "last_close_date", "Owner.Name"]
-    assert rows(accounts) == [("a1", "Church, Old", date(2024, 3, 9), "Desk"), ("a2", None, None, None), (None, "short", None, None)]
+    assert rows(accounts) == [
+        ("a1", "Church, Old", date(2024, 3, 9), "Desk"),
+        ("a2", None, None, None),
+        (None, "short", None, None),
+    ]
     assert rows(accounts.select("account_id")) == [("a1",), ("a2",), (None,)]
 
 
 def test_first_of_two_equal_headers_counts(folder):
-    accounts = read_extract(file_with(folder, "accounts.csv", ",Id,id,account_id\n0,a,b,c\n"), ACCOUNTS, keep_extra=True)
+    extract = file_with(folder, "accounts.csv", ",Id,id,account_id\n0,a,b,c\n")
+    accounts = read_extract(extract, ACCOUNTS, keep_extra=True)
     assert accounts.first().asDict() == {"account_id": "a", "id": "b", "account_id_3": "c"}
 
 
@@ -82,7 +111,7 @@ def test_unreadable_headers(folder, text):
 
 def test_extracts_are_also_found_under_their_export_names(folder):
     assert find_extract(folder, ACCOUNTS) is None
-    assert find_extract(folder, ACCOUNTS) != file_with(folder, "crm_account.csv", "Id\n") == find_extract(folder, ACCOUNTS)
+    assert file_with(folder, "crm_account.csv", "Id\n") == find_extract(folder, ACCOUNTS)
     assert file_with(folder, "accounts.csv", "Id\n") == find_extract(folder, ACCOUNTS)
 
 

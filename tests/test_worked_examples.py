@@ -49,7 +49,10 @@ def test_cut_points_include_undated_donors(spark, tmp_path):
 
 def test_low_tier_wins_when_cut_points_are_equal(spark, tmp_path):
     data_dir = write_tables(tmp_path, opportunities=ledger(("a", "100", "2024-01-01"), ("b", "100", "2022-01-01")))
-    assert rows(donors.assign_personas(spark, data_dir)) == [("a", 100, 0, "Yara", "Light Blue"), ("b", 100, 2, "Beth", "Red")]
+    assert rows(donors.assign_personas(spark, data_dir)) == [
+        ("a", 100, 0, "Yara", "Light Blue"),
+        ("b", 100, 2, "Beth", "Red"),
+    ]
 
 
 def test_only_the_last_histogram_bin_holds_its_upper_edge(spark):
@@ -104,7 +107,9 @@ def test_gift_goes_to_the_last_open_of_its_week(spark, tmp_path):
     opens = [("early", datetime(2024, 1, 1, 8)), ("z", datetime(2024, 1, 1, 23)), ("late", datetime(2024, 1, 1, 23))]
     data_dir = write_tables(
         tmp_path,
-        opportunities=ledger(("p", "1", "2023-12-31"), ("p", "2", "2024-01-01"), ("p", "4", "2024-01-08"), ("p", "8", "2024-01-09")),
+        opportunities=ledger(
+            ("p", "1", "2023-12-31"), ("p", "2", "2024-01-01"), ("p", "4", "2024-01-08"), ("p", "8", "2024-01-09")
+        ),
         email_events=[(campaign, None, "p", "Opened", at) for campaign, at in opens],
     )
     assert rows(campaigns.gift_attribution_7d(spark, data_dir)) == [("late", 2, 1, 6), (None, 2, 1, 9)]
@@ -114,7 +119,9 @@ def test_church_series_fill_gaps_and_old_gifts_only_widen_the_months(spark, tmp_
     data_dir = write_tables(
         tmp_path,
         accounts=[("a", " TEMPLE\t", "2020.0"), ("b", "Church Group", "2022"), ("c", "Church", "unknown")],
-        opportunities=ledger(("a", "5", "2021-02-01"), ("a", "7", "2022-04-01"), ("b", "9", "2025-04-01"), ("c", "99", "2024-09-01")),
+        opportunities=ledger(
+            ("a", "5", "2021-02-01"), ("a", "7", "2022-04-01"), ("b", "9", "2025-04-01"), ("c", "99", "2024-09-01")
+        ),
     )
     assert rows(churches.donors_gained_per_year(spark, data_dir)) == [(2020, 1, 1, 0), (2021, 0, 0, 0), (2022, 1, 0, 1)]
     assert rows(churches.closed_amount_by_month(spark, data_dir)) == [(2, 0, 0, 0), (3, 0, 0, 0), (4, 16, 7, 9)]

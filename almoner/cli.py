@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +12,7 @@ from almoner import DEFAULT_AS_OF_YEAR
 from almoner.catalog import QUERIES
 from almoner.jobs.incremental.contacts import ContactStore
 from almoner.jobs.incremental.profiles import ProfileStore
+from almoner.jobs.ingest.conversion import convert_extracts
 from almoner.jobs.ingest.warehouse import Warehouse
 from almoner.jobs.report.analyses import OUTPUTS
 from almoner.jobs.report.run import ReportError, run_report
@@ -65,6 +66,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas)
 
 
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn a folder of CSV extracts into a folder of Parquet tables."""
+    print("Wrote", ", ".join(convert_extracts(Location(spark, args.extracts), Location(spark, args.tables))))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute one named result from a folder of Parquet tables."""
     query = QUERIES[args.name]
@@ -102,11 +108,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = read_tables(spark, args.tables, *standing)
     job = job_type(Location(spark, args.store), *tables, **_year_for(job_type, args))
     streams = (landing_stream(spark, name, f"{args.tables}/{name}.parquet", args.files_per_batch) for name in streamed)
-    job.start(*streams, every=args.every).awaitTermination()
+    job.start(*streams, every=args.every, partitions=args.partitions).awaitTermination()
     _deliver(job.result(), args)
 
 
-def _year_for(function, args: argparse.Namespace) -> dict[str, int]:
+def _year_for(function: Callable, args: argparse.Namespace) -> dict[str, int]:
     return {"as_of_year": args.as_of_year} if "as_of_year" in inspect.signature(function).parameters else {}
 
 
@@ -148,6 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--only", nargs="+", choices=tuple(OUTPUTS), help="run only these analyses")
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
 
+    command("convert", _convert, tables).add_argument("extracts", help="folder with CSV extracts")
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")
     command("ingest", _ingest, tables, store)
     merge = command("merge-gifts", _merge_gifts, tables, store, year, result)
@@ -159,4 +166,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=tuple(_STREAM_JOBS))
     stream.add_argument("--every", help="keep running and look for files this often, such as '10 minutes'")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--partitions", type=int, help="shuffle and state partitions; default: the session's")
     return parser

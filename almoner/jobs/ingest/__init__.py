@@ -1,5 +1,5 @@
-"""Check and load the many small CSV extracts that branch offices deliver.
+"""Bring CSV extracts into tables: one full export, or the many small deliveries of branch offices.
 
-The input has one row per raw record: ``delivery_id, entity, line_no, csv_text``. A file is the lines of one
+Deliveries come as one row per raw record: ``delivery_id, entity, line_no, csv_text``. A file is the lines of one
 delivery and entity, and its line 0 is its header.
 """

@@ -47,14 +47,24 @@ class SaltedKey:
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return cls(list(columns), [row.hash for row in frequent], tasks)
 
-    def join(self, facts: DataFrame, dimension: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
-        """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join."""
+    def join(
+        self,
+        facts: DataFrame,
+        dimension: DataFrame,
+        how: str,
+        also_on: Sequence[str] = (),
+        spread_by: str = "spark_partition_id()",
+    ) -> DataFrame:
+        """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join.
+
+        By default the fact's input partition picks its salt. That tells apart even rows that are exact copies,
+        and is the same when a task reruns.
+        """
         if not self.hot_hashes:
             return facts.join(dimension, [*self.columns, *also_on], how)
         is_hot = f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hot_hashes))})"
         n_salts = f"if({is_hot}, {self.salts}, 1)"
-        # The input partition tells apart even rows that are exact copies, and is the same when a task reruns.
-        salted = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {n_salts}"))
+        salted = facts.withColumn("_salt", F.expr(f"pmod({spread_by}, {n_salts})"))
         repeated = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
         return salted.join(repeated, [*self.columns, *also_on, "_salt"], how).drop("_salt")
 

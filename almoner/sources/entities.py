@@ -52,6 +52,7 @@ class Entity:
 # Extracts start with an unnamed index column, which is the only identity a gift or an address has.
 ROW_NO = Field("row_no", "bigint", other_headers=("",))
 
+# The source headers are the CRM's own field names, as they appear in its exports.
 ACCOUNTS = Entity(
     "accounts",
     "*_account.csv",
@@ -125,7 +126,7 @@ EMAIL_EVENTS = Entity(
         Field("campaign_name", "string", "Name"),
         Field("contact_id", "string", "wbsendit__Contact__c"),
         Field("activity", "string", "wbsendit__Activity__c"),
-        Field("activity_at", "timestamp_ntz"),
+        Field("activity_at", "timestamp_ntz", other_headers=("ACTIVITY_DATE",)),
         Field("synced_at", "timestamp_ntz"),
         Field("url_clicked"),
         Field("bounce_reason"),

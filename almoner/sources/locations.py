@@ -30,6 +30,10 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def is_file(self) -> bool:
+        file_system, path = self._resolve()
+        return file_system.isFile(path)
+
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
         file_system, path = self._resolve()

@@ -79,7 +79,7 @@ class GiftsAfterOpens(StreamJob):
             .withColumn("block", F.explode(blocks_in_reach))
         )
         return (
-            self._account_key.join(gifts, opens, "inner", also_on=["block"])
+            self._account_key.join(gifts, opens, "inner", also_on=["block"], spread_by="hash(row_no)")
             .where(F.datediff("close_date", "opened_on").between(0, self._days))
             .select("row_no", "campaign_id", "account_id", "close_date", "amount")
             .dropDuplicates(["row_no", "campaign_id"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from almoner.session import default_settings
+from almoner.session import session_settings
 from almoner.sources.locations import Location
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import SCHEMAS
@@ -53,16 +53,24 @@ class StreamJob(ABC):
         """The result for everything processed so far."""
         return self.table.read()
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. The job looks for input ``every`` so often, or else ends once it has caught up."""
+    def start(self, *streams: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Start or resume. The job looks for input ``every`` so often, or else ends once it has caught up.
+
+        ``partitions`` stands in for the session's shuffle partitions. A job with state keeps the number of its
+        first start, and pays for every partition in every batch, however little it holds.
+        """
+        spark = self.location.spark
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with default_settings(self.location.spark, _STATE_SETTINGS):
+        with session_settings(spark, settings):
             return writer.start(checkpointLocation=(self.location / "checkpoint").path)
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all input that has arrived, and stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from almoner.session import build_session
+from almoner.session import build_session, session_settings
 from almoner.sources.locations import Location
 from tests.awkward_tables import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,7 @@
 """Helpers shared by the tests: building small tables, running DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
@@ -73,19 +72,6 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Run a block with other SQL settings."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result for numerical checks, with decimals as floats."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -53,6 +53,12 @@ def test_incremental_commands_can_be_repeated(spark, small_dir, tmp_path, comman
     assert_same(spark.read.parquet(f"{tmp_path}/out"), run_sql(expected, small_dir))
 
 
+def test_converted_extracts_can_be_queried(spark, folder):
+    (folder / "opportunities.csv").write_text("Amount,AccountId,CloseDate,Probability\n5,a1,3/9/2024,100\n6,a1,,\n")
+    assert run(f"convert {folder.path} --tables {folder.path}/tables") == 0
+    assert rows(QUERIES["parse_amounts"](spark, f"{folder.path}/tables")) == [(0, 5), (1, 6)]
+
+
 def test_ingest(small_dir, folder):
     assert run(f"ingest --tables {small_dir} --store {folder.path}") == 0
     assert not Warehouse(folder).read("contacts").isEmpty()

@@ -15,7 +15,8 @@ from almoner.functions import csv_text, labels
 from almoner.functions.arithmetic import rounded_mean
 from almoner.functions.numbers import parse_amount, parse_count, parse_percent, parse_year
 from almoner.plans.gifts.ledger import is_closed, parse_ledger
-from tests.support import frame, session_settings
+from almoner.session import session_settings
+from tests.support import frame
 
 
 def evaluate(spark, function, inputs, input_type="string") -> dict:

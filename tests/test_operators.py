@@ -20,8 +20,9 @@ from almoner.operators.overlap import shared_members
 from almoner.operators.periods import fill_period_gaps, trailing_sums
 from almoner.operators.ranking import top_k
 from almoner.operators.regression import fit_mean, fit_probability
+from almoner.session import session_settings
 from tests.direct import removal_effects_by_removing
-from tests.support import frame, rows, session_settings
+from tests.support import frame, rows
 
 
 @pytest.fixture(scope="module")

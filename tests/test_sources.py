@@ -10,13 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.functions.csv_text import null_if_missing
+from almoner.session import session_settings
 from almoner.sources.entities import ACCOUNTS, CONTACTS, ENTITIES, OPPORTUNITIES
 from almoner.sources.extracts import find_extract, read_extract, read_header, write_extract
 from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import read_table
-from tests.support import assert_same, frame, rows, session_settings
+from tests.support import assert_same, frame, rows
 
 SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 
@@ -92,6 +93,14 @@ def test_first_of_two_equal_headers_counts(folder):
     assert accounts.first().asDict() == {"account_id": "a", "id": "b", "account_id_3": "c"}
 
 
+def test_only_an_earlier_output_is_replaced(spark, folder):
+    precious = file_with(folder / "documents", "contacts.csv", "Id\n")
+    for target in (precious, folder / "documents"):
+        with pytest.raises(FileExistsError):
+            write_extract(frame(spark, "contacts", []), CONTACTS, target)
+    assert precious.read_text() == "Id\n"
+
+
 def test_compressed_parts_are_read(folder, tmp_path):
     (tmp_path / "part-0.csv.gz").write_bytes(gzip.compress(b"Id\na1\n"))
     assert rows(read_extract(folder, ACCOUNTS)) == [("a1",)]

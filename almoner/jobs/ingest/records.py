@@ -36,7 +36,7 @@ def parse_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The records of loadable files: either ``values``, the text of the entity's columns in their canonical
     order, or the ``reason`` why the record is rejected together with its ``csv_text``."""
     loadable = layouts.where(F.col("status") == OK).select(*FILE, "n_fields", "positions")
-    records = lookup(lines.where("line_no > 0 AND csv_text != ''"), loadable, FILE, "inner")
+    records = lookup(lines.where("line_no > 0 AND csv_text != ''"), loadable, FILE, "inner", spread_by="line_no")
     text, fields = F.col("csv_text"), F.col("fields")
     reason = F.when(fields.isNull(), "broken_quoting").when(F.size(fields) > F.col("n_fields"), "too_many_fields")
     values = F.transform(

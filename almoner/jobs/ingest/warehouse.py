@@ -54,7 +54,7 @@ class Warehouse:
         records.append(len(records.batch_ids), parsed)
 
     def _note_skipped(self, layouts: DataFrame) -> None:
-        """A file that is delivered again is judged afresh, so a repaired one leaves the list."""
+        """A file that is delivered again is checked afresh, so a repaired one leaves the list."""
         table, skipped = self._tables["skipped_files"], skipped_files(layouts)
         if table.batch_ids:
             skipped = table.read().join(layouts, FILE, "anti").unionByName(skipped)

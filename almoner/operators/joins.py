@@ -12,17 +12,27 @@ from pyspark.sql import functions as F
 _HOT_KEY_CANDIDATES = 1000
 _SAMPLE_FRACTION = 0.01
 
+# A row's input partition tells apart even exact copies, and is the same when a task has to run again.
+_INPUT_PARTITION = "spark_partition_id()"
 
-def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    spread_by: str = _INPUT_PARTITION,
+) -> DataFrame:
     """Join a large table to one that has few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
     If either side is within the session's broadcast limit, Spark's own join is left alone. Otherwise the join
-    key is salted, which spreads the facts of each hot key, null included, over all tasks.
+    key is salted: the facts of each hot key, null included, are spread over all tasks by the whole number that
+    the SQL expression ``spread_by`` gives. Where facts have an id, a hash of it spreads them most evenly.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, keys, how)
-    return SaltedKey.sampled_from(facts, keys).join(facts, dimension, how)
+    return SaltedKey.sampled_from(facts, keys).join(facts, dimension, how, spread_by)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -48,18 +58,9 @@ class SaltedKey:
         return cls(list(columns), [row.hash for row in frequent], tasks)
 
     def join(
-        self,
-        facts: DataFrame,
-        dimension: DataFrame,
-        how: str,
-        also_on: Sequence[str] = (),
-        spread_by: str = "spark_partition_id()",
+        self, facts: DataFrame, dimension: DataFrame, how: str, spread_by: str, also_on: Sequence[str] = ()
     ) -> DataFrame:
-        """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join.
-
-        By default the fact's input partition picks its salt. That tells apart even rows that are exact copies,
-        and is the same when a task reruns.
-        """
+        """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join."""
         if not self.hot_hashes:
             return facts.join(dimension, [*self.columns, *also_on], how)
         is_hot = f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hot_hashes))})"

@@ -28,7 +28,7 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
         email_address(F.col("alternate_email")).alias("b"),
     )
     components = connected_components(addressed.select("a", "b"))
-    placed = lookup(addressed.withColumn("node", F.coalesce("a", "b")), components, "node")
+    placed = lookup(addressed.withColumn("node", F.coalesce("a", "b")), components, "node", spread_by="hash(contact_id)")
     # Addresses contain an @ and hexadecimal text does not, so a contact without an address stays alone.
     members = materialize(
         placed.selectExpr("contact_id", "total_gifts", "coalesce(component, node, hex(contact_id)) AS cluster")
@@ -38,4 +38,5 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_size"),
         money_sum("total_gifts").alias("cluster_gifts"),
     )
-    return lookup(members, clusters, "cluster").select("contact_id", "cluster_id", "cluster_size", "cluster_gifts")
+    clustered = lookup(members, clusters, "cluster", spread_by="hash(contact_id)")
+    return clustered.select("contact_id", "cluster_id", "cluster_size", "cluster_gifts")

@@ -96,7 +96,7 @@ CAMPAIGNS = Entity(
         Field("num_recipients", "bigint", "NUM_RECIPIENTS"),
         Field("num_unsubscribed", "bigint", "NUM_UNSUBSCRIBED"),
         Field("num_bounced", "bigint"),
-        Field("sent_at", "timestamp_ntz"),
+        Field("sent_at", "timestamp_ntz", other_headers=("SENT_DATE",)),
         Field("subject"),
         Field("tags"),
     ),

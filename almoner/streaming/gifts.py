@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.jobs.incremental.profiles import ProfileStore
+from almoner.operators.copies import drop_stream_duplicates
 from almoner.operators.joins import SaltedKey
 from almoner.plans.campaigns.events import timed_opens
 from almoner.plans.churches.accounts import clean_accounts, closed_gifts
@@ -72,14 +73,12 @@ class GiftsAfterOpens(StreamJob):
             "row_no", "account_id", "close_date", "amount", self._block("close_date").alias("block")
         )
         blocks_in_reach = F.sequence(self._block("opened_on"), self._block(F.date_add("opened_on", self._days)))
-        opens = (
-            timed_opens(events)
-            .selectExpr("contact_id AS account_id", "campaign_id", "to_date(activity_at) AS opened_on")
-            .dropDuplicates()
-            .withColumn("block", F.explode(blocks_in_reach))
+        open_days = timed_opens(events).selectExpr(
+            "contact_id AS account_id", "campaign_id", "to_date(activity_at) AS opened_on"
         )
+        opens = drop_stream_duplicates(open_days).withColumn("block", F.explode(blocks_in_reach))
         return (
-            self._account_key.join(gifts, opens, "inner", also_on=["block"], spread_by="hash(row_no)")
+            self._account_key.join(gifts, opens, "inner", spread_by="hash(row_no)", also_on=["block"])
             .where(F.datediff("close_date", "opened_on").between(0, self._days))
             .select("row_no", "campaign_id", "account_id", "close_date", "amount")
             .dropDuplicates(["row_no", "campaign_id"])

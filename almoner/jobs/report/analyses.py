@@ -13,7 +13,7 @@ from almoner.functions.arithmetic import sum_or_zero
 from almoner.jobs.report.folders import InputFolder
 from almoner.jobs.report.journal import Journal
 from almoner.plans.campaigns import gift_weeks, rankings
-from almoner.plans.campaigns.events import tally, with_contacts
+from almoner.plans.campaigns.events import campaign_ids, tally, with_contacts
 from almoner.plans.churches import series
 from almoner.plans.churches.accounts import clean_accounts, matched_opportunities
 from almoner.plans.donors import profile, reports, standing
@@ -70,12 +70,11 @@ def persona_tables(inputs: InputFolder, as_of_year: int) -> dict[str, DataFrame]
 def campaign_tables(inputs: InputFolder, personas: DataFrame | None, journal: Journal) -> dict[str, DataFrame]:
     """The campaign rankings and figures. Without personas, only ``opens_by_persona`` is left out."""
     events, campaigns, contacts = (inputs.read(entity) for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
-    best = rankings.highest_campaigns(campaigns)
-    is_best = F.array_contains(best.agg(F.collect_list("campaign_id")).scalar(), F.col("campaign_id"))
+    best = campaign_ids(rankings.highest_campaigns(campaigns))
     # Days and genders that no output looks at are blanked, which keeps the tally small.
     matched = with_contacts(events, contacts, personas).withColumns(
         {
-            gift_weeks.DAY: F.when(is_best, F.col(gift_weeks.DAY)),
+            gift_weeks.DAY: F.when(F.col("campaign_id").isin(best), F.col(gift_weeks.DAY)),
             "gender": F.when(F.col("gender").isin(*rankings.COMPARED_GENDERS), F.col("gender")),
         }
     )

@@ -1,10 +1,12 @@
 """The rows of the report's tables in DuckDB SQL, over views named like the input tables, as of 2024."""
 
+from collections.abc import Iterable
+
 from almoner.jobs.ingest.sql import unless_missing
 from almoner.plans.campaigns import sql as campaigns
 from almoner.plans.churches import sql as churches
 from almoner.plans.donors import sql as donors
-from almoner.sources.entities import ENTITIES
+from almoner.sources.entities import ENTITIES, Entity
 
 OUTPUT_ROWS = {
     "donor_values": donors.DONOR_VALUES,
@@ -28,10 +30,10 @@ OUTPUT_ROWS = {
 }
 
 
-def over_extracts(sql: str) -> str:
-    """The same SQL over the tables as CSV extracts return them, with missing-value tokens null."""
+def over_extracts(sql: str, entities: Iterable[Entity] = ENTITIES) -> str:
+    """The same SQL with these tables as CSV extracts return them: missing-value tokens are null."""
     tables = []
-    for entity in ENTITIES:
+    for entity in entities:
         texts = ", ".join(f"{unless_missing(f.name)} AS {f.name}" for f in entity.fields if f.type == "string")
         tables.append(f"{entity.name} AS (SELECT * REPLACE ({texts}) FROM main.{entity.name})")
     return f"WITH {', '.join(tables)} SELECT * FROM ({sql})"

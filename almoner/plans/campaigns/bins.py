@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import money_sum
 from almoner.operators.joins import with_scalars
-from almoner.plans.campaigns.events import of_campaigns, tally
+from almoner.plans.campaigns.events import campaign_ids, of_campaigns, tally
 from almoner.plans.campaigns.rankings import top_by_gifts
 from almoner.sources.scratch import materialize
 
@@ -21,7 +21,7 @@ def gifts_by_opens_bin(events: DataFrame, campaigns: DataFrame, k: int = 5, bins
     """
     key = ["campaign_id", "campaign_name"]
     giving = materialize(events.groupBy(*key).agg(F.sum("total_gifts").alias("total_gifts")))
-    chosen = of_campaigns(giving, top_by_gifts(tally(giving, campaigns), k))
+    chosen = of_campaigns(giving, campaign_ids(top_by_gifts(tally(giving, campaigns), k)))
     counted = chosen.join(campaigns, key, "left").selectExpr(
         "campaign_id", "total_gifts", "CAST(num_opens AS DECIMAL(19,0)) AS opens"
     )

@@ -42,9 +42,14 @@ def timed_opens(events: DataFrame) -> DataFrame:
     )
 
 
-def of_campaigns(events: DataFrame, chosen: DataFrame) -> DataFrame:
-    """All events of the campaigns in a top-k result."""
-    return events.join(F.broadcast(chosen.select("campaign_id")), "campaign_id", "semi")
+def campaign_ids(top: DataFrame) -> list[str]:
+    """The different ids in a top-k result."""
+    return sorted({row.campaign_id for row in top.select("campaign_id").collect()} - {None})
+
+
+def of_campaigns(events: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """All events of a few campaigns. Unlike a join, the filter reaches the scan, which can then skip whole files."""
+    return events.where(F.col("campaign_id").isin(list(ids)))
 
 
 def with_contacts(events: DataFrame, contacts: DataFrame, personas: DataFrame | None = None) -> DataFrame:

@@ -5,7 +5,9 @@ of the event plays no part. Comparing events with each other would be quadratic,
 the windows are taken over days, and the result is looked up or weighted by each day's events.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import ratio, sum_or_zero
@@ -44,21 +46,22 @@ def event_opener_giving(enriched: DataFrame, tally: DataFrame, days: int = 7) ->
     )
 
 
-def campaign_opener_giving(tally: DataFrame, chosen: DataFrame, days: int = 7) -> DataFrame:
+def campaign_opener_giving(tally: DataFrame, chosen: Sequence[str], days: int = 7) -> DataFrame:
     """For each chosen campaign, the mean of its events' window means; null if none of them has one."""
-    daily = opener_giving_by_day(tally, days).where("window_mean IS NOT NULL")
+    daily = opener_giving_by_day(of_campaigns(tally, chosen), days).where("window_mean IS NOT NULL")
     score = ratio(F.sum(F.col("n_events") * F.col("window_mean")), F.sum("n_events"))
     return _per_chosen_campaign(daily, chosen).agg(score.alias(f"avg_gifts_{days}d"))
 
 
-def campaign_window_giving(tally: DataFrame, chosen: DataFrame, days: int = 7) -> DataFrame:
+def campaign_window_giving(tally: DataFrame, chosen: Sequence[str], days: int = 7) -> DataFrame:
     """For each chosen campaign, the giving in each of its events' windows, added up. Overlaps count again."""
     windows = trailing_sums(of_campaigns(tally, chosen), DAY, ["n_events", "total_gifts"], days, per=["campaign_id"])
     total = sum_or_zero(F.col("n_events") * F.col("trailing_total_gifts")).cast("decimal(38,2)")
     return _per_chosen_campaign(windows, chosen).agg(total.alias(f"total_gifts_{days}d"))
 
 
-def _per_chosen_campaign(daily: DataFrame, chosen: DataFrame):
+def _per_chosen_campaign(daily: DataFrame, chosen: Sequence[str]) -> GroupedData:
     """Group by campaign, with an empty row added so that a campaign without dated events has a group too."""
-    campaigns = chosen.select("campaign_id").where("campaign_id IS NOT NULL")
-    return daily.unionByName(campaigns, allowMissingColumns=True).groupBy("campaign_id")
+    ids = F.explode(F.lit(list(chosen)).cast("array<string>")).alias("campaign_id")
+    empty_rows = daily.sparkSession.range(1, numPartitions=1).select(ids)
+    return daily.unionByName(empty_rows, allowMissingColumns=True).groupBy("campaign_id")

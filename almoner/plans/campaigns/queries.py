@@ -6,6 +6,7 @@ from almoner import DEFAULT_AS_OF_YEAR
 from almoner.plans.campaigns import attribution, audiences, bins, gift_weeks, rankings
 from almoner.plans.campaigns.events import (
     OPENED,
+    campaign_ids,
     enrich,
     has_activity,
     of_campaigns,
@@ -16,7 +17,6 @@ from almoner.plans.campaigns.events import (
 from almoner.plans.churches.queries import closed_gifts
 from almoner.plans.donors.queries import assign_personas
 from almoner.plans.gifts.ledger import read_ledger, received_gifts
-from almoner.sources.scratch import materialize
 from almoner.sources.tables import read_table, read_tables
 
 
@@ -103,7 +103,7 @@ def opened_count_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event of the ten most opened campaigns, the mean giving of openers who last gave that week."""
     events, campaigns, contacts = _email_tables(spark, data_dir)
-    events = of_campaigns(events, materialize(top_opened_campaigns(spark, data_dir)))
+    events = of_campaigns(events, campaign_ids(top_opened_campaigns(spark, data_dir)))
     daily = tally(with_contacts(events, contacts), campaigns, "activity", gift_weeks.DAY)
     return gift_weeks.event_opener_giving(enrich(events, campaigns, contacts), daily)
 
@@ -111,7 +111,7 @@ def avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most opened campaigns, scored by their mean trailing-week giving."""
     events, campaigns, contacts = _email_tables(spark, data_dir)
-    chosen = top_opened_campaigns(spark, data_dir)
+    chosen = campaign_ids(top_opened_campaigns(spark, data_dir))
     daily = tally(with_contacts(of_campaigns(events, chosen), contacts), campaigns, "activity", gift_weeks.DAY)
     return gift_weeks.campaign_opener_giving(daily, chosen)
 
@@ -119,7 +119,7 @@ def campaign_avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's seven-day donation figure for the five campaigns with the highest open counters."""
     events, campaigns, contacts = _email_tables(spark, data_dir)
-    chosen = rankings.highest_campaigns(campaigns)
+    chosen = campaign_ids(rankings.highest_campaigns(campaigns))
     daily = tally(with_contacts(of_campaigns(events, chosen), contacts), campaigns, gift_weeks.DAY)
     return gift_weeks.campaign_window_giving(daily, chosen)
 

@@ -26,9 +26,9 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
         "total_gifts",
         email_address(F.col("email")).alias("a"),
         email_address(F.col("alternate_email")).alias("b"),
-    )
+    ).withColumn("node", F.coalesce("a", "b"))
     components = connected_components(addressed.select("a", "b"))
-    placed = lookup(addressed.withColumn("node", F.coalesce("a", "b")), components, "node", spread_by="hash(contact_id)")
+    placed = lookup(addressed, components, "node", spread_by="hash(contact_id)")
     # Addresses contain an @ and hexadecimal text does not, so a contact without an address stays alone.
     members = materialize(
         placed.selectExpr("contact_id", "total_gifts", "coalesce(component, node, hex(contact_id)) AS cluster")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Sketches and sets are kept per campaign or contact; the default gives up hashing after 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
+    # A report compiles about 300 classes and a stream the same ones in every batch; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression doubles the calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

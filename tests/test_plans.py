@@ -77,6 +77,11 @@ def test_activity_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(activity,Opened)" in scan and "contact_id" not in scan
 
 
+def test_top_campaigns_reach_the_scan(spark, small_dir):
+    (scan,) = scans_of("activity", final_plan(QUERIES["campaign_avg_gifts_7d"](spark, small_dir)))
+    assert "PushedFilters: [In(campaign_id" in scan
+
+
 @pytest.mark.parametrize("name", ["enrich_email_events", "closed_gifts", "gender_engagement", "opened_count_7d"])
 def test_tables_that_can_grow_are_not_broadcast_beyond_the_limit(spark, small_dir, as_if_large, name):
     assert not any(step.startswith("Broadcast") for step in final_plan(QUERIES[name](spark, small_dir)))

@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from almoner.catalog import QUERIES
+from almoner.jobs.concurrency import side_by_side
 from tests.support import assert_same, rows, run_sql
 
 
@@ -36,21 +37,27 @@ def test_no_query_goes_untested():
     assert set(QUERIES) - set(STATED) == set(UNSTATED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, medium_dir, name):
-    assert_same(QUERIES[name](spark, medium_dir), run_sql(stated_sql(name), medium_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_without_broadcasts(spark, awkward_dir, as_if_large, name):
-    expected = run_sql(stated_sql(name), awkward_dir)
-    assert expected.num_rows > 0
-    assert_same(QUERIES[name](spark, awkward_dir), expected)
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    """A second session in which no table counts as small."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_same(QUERIES[name](spark, empty_dir), run_sql(stated_sql(name), empty_dir))
+def test_on_sample_awkward_and_empty_tables(spark, without_broadcasts, medium_dir, awkward_dir, empty_dir, name):
+    def compare(session, data_dir: str) -> None:
+        expected = run_sql(stated_sql(name), data_dir)
+        try:
+            assert expected.num_rows > 0 or data_dir == empty_dir
+            assert_same(QUERIES[name](session, data_dir), expected)
+        except AssertionError as error:
+            error.add_note(f"Tables: {data_dir}")
+            raise
+
+    cases = [(spark, medium_dir), (without_broadcasts, awkward_dir), (spark, empty_dir)]
+    side_by_side(spark, lambda case: compare(*case), cases)
 
 
 @pytest.mark.parametrize("name", UNSTATED)

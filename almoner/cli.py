@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of CSV extracts and write the persona, campaign and church tables."""
     analyses = args.only or tuple(OUTPUTS)
-    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas)
+    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas, args.resume)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -153,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("output", help="folder for the report's tables, log and status")
     report.add_argument("--only", nargs="+", choices=tuple(OUTPUTS), help="run only these analyses")
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
+    report.add_argument("--resume", action="store_true", help="keep analyses that are finished for these extracts")
 
     command("convert", _convert, tables).add_argument("extracts", help="folder with CSV extracts")
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")

@@ -60,7 +60,7 @@ def persona_tables(inputs: InputFolder, as_of_year: int) -> dict[str, DataFrame]
         "donor_quantiles": standing.quantile_table(spread),
         "potential_donors": profile.potential_donors(profiles),
         "accounts_with_personas": reports.accounts_with_personas(inputs.read(ACCOUNTS, keep_extra=True), values),
-        "address_distribution": reports.address_distribution(inputs.read(ADDRESSES)),
+        "address_distribution": reports.address_distribution(inputs.read(ADDRESSES)).orderBy("state", "city"),
         "donor_histograms": reports.histograms(values),
         "persona_summary": reports.persona_summary(values),
         "donor_leaderboard": reports.leaderboard(values),
@@ -91,7 +91,7 @@ def campaign_tables(inputs: InputFolder, personas: DataFrame | None, journal: Jo
         "top_campaigns_by_count": rankings.top_by_count(counts),
         "gender_engagement": rankings.gender_engagement(counts),
         "campaign_summary": rankings.campaign_summary(campaigns),
-        "campaign_gifts_7d": gift_weeks.campaign_window_giving(counts, best),
+        "campaign_gifts_7d": gift_weeks.campaign_window_giving(counts, best).orderBy(F.desc("total_gifts_7d")),
     }
     if personas is None:
         journal.log("There are no personas for this run, so opens_by_persona is left out", logging.WARNING)

@@ -2,15 +2,18 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.sources.scratch import materialize
 
-# Up to this many states, the transition matrix (at most a million counts) is inverted directly.
-DENSE_STATE_LIMIT = 1000
+# A chain within both limits (a matrix of 128 MB) is inverted directly; a larger one is solved on the cluster.
+DENSE_STATE_LIMIT = 4000
+_DENSE_STEP_LIMIT = 2_000_000
 
-_NEGLIGIBLE = 1e-13
+_BLOCK_SIZE = 512
+_NEGLIGIBLE = 1e-12
 
 
 def removal_effects(steps: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
@@ -18,18 +21,19 @@ def removal_effects(steps: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT
 
     ``steps`` has ``source, target, n, successes``. A null target ends ``n`` paths, ``successes`` of them well.
 
-    With Q the transition matrix and N = (I - Q)^-1, a walk from state c returns to it N[c, c] times and
+    With Q the transition matrix and N = (I - Q)^-1, a walk from state c is there N[c, c] times in all and
     succeeds with chance (N r)[c], where r is the chance of succeeding in one step. A counted chain visits c
     as often as the observed paths do, so visits / N[c, c] of them reach c at all.
     """
     steps = materialize(steps)
     states = steps.groupBy(F.col("source").alias("state")).agg(
-        F.sum("n").alias("visits"), F.sum("successes").alias("successes")
+        F.sum("n").alias("visits"), F.sum("successes").alias("successes"), F.count("*").alias("n_steps")
     )
-    n_states, all_successes = states.agg(F.count("*"), F.sum("successes")).first()
+    n_states, n_steps, all_successes = states.agg(F.count("*"), F.sum("n_steps"), F.sum("successes")).first()
     if not all_successes:
         return states.select("state", "visits", F.lit(None).cast("double").alias("removal_effect"))
-    solved = _by_inversion(steps) if n_states <= dense_state_limit else _by_squaring(steps, states)
+    is_small = n_states <= dense_state_limit and n_steps <= _DENSE_STEP_LIMIT
+    solved = _by_inversion(steps) if is_small else _by_squaring(steps, states)
     effect = F.col("visits") / F.col("returns") * F.col("success_chance") / all_successes
     return states.join(solved, "state").select("state", "visits", effect.alias("removal_effect"))
 
@@ -48,31 +52,34 @@ def _by_inversion(steps: DataFrame) -> DataFrame:
 
 
 def _by_squaring(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """N = (I + Q)(I + Q^2)(I + Q^4)... as sparse products, until no walk is left unabsorbed."""
-    power = materialize(
-        steps.where("target IS NOT NULL")
-        .join(states.selectExpr("state AS source", "visits"), "source")
-        .selectExpr("source", "target", "n / visits AS weight")
-    )
-    fundamental = states.selectExpr("state AS source", "state AS target", "1D AS weight")
-    while not power.groupBy("source").agg(F.sum("weight").alias("alive")).where(F.col("alive") > _NEGLIGIBLE).isEmpty():
-        fundamental = _summed(fundamental.union(_product_terms(fundamental, power)))
-        power = _summed(_product_terms(power, power))
-    last_steps = states.selectExpr("state AS target", "successes / visits AS last_step")
-    return (
-        fundamental.join(last_steps, "target")
-        .groupBy(F.col("source").alias("state"))
-        .agg(
-            F.expr("sum(weight) FILTER (WHERE source = target) AS returns"),
-            F.expr("sum(weight * last_step) AS success_chance"),
-        )
+    """The same on MLlib's distributed block matrices. Success is one more state, so N r is a column of N."""
+    numbers = materialize(states.rdd.map(lambda row: row.state).zipWithIndex().toDF("state string, number bigint"))
+    success, size = numbers.count(), _BLOCK_SIZE
+    chances = (
+        steps.join(states.join(numbers, "state").selectExpr("state AS source", "number AS i", "visits"), "source")
+        .join(numbers.toDF("target", "j"), "target", "left")
+        .selectExpr("i", f"coalesce(j, {success})", "if(target IS NULL, successes, n) / visits")
     )
+    transitions = CoordinateMatrix(chances.rdd.map(tuple), success + 1, success + 1).toBlockMatrix(size, size)
 
+    def diagonal_and_last_column(block) -> list[tuple[int, float, float]]:
+        (row, column), values = block[0], block[1].toArray()
+        nothing = np.zeros(len(values))
+        returns = values.diagonal() if row == column else nothing
+        successes = values[:, -1] if column == success // size else nothing
+        return list(zip(range(row * size, row * size + len(values)), returns.tolist(), successes.tolist()))
 
-def _product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    chained = left.toDF("source", "via", "first").join(right.toDF("via", "target", "second"), "via")
-    return chained.selectExpr("source", "target", "first * second AS weight")
+    parts = _sum_of_powers(transitions).blocks.flatMap(diagonal_and_last_column)
+    return (
+        numbers.join(parts.toDF("number bigint, returns double, success double"), "number")
+        .groupBy("state")
+        .agg((1 + F.sum("returns")).alias("returns"), F.sum("success").alias("success_chance"))
+    )
 
 
-def _summed(terms: DataFrame) -> DataFrame:
-    return materialize(terms.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
+def _sum_of_powers(matrix: BlockMatrix) -> BlockMatrix:
+    """Q + Q^2 + Q^3 + ..., doubling the number of terms until no walk is left unabsorbed."""
+    total = power = matrix
+    while power.blocks.map(lambda block: block[1].values.sum()).sum() > _NEGLIGIBLE:
+        total, power = total.add(total.multiply(power)), power.multiply(power)
+    return total

@@ -71,6 +71,7 @@ def mailing_fatigue(events: DataFrame, days: int = 30) -> DataFrame:
             F.expr("avg(int(opened)) AS open_rate"),
             F.expr("avg(int(unsubscribed)) AS unsubscribe_rate"),
         )
+        .orderBy("recent_mailings")
     )
 
 

@@ -39,6 +39,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.getContentSummary(path).getLength()
 
+    def modified_at(self) -> int:
+        """When the file, or the folder's list of children, last changed, in milliseconds."""
+        file_system, path = self._resolve()
+        return file_system.getFileStatus(path).getModificationTime()
+
     def glob(self, pattern: str) -> list[Location]:
         """The children that match a pattern, in order of name."""
         file_system, path = (self / pattern)._resolve()

@@ -113,7 +113,8 @@ def test_shared_members_equal_set_intersections(spark, block_entries):
 
 
 @pytest.mark.parametrize("dense_state_limit", [0, 100])
-def test_removal_effects_equal_those_of_removing_each_state(spark, dense_state_limit):
+def test_removal_effects_equal_those_of_removing_each_state(spark, dense_state_limit, monkeypatch):
+    monkeypatch.setattr("almoner.operators.markov._BLOCK_SIZE", 3)
     draw = random.Random(7)
     paths = [(draw.sample("abcdef", draw.randint(1, 4)), draw.random() < 0.4) for _ in range(60)] + [(["z"], False)]
     n, successes = Counter(), Counter()

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from almoner.jobs.concurrency import side_by_side
 from almoner.jobs.ingest.records import (
@@ -43,14 +44,16 @@ class Warehouse:
         """Load whole files. Records that are stored already are passed over."""
         with scratch_scope(self._spark):
             layouts = materialize(file_layouts(lines))
-            self._store_new_records(parse_records(lines, layouts))
+            self._store_new_records(lines, layouts)
             steps = [partial(self._note_skipped, layouts), *(partial(self._catch_up, name) for name in _FROM_RECORDS)]
             side_by_side(self._spark, lambda step: step(), steps)
 
-    def _store_new_records(self, parsed: DataFrame) -> None:
-        records = self._tables["records"]
+    def _store_new_records(self, lines: DataFrame, layouts: DataFrame) -> None:
+        records, parsed = self._tables["records"], parse_records(lines, layouts)
         if records.batch_ids:
-            parsed = parsed.join(records.read(), RECORD, "anti")
+            # Deliveries are numbered as they come, so this range lets the scan skip most of what is stored.
+            first, last = layouts.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+            parsed = parsed.join(records.read().where(F.col("delivery_id").between(first, last)), RECORD, "anti")
         records.append(len(records.batch_ids), parsed)
 
     def _note_skipped(self, layouts: DataFrame) -> None:

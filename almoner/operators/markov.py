@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.sources.scratch import materialize
 
-# A chain within both limits (a matrix of 128 MB) is inverted directly; a larger one is solved on the cluster.
+# A chain within both limits (a matrix of 128 MB) is solved with NumPy; a larger one on the cluster.
 DENSE_STATE_LIMIT = 4000
 _DENSE_STEP_LIMIT = 2_000_000
 
@@ -21,8 +21,8 @@ def removal_effects(steps: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT
 
     ``steps`` has ``source, target, n, successes``. A null target ends ``n`` paths, ``successes`` of them well.
 
-    With Q the transition matrix and N = (I - Q)^-1, a walk from state c is there N[c, c] times in all and
-    succeeds with chance (N r)[c], where r is the chance of succeeding in one step. A counted chain visits c
+    With Q the transition matrix and N = I + Q + Q^2 + ..., a walk from state c is there N[c, c] times in all
+    and succeeds with chance (N r)[c], where r is the chance of succeeding in one step. A counted chain visits c
     as often as the observed paths do, so visits / N[c, c] of them reach c at all.
     """
     steps = materialize(steps)
@@ -33,25 +33,28 @@ def removal_effects(steps: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT
     if not all_successes:
         return states.select("state", "visits", F.lit(None).cast("double").alias("removal_effect"))
     is_small = n_states <= dense_state_limit and n_steps <= _DENSE_STEP_LIMIT
-    solved = _by_inversion(steps) if is_small else _by_squaring(steps, states)
+    solved = _solve_small(steps) if is_small else _solve_on_cluster(steps, states)
     effect = F.col("visits") / F.col("returns") * F.col("success_chance") / all_successes
     return states.join(solved, "state").select("state", "visits", effect.alias("removal_effect"))
 
 
-def _by_inversion(steps: DataFrame) -> DataFrame:
+def _solve_small(steps: DataFrame) -> DataFrame:
+    """N is summed by doubling. OpenBLAS 0.3.30 can deadlock in ``linalg.inv`` once a process has forked."""
     counted = steps.toArrow().to_pandas()
     totals = counted.groupby("source")[["n", "successes"]].sum()
     moves = counted.dropna(subset="target")
     counts = np.zeros((len(totals), len(totals)))
     counts[totals.index.get_indexer(moves["source"]), totals.index.get_indexer(moves["target"])] = moves["n"]
     visits = totals["n"].to_numpy()
-    fundamental = np.linalg.inv(np.eye(len(totals)) - counts / visits[:, None])
+    fundamental, power = np.eye(len(totals)), counts / visits[:, None]
+    while power.sum() > _NEGLIGIBLE:
+        fundamental, power = fundamental + fundamental @ power, power @ power
     success_chance = fundamental @ (totals["successes"].to_numpy() / visits)
     solved = {"state": list(totals.index), "returns": fundamental.diagonal(), "success_chance": success_chance}
     return steps.sparkSession.createDataFrame(pa.table(solved))
 
 
-def _by_squaring(steps: DataFrame, states: DataFrame) -> DataFrame:
+def _solve_on_cluster(steps: DataFrame, states: DataFrame) -> DataFrame:
     """The same on MLlib's distributed block matrices. Success is one more state, so N r is a column of N."""
     numbers = materialize(states.rdd.map(lambda row: row.state).zipWithIndex().toDF("state string, number bigint"))
     success, size = numbers.count(), _BLOCK_SIZE

@@ -10,8 +10,8 @@ from almoner.operators.regression import fit_mean, fit_probability
 from almoner.plans.gifts.ledger import gifts
 from almoner.sources.scratch import materialize
 
+# Features, as SQL over the columns of ``year_end_histories``.
 _HABIT = (
-    "gifts_this_year > 0",
     "ln(1 + gifts_this_year)",
     "ln(1 + gifts_year_before)",
     "ln(gifts_ever)",
@@ -20,7 +20,11 @@ _HABIT = (
     "ln(1 + least(years_known, 20))",
     "years_known = 0",
 )
-_GIFT_SIZE = ("ln(1 + amount_ever / gifts_ever)", "ln(1 + amount_this_year)")
+_GIFT_SIZE = "ln(1 + amount_ever / gifts_ever)"
+_THIS_YEAR = ("gifts_this_year > 0", "ln(1 + amount_this_year)")
+
+# Keeps a prediction finite for a donor that lies far outside anything the model has seen.
+_MAX_MULTIPLE_OF_PAST_GIVING = 1000
 
 
 def year_end_histories(ledger: DataFrame, predicted_year: int, training_years: int = 3) -> DataFrame:
@@ -48,7 +52,7 @@ def lapse_probabilities(ledger: DataFrame, predicted_year: int) -> DataFrame:
     """For each donor of the year before: the chance that it gives nothing, and whether that came true."""
     active = year_end_histories(ledger, predicted_year).where("gifts_this_year > 0")
     lapsed = "amount_next_year = 0"
-    chance = fit_probability(active.where("is_training"), [*_HABIT[1:], _GIFT_SIZE[0]], lapsed)
+    chance = fit_probability(active.where("is_training"), [*_HABIT, _GIFT_SIZE], lapsed)
     return active.where("NOT is_training").select(
         "account_id", F.expr(lapsed).alias("lapsed"), chance.alias("lapse_probability")
     )
@@ -61,10 +65,11 @@ def predicted_giving(ledger: DataFrame, predicted_year: int) -> DataFrame:
     scale, so that the prediction is a typical amount that a few very large gifts cannot pull upward.
     """
     histories = year_end_histories(ledger, predicted_year)
-    training, features, gave = histories.where("is_training"), [*_HABIT, *_GIFT_SIZE], "amount_next_year > 0"
+    training, gave = histories.where("is_training"), "amount_next_year > 0"
+    features = [*_HABIT, _GIFT_SIZE, *_THIS_YEAR]
     chance = fit_probability(training, features, gave)
     log_amount = fit_mean(training.where(gave), features, "ln(1 + amount_next_year)")
-    ceiling = F.log1p(F.col("amount_ever") * 1000)
+    ceiling = F.log1p(F.col("amount_ever") * _MAX_MULTIPLE_OF_PAST_GIVING)
     return histories.where("NOT is_training").select(
         "account_id",
         F.col("amount_this_year").alias("prev_amount"),

@@ -98,7 +98,7 @@ class StoredTable:
             self.replace(batch_id, combine(self.read().unionByName(rows)))
         else:
             rows = fence(rows)
-            touched = self.read().join(rows.select(*self._key), self._key, "semi")
+            touched = self.read().join(rows.select(*self._key).distinct(), self._key, "semi")
             self._commit(batch_id, _CHANGED, combine(rows.unionByName(touched)))
 
     def _live(self) -> list[_Commit]:

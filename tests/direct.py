@@ -8,7 +8,7 @@ import pandas as pd
 
 
 def removal_effects_by_removing(paths: Sequence[tuple[Sequence[str], bool]]) -> dict[str, float]:
-    """Solve the chain once as it is and once per state with that state leading nowhere."""
+    """Run the chain to its end once as it is, and once per state with that state leading nowhere."""
     states = sorted({state for path, _ in paths for state in path})
     number = {state: at for at, state in enumerate(states)}
     start, success, loss = range(len(states), len(states) + 3)
@@ -19,8 +19,12 @@ def removal_effects_by_removing(paths: Sequence[tuple[Sequence[str], bool]]) ->
     chain /= np.maximum(chain.sum(axis=1, keepdims=True), 1)
 
     def success_chance(removed: int) -> float:
-        kept = chain * (np.arange(len(chain)) != removed)[:, None]
-        return np.linalg.solve(np.eye(len(chain)) - kept, np.arange(len(chain)) == success)[start]
+        walkers, succeeded = chain[start].copy(), 0.0
+        while walkers.sum() > 1e-15:
+            succeeded += walkers[success]
+            walkers[removed] = 0
+            walkers = np.einsum("i,ij", walkers, chain)
+        return succeeded
 
     whole = success_chance(removed=loss)
     return {state: 1 - success_chance(at) / whole for state, at in number.items()}

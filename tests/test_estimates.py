@@ -17,7 +17,7 @@ from tests.direct import lloyd, removal_effects_by_removing
 from tests.support import rows, run_sql, to_pandas, write_tables
 
 
-@pytest.fixture(params=["medium_dir", "awkward_dir"])
+@pytest.fixture(params=["small_dir", "medium_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 

@@ -19,6 +19,9 @@ from almoner.sources.scratch import materialize
 
 _SPLIT = ["file", "split_start"]
 
+# Putting lines back together takes about this many times the work of parsing a file straight through.
+_SPLITTING_COST = 16
+
 
 def read_text_columns(files: Location, header: Sequence[str], line_end: str) -> DataFrame:
     """The records of a headered file, or of a folder of such files, as text columns ``_c0``, ``_c1``, ..."""
@@ -48,8 +51,13 @@ def _text_schema(names: Sequence[str]) -> StructType:
 
 
 def _has_file_worth_splitting(files: Location) -> bool:
-    limit = 4 * files.spark._jconf.filesMaxPartitionBytes()
-    if files.size() <= limit:
+    """Whether one file would keep a task busy long after the others. Many even parts are left as they are.
+
+    A file with over a quarter of the bytes always counts, as a cluster that grows on demand starts out small.
+    """
+    total, cores = files.size(), files.spark.sparkContext.defaultParallelism
+    limit = max(4 * files.spark._jconf.filesMaxPartitionBytes(), total * min(_SPLITTING_COST / cores, 1 / 4))
+    if total <= limit:
         return False
     listing = files.spark.read.format("binaryFile").load(files.path)
     return not listing.select("length").where(F.col("length") > limit).isEmpty()

@@ -57,6 +57,13 @@ def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, folder, li
     assert rows(contacts) == [("p1", "plain"), ("p2", note), ("p3", "a\nb"), ("p4", "last")]
 
 
+def test_many_even_parts_are_read_straight_from_their_files(spark, folder):
+    for part in range(8):
+        file_with(folder, f"part-{part}.csv", 'Id,quality_note\np1,"two\nlines"\n')
+    with session_settings(spark, {SPLIT_BYTES: "4"}):
+        assert [Path(file).suffix for file in read_extract(folder, CONTACTS).inputFiles()] == [".csv"] * 8
+
+
 @pytest.mark.parametrize("records", ['p1,5" nail\np2,"a\nb"\np3,6" nail\n', 'p1,plain\np2,"cut off\np3,x\n'])
 def test_badly_quoted_files_read_the_same_at_any_size(spark, folder, records):
     extract = file_with(folder, "contacts.csv", "Id,quality_note\n" + records)

@@ -26,6 +26,12 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -73,10 +79,13 @@ class Location:
         return b"".join(self.read_blocks()).decode()
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Set the file's content, creating it and its parent folders if need be."""
         file_system, path = self._resolve()
         with closing(file_system.create(path, True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

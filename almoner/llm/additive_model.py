@@ -77,23 +77,30 @@ class CyclicBooster:
                 log_odds += step.take(cells)
 
     def _tree(self, residuals: np.ndarray, weights: np.ndarray, depth: int) -> tuple[np.ndarray, float]:
-        """A greedy tree over a table of binned sums, as the Newton step in each cell, and the gain of its cuts."""
-        residual, weight = residuals.sum(), weights.sum()
-        best_gain, best_axis, best_cut = 0.0, 0, 0
+        """A tree over a table of binned sums, as the Newton step in each cell, and the gain of its leaves.
+
+        A cut on one feature of a pair is judged together with the best cuts on the other one below it. Judged
+        alone it would gain nothing where the features only matter in combination.
+        """
+        best_gain, best_axis, best_cut = self._gain(residuals.sum(), weights.sum()), 0, 0
         for axis in range(residuals.ndim if depth else 0):
-            others = tuple(other for other in range(residuals.ndim) if other != axis)
-            below, weight_below = (sums.sum(axis=others).cumsum()[:-1] for sums in (residuals, weights))
-            gains = self._fit(below, weight_below) + self._fit(residual - below, weight - weight_below)
-            gains -= self._fit(residual, weight)
+            sums = np.stack([residuals, weights]).swapaxes(1, axis + 1).reshape(2, residuals.shape[axis], -1)
+            below = (sums if depth > 1 else sums.sum(axis=2, keepdims=True)).cumsum(axis=1)
+            gains = (self._gain_of_best_cut(below) + self._gain_of_best_cut(below[:, -1:] - below))[:-1]
             if gains.max(initial=0) > best_gain:
                 best_gain, best_axis, best_cut = gains.max(), axis, gains.argmax() + 1
         if not best_cut:
-            return np.full(residuals.shape, residual / (weight + self.ridge)), 0.0
+            return np.full(residuals.shape, residuals.sum() / (weights.sum() + self.ridge)), best_gain
         halves = zip(np.split(residuals, [best_cut], best_axis), np.split(weights, [best_cut], best_axis))
-        steps, deeper_gains = zip(*(self._tree(*half, depth - 1) for half in halves))
-        return np.concatenate(steps, best_axis), best_gain + sum(deeper_gains)
+        steps, gains = zip(*(self._tree(*half, depth - 1) for half in halves))
+        return np.concatenate(steps, best_axis), sum(gains)
+
+    def _gain_of_best_cut(self, sums: np.ndarray) -> np.ndarray:
+        """For each row of stacked residuals and weights, with at most one cut along it."""
+        below = sums.cumsum(axis=2)
+        return (self._gain(*below) + self._gain(*(below[:, :, -1:] - below))).max(axis=1)
 
-    def _fit(self, residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    def _gain(self, residual: np.ndarray, weight: np.ndarray) -> np.ndarray:
         return residual**2 / (weight + self.ridge)
 
 

@@ -5,14 +5,14 @@ Stephan, 1940) then scales the cells' sampling rates to one marginal after anoth
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.frames import WORD, let, unpack, whole_text
-from almoner.operators.joins import lookup
+from almoner.operators.joins import fits_broadcast, lookup
 from almoner.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -102,10 +102,11 @@ def rake(
         raise ValueError("token_share must be above 0 and at most 1.")
     cells = materialize(cells.withColumn("rate", F.lit(float(token_share))))
     tokens_per_weight = _tokens_per_weight(cells, marginals)
+    are_few = fits_broadcast(cells)
     for _ in range(max_sweeps):
-        swept = cells.withColumn("before", _probability())
+        swept = (cells.coalesce(1) if are_few else cells).withColumn("before", _probability())
         for at, marginal in enumerate(marginals):
-            swept = _scaled_to(swept, at, marginal, token_share * tokens_per_weight.get(at, 0.0))
+            swept = _scaled_to(swept, at, marginal, token_share * tokens_per_weight.get(at, 0.0), are_few)
         moves = Observation()
         swept = swept.observe(moves, F.count_if(F.abs(_probability() - F.col("before")) > tolerance).alias("cells"))
         cells = materialize(swept.select("cell", "tokens", "rate"))
@@ -144,13 +145,20 @@ def _tokens_per_weight(cells: DataFrame, marginals: Sequence[Marginal]) -> dict[
     return dict(totals.groupBy("at").agg(F.zeroifnull(F.try_divide(F.sum("tokens"), F.sum(weight)))).collect())
 
 
-def _scaled_to(cells: DataFrame, at: int, marginal: Marginal, budget_per_weight: float) -> DataFrame:
-    """One fitting step. Cells that are already taken whole cannot grow, so the others make up for them."""
+def _scaled_to(cells: DataFrame, at: int, marginal: Marginal, budget_per_weight: float, are_few: bool) -> DataFrame:
+    """One fitting step. Few cells are summed by a window, without a shuffle; many by an aggregate and a join."""
+
+    def factor(total: Callable[[Column], Column]) -> Column:
+        """Cells that are already taken whole cannot grow, so the others make up for them."""
+        tokens, rate = F.col("tokens"), F.col("rate")
+        available, expected = total(tokens), total(tokens * _probability())
+        target = F.least(budget_per_weight * marginal.weight(F.col("value")[0], available), available)
+        growth = 1 + F.try_divide(target - expected, total(F.when(rate < 1, tokens * rate)))
+        return F.coalesce(F.when(target > expected, growth).otherwise(F.try_divide(target, expected)), F.lit(1.0))
+
     cells = cells.withColumn("value", F.slice("cell", at + 1, 1))  # In an array, null joins like any other value.
-    available, expected = F.sum("tokens"), F.sum(F.col("tokens") * _probability())
-    able_to_grow = F.sum(F.when(F.col("rate") < 1, F.col("tokens") * F.col("rate")))
-    target = F.least(budget_per_weight * marginal.weight(F.col("value")[0], available), available)
-    growth = 1 + F.try_divide(target - expected, able_to_grow)
-    factor = F.coalesce(F.when(target > expected, growth).otherwise(F.try_divide(target, expected)), F.lit(1.0))
-    factors = cells.groupBy("value").agg(factor.alias("factor"))
-    return cells.join(factors, "value").withColumn("rate", F.expr("rate * factor")).drop("value", "factor")
+    if are_few:
+        cells = cells.withColumn("factor", factor(lambda values: F.sum(values).over(Window.partitionBy("value"))))
+    else:
+        cells = cells.join(cells.groupBy("value").agg(factor(F.sum).alias("factor")), "value")
+    return cells.withColumn("rate", F.expr("rate * factor")).drop("value", "factor")

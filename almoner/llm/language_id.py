@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.frames import whole_text
@@ -38,7 +38,7 @@ def train_language_models(documents: DataFrame, order: int = 3, max_entries: int
 
     The models are collected and broadcast, so ``max_entries`` bounds them: it is divided evenly between languages
     and orders, and with n entries to fill, a gram is kept if it makes up at least 1/n of its language. Rarer ones
-    are coded through an escape.
+    count towards the escape of their context, and are coded through it.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}.")
@@ -48,13 +48,17 @@ def train_language_models(documents: DataFrame, order: int = 3, max_entries: int
     entries = max_entries // (max(languages, 1) * (order + 1))
     if entries < 256:
         raise ValueError(f"max_entries is too small for {languages} languages.")
-    frequent = lookup(counts, sizes, "lang", spread_by="xxhash64(gram)").where(f"count >= bytes / {entries}")
-    table = frequent.drop("bytes").toArrow().sort_by("gram")
+    is_rare = F.col("count") < F.col("bytes") / entries
+    same_context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))  # At most 256 rows.
+    left_out = F.sum(F.col("count") * is_rare.cast("int")).over(same_context)
+    weighed = lookup(counts, sizes, "lang", spread_by="xxhash64(gram)").withColumn("left_out", left_out)
+    table = weighed.where(~is_rare).drop("bytes").toArrow().sort_by("gram")
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == language)
         levels = (own.filter(pc.field("order") == depth) for depth in range(order + 1))
-        trees[language] = ContextTree([(level["gram"].to_numpy(), level["count"].to_numpy()) for level in levels])
+        columns = ("gram", "count", "left_out")
+        trees[language] = ContextTree([tuple(level[name].to_numpy() for name in columns) for level in levels])
     return LanguageModels(trees, order)
 
 
@@ -89,7 +93,8 @@ def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
                         columns = [pa.repeat(language, len(distinct)), distinct, counts]
                         yield pa.record_batch(columns, ["lang", "gram", "count"])
 
-    labelled = documents.dropna(subset=["lang", "text"]).select(F.col("lang").cast("string"), whole_text().alias("text"))
+    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = labelled.select(F.col("lang").cast("string"), whole_text().alias("text"))
     total = F.sum("count").alias("count")
     longest = labelled.mapInArrow(count, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
     shortened = F.array(*(F.col("gram").bitwiseAND(gram_mask(depth)) for depth in range(order + 1)))

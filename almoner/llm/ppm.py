@@ -45,7 +45,7 @@ class _Level:
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    # How many different bytes follow the context, which is also the count of its escape.
+    # The count of the context's escape: one for each different byte, and all occurrences of those left out.
     escapes: np.ndarray
     # How often those bytes follow the next shorter context, where an escape has ruled them out.
     ruled_out: np.ndarray
@@ -54,11 +54,12 @@ class _Level:
 class ContextTree:
     """Frozen statistics of one language: coding a text never changes them."""
 
-    def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray]]):
-        """``counted[k]`` has the sorted grams of order k and their counts. A gram's shorter forms must be there."""
+    def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        """``counted[k]`` has the sorted grams of order k, their counts, and how often their contexts were followed by
+        bytes that are too rare to be listed. The shorter forms of a listed gram must be listed too."""
         self._levels: list[_Level] = []
-        for order, (grams, counts) in enumerate(counted):
-            contexts, node, escapes = np.unique(grams >> 8, return_inverse=True, return_counts=True)
+        for order, (grams, counts, left_out) in enumerate(counted):
+            contexts, first, node = np.unique(grams >> 8, return_index=True, return_inverse=True)
             in_shorter_context = np.zeros(len(grams))
             if order:
                 shorter = self._levels[-1]
@@ -68,7 +69,7 @@ class ContextTree:
                 counts=np.append(counts, 0),
                 contexts=np.append(contexts, _BEYOND_ALL_GRAMS),
                 totals=np.append(np.bincount(node, counts), 0),
-                escapes=np.append(escapes, 0),
+                escapes=np.append(np.bincount(node) + left_out[first], 0),
                 ruled_out=np.append(np.bincount(node, in_shorter_context), 0),
             )
             self._levels.append(level)
@@ -85,7 +86,7 @@ class ContextTree:
             bits[coded] -= np.log2(count / (level.totals[node] - ruled_out[coded] + level.escapes[node]))
             ruled_out[coded] = level.ruled_out[node]
             pending = pending[~seen]
-        bits[pending] += np.log2(256 - self._levels[0].escapes[0])
+        bits[pending] += np.log2(256 - np.count_nonzero(self._levels[0].counts))
         return bits
 
 

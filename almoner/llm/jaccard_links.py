@@ -64,7 +64,8 @@ def _follow_leaders(candidates: DataFrame, sets: DataFrame, threshold: Fraction)
     led = materialize(offers.groupBy("node").agg(F.max("best").alias("leader"), _buckets()))
     led = led.withColumn("led_by", F.col("leader.node"))
     paired = lookup(led, sets.toDF("led_by", "theirs"), "led_by", "inner", "xxhash64(node)").join(sets, "node")
-    similar = _is_similar(_size(F.array_intersect("shingles", "theirs")), _size("shingles") + _size("theirs"), threshold)
+    overlap = _size(F.array_intersect("shingles", "theirs"))
+    similar = _is_similar(overlap, _size("shingles") + _size("theirs"), threshold)
     label = F.when((F.col("node") != F.col("led_by")) & similar, F.col("led_by")).otherwise(F.col("node"))
     return paired.select("node", "buckets", "leader", label.alias("label"))
 

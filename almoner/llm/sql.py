@@ -62,7 +62,8 @@ measured AS (
            base_failed OR n_symbols > 0.25 * n_words OR n_dup_lines > 0.4 * len(lines)
                OR word_chars NOT BETWEEN 2 * n_words AND 20 * n_words AS failed
     FROM texts LEFT JOIN repeats USING (row_no)),
-hosts AS (SELECT source, count(*) AS n, avg(failed::INT) AS rate FROM measured WHERE source IS NOT NULL GROUP BY source),
+hosts AS (
+    SELECT source, count(*) AS n, avg(failed::INT) AS rate FROM measured WHERE source IS NOT NULL GROUP BY source),
 moments AS (
     SELECT avg(rate) AS mean,
            (var_samp(rate) / nullif(mean * (1 - mean), 0) - avg(1 / n)) / nullif(1 - avg(1 / n), 0) AS correlation,

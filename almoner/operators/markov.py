@@ -1,88 +1,83 @@
-"""Absorbing Markov chains that were counted from observed paths."""
+"""Absorbing Markov chains that were counted from observed paths.
+
+A matrix is a table of ``i, j, value`` for its non-zero entries, at any size. Products are taken tile by tile, and
+states go to tiles by their hash, so they never have to be numbered densely or gathered.
+"""
+
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import BlockMatrix, CoordinateMatrix
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from almoner.sources.scratch import materialize
 
-# A chain within both limits (a matrix of 128 MB) is solved with NumPy; a larger one on the cluster.
-DENSE_STATE_LIMIT = 4000
-_DENSE_STEP_LIMIT = 2_000_000
-
-_BLOCK_SIZE = 512
 _NEGLIGIBLE = 1e-12
+_SUCCESS = -1
 
 
-def removal_effects(steps: DataFrame, dense_state_limit: int = DENSE_STATE_LIMIT) -> DataFrame:
+def removal_effects(steps: DataFrame, tile_size: int = 256) -> DataFrame:
     """``state, visits, removal_effect``: the share of all successes that go by way of each state.
 
     ``steps`` has ``source, target, n, successes``. A null target ends ``n`` paths, ``successes`` of them well.
 
     With Q the transition matrix and N = I + Q + Q^2 + ..., a walk from state c is there N[c, c] times in all
-    and succeeds with chance (N r)[c], where r is the chance of succeeding in one step. A counted chain visits c
-    as often as the observed paths do, so visits / N[c, c] of them reach c at all.
+    and succeeds with chance N[c, success]. A counted chain visits c as often as the observed paths do, so
+    visits / N[c, c] of them reach c at all.
     """
     steps = materialize(steps)
-    states = steps.groupBy(F.col("source").alias("state")).agg(
-        F.sum("n").alias("visits"), F.sum("successes").alias("successes"), F.count("*").alias("n_steps")
-    )
-    n_states, n_steps, all_successes = states.agg(F.count("*"), F.sum("n_steps"), F.sum("successes")).first()
+    totals = F.sum("n").alias("visits"), F.sum("successes").alias("won")
+    states = steps.groupBy(F.col("source").alias("state")).agg(*totals)
+    states = materialize(states.withColumn("i", F.monotonically_increasing_id()))
+    n_states, all_successes = states.agg(F.count("*"), F.sum("won")).first()
     if not all_successes:
         return states.select("state", "visits", F.lit(None).cast("double").alias("removal_effect"))
-    is_small = n_states <= dense_state_limit and n_steps <= _DENSE_STEP_LIMIT
-    solved = _solve_small(steps) if is_small else _solve_on_cluster(steps, states)
-    effect = F.col("visits") / F.col("returns") * F.col("success_chance") / all_successes
-    return states.join(solved, "state").select("state", "visits", effect.alias("removal_effect"))
-
-
-def _solve_small(steps: DataFrame) -> DataFrame:
-    """N is summed by doubling. OpenBLAS 0.3.30 can deadlock in ``linalg.inv`` once a process has forked."""
-    counted = steps.toArrow().to_pandas()
-    totals = counted.groupby("source")[["n", "successes"]].sum()
-    moves = counted.dropna(subset="target")
-    counts = np.zeros((len(totals), len(totals)))
-    counts[totals.index.get_indexer(moves["source"]), totals.index.get_indexer(moves["target"])] = moves["n"]
-    visits = totals["n"].to_numpy()
-    fundamental, power = np.eye(len(totals)), counts / visits[:, None]
-    while power.sum() > _NEGLIGIBLE:
-        fundamental, power = fundamental + fundamental @ power, power @ power
-    success_chance = fundamental @ (totals["successes"].to_numpy() / visits)
-    solved = {"state": list(totals.index), "returns": fundamental.diagonal(), "success_chance": success_chance}
-    return steps.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_on_cluster(steps: DataFrame, states: DataFrame) -> DataFrame:
-    """The same on MLlib's distributed block matrices. Success is one more state, so N r is a column of N."""
-    numbers = materialize(states.rdd.map(lambda row: row.state).zipWithIndex().toDF("state string, number bigint"))
-    success, size = numbers.count(), _BLOCK_SIZE
-    chances = (
-        steps.join(states.join(numbers, "state").selectExpr("state AS source", "number AS i", "visits"), "source")
-        .join(numbers.toDF("target", "j"), "target", "left")
-        .selectExpr("i", f"coalesce(j, {success})", "if(target IS NULL, successes, n) / visits")
+    transitions = (
+        steps.join(states.withColumnRenamed("state", "source"), "source")
+        .join(states.selectExpr("state AS target", "i AS j"), "target", "left")
+        .selectExpr("i", f"coalesce(j, {_SUCCESS}) AS j", "if(target IS NULL, successes, n) / visits AS value")
     )
-    transitions = CoordinateMatrix(chances.rdd.map(tuple), success + 1, success + 1).toBlockMatrix(size, size)
-
-    def diagonal_and_last_column(block) -> list[tuple[int, float, float]]:
-        (row, column), values = block[0], block[1].toArray()
-        nothing = np.zeros(len(values))
-        returns = values.diagonal() if row == column else nothing
-        successes = values[:, -1] if column == success // size else nothing
-        return list(zip(range(row * size, row * size + len(values)), returns.tolist(), successes.tolist()))
-
-    parts = _sum_of_powers(transitions).blocks.flatMap(diagonal_and_last_column)
-    return (
-        numbers.join(parts.toDF("number bigint, returns double, success double"), "number")
-        .groupBy("state")
-        .agg((1 + F.sum("returns")).alias("returns"), F.sum("success").alias("success_chance"))
+    solved = (
+        _sum_of_powers(transitions, tiles=ceil(n_states / tile_size))
+        .groupBy("i")
+        .agg(F.expr(f"sum(if(j = {_SUCCESS}, value, 0)) / (1 + sum(if(j = i, value, 0))) AS share"))
     )
+    effect = F.col("visits") * F.col("share") / all_successes
+    return states.join(solved, "i").select("state", "visits", effect.alias("removal_effect"))
+
+
+def _sum_of_powers(matrix: DataFrame, tiles: int) -> DataFrame:
+    """Q + Q^2 + Q^3 + ..., doubling the number of terms until no walk is left unabsorbed. Each step is stored."""
+    series = materialize(matrix.selectExpr("i", "j", "value AS total", "value AS power"))
+    while series.agg(F.sum("power")).first()[0] > _NEGLIGIBLE:
+        terms = _times_power(series, tiles).unionByName(series.withColumn("power", F.lit(0.0)))
+        series = materialize(terms.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in ("total", "power"))))
+    return series.selectExpr("i", "j", "total AS value")
+
+
+def _times_power(series: DataFrame, tiles: int) -> DataFrame:
+    """Both matrices of ``series`` times ``power``, as partial sums from each pair of tiles."""
+
+    # Nested, so that it is sent by value and executors do not need this package installed.
+    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
+        rows, inner, columns = np.unique(left["i"]), np.union1d(left["j"], right["i"]), np.unique(right["j"])
+
+        def dense(tile: pa.Table, value: str, down: np.ndarray, across: np.ndarray) -> np.ndarray:
+            values = np.zeros((len(down), len(across)))
+            values[down.searchsorted(tile["i"]), across.searchsorted(tile["j"])] = tile[value]
+            return values
+
+        factor = dense(right, "power", inner, columns)
+        total, power = (dense(left, name, rows, inner) @ factor for name in ("total", "power"))
+        at = total.nonzero()
+        return pa.table({"i": rows[at[0]], "j": columns[at[1]], "total": total[at], "power": power[at]})
 
+    def by_product(*tile_numbers: Column) -> GroupedData:
+        named = dict(zip(("row_tile", "inner_tile", "column_tile"), tile_numbers))
+        return series.toDF(*series.columns).withColumns(named).groupBy(*named)
 
-def _sum_of_powers(matrix: BlockMatrix) -> BlockMatrix:
-    """Q + Q^2 + Q^3 + ..., doubling the number of terms until no walk is left unabsorbed."""
-    total = power = matrix
-    while power.blocks.map(lambda block: block[1].values.sum()).sum() > _NEGLIGIBLE:
-        total, power = total.add(total.multiply(power)), power.multiply(power)
-    return total
+    of_i, of_j = (F.pmod(F.hash(index), F.lit(tiles)) for index in "ij")
+    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
+    pairs = by_product(of_i, of_j, every).cogroup(by_product(every, of_i, of_j))
+    return pairs.applyInArrow(multiply, "i long, j long, total double, power double")

@@ -112,9 +112,8 @@ def test_shared_members_equal_set_intersections(spark, block_entries):
     assert rows(shared_members(table, "member", "name", block_entries)) == expected
 
 
-@pytest.mark.parametrize("dense_state_limit", [0, 100])
-def test_removal_effects_equal_those_of_removing_each_state(spark, dense_state_limit, monkeypatch):
-    monkeypatch.setattr("almoner.operators.markov._BLOCK_SIZE", 3)
+@pytest.mark.parametrize("tile_size", [3, 100])
+def test_removal_effects_equal_those_of_removing_each_state(spark, tile_size):
     draw = random.Random(7)
     paths = [(draw.sample("abcdef", draw.randint(1, 4)), draw.random() < 0.4) for _ in range(60)] + [(["z"], False)]
     n, successes = Counter(), Counter()
@@ -124,7 +123,7 @@ def test_removal_effects_equal_those_of_removing_each_state(spark, dense_state_l
     steps = frame(
         spark, "source string, target string, n bigint, successes bigint", [(*s, n[s], successes[s]) for s in n]
     )
-    found = dict(rows(removal_effects(steps, dense_state_limit).drop("visits")))
+    found = dict(rows(removal_effects(steps, tile_size).drop("visits")))
     assert found == pytest.approx(removal_effects_by_removing(paths))
 
 

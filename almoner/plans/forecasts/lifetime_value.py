@@ -4,7 +4,7 @@ A donor's state is the pattern of the recent years in which it gave or, after a
 that silence. The ledger shows how often donors in each state gave in the following year. Giving or not giving
 leads to a known next state, so these chances can be rolled forward any number of years.
 
-Years are held as bits: bit k is set if the donor gave k years before the as-of year.
+States are held as bits: bit k is set if the donor gave k years before the year in question.
 """
 
 from collections import Counter
@@ -22,7 +22,8 @@ _LONGEST_SILENCE = 10
 _PATTERN = (1 << _PATTERN_YEARS) - 1
 _STATES = (*range(1, _PATTERN + 1), *(1 << years for years in range(_PATTERN_YEARS, _LONGEST_SILENCE + 1)))
 
-_OBSERVED_YEARS = 5
+# Every year-end is observed, and weighs this much against the next one.
+_DECAY = 0.7
 # A segment's own rate takes over from that of all donors once it rests on more than this many cases.
 _SEGMENT_PRIOR = 50
 
@@ -40,7 +41,7 @@ def lifetime_value(
         .where(F.col("year") <= as_of_year)
         .groupBy("account_id")
         .agg(
-            F.expr(f"bit_or(shiftleft(1L, least({as_of_year} - year, 62))) AS years"),
+            F.collect_set(as_of_year - F.col("year")).alias("years_ago"),
             F.max("year").alias("last_gift_year"),
             F.sum("amount").alias("amount_to_date"),
         )
@@ -57,13 +58,21 @@ def lifetime_value(
         "amount_to_date",
         _of_own_state(chances).alias("next_year_probability"),
         _of_own_state(giving_years).alias("expected_giving_years"),
-        (F.col("amount_to_date").cast("double") / F.bit_count("years")).alias("amount_per_giving_year"),
+        (F.col("amount_to_date").cast("double") / F.size("years_ago")).alias("amount_per_giving_year"),
     ).withColumn("lifetime_value", F.col("expected_giving_years") * F.col("amount_per_giving_year"))
 
 
-def _state(years: Column) -> Column:
-    latest_bit = F.least(years.bitwiseAND(-years), F.lit(_STATES[-1]))
-    return F.coalesce(F.nullifzero(years.bitwiseAND(_PATTERN)), latest_bit).cast("int")
+def _state(back: Column) -> Column:
+    """The donor's state ``back`` years before the as-of year. All silences from the longest on are one state."""
+
+    def with_year(bits: Column, years_ago: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1), F.least(years_ago - back, F.lit(_LONGEST_SILENCE)))
+        return F.when(years_ago >= back, bits.bitwiseOR(bit)).otherwise(bits)
+
+    def state_of(bits: Column) -> Column:
+        return F.coalesce(F.nullifzero(bits.bitwiseAND(_PATTERN)), bits.bitwiseAND(-bits))
+
+    return F.aggregate("years_ago", F.lit(0), with_year, state_of)
 
 
 def _state_after(state: int, gave: bool) -> int:
@@ -73,18 +82,19 @@ def _state_after(state: int, gave: bool) -> int:
 
 def _giving_chances(donors: DataFrame) -> dict[str, dict[int, float]]:
     """Per segment and state, the share of donors who gave in the following year. At most 44 rows come back."""
-    year_ends = donors.withColumn("back", F.explode(F.sequence(F.lit(1), F.lit(_OBSERVED_YEARS)))).selectExpr(
-        "segment", "shiftright(years, back) AS years", "getbit(years, back - 1) AS gave"
-    )
-    observed = year_ends.where("years > 0").groupBy("segment", _state(F.col("years")))
+    back = F.col("back")
+    year_ends = donors.withColumn("back", F.explode(F.sequence(F.lit(0), F.array_max("years_ago")))).where(back > 0)
+    observed = year_ends.withColumn("state", _state(back)).groupBy("segment", "state")
+    weight = F.pow(F.lit(_DECAY), back - 1)
+    gave_next = F.array_contains("years_ago", back - 1).cast("int")
     cases, gave = Counter(), Counter()
-    for name, state, n_cases, n_gave in observed.agg(F.count("*"), F.sum("gave")).collect():
+    for name, state, n_cases, n_gave in observed.agg(F.sum(weight), F.sum(weight * gave_next)).collect():
         for key in (state, (name, state)):
             cases[key] += n_cases
             gave[key] += n_gave
 
     def chance(name: str, state: int) -> float:
-        overall = gave[state] / max(cases[state], 1)
+        overall = gave[state] / (cases[state] or 1)
         return (gave[name, state] + _SEGMENT_PRIOR * overall) / (cases[name, state] + _SEGMENT_PRIOR)
 
     return {name: {state: chance(name, state) for state in _STATES} for name in SEGMENTS}
@@ -103,4 +113,4 @@ def _expected_giving_years(chances: Mapping[int, float], horizon_years: int, dis
 
 def _of_own_state(values: Mapping[str, Mapping[int, float]]) -> Column:
     by_state = (F.map_from_arrays(F.lit(list(own)), F.lit(list(own.values()))) for own in values.values())
-    return F.map_from_arrays(F.lit(list(values)), F.array(*by_state))[F.col("segment")][_state(F.col("years"))]
+    return F.map_from_arrays(F.lit(list(values)), F.array(*by_state))[F.col("segment")][_state(F.lit(0))]

@@ -1,6 +1,6 @@
 """A year of monthly giving, forecast for churches and for other donors."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import money_sum
@@ -8,22 +8,27 @@ from almoner.plans.churches.accounts import SEGMENTS, segment
 
 # A first or last year that is only partly recorded would otherwise pass for a steep trend.
 _SLOWEST_GROWTH, _FASTEST_GROWTH = 0.75, 1.25
+_VOTES_OF_LATEST_YEAR = 1_000_000
 
 
-def monthly_forecast(closed_gifts: DataFrame, predicted_year: int, history_years: int = 5) -> DataFrame:
-    """Per segment and month: the ``actual`` closed amount, and its ``forecast`` from the years before.
+def monthly_forecast(closed_gifts: DataFrame, predicted_year: int, decay: float = 0.7) -> DataFrame:
+    """Per segment and month: the ``actual`` closed amount, and its ``forecast`` from all the years before.
 
     A segment's yearly growth is fitted to its yearly totals. Each earlier year's month is carried forward at
-    that rate, and the forecast is their median, which one exceptional gift does not move.
+    that rate, and the forecast is their median, which one exceptional gift does not move. In both steps a year
+    weighs ``decay`` times as much as the next one.
     """
     is_history = F.col("year") < predicted_year
     by_month = F.array(*(money_sum(F.expr(f"if(month = {month}, amount, NULL)")) for month in range(1, 13)))
     years = (
-        closed_gifts.where(F.col("year").between(predicted_year - history_years, predicted_year))
+        closed_gifts.where(F.col("year") <= predicted_year)
         .groupBy(segment(), "year")
         .agg(by_month.alias("amounts"), F.sum("amount").alias("total"))
     )
-    slope = F.regr_slope(F.when(is_history, F.log("total")), "year").over(Window.partitionBy("segment"))
+    latest_year = F.max(F.when(is_history, F.col("year"))).over(Window.partitionBy("segment"))
+    years = years.withColumn("age", F.when(is_history, latest_year - F.col("year")))
+    years = years.withColumn("weight", F.pow(F.lit(decay), "age"))
+    slope = -_weighted_slope(F.log("total"), F.col("age"), F.col("weight"))
     growth = F.least(F.greatest(F.exp(F.coalesce(slope, F.lit(0.0))), F.lit(_SLOWEST_GROWTH)), F.lit(_FASTEST_GROWTH))
     months = years.withColumn("growth", growth).select("*", F.posexplode("amounts").alias("position", "amount"))
 
@@ -31,11 +36,23 @@ def monthly_forecast(closed_gifts: DataFrame, predicted_year: int, history_years
         F.col("id").cast("int").alias("position"), F.explode(F.lit(list(SEGMENTS))).alias("segment")
     )
     carried = F.when(is_history, F.col("amount") * F.pow("growth", predicted_year - F.col("year")))
+    votes = F.coalesce(F.ceil(_VOTES_OF_LATEST_YEAR * F.col("weight")), F.lit(0))
     return (
         months.unionByName(every_month, allowMissingColumns=True)
         .groupBy("segment", (F.col("position") + 1).alias("month"))
         .agg(
             money_sum(F.when(~is_history, F.col("amount"))).alias("actual"),
-            F.greatest(F.median(carried), F.lit(0.0)).alias("forecast"),
+            F.greatest(F.percentile(carried, 0.5, votes), F.lit(0.0)).alias("forecast"),
         )
     )
+
+
+def _weighted_slope(y: Column, x: Column, weight: Column) -> Column:
+    """By least squares over the segment's rows that have all three; null unless there are two such rows."""
+    own_years, weight = Window.partitionBy("segment"), F.when(y.isNotNull(), weight)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value).over(own_years), F.sum(weight).over(own_years))
+
+    slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) * mean(x))
+    return F.when(F.count(weight).over(own_years) > 1, slope)

@@ -3,9 +3,10 @@
 The models learn from earlier year-ends: what an account's history looked like then, and what it gave next.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.periods import fill_period_gaps
 from almoner.operators.regression import fit_mean, fit_probability
 from almoner.plans.gifts.ledger import gifts
 from almoner.sources.scratch import materialize
@@ -27,50 +28,59 @@ _THIS_YEAR = ("gifts_this_year > 0", "ln(1 + amount_this_year)")
 _MAX_MULTIPLE_OF_PAST_GIVING = 1000
 
 
-def year_end_histories(ledger: DataFrame, predicted_year: int, training_years: int = 3) -> DataFrame:
-    """Each account's history at the end of the year before ``predicted_year``, and at the ``training_years``
-    year-ends before that, each with ``amount_next_year``. The newest rows have ``is_training`` false."""
-
-    def at_end_of(year: int) -> str:
-        return f"""struct(
-            {year + 1 < predicted_year} AS is_training,
-            count_if(year = {year}) AS gifts_this_year,
-            count_if(year = {year - 1}) AS gifts_year_before,
-            count_if(year <= {year}) AS gifts_ever,
-            coalesce(sum(amount) FILTER (WHERE year = {year}), 0) AS amount_this_year,
-            sum(amount) FILTER (WHERE year <= {year}) AS amount_ever,
-            datediff(make_date({year}, 12, 31), max(close_date) FILTER (WHERE year <= {year})) AS days_silent,
-            {year} - min(year) AS years_known,
-            coalesce(sum(amount) FILTER (WHERE year = {year + 1}), 0) AS amount_next_year)"""
+def year_end_histories(ledger: DataFrame, predicted_year: int) -> DataFrame:
+    """Each account's history at every year-end from its first gift until before ``predicted_year``, with
+    ``amount_next_year``. The newest rows have ``years_ago`` 0. An account has at most one row per calendar year."""
+    yearly = (
+        gifts(ledger)
+        .where(F.col("year") <= predicted_year)
+        .groupBy("account_id", "year")
+        .agg(*map(F.expr, ("count(*) AS gifts", "sum(amount) AS amount", "unix_date(max(close_date)) AS day")))
+    )
+    so_far = Window.partitionBy("account_id").orderBy("year")
+    last_gift_day = F.max(F.expr("if(gifts > 0, day, NULL)")).over(so_far)
+    histories = fill_period_gaps(yearly, "year", ["account_id"], through=predicted_year).select(
+        "account_id",
+        (predicted_year - 1 - F.col("year")).alias("years_ago"),
+        F.col("gifts").alias("gifts_this_year"),
+        F.lag("gifts", 1, 0).over(so_far).alias("gifts_year_before"),
+        F.sum("gifts").over(so_far).alias("gifts_ever"),
+        F.col("amount").alias("amount_this_year"),
+        F.sum("amount").over(so_far).alias("amount_ever"),
+        (F.expr("unix_date(make_date(year, 12, 31))") - last_gift_day).alias("days_silent"),
+        (F.row_number().over(so_far) - 1).alias("years_known"),
+        F.lead("amount").over(so_far).alias("amount_next_year"),
+    )
+    return materialize(histories.where("years_ago >= 0"))
 
-    year_ends = ", ".join(map(at_end_of, range(predicted_year - 1 - training_years, predicted_year)))
-    accounts = gifts(ledger).groupBy("account_id").agg(F.expr(f"array({year_ends}) AS year_ends"))
-    return materialize(accounts.select("account_id", F.inline("year_ends")).where("gifts_ever > 0"))
 
+def lapse_probabilities(ledger: DataFrame, predicted_year: int, training_years: int = 3) -> DataFrame:
+    """For each donor of the year before: the chance that it gives nothing, and whether that came true.
 
-def lapse_probabilities(ledger: DataFrame, predicted_year: int) -> DataFrame:
-    """For each donor of the year before: the chance that it gives nothing, and whether that came true."""
+    The classifier's labelled rows are those of the last ``training_years`` year-ends; their features cover all gifts.
+    """
     active = year_end_histories(ledger, predicted_year).where("gifts_this_year > 0")
     lapsed = "amount_next_year = 0"
-    chance = fit_probability(active.where("is_training"), [*_HABIT, _GIFT_SIZE], lapsed)
-    return active.where("NOT is_training").select(
+    chance = fit_probability(active.where(F.col("years_ago").between(1, training_years)), [*_HABIT, _GIFT_SIZE], lapsed)
+    return active.where("years_ago = 0").select(
         "account_id", F.expr(lapsed).alias("lapsed"), chance.alias("lapse_probability")
     )
 
 
-def predicted_giving(ledger: DataFrame, predicted_year: int) -> DataFrame:
+def predicted_giving(ledger: DataFrame, predicted_year: int, training_years: int = 3) -> DataFrame:
     """For each past donor: its giving in the year before, in the year itself, and as predicted.
 
     One model tells whether a donor gives and another how much if it does. They are combined on a logarithmic
     scale, so that the prediction is a typical amount that a few very large gifts cannot pull upward.
+    The amounts are learned from every year-end, and the classifier from the last ``training_years`` of them.
     """
     histories = year_end_histories(ledger, predicted_year)
-    training, gave = histories.where("is_training"), "amount_next_year > 0"
+    training, gave = histories.where("years_ago > 0"), "amount_next_year > 0"
     features = [*_HABIT, _GIFT_SIZE, *_THIS_YEAR]
-    chance = fit_probability(training, features, gave)
+    chance = fit_probability(training.where(F.col("years_ago") <= training_years), features, gave)
     log_amount = fit_mean(training.where(gave), features, "ln(1 + amount_next_year)")
     ceiling = F.log1p(F.col("amount_ever") * _MAX_MULTIPLE_OF_PAST_GIVING)
-    return histories.where("NOT is_training").select(
+    return histories.where("years_ago = 0").select(
         "account_id",
         F.col("amount_this_year").alias("prev_amount"),
         F.col("amount_next_year").alias("actual_amount"),

@@ -108,6 +108,40 @@ def test_later_gifts_do_not_change_predictions(spark, awkward_dir, model, predic
     assert all(0 <= value < float("inf") for _, value in rows(without))
 
 
+def test_a_segment_that_stopped_giving_years_ago_still_has_a_history(spark):
+    gifts = [(year, 12, Decimal(100), True) for year in range(2010, 2019)]
+    table = frame(spark, "year int, month int, amount decimal(18,2), is_church boolean", gifts)
+    assert rows(monthly_forecast(table, 2024).where("forecast > 0")) == [("church", 12, 0, pytest.approx(100))]
+
+
+def test_an_old_year_moves_the_monthly_forecast(spark):
+    def forecast(first_amount: int) -> float:
+        gifts = [(year, 1, Decimal(100 if year > 2012 else first_amount), True) for year in range(2012, 2024)]
+        table = frame(spark, "year int, month int, amount decimal(18,2), is_church boolean", gifts)
+        return monthly_forecast(table, 2024).agg(F.sum("forecast")).first()[0]
+
+    assert forecast(10) > forecast(100) + 1
+
+
+def test_what_others_gave_long_ago_moves_a_donors_predictions(spark):
+    def predictions(others_years: tuple[int, ...]) -> list[float]:
+        given = [("own", 50, year) for year in (2019, 2020, 2022)] + [("other", 900, year) for year in others_years]
+        gifts = [(year, account, str(amount), f"{year}-05-01", "100") for account, amount, year in given]
+        ledger, accounts = parse_ledger(frame(spark, "opportunities", gifts)), frame(spark, "accounts", [])
+        results = predicted_giving(ledger, 2024), lifetime_value(ledger, accounts, 2022)
+        return [result.where("account_id = 'own'").first()[-1] for result in results]
+
+    # Both histories look the same from any recent year-end: as many gifts, as large, and the same first and last.
+    for one, another in zip(predictions((1950, 1951, 1953, 1954, 1960)), predictions((1950, 1957, 1958, 1959, 1960))):
+        assert one != pytest.approx(another)
+
+
+def test_very_old_giving_years_are_counted_apart(spark):
+    gifts = [(year, "old", "100", f"{year}-05-01", "100") for year in (1900, 1901, 2024)]
+    ledger, accounts = parse_ledger(frame(spark, "opportunities", gifts)), frame(spark, "accounts", [])
+    assert lifetime_value(ledger, accounts, 2024).first().amount_per_giving_year == 100
+
+
 def test_later_gifts_do_not_change_the_monthly_forecast(spark, awkward_dir):
     gifts = closed_gifts(spark, awkward_dir)
     assert_same(*(monthly_forecast(known, 2024).drop("actual") for known in (gifts, gifts.where("year < 2024"))))

@@ -38,13 +38,21 @@ class ContactStore:
         self._versions.merge(batch_id, updates.select("contact_id", *_VERSION), _newest)
 
     def apply_in_batches(self, updates: DataFrame, n_batches: int = 3) -> None:
-        """Work off a backlog in order of ``update_no``. After a stop, the finished batches are not redone."""
+        """Work off a backlog in order of ``update_no``. After a stop, the finished batches are not redone.
+
+        A batch is known by its range, its number of rows and a checksum of them, so one that has gained or changed
+        a row is applied again. That does no harm to the rows that it had before.
+        """
         first, last = updates.agg(F.min("update_no"), F.max("update_no")).first()
         if first is None:
             return
         cuts = {first + (last + 1 - first) * part // n_batches for part in range(n_batches + 1)}
+        content = F.xxhash64(F.to_json(F.struct("contact_id", *_VERSION))).cast("decimal(20,0)")
         for start, end in pairwise(sorted(cuts)):
-            self.apply(f"updates-{start}-to-{end - 1}", updates.where(F.col("update_no").between(start, end - 1)))
+            batch = updates.where(F.col("update_no").between(start, end - 1))
+            n_rows, checksum = batch.agg(F.count("*"), F.sum(content)).first()
+            if n_rows:
+                self.apply(f"updates-{start}-to-{end - 1}-rows-{n_rows}-sum-{checksum}", batch)
 
     def contacts(self) -> DataFrame:
         """The contacts that exist now. ``modified_at`` is null for those that were never updated."""

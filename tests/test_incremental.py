@@ -42,6 +42,13 @@ def test_an_older_update_does_not_undo_a_delete(spark, folder):
     assert store.contacts().first().gender == "Female"
 
 
+def test_a_backlog_that_gains_an_update_within_its_range_is_applied_again(spark, folder):
+    for numbers in ((1, 9), (1, 5, 9)):
+        updates = frame(spark, "contact_updates", [(n, f"p{n}", datetime(2025, 1, 9), False) for n in numbers])
+        ContactStore(folder).apply_in_batches(updates, n_batches=1)
+    assert rows(ContactStore(folder).contacts().select("contact_id")) == [("p1",), ("p5",), ("p9",)]
+
+
 def test_backfilling_a_year_replaces_only_that_year(spark, awkward_dir, folder):
     ledger = read_ledger(spark, awkward_dir)
     backfill_history(ledger, [2022, 2023, 2024], folder)

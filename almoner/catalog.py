@@ -5,6 +5,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from almoner.jobs.appeals import queries as appeals
+from almoner.jobs.branches import queries as branches
 from almoner.jobs.incremental import queries as incremental
 from almoner.jobs.ingest import queries as ingest
 from almoner.plans.campaigns import queries as campaigns
@@ -15,9 +17,11 @@ from almoner.plans.forecasts import queries as forecasts
 from almoner.plans.gifts import queries as gifts
 from almoner.plans.quality import queries as quality
 
+_MODULES = (gifts, donors, campaigns, churches, contacts, quality, forecasts, ingest, incremental, branches, appeals)
+
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (gifts, donors, campaigns, churches, contacts, quality, forecasts, ingest, incremental)
+    for module in _MODULES
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner import DEFAULT_AS_OF_YEAR
 from almoner.catalog import QUERIES
+from almoner.jobs.appeals.send_list import send_decisions, write_send_list
+from almoner.jobs.branches.reports import write_branch_reports
 from almoner.jobs.incremental.contacts import ContactStore
 from almoner.jobs.incremental.profiles import ProfileStore
 from almoner.jobs.ingest.conversion import convert_extracts
@@ -17,11 +19,13 @@ from almoner.jobs.ingest.warehouse import Warehouse
 from almoner.jobs.report.analyses import OUTPUTS
 from almoner.jobs.report.run import ReportError, run_report
 from almoner.plans.donors.history import backfill_history
+from almoner.plans.donors.personas import donor_personas
 from almoner.plans.gifts.ledger import read_ledger
 from almoner.session import build_session
 from almoner.sources.csv_tables import write_csv_table
 from almoner.sources.locations import Location
 from almoner.sources.scratch import scratch_scope
+from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import read_table, read_tables
 from almoner.streaming.campaigns import CampaignDailyActivity, EnrichedEvents, TrailingOpens
 from almoner.streaming.contacts import ContactSessions, SuppressionList
@@ -37,7 +41,7 @@ _STREAM_JOBS = {
     "suppression-list": (SuppressionList, ["email_events"], []),
     "donor-personas": (DonorPersonas, ["opportunities"], []),
     "church-giving": (ChurchGiving, ["opportunities"], ["accounts"]),
-    "gifts-after-opens": (GiftsAfterOpens, ["opportunities", "email_events"], ["opportunities"]),
+    "gifts-after-opens": (GiftsAfterOpens, ["opportunities", "email_events"], []),
 }
 
 
@@ -63,12 +67,33 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of CSV extracts and write the persona, campaign and church tables."""
     analyses = args.only or tuple(OUTPUTS)
-    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas, args.resume)
+    options = args.personas, args.resume, args.single_line
+    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, *options)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of CSV extracts into a folder of Parquet tables."""
-    print("Wrote", ", ".join(convert_extracts(Location(spark, args.extracts), Location(spark, args.tables))))
+    written = convert_extracts(Location(spark, args.extracts), Location(spark, args.tables), args.single_line)
+    print("Wrote", ", ".join(written))
+
+
+def _branch_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write every branch office's own figures and donors from the raw lines of their deliveries."""
+    lines = read_table(spark, args.tables, "extract_lines")
+    write_branch_reports(lines, Location(spark, args.store), args.as_of_year)
+
+
+def _send_list(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the next appeal's send list, and the contacts left out of it."""
+    contacts, events = read_tables(spark, args.tables, "contacts", "email_events")
+    personas = donor_personas(read_ledger(spark, args.tables), args.as_of_year)
+    write_send_list(send_decisions(contacts, events, personas), Location(spark, args.store))
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a stored table that are no longer read and may be removed."""
+    for folder in StoredTable(Location(spark, args.table)).superseded():
+        print(folder.path)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -132,7 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    year, tables, store, result = options(), options(), options(), options()
+    year, tables, store, result, csv = (options() for _ in range(5))
+    csv.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
     year.add_argument("--as-of-year", type=int, default=DEFAULT_AS_OF_YEAR, help="default: %(default)s")
     tables.add_argument("--tables", required=True, help="folder with one <name>.parquet per table")
     store.add_argument("--store", required=True, help="folder in which the job keeps its tables")
@@ -148,16 +174,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    report = command("report", _report, year)
+    report = command("report", _report, year, csv)
     report.add_argument("extracts", help="folder with the six CSV extracts")
     report.add_argument("output", help="folder for the report's tables, log and status")
     report.add_argument("--only", nargs="+", choices=tuple(OUTPUTS), help="run only these analyses")
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
     report.add_argument("--resume", action="store_true", help="keep analyses that are finished for these extracts")
 
-    command("convert", _convert, tables).add_argument("extracts", help="folder with CSV extracts")
+    command("convert", _convert, tables, csv).add_argument("extracts", help="folder with CSV extracts")
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")
     command("ingest", _ingest, tables, store)
+    command("branch-reports", _branch_reports, tables, store, year)
+    command("send-list", _send_list, tables, store, year)
+    command("superseded", _superseded).add_argument("table", help="folder of a stored table, such as JOB/table")
     merge = command("merge-gifts", _merge_gifts, tables, store, year, result)
     merge.add_argument("--batch-id", required=True, help="a batch with the same id is merged only once")
     command("update-contacts", _update_contacts, tables, store, result)

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 _ISO = r"\A *+[0-9]{4}-[0-9]{2}-[0-9]{2}(?:\z|[ T])"
 _MONTH_DAY_YEAR = r"\A *+([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) *+\z"
+_WITH_TIME = r"\A *+([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ++[0-9]{1,2}:[0-9]{2}"
+_YEAR_FIRST = r"\A *+([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?:\z| )"
+_NAMED_MONTH = r"\A *+([A-Za-z]{3,9})\.? ([0-9]{1,2}),? ([0-9]{4})(?:\z| )"
+_MONTHS = "january february march april may june july august september october november december"
 
 
 def parse_date(text: Column) -> Column:
@@ -14,3 +18,22 @@ def parse_date(text: Column) -> Column:
     """
     reordered = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
     return F.when(text.rlike(_ISO), text).when(text.rlike(_MONTH_DAY_YEAR), reordered).try_cast("date")
+
+
+def parse_spreadsheet_date(text: Column) -> Column:
+    """``parse_date``, or else the date in ``3/9/2024 10:30``, ``2024/03/09``, ``Mar 9, 2024`` or ``March 9, 2024``."""
+
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(text, pattern, group)
+
+    def date_of(year: Column, month: Column, day: Column) -> Column:
+        return F.concat_ws("-", year, month, day).try_cast("date")
+
+    names = F.split(F.lit(" ".join(f"{name} {name[:3]}" for name in _MONTHS.split())), " ")
+    named_month = F.ceil(F.array_position(names, F.lower(part(_NAMED_MONTH, 1))) / 2)
+    return F.coalesce(
+        parse_date(text),
+        F.when(text.rlike(_WITH_TIME), date_of(*(part(_WITH_TIME, group) for group in (3, 1, 2))))
+        .when(text.rlike(_YEAR_FIRST), date_of(*(part(_YEAR_FIRST, group) for group in (1, 2, 3))))
+        .when(text.rlike(_NAMED_MONTH), date_of(part(_NAMED_MONTH, 3), named_month, part(_NAMED_MONTH, 2))),
+    )

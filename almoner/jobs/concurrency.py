@@ -1,21 +1,42 @@
 """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+_MAX_CONCURRENT_ACTIONS = 12
 
-_MAX_CONCURRENT_ACTIONS = 8
 
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives ``start(action, *arguments)``. An action may wait for those that were started before it.
+
+    The block ends when all actions have. If it ends with an error, their running Spark jobs are cancelled.
+    """
+    tag = f"almoner-{uuid4().hex}"
+
+    def tagged(action: Callable, *arguments):
+        spark.sparkContext.addJobTag(tag)
+        return action(*arguments)
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """``action`` of each item, in order. All are waited for before the first error, if any, is raised."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
-        # Each thread gets its own copy of the caller's job group and tags, so cancelling the job reaches it.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        try:
+            # Each action gets the caller's scratch scope, and its job group and tags so that cancelling reaches it.
+            yield lambda *call: pool.submit(copy_context().run, inheritable_thread_target(spark)(tagged), *call)
+        except BaseException:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            raise
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``action`` of each item, in order. All are waited for before the first error, if any, is raised."""
+    with in_background(spark) as start:
+        futures = [start(action, item) for item in items]
     return [future.result() for future in futures]

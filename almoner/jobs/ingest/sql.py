@@ -18,7 +18,7 @@ def unless_missing(text: str) -> str:
     return f"if({text} IN {MISSING_VALUE_TOKENS}, NULL, {text})"
 
 
-_LINES_AND_COLUMNS = f"""
+LINES_AND_COLUMNS = f"""
 need(analysis, entity, column_name, header, accepted) AS (VALUES {_NEEDS}),
 line AS (
     SELECT delivery_id, entity, line_no,
@@ -44,7 +44,7 @@ needed AS (
 )"""
 
 VALIDATE_EXTRACTS = f"""
-WITH {_LINES_AND_COLUMNS},
+WITH {LINES_AND_COLUMNS},
 checked AS (
     SELECT delivery_id, analysis, entity,
         CASE WHEN NOT bool_and(delivered) THEN 'missing_file' WHEN count(n_fields) = 0 THEN 'unreadable'
@@ -55,7 +55,7 @@ checked AS (
 SELECT *, bool_and(status = 'ok') OVER (PARTITION BY delivery_id, analysis) AS can_run FROM checked"""
 
 INGEST_EXTRACTS = f"""
-WITH {_LINES_AND_COLUMNS},
+WITH {LINES_AND_COLUMNS},
 loaded AS (
     SELECT DISTINCT delivery_id, entity, column_name, place, n_fields FROM needed
     QUALIFY bool_and(place IS NOT NULL) OVER (PARTITION BY delivery_id, entity)

@@ -1,25 +1,27 @@
-"""The report's three analyses, each from its extracts to its output tables.
+"""The report's three analyses, each from its staged extracts to its output tables.
 
 Each reduces its largest extract to a small stored table in one pass, and derives its outputs and the row
 counts for the log from that.
 """
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import sum_or_zero
-from almoner.jobs.report.folders import InputFolder
 from almoner.jobs.report.journal import Journal
+from almoner.jobs.report.staging import StagedExtract
+from almoner.operators.joins import fits_broadcast
 from almoner.plans.campaigns import gift_weeks, rankings
-from almoner.plans.campaigns.events import campaign_ids, tally, with_contacts
+from almoner.plans.campaigns.events import EXTRA_PERSONA, campaign_ids, match_counts, tally, with_contacts
 from almoner.plans.churches import series
-from almoner.plans.churches.accounts import clean_accounts, matched_opportunities
+from almoner.plans.churches.accounts import clean_accounts, closed_totals
 from almoner.plans.donors import profile, reports, standing
 from almoner.plans.donors.personas import donor_values
-from almoner.plans.gifts.ledger import parse_ledger
-from almoner.sources.entities import ACCOUNTS, ADDRESSES, CAMPAIGNS, CONTACTS, EMAIL_EVENTS, OPPORTUNITIES
+from almoner.plans.gifts.ledger import closed_opportunities, with_year_and_month
+from almoner.sources.entities import ACCOUNTS, ADDRESSES, CAMPAIGNS, CONTACTS, EMAIL_EVENTS, OPPORTUNITIES, Entity
 from almoner.sources.scratch import materialize
 
 # The analyses in the order in which they run, with the tables that each writes.
@@ -46,30 +48,34 @@ OUTPUTS = {
     "church": ("donors_gained", "amount_by_year", "amount_by_month"),
 }
 
-_LOGGED_RECORD_TYPES = 100
+Extracts = Mapping[Entity, StagedExtract]
 
 
-def persona_tables(inputs: InputFolder, as_of_year: int) -> dict[str, DataFrame]:
+def persona_tables(extracts: Extracts, as_of_year: int) -> dict[str, DataFrame]:
     """Profiles, ranks and personas, with the tables that describe them."""
-    profiles = materialize(profile.full_profile(parse_ledger(inputs.read(OPPORTUNITIES)), as_of_year))
+    profiles = _stored(profile.full_profile(with_year_and_month(extracts[OPPORTUNITIES].rows), as_of_year))
     donors = profile.value_donors(profiles)
-    spread = materialize(standing.donor_distribution(donors))
-    values = materialize(donor_values(donors, spread))
+    spread = _stored(standing.donor_distribution(donors))
+    values = _stored(donor_values(donors, spread))
+    places = reports.address_distribution(_in_one_task_if_small(extracts[ADDRESSES].rows))
     return {
         "donor_values": values,
         "donor_quantiles": standing.quantile_table(spread),
         "potential_donors": profile.potential_donors(profiles),
-        "accounts_with_personas": reports.accounts_with_personas(inputs.read(ACCOUNTS, keep_extra=True), values),
-        "address_distribution": reports.address_distribution(inputs.read(ADDRESSES)).orderBy("state", "city"),
+        "accounts_with_personas": reports.accounts_with_personas(extracts[ACCOUNTS].rows, values),
+        "address_distribution": places.orderBy("state", "city"),
         "donor_histograms": reports.histograms(values),
         "persona_summary": reports.persona_summary(values),
         "donor_leaderboard": reports.leaderboard(values),
     }
 
 
-def campaign_tables(inputs: InputFolder, personas: DataFrame | None, journal: Journal) -> dict[str, DataFrame]:
+def campaign_tables(extracts: Extracts, personas: DataFrame | None, journal: Journal) -> dict[str, DataFrame]:
     """The campaign rankings and figures. Without personas, only ``opens_by_persona`` is left out."""
-    events, campaigns, contacts = (inputs.read(entity) for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
+    events, campaigns, contacts = (extracts[entity].rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
+    n_events, n_campaigns, n_contacts = (extracts[entity].n_rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
+    journal.log(f"Before matching: {n_events} events, {n_campaigns} campaigns, {n_contacts} contacts")
+
     best = campaign_ids(rankings.highest_campaigns(campaigns))
     # Days and genders that no output looks at are blanked, which keeps the tally small.
     matched = with_contacts(events, contacts, personas).withColumns(
@@ -78,12 +84,9 @@ def campaign_tables(inputs: InputFolder, personas: DataFrame | None, journal: Jo
             "gender": F.when(F.col("gender").isin(*rankings.COMPARED_GENDERS), F.col("gender")),
         }
     )
-    by = ["activity", "gender", gift_weeks.DAY, *([] if personas is None else ["persona"])]
-    counts = materialize(tally(matched, campaigns, *by))
-
-    n_tracked, n_matched = counts.agg(sum_or_zero("n_tracked"), sum_or_zero("n_events")).first()
-    journal.log(f"Before matching: {n_tracked} events, {campaigns.count()} campaigns, {contacts.count()} contacts")
-    journal.log(f"After matching: {n_matched} events")
+    by = ["activity", "gender", gift_weeks.DAY, *([] if personas is None else ["persona", EXTRA_PERSONA])]
+    counts = _stored(tally(matched, campaigns, *by))
+    _log_matches(counts, personas, journal)
 
     tables = {
         "top_campaigns_per_activity": rankings.top_per_activity(counts),
@@ -100,23 +103,19 @@ def campaign_tables(inputs: InputFolder, personas: DataFrame | None, journal: Jo
     return tables
 
 
-def church_tables(inputs: InputFolder, as_of_year: int, journal: Journal) -> dict[str, DataFrame]:
+def church_tables(extracts: Extracts, as_of_year: int, journal: Journal) -> dict[str, DataFrame]:
     """The three series that set religious institutions against other donors."""
-    accounts = inputs.read(ACCOUNTS)
-    record_types = accounts.groupBy("record_type").count().orderBy(F.desc("count"), "record_type")
-    journal.log(f"Commonest record types: {dict(record_types.take(_LOGGED_RECORD_TYPES))}")
-
-    clean = materialize(clean_accounts(accounts).drop("record_type"))
-    closed = matched_opportunities(parse_ledger(inputs.read(OPPORTUNITIES)), clean, "left")
-    counts = materialize(
-        closed.groupBy("is_church", "year", "month").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-    )
-    is_matched = F.col("is_church").isNotNull()
-    is_dated = is_matched & F.col("year").isNotNull()
+    accounts = _in_one_task_if_small(extracts[ACCOUNTS].rows)
+    ledger = with_year_and_month(extracts[OPPORTUNITIES].rows)
+    n_types = journal.attach("record_types", accounts.groupBy("record_type").agg(F.count("*").alias("n")))
+    journal.note("record_types", f"Found {n_types} record types", n=n_types)
 
-    n_clean = clean.count()
-    stages = (F.lit(True), is_matched, is_dated)
-    n_closed, n_matched, n_dated = counts.agg(*(sum_or_zero(F.when(kept, F.col("n"))) for kept in stages)).first()
+    clean = _stored(clean_accounts(accounts).drop("record_type"))
+    counts = _stored(closed_totals(ledger, clean, "year", "month"))
+    is_dated = F.col("year").isNotNull()
+
+    n_clean, n_closed = clean.count(), closed_opportunities(_in_one_task_if_small(ledger)).count()
+    n_matched, n_dated = counts.agg(sum_or_zero("n_gifts"), sum_or_zero(F.when(is_dated, F.col("n_gifts")))).first()
     journal.log(f"Before matching: {n_closed} closed gifts, {n_clean} accounts with a first-gift year")
     journal.log(f"After matching: {n_matched} closed gifts, {n_dated} of them dated")
     if not n_clean:
@@ -124,9 +123,36 @@ def church_tables(inputs: InputFolder, as_of_year: int, journal: Journal) -> dic
     if not n_dated:
         journal.log("No closed gift with a usable close date is left", logging.ERROR)
 
-    monthly = series.monthly_giving(counts.where(is_dated))
+    monthly = series.monthly_giving(counts)
     return {
         "donors_gained": series.donors_gained_per_year(clean),
         "amount_by_year": series.amount_by_year(monthly),
         "amount_by_month": series.amount_by_month(monthly, as_of_year),
     }
+
+
+def _log_matches(counts: DataFrame, personas: DataFrame | None, journal: Journal) -> None:
+    journal.attach("activities", counts.groupBy("activity").agg(F.sum("n_events").alias("n")))
+    if personas is None:
+        journal.log(f"After matching: {counts.agg(sum_or_zero('n_events')).first()[0]} events")
+        return
+    found = counts.agg(*(count.alias(entry) for entry, count in match_counts().items())).first().asDict()
+    messages = {
+        "events_before": "After matching: {} events",
+        "personas": "There are {} personas to match them to",
+        "events_after": "After matching personas: {} events",
+        "events_matched": "{} events have a persona",
+        "events_opened": "{} events are opens",
+    }
+    found["personas"] = personas.count()
+    for entry, message in messages.items():
+        journal.note(entry, message.format(found[entry]), n=found[entry])
+
+
+def _stored(frame: DataFrame) -> DataFrame:
+    return _in_one_task_if_small(materialize(frame))
+
+
+def _in_one_task_if_small(stored: DataFrame) -> DataFrame:
+    """A table that could be broadcast is read as one partition, so what is derived from it needs no shuffles."""
+    return stored.coalesce(1) if fits_broadcast(stored) else stored

@@ -27,12 +27,12 @@ def value_counts(frame: DataFrame, measures: Sequence[str], per: Sequence[str] =
     return stacked.where("value IS NOT NULL").groupBy(*per, "metric", "value").agg(F.count("*").alias("ties"))
 
 
-def cumulate(counts: DataFrame, per: Sequence[str]) -> DataFrame:
+def cumulate(counts: DataFrame, per: Sequence[str], few_groups: bool = True) -> DataFrame:
     """Place each row of ``value, ties`` within its group.
 
     Adds ``n_below`` and ``sum_below`` (count and sum of all smaller values) and ``n`` and ``sum_all`` (the
-    same for the whole group). The groups must be a fixed few, such as measures, years or personas: that
-    bounds the bucket totals, which are broadcast.
+    same for the whole group). ``few_groups`` says that the groups are a fixed few, such as measures, years
+    or personas. That bounds the bucket totals, which are then broadcast.
     """
     bucketed = fence(counts).selectExpr("*", f"{_BUCKET} AS bucket", "value * ties AS mass")
 
@@ -56,7 +56,7 @@ def cumulate(counts: DataFrame, per: Sequence[str]) -> DataFrame:
     within_bucket = bucketed.withColumns(
         {"n_within": before("ties", bucket, "value"), "sum_within": before("mass", bucket, "value")}
     )
-    return within_bucket.join(F.broadcast(offsets), bucket).selectExpr(
+    return within_bucket.join(F.broadcast(offsets) if few_groups else offsets, bucket).selectExpr(
         *per,
         "value",
         "ties",
@@ -67,9 +67,11 @@ def cumulate(counts: DataFrame, per: Sequence[str]) -> DataFrame:
     )
 
 
-def distribution(frame: DataFrame, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+def distribution(
+    frame: DataFrame, measures: Sequence[str], per: Sequence[str] = (), few_groups: bool = True
+) -> DataFrame:
     """The cumulative distribution of each measure: ``value_counts`` followed by ``cumulate``."""
-    return cumulate(value_counts(frame, measures, per), [*per, "metric"])
+    return cumulate(value_counts(frame, measures, per), [*per, "metric"], few_groups)
 
 
 def quantile_parts(cumulated: DataFrame, levels: Sequence[Decimal]) -> DataFrame:

@@ -22,17 +22,19 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str = _INPUT_PARTITION,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large table to one that has few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
     If either side is within the session's broadcast limit, Spark's own join is left alone. Otherwise the join
     key is salted: the facts of each hot key, null included, are spread over all tasks by the whole number that
     the SQL expression ``spread_by`` gives. Where facts have an id, a hash of it spreads them most evenly.
+    Hot keys are looked for in a sample of the facts, or of ``keys_from`` if that has the same keys more cheaply.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, keys, how)
-    return SaltedKey.sampled_from(facts, keys).join(facts, dimension, how, spread_by)
+    return SaltedKey.sampled_from(keys_from or facts, keys).join(facts, dimension, how, spread_by)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -51,23 +53,23 @@ class SaltedKey:
 
     @classmethod
     def sampled_from(cls, facts: DataFrame, columns: Sequence[str]) -> SaltedKey:
-        """Take as hot what stands out in a sample. That steers where rows are joined, never whether."""
-        sampled = facts.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*columns).alias("hash")).count()
-        frequent = sampled.where("count > 2").orderBy(F.desc("count"), "hash").take(_HOT_KEY_CANDIDATES)
+        """Take as hot the keys that have over a quarter of one task's share of a sample. That steers where rows are
+        joined, never whether."""
+        hashes = facts.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*columns).alias("hash"))
+        counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(_HOT_KEY_CANDIDATES + 1))
         tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(list(columns), [row.hash for row in frequent], tasks)
+        least = max(2, counts.pop(None, 0) / (4 * tasks))
+        return cls(list(columns), [key for key, count in counts.items() if count > least], tasks)
 
-    def join(
-        self, facts: DataFrame, dimension: DataFrame, how: str, spread_by: str, also_on: Sequence[str] = ()
-    ) -> DataFrame:
+    def join(self, facts: DataFrame, dimension: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join."""
         if not self.hot_hashes:
-            return facts.join(dimension, [*self.columns, *also_on], how)
+            return facts.join(dimension, self.columns, how)
         is_hot = f"xxhash64({', '.join(self.columns)}) IN ({', '.join(map(str, self.hot_hashes))})"
         n_salts = f"if({is_hot}, {self.salts}, 1)"
         salted = facts.withColumn("_salt", F.expr(f"pmod({spread_by}, {n_salts})"))
         repeated = dimension.withColumn("_salt", F.expr(f"explode(sequence(0, {n_salts} - 1))"))
-        return salted.join(repeated, [*self.columns, *also_on, "_salt"], how).drop("_salt")
+        return salted.join(repeated, [*self.columns, "_salt"], how).drop("_salt")
 
 
 def with_scalars(frame: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -8,9 +8,10 @@ without making them, and is what the reports are built on.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.arithmetic import sum_or_zero
 from almoner.operators.joins import lookup
 from almoner.sources.scratch import materialize
 
@@ -24,6 +25,9 @@ _EVENT_FIELDS = ("campaign_id", "event_campaign_name", "contact_id", "activity",
 
 ENRICHED_COLUMNS = (*_EVENT_FIELDS, "campaign_name", *_CAMPAIGN_COUNTERS, *_CONTACT_FIELDS)
 
+# Marks the rows that an event has only because its contact is listed with more than one persona.
+EXTRA_PERSONA = "is_extra_persona"
+
 
 def has_activity(*activities: str) -> Column:
     """Whether the event's activity is spelled exactly like one of these."""
@@ -59,7 +63,9 @@ def with_contacts(events: DataFrame, contacts: DataFrame, personas: DataFrame |
     """
     people = contacts.select("contact_id", *_CONTACT_FIELDS)
     if personas is not None:
-        people = materialize(people.join(_by_contact(personas), "contact_id", "full"))
+        is_extra = F.row_number().over(Window.partitionBy("contact_id").orderBy("persona")) > 1
+        marked = _by_contact(personas).withColumn(EXTRA_PERSONA, is_extra)
+        people = materialize(people.join(marked, "contact_id", "full"))
     return lookup(events, people, "contact_id")
 
 
@@ -79,10 +85,23 @@ def enrich(
     """The enriched events. An event without a match stays once, with null campaign or contact fields."""
     own = events.select("*", activity_category()).withColumnRenamed("campaign_name", "event_campaign_name")
     listed = campaigns.selectExpr(*_CAMPAIGN_KEY, "campaign_name AS event_campaign_name", *_CAMPAIGN_COUNTERS)
-    matched = lookup(with_contacts(own, contacts, personas), listed, ["campaign_id", "event_campaign_name"])
+    key = ["campaign_id", "event_campaign_name"]
+    matched = lookup(with_contacts(own, contacts, personas), listed, key, keys_from=own)
     return matched.select(*ENRICHED_COLUMNS, *([] if personas is None else ["persona"]))
 
 
+def match_counts() -> dict[str, Column]:
+    """Aggregates over a tally by activity, persona and ``EXTRA_PERSONA``: the enriched events before and after they
+    are matched to personas, and how many of the latter found one and are opens."""
+    counted = {
+        "events_before": ~F.col(EXTRA_PERSONA).eqNullSafe(True),
+        "events_after": F.lit(True),
+        "events_matched": F.col("persona").isNotNull(),
+        "events_opened": has_activity(OPENED),
+    }
+    return {name: sum_or_zero(F.when(condition, F.col("n_events"))) for name, condition in counted.items()}
+
+
 def tally(events: DataFrame, campaigns: DataFrame, *by: str) -> DataFrame:
     """Additive measures of the enriched events, in a few rows per ``campaign_id`` and value of ``by``.
 

@@ -21,7 +21,7 @@ DAY = "last_gift_date"
 
 def opened_count(enriched: DataFrame, days: int = 7) -> DataFrame:
     """Each open with the number of opens, of any campaign, in its window; 0 if it has no date."""
-    opens = enriched.where(has_activity(OPENED))
+    opens = materialize(enriched.where(has_activity(OPENED)).select("campaign_id", "contact_id", DAY, "total_gifts"))
     windows = trailing_sums(opens.groupBy(DAY).count(), DAY, ["count"], days).where("count IS NOT NULL")
     return lookup(opens, materialize(windows.select(DAY, "trailing_count")), DAY).selectExpr(
         "campaign_id", "contact_id", DAY, "total_gifts", f"coalesce(trailing_count, 0) AS opened_count_{days}d"
@@ -38,10 +38,14 @@ def opener_giving_by_day(tally: DataFrame, days: int = 7) -> DataFrame:
     return windows.where("n_events IS NOT NULL").select("campaign_id", DAY, "n_events", mean.alias("window_mean"))
 
 
-def event_opener_giving(enriched: DataFrame, tally: DataFrame, days: int = 7) -> DataFrame:
+def event_opener_giving(enriched: DataFrame, days: int = 7) -> DataFrame:
     """Each event, of any activity, with the window mean of its campaign and day."""
+    events = materialize(enriched.select("campaign_id", "contact_id", "activity", DAY, "total_gifts"))
+    tally = events.groupBy("campaign_id", "activity", DAY).agg(
+        *map(F.expr, ("count(*) n_events", "sum(total_gifts) total_gifts", "count(total_gifts) total_gifts_count"))
+    )
     means = materialize(opener_giving_by_day(tally, days).drop("n_events"))
-    return lookup(enriched, means, ["campaign_id", DAY]).selectExpr(
+    return lookup(events, means, ["campaign_id", DAY]).selectExpr(
         "campaign_id", "contact_id", "activity", DAY, f"window_mean AS avg_gifts_{days}d"
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner import DEFAULT_AS_OF_YEAR
-from almoner.plans.campaigns import attribution, audiences, bins, gift_weeks, rankings
+from almoner.plans.campaigns import attribution, audiences, bins, gift_weeks, lift, rankings
 from almoner.plans.campaigns.events import (
     OPENED,
     campaign_ids,
@@ -104,8 +104,7 @@ def avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each event of the ten most opened campaigns, the mean giving of openers who last gave that week."""
     events, campaigns, contacts = _email_tables(spark, data_dir)
     events = of_campaigns(events, campaign_ids(top_opened_campaigns(spark, data_dir)))
-    daily = tally(with_contacts(events, contacts), campaigns, "activity", gift_weeks.DAY)
-    return gift_weeks.event_opener_giving(enrich(events, campaigns, contacts), daily)
+    return gift_weeks.event_opener_giving(enrich(events, campaigns, contacts))
 
 
 def campaign_avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +156,12 @@ def multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.multi_touch_attribution(closed_gifts(spark, data_dir), events)
 
 
+def campaign_giving_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each campaign's openers gave than comparable recipients who did not open it."""
+    events, accounts = read_tables(spark, data_dir, "email_events", "accounts")
+    return lift.giving_lift(events, received_gifts(read_ledger(spark, data_dir)), accounts)
+
+
 def _email_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "email_events", "campaigns", "contacts")
 

@@ -196,3 +196,26 @@ FROM (
     QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY activity_at DESC, campaign_id) = 1
 )
 GROUP BY campaign_id"""
+
+CAMPAIGN_GIVING_LIFT = f"""
+WITH gift AS (SELECT * FROM ({GIFTS}) WHERE closed),
+recipient AS (
+    SELECT campaign_id, account_id, min(activity_at)::DATE AS day
+    FROM email_events JOIN accounts ON account_id = contact_id
+    WHERE activity = 'Sent' AND campaign_id IS NOT NULL AND activity_at IS NOT NULL GROUP BY ALL
+),
+outcome AS (
+    SELECT campaign_id,
+        EXISTS (
+            FROM email_events e WHERE e.campaign_id = r.campaign_id AND contact_id = account_id
+                AND activity = 'Opened' AND activity_at::DATE BETWEEN day AND day + 7
+        ) AS opened,
+        EXISTS (FROM gift g WHERE g.account_id = r.account_id AND close_date BETWEEN day AND day + 7) AS gave,
+        EXISTS (FROM gift g WHERE g.account_id = r.account_id AND close_date BETWEEN day - 365 AND day - 1) AS recent
+    FROM recipient r
+)
+SELECT campaign_id, count(*) AS n_recipients, count(rate) FILTER (opened) AS n_openers,
+    count(rate) FILTER (opened AND gave) AS n_gave, coalesce(sum(rate) FILTER (opened), 0) AS expected,
+    n_gave / nullif(expected, 0) AS lift
+FROM (SELECT *, avg(gave::INT) FILTER (NOT opened) OVER (PARTITION BY campaign_id, recent) AS rate FROM outcome)
+GROUP BY campaign_id"""

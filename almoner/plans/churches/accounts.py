@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.numbers import WHITE_SPACE, parse_year
-from almoner.operators.joins import lookup
+from almoner.operators.joins import fits_broadcast, lookup
 from almoner.plans.gifts.ledger import closed_opportunities
 
 # Record types that mark a religious institution.
@@ -40,9 +40,22 @@ def clean_accounts(accounts: DataFrame) -> DataFrame:
     )
 
 
-def matched_opportunities(ledger: DataFrame, clean: DataFrame, how: str = "inner") -> DataFrame:
-    """Closed opportunities with their account's ``is_church``; with ``how="left"`` it is null if unmatched."""
-    return lookup(closed_opportunities(ledger), clean.select("account_id", "is_church"), "account_id", how)
+def matched_opportunities(ledger: DataFrame, clean: DataFrame) -> DataFrame:
+    """The closed opportunities of clean accounts, with their account's ``is_church``."""
+    return lookup(closed_opportunities(ledger), clean.select("account_id", "is_church"), "account_id", "inner")
+
+
+def closed_totals(ledger: DataFrame, clean: DataFrame, *periods: str) -> DataFrame:
+    """``n_gifts`` and ``amount`` of the ``matched_opportunities`` per ``is_church`` and period, null if undated.
+
+    Unless the accounts can be broadcast, each account's gifts are summed before the join. A catch-all account then
+    brings one row per period, so the join needs neither a sample nor a salt.
+    """
+    flags, sums = clean.select("account_id", "is_church"), [F.sum(name).alias(name) for name in ("n_gifts", "amount")]
+    closed = closed_opportunities(ledger).withColumn("n_gifts", F.lit(1))
+    if not fits_broadcast(flags):
+        closed = closed.groupBy("account_id", *periods).agg(*sums)
+    return closed.join(flags, "account_id").groupBy("is_church", *periods).agg(*sums)
 
 
 def closed_gifts(ledger: DataFrame, clean: DataFrame) -> DataFrame:

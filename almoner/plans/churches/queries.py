@@ -27,24 +27,32 @@ def donors_gained_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_amount_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed church and other giving per year."""
-    return series.amount_by_year(series.monthly_giving(closed_gifts(spark, data_dir)))
+    return series.amount_by_year(_monthly_giving(spark, data_dir))
 
 
 def closed_amount_by_month(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Closed church and other giving per month of the year, pooled over recent years."""
-    return series.amount_by_month(series.monthly_giving(closed_gifts(spark, data_dir)), as_of_year)
+    return series.amount_by_month(_monthly_giving(spark, data_dir), as_of_year)
 
 
 def label_church_series(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The yearly and monthly amounts as short currency text, with month names."""
-    return series.labelled_amounts(series.monthly_giving(closed_gifts(spark, data_dir)), as_of_year)
+    return series.labelled_amounts(_monthly_giving(spark, data_dir), as_of_year)
 
 
 def church_giving_trailing_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and trailing-week closed giving of churches and other donors."""
-    return series.daily_and_trailing_giving(closed_gifts(spark, data_dir))
+    return series.daily_and_trailing_giving(_closed_totals(spark, data_dir, "close_date").dropna(subset="close_date"))
 
 
 def church_persona_cube(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Churches and other donors by persona, with subtotals."""
     return series.persona_cube(assign_personas(spark, data_dir, as_of_year), clean_accounts(spark, data_dir))
+
+
+def _closed_totals(spark: SparkSession, data_dir: str, *periods: str) -> DataFrame:
+    return accounts.closed_totals(read_ledger(spark, data_dir), clean_accounts(spark, data_dir), *periods)
+
+
+def _monthly_giving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return series.monthly_giving(_closed_totals(spark, data_dir, "year", "month"))

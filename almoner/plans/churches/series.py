@@ -1,5 +1,6 @@
 """Church and other giving side by side: per year, month and day, and by persona."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
@@ -22,35 +23,36 @@ def segment_sums() -> list[Column]:
     return [money_sum(F.expr(amount)).alias(name) for name, amount in zip(MEASURES, amounts)]
 
 
-def monthly_giving(gifts: DataFrame) -> DataFrame:
-    """Closed gifts per calendar month. Both amount series are rolled up from this small table."""
-    return gifts.groupBy("year", "month").agg(F.count("*").alias("n_gifts"), *segment_sums())
+def monthly_giving(totals: DataFrame) -> DataFrame:
+    """The dated ``closed_totals`` by year and month, with the segments side by side. Both amount series start here."""
+    dated = totals.where("year IS NOT NULL")
+    return dated.groupBy("year", "month").agg(F.sum("n_gifts").alias("n_gifts"), *segment_sums())
 
 
-def donors_gained_per_year(clean: DataFrame) -> DataFrame:
+def donors_gained_per_year(clean: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Accounts per first-gift year, with 0 for the years in between."""
-    gained = clean.groupBy(F.col("first_gift_year").alias("year")).agg(
+    gained = clean.groupBy(*per, F.col("first_gift_year").alias("year")).agg(
         F.count("*").alias("total"),
         F.count_if("is_church").alias("church"),
         F.count_if(~F.col("is_church")).alias("not_church"),
     )
-    return fill_period_gaps(gained, "year")
+    return fill_period_gaps(gained, "year", per)
 
 
-def amount_by_year(monthly: DataFrame) -> DataFrame:
+def amount_by_year(monthly: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Closed dollars per year, with 0 for the years in between."""
-    yearly = monthly.groupBy("year").agg(*(money_sum(name).alias(name) for name in MEASURES))
-    return fill_period_gaps(yearly, "year")
+    yearly = monthly.groupBy(*per, "year").agg(*(money_sum(name).alias(name) for name in MEASURES))
+    return fill_period_gaps(yearly, "year", per)
 
 
-def amount_by_month(monthly: DataFrame, as_of_year: int, years_back: int = 2) -> DataFrame:
+def amount_by_month(monthly: DataFrame, as_of_year: int, years_back: int = 2, per: Sequence[str] = ()) -> DataFrame:
     """Closed dollars per month number, pooled from ``years_back`` years before the as-of year onward.
 
     Older gifts add nothing, but they do decide which months are shown.
     """
     recent = F.col("year") >= as_of_year - years_back
-    pooled = monthly.groupBy("month").agg(*(money_sum(F.when(recent, F.col(name))).alias(name) for name in MEASURES))
-    return fill_period_gaps(pooled, "month")
+    sums = (money_sum(F.when(recent, F.col(name))).alias(name) for name in MEASURES)
+    return fill_period_gaps(monthly.groupBy(*per, "month").agg(*sums), "month", per)
 
 
 def stack_series(**series: DataFrame) -> DataFrame:

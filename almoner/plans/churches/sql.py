@@ -22,7 +22,7 @@ SEGMENT_SUMS = """
 
 DONORS_GAINED_PER_YEAR = f"""
 WITH account AS ({CLEAN_ACCOUNTS})
-SELECT year, count(account_id) AS total, count(*) FILTER (is_church) AS church,
+SELECT year, count(first_gift_year) AS total, count(*) FILTER (is_church) AS church,
     count(*) FILTER (NOT is_church) AS not_church
 FROM (SELECT unnest(generate_series(min(first_gift_year), max(first_gift_year)))::INT AS year FROM account)
 LEFT JOIN account ON year = first_gift_year GROUP BY year"""

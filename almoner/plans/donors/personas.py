@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.distribution import distribution, quantile_parts
-from almoner.operators.joins import with_scalars
+from almoner.operators.joins import lookup, with_scalars
 from almoner.operators.kmeans import refine_groups, standardize
 from almoner.operators.sharing import fence
 from almoner.plans.donors.profile import full_profile, value_donors
@@ -87,7 +87,10 @@ def classify(donors: DataFrame, cut_points: DataFrame, per: Sequence[str] = ())
     The low tier is tested first, so it wins when both amount cut points are equal.
     """
     dated = donors.where("dormancy_years IS NOT NULL")
-    compared = dated.join(F.broadcast(cut_points), list(per)) if per else with_scalars(dated, cut_points)
+    return _named(dated.join(F.broadcast(cut_points), list(per)) if per else with_scalars(dated, cut_points))
+
+
+def _named(compared: DataFrame) -> DataFrame:
     placed = compared.selectExpr(
         "*",
         "CASE WHEN amount_total <= amount_q33 THEN 'low' WHEN amount_total >= amount_q67 THEN 'high'"
@@ -110,6 +113,14 @@ def assign_personas(donors: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return classify(donors, cut_points, per).drop(*CUT_POINTS)
 
 
+def assign_personas_within(donors: DataFrame, group: str) -> DataFrame:
+    """``assign_personas`` for any number of groups of any size, each by its own cut points."""
+    donors = materialize(donors)
+    cut_points = materialize(thresholds(distribution(donors, DECIDING_MEASURES, [group], few_groups=False), [group]))
+    dated = donors.where("dormancy_years IS NOT NULL")
+    return _named(lookup(dated, cut_points, group, spread_by="hash(account_id)")).drop(*CUT_POINTS)
+
+
 def assign_estimated_personas(donors: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """``assign_personas`` by estimated cut points, which every row carries."""
     donors = fence(donors)

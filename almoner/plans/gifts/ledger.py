@@ -8,11 +8,20 @@ from almoner.functions.numbers import parse_amount, plain_number
 from almoner.sources.tables import read_table
 
 # Close dates outside these years are taken for typing errors.
-_PLAUSIBLE = "close_date BETWEEN DATE '1678-01-01' AND DATE '2261-12-31'"
+_PLAUSIBLE_YEARS = (1678, 2261)
 
 _PARSERS = {"amount": parse_amount, "close_date": parse_date}
 
 
+def parse_close_date(text: Column) -> Column:
+    """A close date as ``parse_ledger`` reads it."""
+    return _if_plausible(parse_date(text))
+
+
+def _if_plausible(day: Column) -> Column:
+    return F.when(F.year(day).between(*_PLAUSIBLE_YEARS), day)
+
+
 def is_closed() -> Column:
     """Whether the money has come in: the probability is ``100%`` or a plain number equal to 100."""
     probability = F.col("probability")
@@ -30,8 +39,12 @@ def parse_ledger(opportunities: DataFrame) -> DataFrame:
     ledger = opportunities.select(*others, F.inline(F.array(F.struct(*parsed))))
     if "close_date" not in opportunities.columns:
         return ledger
-    day = F.expr(f"if({_PLAUSIBLE}, close_date, NULL)")
-    return ledger.withColumns({"close_date": day, "year": F.year(day), "month": F.month(day)})
+    return with_year_and_month(ledger.withColumn("close_date", _if_plausible(F.col("close_date"))))
+
+
+def with_year_and_month(typed: DataFrame) -> DataFrame:
+    """The ledger, from opportunities whose amounts and dates are typed already."""
+    return typed.withColumns({"year": F.year("close_date"), "month": F.month("close_date")})
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.arithmetic import sum_or_zero
-from almoner.plans.campaigns.events import ENRICHED_COLUMNS, OPENED, has_activity, tally, with_contacts
+from almoner.plans.campaigns.events import ENRICHED_COLUMNS, EXTRA_PERSONA, match_counts, tally, with_contacts
 from almoner.plans.churches.accounts import matched_opportunities
+from almoner.plans.gifts.ledger import closed_opportunities
 from almoner.sources.scratch import materialize
 
 
@@ -22,10 +22,13 @@ def join_audit(
 ) -> DataFrame:
     """``stage, n_rows, n_cols, is_empty`` for the inputs and results of the email and the church joins.
 
-    The stages of one chain of joins are counted together, so events and gifts are each matched only once.
+    Inputs are counted by themselves, so a repeated key shows as a difference. The later stages of one chain of
+    joins are counted together, so events and gifts are each matched only once.
     """
     personas = materialize(personas)
     tables = {
+        "email_events": events,
+        "closed_opportunities": closed_opportunities(ledger),
         "campaigns": campaigns,
         "contacts": contacts,
         "assign_personas": personas,
@@ -33,21 +36,19 @@ def join_audit(
     }
     parts = [_count_stages(table, {stage: (F.count("*"), len(table.columns))}) for stage, table in tables.items()]
 
-    matched_events = tally(with_contacts(events, contacts, personas), campaigns, "activity")
-    width = len(ENRICHED_COLUMNS)
+    matched_events = tally(with_contacts(events, contacts, personas), campaigns, "activity", EXTRA_PERSONA)
+    width, counts = len(ENRICHED_COLUMNS), match_counts()
     email_stages = {
-        "email_events": (sum_or_zero("n_tracked"), len(events.columns)),
-        "enrich_email_events": (sum_or_zero("n_events"), width),
-        "events_with_personas": (sum_or_zero("n_events"), width + 1),
-        "opened_events": (sum_or_zero(F.when(has_activity(OPENED), F.col("n_events"))), width + 1),
+        "enrich_email_events": (counts["events_before"], width),
+        "events_with_personas": (counts["events_after"], width + 1),
+        "opened_events": (counts["events_opened"], width + 1),
     }
     parts.append(_count_stages(matched_events, email_stages))
 
-    closed = matched_opportunities(ledger, clean_accounts, "left")
+    closed = matched_opportunities(ledger, clean_accounts)
     church_stages = {
-        "closed_opportunities": (F.count("*"), len(ledger.columns)),
-        "matched_opportunities": (F.count("is_church"), len(closed.columns)),
-        "closed_gifts": (F.expr("count(is_church, close_date)"), len(closed.columns)),
+        "matched_opportunities": (F.count("*"), len(closed.columns)),
+        "closed_gifts": (F.count("close_date"), len(closed.columns)),
     }
     parts.append(_count_stages(closed, church_stages))
     return reduce(DataFrame.union, parts).withColumn("is_empty", F.col("n_rows") == 0)

@@ -31,7 +31,7 @@ class Field:
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of export. Its file is ``<name>.csv`` or, failing that, matches ``export_pattern``."""
+    """One kind of export. Its file is ``<name>.csv`` or matches ``export_pattern``."""
 
     name: str
     export_pattern: str
@@ -52,7 +52,7 @@ class Entity:
 # Extracts start with an unnamed index column, which is the only identity a gift or an address has.
 ROW_NO = Field("row_no", "bigint", other_headers=("",))
 
-# The source headers are the CRM's own field names, as they appear in its exports.
+# The file names and source headers are the CRM's own, as they appear in its exports.
 ACCOUNTS = Entity(
     "accounts",
     "*_account.csv",
@@ -87,7 +87,7 @@ ADDRESSES = Entity(
 )
 CAMPAIGNS = Entity(
     "campaigns",
-    "campaign*_extract.csv",
+    "campaign_monitor_extract.csv",
     (
         Field("campaign_id", "string", "wbsendit__Campaign_ID__c"),
         Field("campaign_name", "string", "Name"),
@@ -103,7 +103,7 @@ CAMPAIGNS = Entity(
 )
 CONTACTS = Entity(
     "contacts",
-    "contact*_extract.csv",
+    "contact_extract.csv",
     (
         Field("contact_id", "string", "Id"),
         Field("gender", "string", "goldenapp__Gender__c"),
@@ -120,7 +120,7 @@ CONTACTS = Entity(
 )
 EMAIL_EVENTS = Entity(
     "email_events",
-    "email*_extract.csv",
+    "email_tracking_extract.csv",
     (
         Field("campaign_id", "string", "wbsendit__Campaign_Id__c"),
         Field("campaign_name", "string", "Name"),

@@ -3,26 +3,31 @@
 Each batch is written to a folder of its own and counts once an empty marker file names it. So a job that stops
 midway leaves the previous table readable, and a batch that is offered again is recognised and ignored.
 A table has one writer at a time.
+
+A table with a key is divided into buckets by a hash of it and sorted within them, so that a batch reads only the
+buckets of its own keys.
 """
 
+import json
 from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.operators.joins import fits_broadcast
-from almoner.operators.sharing import fence
 from almoner.sources.locations import Location, OwnFolders
+from almoner.sources.scratch import materialize
 
 BatchId = int | str
 
 # A commit holds the whole table, rows to add to it, or the new rows of some of its keys.
 _WHOLE, _ADDED, _CHANGED = "whole", "added", "changed"
 _MAX_PENDING_CHANGES = 16
+_SCHEMA_FILE = "_schema.json"
 
 
 class _Commit(NamedTuple):
@@ -42,11 +47,16 @@ class _Commit(NamedTuple):
 
 
 class StoredTable:
-    """The table at ``location``. It is either appended to, or merged into by ``key``, which is never null."""
+    """The table at ``location``. It is either appended to, or merged into by ``key``, which is never null.
+
+    A keyed table has ``buckets`` buckets, by default one for each core of the cluster. The number may
+    change between runs: earlier batches are then read in full until they are next folded together.
+    """
 
-    def __init__(self, location: Location, key: Sequence[str] = ()):
+    def __init__(self, location: Location, key: Sequence[str] = (), buckets: int | None = None):
         self._location = location
         self._key = list(key)
+        self._buckets = buckets or location.spark.sparkContext.defaultParallelism
         self._markers = location / "_commits"
         self._folders = OwnFolders(location)
         self._commits = [_Commit.from_marker(marker.name) for marker in self._markers.glob("[0-9]*")]
@@ -62,24 +72,26 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its latest complete batch."""
-        live = self._live()
-        if not live:
-            raise FileNotFoundError(f"Nothing has been stored in {self._location.path} yet")
-        settled = self._scan(*(commit for commit in live if commit.kind != _CHANGED))
-        changes = [self._scan(c).withColumn("_commit", F.lit(c.number)) for c in live if c.kind == _CHANGED]
-        if not changes:
-            return settled
-        changed = reduce(DataFrame.union, changes)
-        newest = changed.groupBy(*self._key).agg(F.max("_commit").alias("_commit"))
-        current = changed.join(newest, [*self._key, "_commit"], "semi").drop("_commit")
-        return settled.join(newest, self._key, "anti").unionByName(current).select(*settled.columns)
+        return self._read(F.lit(True))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """A part of the table that has all its rows with the keys of ``rows``."""
+        if self._is_small():
+            return self.read()
+        touched = "|".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
+        path, folder = F.col("_metadata.file_path"), f"/{self._bucket_column}="
+        return self._read(path.rlike(f"{folder}({touched})/") | ~path.contains(folder))
 
     def read_batch(self, batch_id: BatchId) -> DataFrame:
-        """The rows that one appended batch added."""
-        return self._scan(self._commits[self.batch_ids.index(str(batch_id))])
+        """The rows that one batch appended to a table without a key."""
+        return self._scan([self._commits[self.batch_ids.index(str(batch_id))]], F.lit(True))
 
     def append(self, batch_id: BatchId, rows: DataFrame) -> None:
-        self._commit(batch_id, _ADDED, rows)
+        """Add rows. A keyed table is folded into one folder every so many batches, so it stays quick to list."""
+        if self._key and len(self._live()) > _MAX_PENDING_CHANGES:
+            self.replace(batch_id, self.read().unionByName(rows))
+        else:
+            self._commit(batch_id, _ADDED, rows)
 
     def replace(self, batch_id: BatchId, rows: DataFrame) -> None:
         self._commit(batch_id, _WHOLE, rows)
@@ -91,32 +103,75 @@ class StoredTable:
         A large table is not rewritten: only the keys that the batch touches are, and they take precedence
         when the table is read. Every so many batches they are folded back in.
         """
-        live = self._live()
-        if not live:
+        if self.has(batch_id):
+            return
+        if not self._commits:
             self.replace(batch_id, combine(rows))
-        elif len(live) > _MAX_PENDING_CHANGES or fits_broadcast(self._scan(*live)):
+        elif len(self._live()) > _MAX_PENDING_CHANGES or self._is_small():
             self.replace(batch_id, combine(self.read().unionByName(rows)))
         else:
-            rows = fence(rows)
-            touched = self.read().join(rows.select(*self._key).distinct(), self._key, "semi")
+            rows = materialize(rows)
+            touched = self.read_around(rows).join(rows.select(*self._key).distinct(), self._key, "semi")
             self._commit(batch_id, _CHANGED, combine(rows.unionByName(touched)))
 
+    def superseded(self) -> list[Location]:
+        """The folders that the table no longer reads, for a retention job to remove.
+
+        A writer removes only what it wrote itself, so earlier runs and failed batches leave such folders behind.
+        """
+        in_use = {commit.folder for commit in self._live()}
+        written = (folder for folder in self._location.glob("v[0-9]*-*") if folder.name not in in_use)
+        return [folder for folder in written if int(folder.name[1:].partition("-")[0]) < len(self._commits)]
+
+    @property
+    def _bucket_column(self) -> str:
+        return f"bucket_of_{self._buckets}"
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._key), F.lit(self._buckets))
+
+    def _is_small(self) -> bool:
+        return fits_broadcast(self._scan(self._live(), F.lit(True)))
+
+    def _read(self, files: Column) -> DataFrame:
+        live = self._live()
+        if not live:
+            raise FileNotFoundError(f"Nothing has been stored in {self._location.path} yet")
+        settled = self._scan([commit for commit in live if commit.kind != _CHANGED], files)
+        changes = [self._scan([c], files).withColumn("_commit", F.lit(c.number)) for c in live if c.kind == _CHANGED]
+        if not changes:
+            return settled
+        changed = reduce(DataFrame.union, changes)
+        newest = changed.groupBy(*self._key).agg(F.max("_commit").alias("_commit"))
+        current = changed.join(newest, [*self._key, "_commit"], "semi").drop("_commit")
+        return settled.join(newest, self._key, "anti").unionByName(current).select(*settled.columns)
+
     def _live(self) -> list[_Commit]:
         start = max((commit.number for commit in self._commits if commit.kind == _WHOLE), default=0)
         return self._commits[start:]
 
-    def _scan(self, *commits: _Commit) -> DataFrame:
-        reader = self._location.spark.read
-        paths = [(self._location / commit.folder).path for commit in commits]
-        self._schema = self._schema or reader.parquet(paths[0]).schema
-        return reader.schema(self._schema).parquet(*paths)
+    def _scan(self, commits: Sequence[_Commit], files: Column) -> DataFrame:
+        """``files`` is a condition on the file's path, which Spark applies before it opens any."""
+        folders = [self._location / commit.folder for commit in commits]
+        self._schema = self._schema or StructType.fromJson(json.loads((folders[0] / _SCHEMA_FILE).read_text()))
+        reader = self._location.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders)).where(files)
+
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        if self._key:
+            bucket = self._bucket_column
+            dealt = rows.withColumn(bucket, self._bucket()).hint("rebalance", bucket)
+            dealt.sortWithinPartitions(bucket, *self._key).write.partitionBy(bucket).parquet(folder.path)
+        else:
+            rows.write.parquet(folder.path)
+        (folder / _SCHEMA_FILE).write_text(rows.schema.json())
 
     def _commit(self, batch_id: BatchId, kind: str, rows: DataFrame) -> None:
         if self.has(batch_id):
             return
         superseded = self._commits[: len(self._commits) - len(self._live())]
         folder = self._folders.new(f"v{len(self._commits)}")
-        rows.write.parquet(folder.path)
+        self._write(rows, folder)
         commit = _Commit(len(self._commits), kind, folder.name, str(batch_id))
         (self._markers / commit.marker).write_text("")
         self._commits.append(commit)

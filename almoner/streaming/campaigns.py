@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import ratio
+from almoner.operators.copies import drop_stream_duplicates
 from almoner.operators.periods import trailing_sums
 from almoner.plans.campaigns.events import CLICKED, OPENED, UNSUBSCRIBED, enrich, has_activity, with_contacts
 from almoner.sources.locations import Location
@@ -25,24 +26,13 @@ class EnrichedEvents(StreamJob):
 
 
 class CampaignDailyActivity(RunningTotals):
-    """Events, opens, clicks and unsubscribes per campaign and day. An event that is synced again counts once.
-
-    Spark's state store remembers in which batch each event was first and last seen; it is new while the two
-    are the same. Unlike ``dropDuplicates``, that is an aggregate, so a flood of copies of one event is
-    collapsed before the shuffle.
-    """
+    """Events, opens, clicks and unsubscribes per campaign and day. An event that is synced again counts once."""
 
     key = ("campaign_id", "day")
-    output_mode = "update"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(_PLACEABLE)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("campaign_id", "contact_id", "activity", "activity_at")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        events = stream.where(_PLACEABLE).select("campaign_id", "contact_id", "activity", "activity_at")
+        return drop_stream_duplicates(events)
 
     def totals(self, batch: DataFrame) -> DataFrame:
         return batch.groupBy("campaign_id", F.to_date("activity_at").alias("day")).agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from almoner.operators.joins import lookup
 from almoner.plans.campaigns.events import CLICKED, OPENED, SENT, UNSUBSCRIBED, has_activity
 from almoner.sources.locations import Location
+from almoner.sources.scratch import materialize
 from almoner.sources.stored_table import StoredTable
 from almoner.streaming.job import StreamJob
 
@@ -57,14 +58,14 @@ class SuppressionList(StreamJob):
     """The contacts who have unsubscribed: when they first did, and how many campaigns were sent after that.
 
     New sends are checked against the list. An unsubscribe may arrive after the mail that followed it, so sends
-    are also logged, and new unsubscribes are checked against the part of that log that is later than they are.
+    are also logged, and new unsubscribes are checked against their own buckets of that log.
     """
 
     key = ("contact_id",)
 
     def __init__(self, location: Location):
         super().__init__(location)
-        self._sends = StoredTable(location / "sends")
+        self._sends = StoredTable(location / "sends", self.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(has_activity(SENT, UNSUBSCRIBED)).where("contact_id IS NOT NULL")
@@ -75,15 +76,15 @@ class SuppressionList(StreamJob):
         self._sends.append(batch_id, sends)
 
         unsubscribes = batch.where(has_activity(UNSUBSCRIBED))
-        leaving = unsubscribes.groupBy("contact_id").agg(F.min("activity_at").alias("unsubscribed_at"))
+        leaving = materialize(unsubscribes.groupBy("contact_id").agg(F.min("activity_at").alias("unsubscribed_at")))
         # As a literal, this bound lets the scan skip the log's older files.
-        since = F.lit(unsubscribes.agg(F.to_date(F.min("activity_at"))).first()[0]).cast("timestamp_ntz")
+        since = F.lit(leaving.agg(F.to_date(F.min("unsubscribed_at"))).first()[0]).cast("timestamp_ntz")
         entries = [
             leaving.withColumn("mailed_after", F.array().cast("array<string>")),
-            _mailed_after(self._sends.read().where(F.col("sent_at") >= since), leaving),
+            _mailed_after(self._sends.read_around(leaving).where(F.col("sent_at") >= since), leaving),
         ]
         if self.table.batch_ids:
-            entries.append(_mailed_after(self._sends.read_batch(batch_id), self.table.read()))
+            entries.append(_mailed_after(sends, self.table.read_around(sends)))
         self.table.merge(batch_id, reduce(DataFrame.union, entries), _unite_entries)
 
     def result(self) -> DataFrame:

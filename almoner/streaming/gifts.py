@@ -1,21 +1,19 @@
 """Personas, church giving and campaign credit from the stream of gifts."""
 
-import json
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.jobs.incremental.profiles import ProfileStore
-from almoner.operators.copies import drop_stream_duplicates
-from almoner.operators.joins import SaltedKey
+from almoner.operators.joins import lookup
 from almoner.plans.campaigns.events import timed_opens
-from almoner.plans.churches.accounts import clean_accounts, closed_gifts
+from almoner.plans.churches.accounts import clean_accounts, closed_totals
 from almoner.plans.churches.series import monthly_giving
 from almoner.plans.donors.personas import DECIDING_MEASURES, assign_personas
 from almoner.plans.donors.profile import value_donors, with_tenure
 from almoner.plans.gifts.ledger import parse_ledger, received_gifts
 from almoner.sources.locations import Location
+from almoner.sources.scratch import materialize
+from almoner.sources.stored_table import StoredTable
 from almoner.streaming.job import RunningTotals, StreamJob
 
 
@@ -44,48 +42,67 @@ class ChurchGiving(RunningTotals):
         self._accounts = clean_accounts(accounts)
 
     def totals(self, batch: DataFrame) -> DataFrame:
-        return monthly_giving(closed_gifts(parse_ledger(batch), self._accounts))
+        return monthly_giving(closed_totals(parse_ledger(batch), self._accounts, "year", "month"))
 
 
 class GiftsAfterOpens(StreamJob):
     """Pairs each received gift with every campaign that its donor opened on that day or in the ``days`` before.
     Takes two streams, opportunities and email events; either side of a pair may come first.
 
-    The streams are joined on account and block of days, so that state is looked up and not scanned. Catch-all
-    accounts that stand out in ``known_gifts`` are also salted. That choice is stored on the first start, as
-    the join's state is laid out by it.
+    Both are logged by account, and each batch is joined to the buckets and days of the other log that it can
+    reach. A join of two streams would fix its keys on the first start. These joins look for catch-all accounts
+    anew in every batch, and spread them over all tasks.
     """
 
-    def __init__(self, location: Location, known_gifts: DataFrame, days: int = 7):
+    key = ("account_id",)
+
+    def __init__(self, location: Location, days: int = 7):
         super().__init__(location)
-        layout_file = location / "join_layout.json"
-        if not layout_file.exists():
-            account_key = SaltedKey.sampled_from(known_gifts, ["account_id"])
-            layout_file.write_text(json.dumps({"days": days, "account_key": asdict(account_key)}))
-        layout = json.loads(layout_file.read_text())
-        if layout["days"] != days:
-            raise ValueError(f"{location.path} was started with a window of {layout['days']} days")
+        window_file = location / "window_days"
+        if not window_file.exists():
+            window_file.write_text(str(days))
+        if window_file.read_text() != str(days):
+            raise ValueError(f"{location.path} was started with a window of {window_file.read_text()} days")
         self._days = days
-        self._account_key = SaltedKey(**layout["account_key"])
+        self._gifts, self._opens = (StoredTable(location / log, self.key) for log in ("gifts", "opens"))
 
     def prepare(self, opportunities: DataFrame, events: DataFrame) -> DataFrame:
-        gifts = received_gifts(parse_ledger(opportunities)).select(
-            "row_no", "account_id", "close_date", "amount", self._block("close_date").alias("block")
-        )
-        blocks_in_reach = F.sequence(self._block("opened_on"), self._block(F.date_add("opened_on", self._days)))
-        open_days = timed_opens(events).selectExpr(
+        gifts = received_gifts(parse_ledger(opportunities)).select("row_no", "account_id", "close_date", "amount")
+        opens = timed_opens(events).selectExpr(
             "contact_id AS account_id", "campaign_id", "to_date(activity_at) AS opened_on"
         )
-        opens = drop_stream_duplicates(open_days).withColumn("block", F.explode(blocks_in_reach))
+        return gifts.unionByName(opens, allowMissingColumns=True)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct())
+        gifts = batch.where("close_date IS NOT NULL").drop("campaign_id", "opened_on")
+        opens = batch.where("opened_on IS NOT NULL").select("account_id", "campaign_id", "opened_on")
+        self._gifts.append(batch_id, gifts)
+        self._opens.append(batch_id, opens)
+
+        # As literals, these bounds let the scans skip the logs' files of other days.
+        bounds = (pick(day) for day in ("close_date", "opened_on") for pick in (F.min, F.max))
+        first_gift, last_gift, first_open, last_open = (F.lit(day).cast("date") for day in batch.agg(*bounds).first())
+        before_gifts = F.col("opened_on").between(first_gift - self._days, last_gift)
+        after_opens = F.col("close_date").between(first_open, last_open + self._days)
+        of_new_gifts = self._pairs(gifts, self._opens.read_around(gifts).where(before_gifts))
+        of_new_opens = self._pairs(self._gifts.read_around(opens).where(after_opens), opens)
+        pairs = of_new_gifts.union(of_new_opens).distinct()
+        if self.table.batch_ids:
+            in_reach = after_opens | F.col("close_date").between(first_gift, last_gift)
+            pairs = pairs.join(self.table.read_around(batch).where(in_reach), ["row_no", "campaign_id"], "anti")
+        self.table.append(batch_id, pairs)
+
+    def _pairs(self, gifts: DataFrame, opens: DataFrame) -> DataFrame:
+        """Joined on account and block of days, so that a gift meets only the opens around its date."""
+        blocks_in_reach = F.sequence(self._block("opened_on"), self._block(F.date_add("opened_on", self._days)))
+        gifts = gifts.withColumn("block", self._block("close_date"))
+        opens = opens.withColumn("block", F.explode(blocks_in_reach))
         return (
-            self._account_key.join(gifts, opens, "inner", spread_by="hash(row_no)", also_on=["block"])
+            lookup(gifts, opens, ["account_id", "block"], "inner", spread_by="hash(row_no)")
             .where(F.datediff("close_date", "opened_on").between(0, self._days))
             .select("row_no", "campaign_id", "account_id", "close_date", "amount")
-            .dropDuplicates(["row_no", "campaign_id"])
         )
 
     def _block(self, day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (self._days + 1))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch_id, batch)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from almoner.session import session_settings
 from almoner.sources.locations import Location
+from almoner.sources.scratch import scratch_scope
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import SCHEMAS
 
@@ -35,7 +36,6 @@ class StreamJob(ABC):
     """
 
     key: Sequence[str] = ()
-    output_mode = "append"
 
     def __init__(self, location: Location):
         self.location = location
@@ -63,7 +63,7 @@ class StreamJob(ABC):
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._apply_once)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with session_settings(spark, settings):
             return writer.start(checkpointLocation=(self.location / "checkpoint").path)
@@ -77,7 +77,8 @@ class StreamJob(ABC):
             # Spark saves the state of stateful steps only when their output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            self.apply(batch, batch_id)
+            with scratch_scope(self.location.spark):
+                self.apply(batch, batch_id)
 
 
 class RunningTotals(StreamJob):

@@ -1,7 +1,10 @@
 """Helpers shared by the tests: building small tables, running DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -72,7 +75,36 @@ def _same_value(got, wanted) -> bool:
     return got == wanted
 
 
+@dataclass
+class Work:
+    """The physical plan of each action, and the number of Spark jobs that they took together."""
+
+    plans: list[str] = field(default_factory=list)
+    jobs: int = 0
+
+    def passes_over(self, file_name: str) -> int:
+        """How many actions read the file or folder with this name."""
+        return sum(f"/{file_name}]" in plan for plan in self.plans)
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[Work]:
+    """Everything that Spark runs inside the block, samples and intermediate tables included."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return (executions.apply(at) for at in reversed(range(executions.size())))
+
+    work, before = Work(), next((execution.executionId() for execution in newest_first()), -1)
+    yield work
+    for execution in takewhile(lambda execution: execution.executionId() > before, newest_first()):
+        work.plans.append(execution.physicalPlanDescription())
+        work.jobs += execution.jobs().size()
+
+
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
     """A result for numerical checks, with decimals as floats."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return table.to_pandas().astype({field.name: float for field in table.schema if pa.types.is_decimal(field.type)})
+    return table.to_pandas().astype({kind.name: float for kind in table.schema if pa.types.is_decimal(kind.type)})

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions import csv_text, labels
 from almoner.functions.arithmetic import rounded_mean
+from almoner.functions.dates import parse_spreadsheet_date
 from almoner.functions.numbers import parse_amount, parse_count, parse_percent, parse_year
 from almoner.plans.gifts.ledger import is_closed, parse_ledger
 from almoner.session import session_settings
@@ -54,6 +55,13 @@ def test_close_dates(spark):
     assert dict(ledger.select("text", "close_date").collect()) == expected
 
 
+def test_account_and_contact_dates_have_more_spellings(spark):
+    same_day = ["2024-03-09", "3/9/2024", "3/9/2024 10:30 PM", "2024/03/09", "Mar 9, 2024", "MARCH 9 2024"]
+    unreadable = ["TBD", "Feb 30, 2024", "Marc 9, 2024", "2024/13/01", "3/9/2024 soon", None]
+    expected = dict.fromkeys(same_day, date(2024, 3, 9)) | dict.fromkeys(unreadable) | {"May 1, 0900": date(900, 5, 1)}
+    assert evaluate(spark, parse_spreadsheet_date, expected) == expected
+
+
 def test_years_are_truncated_plain_numbers(spark):
     expected = {"2019.0": 2019, " 2019.7 ": 2019, "2019." + "9" * 25: 2019, "-0.5": 0, "9999.9": 9999, "2e3": 2000}
     expected |= dict.fromkeys(["unknown", "NaN", "FY19", "2,019", "10000", "-1", "1e50", "", None])

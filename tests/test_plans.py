@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from almoner.catalog import QUERIES
+from tests.support import recorded_work
 
 
 def final_plan(result: DataFrame) -> list[str]:
@@ -85,3 +86,20 @@ def test_top_campaigns_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("name", ["enrich_email_events", "closed_gifts", "gender_engagement", "opened_count_7d"])
 def test_tables_that_can_grow_are_not_broadcast_beyond_the_limit(spark, small_dir, as_if_large, name):
     assert not any(step.startswith("Broadcast") for step in final_plan(QUERIES[name](spark, small_dir)))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "passes", "jobs"),
+    [
+        ("closed_amount_by_year", "opportunities", 1, 8),
+        ("closed_amount_by_month", "opportunities", 1, 8),
+        ("opened_count_7d", "email_events", 3, 20),
+        ("avg_gifts_7d", "email_events", 4, 26),
+    ],
+)
+def test_all_the_work_of_a_query_without_broadcasts(spark, small_dir, as_if_large, name, table, passes, jobs):
+    """Events are sampled for each of their two joins, and then joined once."""
+    with recorded_work(spark) as work:
+        QUERIES[name](spark, small_dir).collect()
+    assert work.passes_over(f"{table}.parquet") == passes and work.passes_over("contacts.parquet") <= 1
+    assert work.jobs <= jobs

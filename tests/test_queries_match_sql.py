@@ -17,11 +17,12 @@ def stated_sql(name: str) -> str | None:
 
 STATED = [name for name in QUERIES if stated_sql(name)]
 
-# Estimates, samples and models, with the number of rows that they give without input. Other files test them.
+# What no single statement gives, with the number of rows that it has without input. Other files test these.
 UNSTATED = {
     "approx_campaign_reach": 0,
     "approx_donor_quantiles": 14,
     "approx_personas": 0,
+    "branch_reports": 0,
     "donor_lapse_model": 0,
     "donor_lifetime_value": 0,
     "email_open_model": 0,

@@ -6,13 +6,15 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from almoner.functions.csv_text import null_if_missing
 from almoner.session import session_settings
-from almoner.sources.entities import ACCOUNTS, CONTACTS, ENTITIES, OPPORTUNITIES
-from almoner.sources.extracts import find_extract, read_extract, read_header, write_extract
+from almoner.sources.csv_records import CsvFormatError, read_header
+from almoner.sources.entities import ACCOUNTS, CAMPAIGNS, CONTACTS, ENTITIES, OPPORTUNITIES
+from almoner.sources.extracts import ExtractText, find_extract, read_extract, write_extract
 from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
@@ -47,14 +49,69 @@ def test_any_short_run_of_special_characters_survives_an_extract(spark, folder,
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_large_file_with_line_breaks_is_read_by_many_tasks(spark, folder, line_end):
+def test_a_record_may_be_longer_than_a_split(spark, folder, line_end):
     note = line_end.join(['a "quote"', "", "Id,quality_note", *["longer than a split"] * 20])
     quoted = note.replace('"', '""')
     lines = ["", "Id,quality_note", "p1,plain", f'p2,"{quoted}"', "", 'p3,"a\nb"', "p4,last"]
     with session_settings(spark, {SPLIT_BYTES: "100"}):
         contacts = read_extract(file_with(folder, "contacts.csv", line_end.join(lines)), CONTACTS)
-        assert contacts.rdd.getNumPartitions() > 1
-    assert rows(contacts) == [("p1", "plain"), ("p2", note), ("p3", "a\nb"), ("p4", "last")]
+        assert rows(contacts) == [("p1", "plain"), ("p2", note), ("p3", "a\nb"), ("p4", "last")]
+
+
+@pytest.fixture(params=["128m", "16"])
+def any_split_size(spark, request):
+    with session_settings(spark, {SPLIT_BYTES: request.param}):
+        yield
+
+
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    ("records", "expected"),
+    [
+        ("p1,a\np2,b\n", [("p1", "a"), ("p2", "b")]),
+        ("p1,a\r\n\r\np2\r\n", [("p1", "a"), ("p2", None)]),
+        ('p1,"a\r\nb"\np2,"c\n"\r\np3,d \r\np4,e', [("p1", "a\r\nb"), ("p2", "c\n"), ("p3", "d "), ("p4", "e")]),
+        ('p1,"a\r"\np2,b\n', [("p1", "a\r"), ("p2", "b")]),
+        ('p1,5" nail,"a\nb",6" x\n  \n', [("  ", None), ("p1", '5" nail')]),
+    ],
+)
+def test_records_end_in_either_line_ending(folder, any_split_size, header_end, records, expected):
+    extract = file_with(folder, "contacts.csv", f"Id,quality_note{header_end}{records}")
+    assert rows(read_extract(extract, CONTACTS)) == expected
+    assert rows(ExtractText(extract, CONTACTS.fields).store(materialize)) == expected
+
+
+def test_a_quoted_carriage_return_is_kept_among_crlf_endings(folder):
+    extract = file_with(folder, "contacts.csv", 'Id,quality_note\r\np1,"a\r"\r\n\r\np2,b\r\n')
+    assert rows(read_extract(extract, CONTACTS)) == [("p1", "a\r"), ("p2", "b")]
+
+
+@pytest.mark.parametrize("text", ["Id\rp1\np2\n", 'Id,quality_note\r\np1,"a\r"\r\np2,b\np3,c\r\n'])
+def test_endings_that_cannot_be_told_from_values_are_refused(folder, text):
+    with pytest.raises(CsvFormatError, match="mixed line endings"):
+        read_extract(file_with(folder, "contacts.csv", text), CONTACTS)
+
+
+def test_a_single_line_file_is_read_by_many_tasks(spark, folder):
+    extract = file_with(folder, "contacts.csv", "Id,quality_note\r\n" + 'p1,"a, ""b"""\np2,c\r\n\n' * 20)
+    with session_settings(spark, {SPLIT_BYTES: "100"}):
+        split = read_extract(extract, CONTACTS, single_line=True)
+        assert split.rdd.getNumPartitions() > 1
+        assert rows(split) == rows(read_extract(extract, CONTACTS)) == [("p1", 'a, "b"')] * 20 + [("p2", "c")] * 20
+
+
+@pytest.mark.parametrize("record", ['p1,"a\nb"', 'p1,5" nail', "  "])
+def test_a_broken_promise_of_single_lines_is_refused(folder, record):
+    with pytest.raises(CsvFormatError, match="not whole records"):
+        read_extract(file_with(folder, "contacts.csv", f"Id,quality_note\n{record}\n"), CONTACTS, single_line=True)
+
+
+@pytest.mark.parametrize("split_bytes", ["128m", "8k"])
+def test_a_header_is_read_to_its_end(spark, folder, split_bytes):
+    names = [f"A_Custom_Field_With_A_Very_Long_Name_Number_{n}__c" for n in range(1500)]
+    extract = file_with(folder, "accounts.csv", f"{','.join(names)},Id\n{',' * 1500}a1\n")
+    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
+        assert extract.size() > 1 << 16 and rows(read_extract(extract, ACCOUNTS)) == [("a1",)]
 
 
 def test_many_even_parts_are_read_straight_from_their_files(spark, folder):
@@ -128,7 +185,16 @@ def test_unreadable_headers(folder, text):
 def test_extracts_are_also_found_under_their_export_names(folder):
     assert find_extract(folder, ACCOUNTS) is None
     assert file_with(folder, "crm_account.csv", "Id\n") == find_extract(folder, ACCOUNTS)
-    assert file_with(folder, "accounts.csv", "Id\n") == find_extract(folder, ACCOUNTS)
+    file_with(folder, "campaign_member_extract.csv", "Id\n")
+    assert file_with(folder, "campaign_monitor_extract.csv", "Id\n") == find_extract(folder, CAMPAIGNS)
+
+
+@pytest.mark.parametrize("other", ["accounts.csv", "2023_account.csv"])
+def test_two_files_for_one_extract_are_refused(folder, other):
+    for name in (other, "crm_account.csv"):
+        file_with(folder, name, "Id\n")
+    with pytest.raises(CsvFormatError, match=f"{other} and crm_account.csv could each be"):
+        find_extract(folder, ACCOUNTS)
 
 
 def add_up(counts):
@@ -157,6 +223,29 @@ def test_large_table_rewrites_only_touched_keys_until_it_is_folded(spark, folder
     assert rows(StoredTable(folder, ["key"]).read())[98:] == [(98, 1), (99, 5), (100, 4), (101, 3), (102, 2), (103, 1)]
 
 
+def test_a_batch_with_one_key_reads_one_bucket(spark, folder, tmp_path, as_if_large):
+    table = StoredTable(folder, ["key"], buckets=8)
+    table.merge("base", ones(spark, 0, 100), add_up)
+    other_buckets = [file for file in tmp_path.rglob("*.parquet") if 7 not in pq.read_table(file)["key"].to_pylist()]
+    for file in other_buckets:
+        file.write_bytes(b"made unreadable")
+    table.merge("one key", ones(spark, 7, 8), add_up)
+    assert len(other_buckets) == 7 and (7, 2) in rows(table.read_around(ones(spark, 7, 8)))
+
+
+def test_the_number_of_buckets_may_change_between_runs(spark, folder, as_if_large):
+    for buckets in (8, 3, 8):
+        table = StoredTable(folder, ["key"], buckets)
+        table.merge(len(table.batch_ids), ones(spark, 7, 8), add_up)
+    assert rows(table.read()) == [(7, 3)]
+
+
+def test_versions_of_earlier_runs_are_listed_for_removal(spark, folder):
+    for batch in range(3):
+        StoredTable(folder).replace(batch, ones(spark, 0, 1))
+    assert [old.name[:2] for old in StoredTable(folder).superseded()] == ["v0", "v1"]
+
+
 def test_a_batch_counts_once_whatever_it_is_called(spark, folder):
     for batch_id in ("2025/01/02 a.b*", 7, "7", "2025/01/02 a.b*"):
         StoredTable(folder).append(batch_id, ones(spark, 0, 1))

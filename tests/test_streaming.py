@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from almoner.operators.joins import SaltedKey
 from almoner.plans.campaigns.sql import ENRICH_EMAIL_EVENTS
 from almoner.plans.donors.sql import ASSIGN_PERSONAS
 from almoner.sources.tables import SCHEMAS, read_table
@@ -30,7 +31,7 @@ JOBS = {
     SuppressionList: ([], [EVENTS], sql.SUPPRESSION_LIST),
     DonorPersonas: ([2024], [GIFTS], ASSIGN_PERSONAS),
     ChurchGiving: (["accounts"], [GIFTS], sql.CHURCH_GIVING),
-    GiftsAfterOpens: ([GIFTS], [GIFTS, EVENTS], sql.GIFTS_AFTER_OPENS),
+    GiftsAfterOpens: ([], [GIFTS, EVENTS], sql.GIFTS_AFTER_OPENS),
 }
 
 
@@ -102,3 +103,19 @@ def test_a_late_earlier_unsubscribe_corrects_the_list(folder, landing):
     assert after_each_delivery(landing, SuppressionList(folder / "job"), *deliveries) == [
         [], [("p", datetime(2024, 1, 1, 11), 1)], [("p", datetime(2024, 1, 1, 9), 2)],
     ]
+
+
+def test_a_stream_that_starts_empty_spreads_a_hot_account_that_comes_later(folder, landing, as_if_large, monkeypatch):
+    join, splits = SaltedKey.join, []
+
+    def noting_splits(key: SaltedKey, *arguments):
+        splits.append(key.salts * len(key.hot_hashes))
+        return join(key, *arguments)
+
+    monkeypatch.setattr(SaltedKey, "join", noting_splits)
+    landing.deliver(EVENTS, arrow_table(SCHEMAS[EVENTS], [("c", None, "hot", "Opened", datetime(2024, 1, 1))]))
+    for n_gifts in (0, 3000):
+        gifts = [(row_no, "hot", "5", "2024-01-02", "100") for row_no in range(n_gifts)]
+        landing.deliver(GIFTS, arrow_table(SCHEMAS[GIFTS], gifts))
+        assert landing.run(GiftsAfterOpens(folder / "job"), [GIFTS, EVENTS]).result().count() == n_gifts
+    assert splits[0] == 0 and max(splits) > 1

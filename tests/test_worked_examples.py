@@ -5,11 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from almoner.jobs.appeals.queries import appeal_send_list
 from almoner.plans.campaigns import queries as campaigns
 from almoner.plans.churches import queries as churches
 from almoner.plans.donors import queries as donors
 from almoner.plans.donors.reports import histograms
 from almoner.plans.gifts import queries as gifts
+from almoner.plans.quality import queries as quality
 from tests.support import frame, rows, write_tables
 
 
@@ -125,3 +127,59 @@ def test_church_series_fill_gaps_and_old_gifts_only_widen_the_months(spark, tmp_
     )
     assert rows(churches.donors_gained_per_year(spark, data_dir)) == [(2020, 1, 1, 0), (2021, 0, 0, 0), (2022, 1, 0, 1)]
     assert rows(churches.closed_amount_by_month(spark, data_dir)) == [(2, 0, 0, 0), (3, 0, 0, 0), (4, 16, 7, 9)]
+
+
+def test_gains_and_losses_follow_one_donor_through_every_movement(spark, tmp_path):
+    amounts = {2019: "10", 2020: "30", 2021: "30", 2022: "5", 2024: "7"}
+    entries = ledger(*(("a", amount, f"{year}-06-01") for year, amount in amounts.items()))
+    assert rows(gifts.giving_gains_and_losses(spark, write_tables(tmp_path, opportunities=entries))) == [
+        (2019, "new", 1, 10, 10),
+        (2020, "upgraded", 1, 30, 20),
+        (2021, "same", 1, 30, 0),
+        (2022, "downgraded", 1, 5, -25),
+        (2023, "lapsed", 1, 0, -5),
+        (2024, "recovered", 1, 7, 7),
+    ]
+
+
+def test_a_monthly_run_crosses_new_year_and_ends_at_a_gap(spark, tmp_path):
+    months = ["2023-10", "2023-11", "2023-12", *(f"2024-{month:02d}" for month in (1, 2, 3, 3, 8, 9, 10, 11, 12))]
+    entries = ledger(*(("a", "10", f"{month}-15") for month in months))
+    found = gifts.monthly_giving_runs(spark, write_tables(tmp_path, opportunities=entries))
+    assert rows(found) == [("a", date(2023, 10, 1), date(2024, 3, 1), 6, 70, False)]
+
+
+def test_fatigue_counts_the_mailings_of_the_thirty_days_before(spark, tmp_path):
+    days = {"c1": datetime(2024, 1, 1), "c2": datetime(2024, 1, 31), "c3": datetime(2024, 2, 1)}
+    events = [(campaign, None, "p", "Sent", day) for campaign, day in days.items()]
+    events += [("c1", None, "p", "Opened", days["c1"]), ("c3", None, "p", "Unsubscribed", days["c3"])]
+    found = campaigns.mailing_fatigue(spark, write_tables(tmp_path, email_events=events))
+    assert rows(found) == [(0, 1, 1.0, 0.0), (1, 2, 0.0, 0.5)]
+
+
+def test_a_double_entry_is_found_however_it_is_spelled(spark, tmp_path):
+    entries = ledger(("a", "25", "2024-03-09"), ("b", "25", "2024-03-09"), ("a", "Currency(25, 00)", "3/9/2024"))
+    found = quality.double_entered_gifts(spark, write_tables(tmp_path, opportunities=entries))
+    assert rows(found) == [("a", date(2024, 3, 9), 25, 0, 2, 2, 25)]
+
+
+def test_lift_leaves_out_openers_who_have_nobody_to_be_compared_with(spark, tmp_path):
+    people, sent_at = ["opens", "gives", "idle", "regular"], datetime(2024, 3, 1)
+    events = [("c", None, person, "Sent", sent_at) for person in people]
+    events += [("c", None, person, "Opened", sent_at + timedelta(7)) for person in ("opens", "regular")]
+    days = {"opens": "2024-03-08", "gives": "2024-03-01", "idle": "2024-03-09", "regular": "2023-03-02"}
+    entries = ledger(*((person, "5", day) for person, day in days.items()))
+    data_dir = write_tables(tmp_path, email_events=events, opportunities=entries, accounts=list(zip(people)))
+    assert rows(campaigns.campaign_giving_lift(spark, data_dir)) == [("c", 4, 1, 1, 0.5, 2.0)]
+
+
+def test_a_shared_address_gets_one_appeal_unless_anybody_there_opted_out(spark, tmp_path):
+    contacts = [
+        {"contact_id": "a", "email": "home@example.org"},
+        {"contact_id": "b", "email": " HOME@example.org", "total_gifts": Decimal(-1)},
+        {"contact_id": "c", "email": "desk@example.org", "deceased": True, "email_opt_out": True},
+        {"contact_id": "d", "email": "desk@example.org"},
+        {"contact_id": "e", "email": "no email"},
+    ]
+    found = rows(appeal_send_list(spark, write_tables(tmp_path, contacts=contacts)))
+    assert [row[-1] for row in found] == ["duplicate", "send", "deceased", "blocked_address", "no_address"]

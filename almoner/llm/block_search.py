@@ -49,7 +49,7 @@ def build_index(vectors: DataFrame, block_size: int = 32, shard_size: int = 32_7
             extremes = (list_array(pick.reduceat(matrix, starts).ravel(), widths) for pick in (np.maximum, np.minimum))
             yield pa.record_batch([*contents, *extremes], ["ids", "forward", "maxima", "minima"])
 
-    shards = max(1, ceil(vectors.count() / shard_size))
+    shards = max(spark.sparkContext.defaultParallelism, ceil(vectors.count() / shard_size))
     ranges = vectors.select("vec_id", "vector").repartitionByRange(shards, "vec_id").sortWithinPartitions("vec_id")
     return materialize(ranges.mapInArrow(blocks, _BLOCKS).withColumn("shard", F.spark_partition_id()))
 

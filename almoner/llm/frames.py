@@ -22,6 +22,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that depends only on these values, so that a repeated task draws the same."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once. Spark would compute it anew for each use inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from almoner.llm.frames import WORD, let, unpack, whole_text
+from almoner.llm.frames import WORD, let, uniform_draw, unpack, whole_text
 from almoner.operators.joins import fits_broadcast, lookup
 from almoner.sources.scratch import materialize
 
@@ -125,12 +125,11 @@ def _drawn(
         F.struct(*carry).alias("document"),
         F.array(*(marginal.value.cast("string") for marginal in marginals)).alias("cell"),
         (F.regexp_count(whole_text(), F.lit(WORD)) + 1).cast("long").alias("n_tokens"),
-        F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
+        uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
     )
     measured = materialize(measured)
     rates = rake(measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), marginals, token_share)
-    uniform = F.shiftrightunsigned("draw", 11) / float(1 << 53)
-    return lookup(measured, rates, "cell").withColumn("sampled", uniform < F.col("probability"))
+    return lookup(measured, rates, "cell").withColumn("sampled", F.col("draw") < F.col("probability"))
 
 
 def _probability() -> Column:

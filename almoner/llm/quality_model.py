@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.additive_model import AdditiveModel, CyclicBooster
-from almoner.llm.frames import broadcast_if_few, whole_text
+from almoner.llm.frames import broadcast_if_few, uniform_draw, whole_text
 from almoner.llm.tasks import list_array, map_texts
 from almoner.llm.words import Words, byte_set, window_fingerprints
 
@@ -48,14 +48,17 @@ def train_quality_model(
     Labels that are null, or have a null or unknown id, are skipped. Repeated rows count again.
     """
     marked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
-    chosen = marked.orderBy(F.xxhash64("doc_id"), "quality").limit(max_rows)
+    marked = marked.withColumn("draw", uniform_draw("doc_id"))
+    # Thinning the labels first keeps them from all meeting in the task that applies the limit.
+    drawn = marked.where(F.col("draw") * marked.count() < 2 * max_rows)
+    chosen = drawn.orderBy("draw", "quality").limit(max_rows)
     examples = documents.select("doc_id", "text").join(broadcast_if_few(chosen, max_rows), "doc_id")
 
     def feature_lists(texts: pa.Array) -> pa.Array:
         return list_array(text_features(texts).ravel(), [len(FEATURES)] * len(texts))
 
     features = map_texts(documents.sparkSession, feature_lists, "array<double>", whole_text())
-    measured = examples.select(F.xxhash64("doc_id").alias("draw"), "quality", features.alias("features"))
+    measured = examples.select("draw", "quality", features.alias("features"))
     sample = measured.orderBy(measured.columns).limit(max_rows).toArrow()
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
     return booster.fit(np.asfortranarray(rows), sample["quality"].to_numpy())

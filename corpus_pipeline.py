@@ -2,8 +2,12 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of tables. All but the last
 return the columns they were given, extra ones included. An empty table passes through every stage.
+
+Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +18,8 @@ from almoner.llm.quality_rules import filter_documents
 from almoner.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER, read_corpus_table
 from almoner.llm.secret_scan import redact_secrets
 from almoner.llm.tokenization import tokenize_pieces
-from almoner.sources.scratch import materialize
+from almoner.session import build_session
+from almoner.sources.scratch import materialize, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(tables: str, output: str) -> None:
+    """Write the packed pieces to a new folder, and remove the intermediate tables."""
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, tables).write.parquet(output)
+
+
+if __name__ == "__main__":
+    sys.exit(main(*sys.argv[1:]) if len(sys.argv) == 3 else __doc__)

@@ -1,12 +1,14 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
+import struct
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import batched, chain, filterfalse
+from functools import lru_cache, partial
+from itertools import batched, filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -14,16 +16,18 @@ from tokenizers import Tokenizer
 from almoner.llm.frames import whole_text
 from almoner.llm.tasks import map_texts
 from almoner.llm.vocabularies import vocabulary_file
+from almoner.llm.words import joined_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-Encoder = Callable[[list[bytes]], list[bytes]]
-
 _CACHE_BYTES = 128 << 20
 _ENTRY_BYTES = 128
 _TEXTS_AT_ONCE = 512
-# White space of every kind, next to the things that tokenizers treat specially.
-_PROBE = " It's  2024,\tΟΔΟΣ é ́x\r\n\n(a)\x0b-\x0c- 1 2 's 東京   end "
+# Latin-1 letters stay letters in lower case. İ, for one, gains a combining dot, which joins the marks after it.
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_CLOSING_MARKS = '.,;:!?)"#$%&*'
+# White space of every kind, capitals and closing marks, next to the things that tokenizers treat specially.
+_PROBE = f" It's  2024,\tΟΔΟΣ Été. \u0301x\r\n\n(a)\x0b-\x0c- 1 2 's 東京   Unheardofness END{_CLOSING_MARKS} "
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer: str, end_id: int, max_length: int) -> DataFrame:
@@ -38,7 +42,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, end_id: int, max_lengt
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), max_length * ID_TYPE.itemsize
 
     def pieces(texts: pa.Array) -> pa.Array:
-        encoded = (ids + end for ids in _encoder(definition.value)(texts.cast(pa.large_binary()).to_pylist()))
+        encoded = (ids + end for ids in _encoder(definition.value)(texts))
         cut = [[ids[at : at + piece_bytes] for at in range(0, len(ids), piece_bytes)] for ids in encoded]
         return pa.array(cut, pa.list_(pa.binary()))
 
@@ -49,37 +53,69 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, end_id: int, max_lengt
     return cut.select("doc_id", "piece", start.alias("start"), length.alias("length"), "token_ids")
 
 
-class _WordCache:
-    """The ids of the words met lately. Most words of a text are among them, so few reach the tokenizer."""
+class _WordEncoder:
+    """For tokenizers that lower-case a text and cut it at white space and punctuation before their model sees it.
+
+    It remembers the ids of the words that it has met lately, so that few of a text's words reach the tokenizer.
+    """
 
-    def __init__(self, encode: Encoder):
-        self._encode = encode
-        self._ids: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        stems, marks = (self._ids_of(part) for part in _stems_and_marks(words.dictionary))
+        in_order = pc.binary_join_element_wise(stems, marks, b"").take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"").to_pylist()
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
         if self._bytes > _CACHE_BYTES:
             self._ids, self._bytes = {}, 0
-        split = [text.split() for text in texts]
-        new = list(set(filterfalse(self._ids.__contains__, chain.from_iterable(split))))
-        encoded = self._encode(new)
-        self._ids.update(zip(new, encoded))
-        self._bytes += sum(map(len, new + encoded)) + _ENTRY_BYTES * len(new)
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        parts = parts.dictionary_encode()
+        distinct = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+        merge, others = self._tokenizer.model.tokenize, []
+        for word in filterfalse(self._ids.__contains__, distinct):
+            self._bytes += _ENTRY_BYTES + 4 * len(word)
+            if word.isascii() and word.isalpha():  # Nothing is left to normalise or to split.
+                self._ids[word] = _packed([token.id for token in merge(word)])
+            else:
+                others.append(word)
+        self._ids.update(zip(others, _encode(self._tokenizer, others)))
+        return pa.array(list(map(self._ids.__getitem__, distinct)), pa.binary()).take(parts.indices)
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """A word of Latin letters with A-Z lower-cased, and the marks that close it. Any other word is its own stem."""
+    letters = pc.ascii_rtrim(words, _CLOSING_MARKS)
+    stems = pc.if_else(pc.match_substring_regex(letters, _LATIN_WORD), pc.ascii_lower(letters), words)
+    data, bounds = joined_bytes(words)
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    halves = pa.LargeStringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), pa.py_buffer(data))
+    return stems, halves[1::2]
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return [_packed(encoding.ids) for batch in batched(texts, _TEXTS_AT_ONCE) for encoding in encode(batch)]
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One per Python worker. A tokenizer that drops white space is applied word by word, any other to whole texts."""
+def _encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
+    """One per Python worker: word by word if that gives the tokenizer's own ids for a probe, else text by text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core.
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        batches = batched(map(bytes.decode, texts), _TEXTS_AT_ONCE)
-        encodings = (tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in chain.from_iterable(encodings)]
-
-    by_word, probe = _WordCache(encode).encode, [_PROBE.encode()]
-    return by_word if by_word(probe) == encode(probe) else encode
+    by_word = _WordEncoder(tokenizer).encode
+    probes = [_PROBE, *(token.content for token in tokenizer.get_added_tokens_decoder().values())]
+    if by_word(pa.array(probes)) == _encode(tokenizer, probes):
+        return by_word
+    return lambda texts: _encode(tokenizer, texts.to_pylist())

@@ -46,8 +46,8 @@ def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], ret
     """The column that ``function`` computes from non-null texts. ``returns`` is its type, as DDL."""
     ship_library(spark)
 
-    def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+    def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(texts[rows]) for texts in batches for rows in text_slices(texts))
 
     return F.arrow_udf(by_slices, returns)(text)
 

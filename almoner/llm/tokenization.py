@@ -20,7 +20,7 @@ from almoner.llm.words import joined_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 128 << 20
+_CACHE_BYTES = 80 << 20
 _ENTRY_BYTES = 128
 _TEXTS_AT_ONCE = 512
 # Latin-1 letters stay letters in lower case. İ, for one, gains a combining dot, which joins the marks after it.

@@ -107,7 +107,9 @@ def church_tables(extracts: Extracts, as_of_year: int, journal: Journal) -> dict
     """The three series that set religious institutions against other donors."""
     accounts = _in_one_task_if_small(extracts[ACCOUNTS].rows)
     ledger = with_year_and_month(extracts[OPPORTUNITIES].rows)
-    n_types = journal.attach("record_types", accounts.groupBy("record_type").agg(F.count("*").alias("n")))
+    record_types = accounts.groupBy("record_type").agg(F.count("*").alias("n"))
+    journal.attach("record_types", record_types)
+    n_types = record_types.count()
     journal.note("record_types", f"Found {n_types} record types", n=n_types)
 
     clean = _stored(clean_accounts(accounts).drop("record_type"))

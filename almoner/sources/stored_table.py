@@ -153,7 +153,7 @@ class StoredTable:
     def _scan(self, commits: Sequence[_Commit], files: Column) -> DataFrame:
         """``files`` is a condition on the file's path, which Spark applies before it opens any."""
         folders = [self._location / commit.folder for commit in commits]
-        self._schema = self._schema or StructType.fromJson(json.loads((folders[0] / _SCHEMA_FILE).read_text()))
+        self._schema = self._schema or _schema_of(folders[0])
         reader = self._location.spark.read.schema(self._schema).option("recursiveFileLookup", True)
         return reader.parquet(*(folder.path for folder in folders)).where(files)
 
@@ -179,3 +179,11 @@ class StoredTable:
         # The version just replaced is kept for one more batch, for readers that are still on it.
         for old in superseded:
             self._folders.discard(old.folder)
+
+
+def _schema_of(folder: Location) -> StructType:
+    """A bucketed batch without rows has no Parquet file to tell its columns, so they are saved beside it."""
+    saved = folder / _SCHEMA_FILE
+    if saved.exists():
+        return StructType.fromJson(json.loads(saved.read_text()))
+    return folder.spark.read.parquet(folder.path).schema

@@ -15,6 +15,7 @@ from almoner.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from almoner.llm.text_units import Splitter
 from almoner.llm.tokenization import tokenize_pieces
 from almoner.llm.url_filter import UrlRule, judge_urls
+from almoner.sources.locations import Location
 
 # The sites and sections that are let into the corpus or kept out of it.
 URL_RULES = (
@@ -29,11 +30,22 @@ TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
 
+_WORTH_A_TASK_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents. A lone file too small to be split would leave all cores but one idle, so it is dealt out."""
+    documents, stored = read_corpus_table(spark, data_dir, "documents"), Location(spark, data_dir) / "documents.parquet"
+    if stored.is_file() and _WORTH_A_TASK_BYTES < stored.size() < _ROW_GROUP_BYTES:
+        return documents.repartition(spark.sparkContext.defaultParallelism)
+    return documents
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a checksum of those that have a known form."""
 
@@ -44,7 +56,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     known = F.filter("secrets", lambda span: span["kind"] != RANDOM)
-    return find_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(count(form.kind) for form in KNOWN_FORMS),
         F.sha2(listed(known), 256).alias("base_sha256"),
@@ -61,18 +73,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are linked by sharing 85% of their five-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), threshold=0.85)
+    return near_duplicate_groups(read_documents(spark, data_dir), threshold=0.85)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the stretches of 30 words or more whose lines and sentences have all occurred earlier."""
-    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return remove_repeated_text(documents, Splitter("sentence", edge_words=16), min_words=30)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's learned probability of being good. The labels of a fifth of them are held out."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     model = train_quality_model(documents, read_corpus_table(spark, data_dir, "labels").where(~_held_out()))
     predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
     return score_quality(documents, model).select("doc_id", _held_out().alias("held_out"), "score", predicted)
@@ -80,12 +92,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule measures, and whether it and its source pass."""
-    return judge_documents(read_corpus_table(spark, data_dir, "documents"))
+    return judge_documents(read_documents(spark, data_dir))
 
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a mix of half the tokens that lifts small groups, and whether it is drawn."""
-    return plan_mix(read_corpus_table(spark, data_dir, "documents"), smoothed_marginals())
+    return plan_mix(read_documents(spark, data_dir), smoothed_marginals())
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,14 +107,14 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents are held out of training."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     predicted = identify_languages(documents, train_language_models(documents.where(~_held_out())))
     return predicted.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    documents = read_corpus_table(spark, data_dir, "documents")
+    documents = read_documents(spark, data_dir)
     pieces = tokenize_pieces(documents, TOKENIZER, END_OF_DOCUMENT, SEQUENCE_LENGTH)
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
 

@@ -5,6 +5,7 @@ import random
 import re
 import string
 import uuid
+from collections import Counter
 
 import pytest
 
@@ -40,12 +41,12 @@ def test_known_forms_equal_a_plain_search(spark, tmp_path):
     parts.append(RANDOM_KEY)
     table = [(n, "".join(draw.choices(parts, k=80))) for n in range(300)] + ODD_ROWS
     found = secret_spans(spark, as_folder(tmp_path, documents=documents(spark, table))).collect()
-    assert len(found) == len(table)
-    for row, (doc_id, text, *_) in zip(found, table):
-        expected = known_spans(text or "")
-        counts = [sum(span.startswith(kind) for span in expected) for kind in ("assign", "access", "hex")]
-        assert row[:5] == (doc_id, *counts, hashlib.sha256(",".join(expected).encode()).hexdigest())
-        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == expected
+    expected = Counter()
+    for doc_id, text, *_ in table:
+        spans = ",".join(known_spans(text or ""))
+        counts = map(spans.count, ("assign", "access", "hex"))
+        expected[doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans] += 1
+    assert Counter((*row[:5], re.sub(r"random:\d+:\d+,?", "", row.spans).rstrip(",")) for row in found) == expected
     assert all(any(row[f"n_{kind}"] for row in found) for kind in ("assign", "access", "hex", "random"))
 
 

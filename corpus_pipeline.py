@@ -15,7 +15,7 @@ from almoner.llm.mixing import sample_mix, smoothed_marginals
 from almoner.llm.near_duplicates import drop_near_duplicates
 from almoner.llm.packing import pack
 from almoner.llm.quality_rules import filter_documents
-from almoner.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER, read_corpus_table
+from almoner.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER, read_documents
 from almoner.llm.secret_scan import redact_secrets
 from almoner.llm.tokenization import tokenize_pieces
 from almoner.session import build_session
@@ -59,7 +59,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents.parquet``. Each result is written to the shared folder and read back."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

@@ -50,7 +50,9 @@ def build_index(vectors: DataFrame, block_size: int = 32, shard_size: int = 32_7
             yield pa.record_batch([*contents, *extremes], ["ids", "forward", "maxima", "minima"])
 
     shards = max(spark.sparkContext.defaultParallelism, ceil(vectors.count() / shard_size))
-    ranges = vectors.select("vec_id", "vector").repartitionByRange(shards, "vec_id").sortWithinPartitions("vec_id")
+    # The input partition breaks ties, so that even a flood of rows with one id is divided between shards.
+    ranges = vectors.select("vec_id", "vector", F.spark_partition_id().alias("origin"))
+    ranges = ranges.repartitionByRange(shards, "vec_id", "origin").sortWithinPartitions("vec_id")
     return materialize(ranges.mapInArrow(blocks, _BLOCKS).withColumn("shard", F.spark_partition_id()))
 
 

@@ -45,13 +45,14 @@ def train_quality_model(
     """Fit a model to the ``FEATURES`` of the documents that ``labels`` marks with a ``quality`` of 0 or 1.
 
     At most ``max_rows`` labelled rows are used, chosen by a hash of the id; only their features are collected.
-    Labels that are null, or have a null or unknown id, are skipped. Repeated rows count again.
+    Labels that are null, or have a null or unknown id, are skipped. Repeated labels count once, and
+    repeated documents each time.
     """
     marked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", "quality")
     marked = marked.withColumn("draw", uniform_draw("doc_id"))
     # Thinning the labels first keeps them from all meeting in the task that applies the limit.
     drawn = marked.where(F.col("draw") * marked.count() < 2 * max_rows)
-    chosen = drawn.orderBy("draw", "quality").limit(max_rows)
+    chosen = drawn.distinct().orderBy("draw", "quality").limit(max_rows)
     examples = documents.select("doc_id", "text").join(broadcast_if_few(chosen, max_rows), "doc_id")
 
     def feature_lists(texts: pa.Array) -> pa.Array:

@@ -55,7 +55,8 @@ def pack(
     for level in reversed(levels):
         nested = level.join(placed.toDF("bin", "outer_bin", "shift"), "bin", "left")
         placed = nested.selectExpr("item", "coalesce(outer_bin, bin) AS bin", "offset + coalesce(shift, 0) AS offset")
-    return unpack(stored.join(placed.toDF("item", "sequence_id", "offset"), "item"), "piece", "sequence_id", "offset")
+    places = placed.toDF("item", "sequence_id", "offset").hint("merge")  # One row per piece, so never broadcast.
+    return unpack(stored.join(places, "item"), "piece", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def plan_mix(
     whole, and the mix falls short by the rest. Null is a value like any other. The draw depends only on the seed, id
     and text, so repeated rows share their fate and a repeated task draws the same. Other columns are ignored.
     """
-    drawn = _drawn(documents, marginals, token_share, seed, carry)
+    carried = F.struct(*carry).alias("document")
+    measured = materialize(documents.select(carried, _cell(marginals), _n_tokens(), _draw(seed)))
+    drawn = _drawn(measured, measured, marginals, token_share)
     values = {marginal.name: F.col("cell")[at] for at, marginal in enumerate(marginals)}
     return unpack(drawn.withColumns(values), "document", *values, "n_tokens", "probability", "sampled")
 
@@ -86,8 +88,10 @@ def plan_mix(
 def sample_mix(
     documents: DataFrame, marginals: Sequence[Marginal], token_share: float = 0.5, seed: int = 0
 ) -> DataFrame:
-    """The rows that ``plan_mix`` samples, with all their columns unchanged."""
-    return unpack(_drawn(documents, marginals, token_share, seed, ["*"]).where("sampled"), "document")
+    """The rows that ``plan_mix`` samples, with all their columns unchanged. Texts are read twice, not copied."""
+    rows = documents.select(F.struct("*").alias("document"), _cell(marginals), _draw(seed))
+    drawn = _drawn(rows, documents.select(_cell(marginals), _n_tokens()), marginals, token_share)
+    return unpack(drawn.where("sampled"), "document")
 
 
 def rake(
@@ -117,19 +121,22 @@ def rake(
     return cells.select("cell", _probability().alias("probability"))
 
 
-def _drawn(
-    documents: DataFrame, marginals: Sequence[Marginal], token_share: float, seed: int, carry: Sequence[str]
-) -> DataFrame:
-    """Texts are read once. The stored measures serve both the cells' totals and the draw."""
-    measured = documents.select(
-        F.struct(*carry).alias("document"),
-        F.array(*(marginal.value.cast("string") for marginal in marginals)).alias("cell"),
-        (F.regexp_count(whole_text(), F.lit(WORD)) + 1).cast("long").alias("n_tokens"),
-        uniform_draw(F.lit(seed), "doc_id", "text").alias("draw"),
-    )
-    measured = materialize(measured)
+def _cell(marginals: Sequence[Marginal]) -> Column:
+    return F.array(*(marginal.value.cast("string") for marginal in marginals)).alias("cell")
+
+
+def _n_tokens() -> Column:
+    return (F.regexp_count(whole_text(), F.lit(WORD)) + 1).cast("long").alias("n_tokens")
+
+
+def _draw(seed: int) -> Column:
+    return uniform_draw(F.lit(seed), "doc_id", "text").alias("draw")
+
+
+def _drawn(rows: DataFrame, measured: DataFrame, marginals: Sequence[Marginal], token_share: float) -> DataFrame:
+    """Rows of ``cell, draw`` with their fate, by the rates that the corpus's ``cell, n_tokens`` are raked to."""
     rates = rake(measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), marginals, token_share)
-    return lookup(measured, rates, "cell").withColumn("sampled", F.col("draw") < F.col("probability"))
+    return lookup(rows, rates, "cell").withColumn("sampled", F.col("draw") < F.col("probability"))
 
 
 def _probability() -> Column:

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.sources.scratch import scratch_folder, scratch_scope
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Some 50 MB as a hash table of row keys.
@@ -41,6 +43,15 @@ def unpack(frame: DataFrame, packed: str, *added: str) -> DataFrame:
     return frame.select(*(F.col(packed)[name].alias(name) for name in fields), *added)
 
 
+def only_result_of(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize(compute())``, after which the intermediate tables that ``compute`` wrote are removed."""
+    path = scratch_folder(spark, "table").path
+    with scratch_scope(spark):
+        result = compute()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def broadcast_if_few(keys: DataFrame, rows: int) -> DataFrame:
     """A table of at most ``rows`` fixed-width rows, broadcast if they are few. That spares shuffling the texts."""
     return F.broadcast(keys) if rows <= _BROADCAST_ROWS else keys

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.frames import broadcast_if_few, row_key, unpack, whole_text, with_group_summary
+from almoner.llm.frames import broadcast_if_few, only_result_of, row_key, unpack, whole_text, with_group_summary
 from almoner.llm.jaccard_links import confirmed_links
 from almoner.llm.minhash import SKETCH, CirculantMinHash
 from almoner.llm.tasks import map_texts
@@ -39,8 +39,12 @@ def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, minhash: CirculantMinHash = CirculantMinHash()
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns. Of rows equal in id and text, one."""
-    verdicts = _grouped_rows(documents, threshold, minhash).groupBy("row", "kept").count()
-    exceptions = materialize(verdicts.where("NOT kept OR count > 1"))
+
+    def dropped_or_repeated() -> DataFrame:
+        verdicts = _grouped_rows(documents, threshold, minhash).groupBy("row", "kept").count()
+        return verdicts.where("NOT kept OR count > 1")
+
+    exceptions = only_result_of(documents.sparkSession, dropped_or_repeated)
     n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
     staying = rows.join(broadcast_if_few(exceptions, n_exceptions), "row", "anti")

@@ -18,6 +18,7 @@ from almoner.sources.scratch import scratch_root
 
 # Working arrays are several times the size of their text, and are fastest while they fit the processor's cache.
 _SLICE_BYTES = 1 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
@@ -43,8 +44,13 @@ def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[sl
 
 
 def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """The column that ``function`` computes from non-null texts. ``returns`` is its type, as DDL."""
+    """The column that ``function`` computes from non-null texts. ``returns`` is its type, as DDL.
+
+    Unless the session has its own limit for Arrow batches, it gets one of a few slices. Spark's default lets each
+    task hold 64 MB of text outside the heap, once in the JVM and once in Python.
+    """
     ship_library(spark)
+    spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(4 * _SLICE_BYTES)))
 
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(texts[rows]) for texts in batches for rows in text_slices(texts))

@@ -7,10 +7,12 @@ Usage: spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.llm.frames import only_result_of
 from almoner.llm.mixing import sample_mix, smoothed_marginals
 from almoner.llm.near_duplicates import drop_near_duplicates
 from almoner.llm.packing import pack
@@ -19,7 +21,7 @@ from almoner.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER, rea
 from almoner.llm.secret_scan import redact_secrets
 from almoner.llm.tokenization import tokenize_pieces
 from almoner.session import build_session
-from almoner.sources.scratch import materialize, scratch_scope
+from almoner.sources.scratch import scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,10 +60,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet``. Each result is written to the shared folder and read back."""
+    """Apply the stages to ``documents.parquet``. Each result is written as Parquet and read back."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = only_result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

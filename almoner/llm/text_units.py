@@ -7,12 +7,15 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from almoner.llm.words import Words, byte_set
+from almoner.llm.words import Words, byte_set, window_fingerprints
 
 _SENTENCE_END = byte_set(".!?")
 _IS_CONTENT = ~byte_set(string.punctuation + string.whitespace)
+# A unit that is longer than this many phrases also gets phrases that are chosen by content.
+_LONG_UNIT_PHRASES = 4
 
 
 @dataclass(frozen=True)
@@ -20,9 +23,11 @@ class Units:
     """The units of a batch of texts, in order of their first word.
 
     Unit u has the words ``first[u]:last[u]``. Those of text t are numbered from ``offsets[t]`` to ``offsets[t + 1]``.
+    ``lowered`` has the same words in lower case.
     """
 
     words: Words
+    lowered: Words
     first: np.ndarray
     last: np.ndarray
     offsets: np.ndarray
@@ -32,41 +37,64 @@ class Units:
 class Splitter:
     """A paragraph ends at a blank line, a line at any line break, and a sentence also after ``.``, ``!`` or ``?``.
 
-    A passage that is pasted into a text runs into the unit around it. So the first and the last ``edge_words``
-    words of a longer unit, and each multiple of that, are units too. None turns this off.
+    A passage that is pasted into a text runs into the units around it. So a longer unit is also cut into phrases of
+    ``phrase_words`` words, which are units too. Wherever two copies of a passage of over four phrases stand, the
+    units that they share cover all of it but for less than a phrase at either end. None turns this off.
     """
 
     unit: Literal["paragraph", "line", "sentence"] = "line"
-    edge_words: int | None = None
+    phrase_words: int | None = None
 
     def __post_init__(self) -> None:
         if self.unit not in ("paragraph", "line", "sentence"):
             raise ValueError(f"Unknown unit: {self.unit}")
+        if self.phrase_words is not None and self.phrase_words < 1:
+            raise ValueError("phrase_words must be at least 1.")
 
     def split(self, texts: pa.Array) -> Units:
-        words = Words.of(texts)
+        words, lowered = Words.of(texts), Words.of(pc.utf8_lower(texts))
         closes_unit = words.line_breaks() >= (2 if self.unit == "paragraph" else 1)
         closes_unit[words.offsets[1:][words.counts > 0] - 1] = True
         if self.unit == "sentence":
             closes_unit |= _SENTENCE_END[words.data[words.ends - 1]]
         last = np.flatnonzero(closes_unit) + 1
         first = np.append(0, last)[:-1]
-        if self.edge_words:
-            edges = (last - first - 1) // self.edge_words
-            unit = np.repeat(np.arange(len(edges)), edges)
-            length = (edges.cumsum()[unit] - np.arange(len(unit))) * self.edge_words
-            heads, tails = (first[unit], first[unit] + length), (last[unit] - length, last[unit])
-            spans = np.hstack([(first, last), heads, tails])
+        if self.phrase_words:
+            phrases = _phrase_starts(lowered, first, last, self.phrase_words)
+            spans = np.hstack([(first, last), (phrases, phrases + self.phrase_words)])
             first, last = spans[:, np.argsort(spans[0], kind="stable")]
-        return Units(words, first, last, np.searchsorted(first, words.offsets))
+        return Units(words, lowered, first, last, np.searchsorted(first, words.offsets))
 
     def digests(self, texts: pa.Array) -> pa.ListArray:
         """A 64-bit digest of each unit of each text, regardless of case, ASCII punctuation and white space."""
-        units = self.split(pc.utf8_lower(texts))
-        words = units.words
+        units = self.split(texts)
+        words = units.lowered
         is_content = _IS_CONTENT[words.data]
         content = words.data[is_content].tobytes()
         before_word = np.append(0, np.add.reduceat(is_content, words.starts, dtype=np.int64).cumsum())
         spans = zip(before_word[units.first].tolist(), before_word[units.last].tolist())
         digests = np.fromiter((xxh3_64_intdigest(content[start:end]) for start, end in spans), np.uint64)
         return pa.ListArray.from_arrays(units.offsets.astype(np.int32), digests.view(np.int64))
+
+
+def _phrase_starts(words: Words, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """Phrases are laid from both ends of a unit, so they line up in copies of a passage that holds such an end.
+
+    A passage in the midst of a long unit holds none. There the phrase with the lowest hash among every ``width``
+    neighbours is taken too, a choice that all copies make alike (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
+    """
+    lengths = last - first
+    unit, step = _numbered((lengths - 1) // width)
+    starts = [first[unit] + step * width, last[unit] - (step + 1) * width]
+    unit, step = _numbered(np.where(lengths > _LONG_UNIT_PHRASES * width, lengths - 2 * (width - 1), 0))
+    if len(unit):
+        neighbours = sliding_window_view(window_fingerprints(words.fingerprints(), width), width)
+        leftmost = first[unit] + step
+        starts.append(leftmost + neighbours[leftmost].argmin(axis=1))
+    return np.flatnonzero(np.bincount(np.concatenate(starts)))  # Each once, or it would be a repeat of itself.
+
+
+def _numbered(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each position i of ``counts``, paired with the numbers from 0 up to ``counts[i]``."""
+    owners = np.repeat(np.arange(len(counts)), counts)
+    return owners, np.arange(len(owners)) - (counts.cumsum() - counts)[owners]

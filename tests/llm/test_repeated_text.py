@@ -4,6 +4,7 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,10 +42,37 @@ def test_passages_pasted_into_a_sentence_are_cut_and_short_repeats_stay(spark, t
     texts = [f"{prose(10 + n, 40)} {passages[n % 3]} {prose(20 + n, 40)}" for n in range(6)]
     found = repeated_passages(spark, as_folder(tmp_path, documents=documents(spark, enumerate(texts))))
     results = found.sort("doc_id").collect()
-    assert [row.n_removed_words for row in results] == [0, 0, 0, 45, 48, 0]
+    assert [row.n_removed_words for row in results] == [0, 0, 0, 45, 51, 0]
     assert all(texts[n][a:b].strip() in passages[n % 3] for n, row in enumerate(results) for a, b in row.removed)
 
 
+def test_a_passage_of_over_fifty_words_is_cut_wherever_its_sentences_end(spark, tmp_path):
+    draw, texts, places = random.Random(2), [], []
+    for n in range(400):
+        ends = draw.sample(range(50), n % 4)
+        passage = " ".join(word + "." * (at in ends) for at, word in enumerate(prose(n, 51, 99).split()))
+        for seed in (1000 + n, 2000 + n):
+            before, after = (prose(seed + side, draw.randint(0, 60), 99) for side in (0, 5000))
+            texts.append(f"{before} x{seed} {passage} x{seed} {after}")
+            places.append((start := texts[-1].index(passage), start + len(passage) + 1))
+    found = repeated_passages(spark, as_folder(tmp_path, documents=documents(spark, enumerate(texts))))
+    results = found.sort("doc_id").collect()
+    assert [row.text for row in results[::2]] == texts[::2]
+    for row, (start, end) in zip(results[1::2], places[1::2], strict=True):
+        (span,) = row.removed
+        assert start <= span.start and span.end <= end and row.n_removed_words >= 51 - 2 * 10
+
+
+def test_a_sentence_of_any_length_is_no_repeat_of_itself(spark, tmp_path):
+    table = documents(spark, [(n, prose(n, n, sentence_words=n)) for n in range(1, 140)])
+    assert repeated_passages(spark, as_folder(tmp_path, documents=table)).where("n_removed_words > 0").isEmpty()
+
+
+def test_hashing_a_text_without_a_sentence_end_takes_linear_work():
+    units = Splitter("sentence", phrase_words=11).split(pa.array([prose(1, 50_000, sentence_words=50_000)]))
+    assert (units.last - units.first).sum() < 6 * 50_000
+
+
 def test_rank_decides_before_the_id_and_nulls_come_last(spark):
     table = documents(spark, [(1, "same", None), (2, "same", "b"), (3, "same", "a"), (None, "same", "a")])
     found = remove_repeated_text(table, rank=F.col("lang")).select("doc_id", "text")
@@ -53,6 +81,6 @@ def test_rank_decides_before_the_id_and_nulls_come_last(spark):
 
 def test_odd_rows_and_extra_columns_come_back_unchanged(spark):
     table = documents(spark, ODD_ROWS)
-    found = remove_repeated_text(table, Splitter("sentence", edge_words=16), min_words=30)
+    found = remove_repeated_text(table, Splitter("sentence", phrase_words=11), min_words=30)
     assert rows(found.to(table.drop("removed").schema)) == rows(table.drop("removed"))
     assert found.where("n_removed_words > 0 OR size(removed) > 0").isEmpty()

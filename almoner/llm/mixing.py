@@ -95,12 +95,12 @@ def sample_mix(
 
 
 def rake(
-    cells: DataFrame, marginals: Sequence[Marginal], token_share: float, tolerance: float = 1e-3, max_sweeps: int = 50
+    cells: DataFrame, marginals: Sequence[Marginal], token_share: float, tolerance: float = 2e-3, max_sweeps: int = 50
 ) -> DataFrame:
     """``cell, probability`` from ``cell, tokens``, where a cell is an array with a value for each marginal.
 
-    Sweeps end when none of the probabilities moves by more than ``tolerance``. Where targets contradict each
-    other, the last marginal prevails.
+    Sweeps end when none of the probabilities moves by more than ``tolerance`` times ``token_share``, so a small mix
+    is fitted as closely as a large one. Where targets contradict each other, the last marginal prevails.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1.")
@@ -111,8 +111,8 @@ def rake(
         swept = (cells.coalesce(1) if are_few else cells).withColumn("before", _probability())
         for at, marginal in enumerate(marginals):
             swept = _scaled_to(swept, at, marginal, token_share * tokens_per_weight.get(at, 0.0), are_few)
-        moves = Observation()
-        swept = swept.observe(moves, F.count_if(F.abs(_probability() - F.col("before")) > tolerance).alias("cells"))
+        moves, has_moved = Observation(), F.abs(_probability() - F.col("before")) > tolerance * token_share
+        swept = swept.observe(moves, F.count_if(has_moved).alias("cells"))
         cells = materialize(swept.select("cell", "tokens", "rate"))
         if not tokens_per_weight or not moves.get["cells"]:
             break

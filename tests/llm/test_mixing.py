@@ -43,6 +43,14 @@ def test_probabilities_equal_those_of_plain_raking(spark):
     assert [p for _, p in rows(found)] == pytest.approx((expected / tokens).ravel(), abs=0.002)
 
 
+def test_a_tiny_share_of_a_huge_corpus_meets_its_targets_as_closely(spark):
+    tokens = np.array([[600, 100], [100, 200]]) * 10**10
+    cells = frame(spark, CELLS, [([str(i), str(j)], int(n)) for (i, j), n in np.ndenumerate(tokens)])
+    found = rake(cells, [Marginal(name, F.col(name), exponent=0) for name in "ab"], 1e-4)
+    shares = np.reshape([p for _, p in rows(found)], (2, 2)) * tokens / (1e-4 * tokens.sum())
+    assert [*shares.sum(axis=1), *shares.sum(axis=0)] == pytest.approx([0.5] * 4, abs=0.002)
+
+
 def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_not_at_all(spark, small_or_large):
     cells = frame(spark, CELLS, [(["big"], 890), (["scarce"], 10), (["unlisted"], 50), ([None], 50)])
     found = rake(cells, [Marginal("source", F.col("source"), {"big": 1, "scarce": 1})], 0.5)

@@ -1,13 +1,13 @@
 """The report's three analyses, each from its staged extracts to its output tables.
 
-Each reduces its largest extract to a small stored table in one pass, and derives its outputs and the row
-counts for the log from that.
+Each reduces its largest extract to small stored tables and derives its outputs from those. The row counts for the
+log are taken while the tables are written.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import sum_or_zero
@@ -15,14 +15,14 @@ from almoner.jobs.report.journal import Journal
 from almoner.jobs.report.staging import StagedExtract
 from almoner.operators.joins import fits_broadcast
 from almoner.plans.campaigns import gift_weeks, rankings
-from almoner.plans.campaigns.events import EXTRA_PERSONA, campaign_ids, match_counts, tally, with_contacts
+from almoner.plans.campaigns.events import campaign_ids, events_per_contact, events_per_persona, tally, with_contacts
 from almoner.plans.churches import series
 from almoner.plans.churches.accounts import clean_accounts, closed_totals
 from almoner.plans.donors import profile, reports, standing
 from almoner.plans.donors.personas import donor_values
 from almoner.plans.gifts.ledger import closed_opportunities, with_year_and_month
 from almoner.sources.entities import ACCOUNTS, ADDRESSES, CAMPAIGNS, CONTACTS, EMAIL_EVENTS, OPPORTUNITIES, Entity
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_with_totals
 
 # The analyses in the order in which they run, with the tables that each writes.
 OUTPUTS = {
@@ -48,6 +48,14 @@ OUTPUTS = {
     "church": ("donors_gained", "amount_by_year", "amount_by_month"),
 }
 
+_MATCH_MESSAGES = {
+    "events_before": "After matching: {} events",
+    "personas": "There are {} personas to match them to",
+    "events_after": "After matching personas: {} events",
+    "events_matched": "{} events have a persona",
+    "events_opened": "{} events are opens",
+}
+
 Extracts = Mapping[Entity, StagedExtract]
 
 
@@ -70,23 +78,31 @@ def persona_tables(extracts: Extracts, as_of_year: int) -> dict[str, DataFrame]:
     }
 
 
-def campaign_tables(extracts: Extracts, personas: DataFrame | None, journal: Journal) -> dict[str, DataFrame]:
-    """The campaign rankings and figures. Without personas, only ``opens_by_persona`` is left out."""
+def campaign_tables(
+    extracts: Extracts, get_personas: Callable[[], DataFrame | None], journal: Journal
+) -> dict[str, DataFrame]:
+    """The campaign rankings and figures. Without personas, only ``opens_by_persona`` is left out.
+
+    The personas are asked for last, so the events are reduced while the persona analysis is still at work.
+    """
     events, campaigns, contacts = (extracts[entity].rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
     n_events, n_campaigns, n_contacts = (extracts[entity].n_rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
     journal.log(f"Before matching: {n_events} events, {n_campaigns} campaigns, {n_contacts} contacts")
 
+    campaigns = _in_one_task_if_small(campaigns)
     best = campaign_ids(rankings.highest_campaigns(campaigns))
     # Days and genders that no output looks at are blanked, which keeps the tally small.
-    matched = with_contacts(events, contacts, personas).withColumns(
+    matched = with_contacts(events, contacts).withColumns(
         {
             gift_weeks.DAY: F.when(F.col("campaign_id").isin(best), F.col(gift_weeks.DAY)),
             "gender": F.when(F.col("gender").isin(*rankings.COMPARED_GENDERS), F.col("gender")),
         }
     )
-    by = ["activity", "gender", gift_weeks.DAY, *([] if personas is None else ["persona", EXTRA_PERSONA])]
-    counts = _stored(tally(matched, campaigns, *by))
-    _log_matches(counts, personas, journal)
+    counts = tally(matched, campaigns, "activity", "gender", gift_weeks.DAY)
+    counts, found = _stored_with_totals(counts, events_before=sum_or_zero("n_events"))
+    _log_matches(found, journal)
+    journal.attach("activities", counts.groupBy("activity").agg(F.sum("n_events").alias("n")))
+    per_contact = _stored(events_per_contact(events, campaigns, contacts))
 
     tables = {
         "top_campaigns_per_activity": rankings.top_per_activity(counts),
@@ -96,10 +112,10 @@ def campaign_tables(extracts: Extracts, personas: DataFrame | None, journal: Jou
         "campaign_summary": rankings.campaign_summary(campaigns),
         "campaign_gifts_7d": gift_weeks.campaign_window_giving(counts, best).orderBy(F.desc("total_gifts_7d")),
     }
-    if personas is None:
+    if (personas := get_personas()) is None:
         journal.log("There are no personas for this run, so opens_by_persona is left out", logging.WARNING)
     else:
-        tables["opens_by_persona"] = rankings.opens_by_persona(counts)
+        tables["opens_by_persona"] = rankings.opens_by_persona(_matched_to_personas(per_contact, personas, journal))
     return tables
 
 
@@ -112,12 +128,15 @@ def church_tables(extracts: Extracts, as_of_year: int, journal: Journal) -> dict
     n_types = record_types.count()
     journal.note("record_types", f"Found {n_types} record types", n=n_types)
 
-    clean = _stored(clean_accounts(accounts).drop("record_type"))
-    counts = _stored(closed_totals(ledger, clean, "year", "month"))
-    is_dated = F.col("year").isNotNull()
+    clean, listed = _stored_with_totals(clean_accounts(accounts).drop("record_type"), n=F.count("*"))
+    counts, gifts = _stored_with_totals(
+        closed_totals(ledger, clean, "year", "month"),
+        matched=sum_or_zero("n_gifts"),
+        dated=sum_or_zero(F.when(F.isnotnull("year"), F.col("n_gifts"))),
+    )
 
-    n_clean, n_closed = clean.count(), closed_opportunities(_in_one_task_if_small(ledger)).count()
-    n_matched, n_dated = counts.agg(sum_or_zero("n_gifts"), sum_or_zero(F.when(is_dated, F.col("n_gifts")))).first()
+    n_clean, n_matched, n_dated = listed["n"], gifts["matched"], gifts["dated"]
+    n_closed = closed_opportunities(_in_one_task_if_small(ledger)).count()
     journal.log(f"Before matching: {n_closed} closed gifts, {n_clean} accounts with a first-gift year")
     journal.log(f"After matching: {n_matched} closed gifts, {n_dated} of them dated")
     if not n_clean:
@@ -133,28 +152,31 @@ def church_tables(extracts: Extracts, as_of_year: int, journal: Journal) -> dict
     }
 
 
-def _log_matches(counts: DataFrame, personas: DataFrame | None, journal: Journal) -> None:
-    journal.attach("activities", counts.groupBy("activity").agg(F.sum("n_events").alias("n")))
-    if personas is None:
-        journal.log(f"After matching: {counts.agg(sum_or_zero('n_events')).first()[0]} events")
-        return
-    found = counts.agg(*(count.alias(entry) for entry, count in match_counts().items())).first().asDict()
-    messages = {
-        "events_before": "After matching: {} events",
-        "personas": "There are {} personas to match them to",
-        "events_after": "After matching personas: {} events",
-        "events_matched": "{} events have a persona",
-        "events_opened": "{} events are opens",
-    }
-    found["personas"] = personas.count()
-    for entry, message in messages.items():
-        journal.note(entry, message.format(found[entry]), n=found[entry])
+def _matched_to_personas(per_contact: DataFrame, personas: DataFrame, journal: Journal) -> DataFrame:
+    per_persona, found = _stored_with_totals(
+        events_per_persona(per_contact, personas),
+        events_after=sum_or_zero("n_events"),
+        events_matched=sum_or_zero(F.when(F.isnotnull("persona"), F.col("n_events"))),
+        events_opened=sum_or_zero("opens"),
+    )
+    _log_matches({"personas": personas.count(), **found}, journal)
+    return per_persona
+
+
+def _log_matches(counts: Mapping[str, int], journal: Journal) -> None:
+    for entry, n in counts.items():
+        journal.note(entry, _MATCH_MESSAGES[entry].format(n), n=n)
 
 
 def _stored(frame: DataFrame) -> DataFrame:
     return _in_one_task_if_small(materialize(frame))
 
 
+def _stored_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    stored, found = materialize_with_totals(frame, **totals)
+    return _in_one_task_if_small(stored), found
+
+
 def _in_one_task_if_small(stored: DataFrame) -> DataFrame:
     """A table that could be broadcast is read as one partition, so what is derived from it needs no shuffles."""
     return stored.coalesce(1) if fits_broadcast(stored) else stored

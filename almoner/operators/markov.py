@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_with_totals
 
 _NEGLIGIBLE = 1e-12
 _SUCCESS = -1
@@ -49,11 +49,13 @@ def removal_effects(steps: DataFrame, tile_size: int = 256) -> DataFrame:
 
 def _sum_of_powers(matrix: DataFrame, tiles: int) -> DataFrame:
     """Q + Q^2 + Q^3 + ..., doubling the number of terms until no walk is left unabsorbed. Each step is stored."""
-    series = materialize(matrix.selectExpr("i", "j", "value AS total", "value AS power"))
-    while series.agg(F.sum("power")).first()[0] > _NEGLIGIBLE:
+    series = matrix.selectExpr("i", "j", "value AS total", "value AS power")
+    while True:
+        series, left = materialize_with_totals(series, walks=F.sum("power"))
+        if left["walks"] <= _NEGLIGIBLE:
+            return series.selectExpr("i", "j", "total AS value")
         terms = _times_power(series, tiles).unionByName(series.withColumn("power", F.lit(0.0)))
-        series = materialize(terms.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in ("total", "power"))))
-    return series.selectExpr("i", "j", "total AS value")
+        series = terms.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in ("total", "power")))
 
 
 def _times_power(series: DataFrame, tiles: int) -> DataFrame:

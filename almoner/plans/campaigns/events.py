@@ -8,10 +8,9 @@ without making them, and is what the reports are built on.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.arithmetic import sum_or_zero
 from almoner.operators.joins import lookup
 from almoner.sources.scratch import materialize
 
@@ -25,9 +24,6 @@ _EVENT_FIELDS = ("campaign_id", "event_campaign_name", "contact_id", "activity",
 
 ENRICHED_COLUMNS = (*_EVENT_FIELDS, "campaign_name", *_CAMPAIGN_COUNTERS, *_CONTACT_FIELDS)
 
-# Marks the rows that an event has only because its contact is listed with more than one persona.
-EXTRA_PERSONA = "is_extra_persona"
-
 
 def has_activity(*activities: str) -> Column:
     """Whether the event's activity is spelled exactly like one of these."""
@@ -63,17 +59,10 @@ def with_contacts(events: DataFrame, contacts: DataFrame, personas: DataFrame |
     """
     people = contacts.select("contact_id", *_CONTACT_FIELDS)
     if personas is not None:
-        is_extra = F.row_number().over(Window.partitionBy("contact_id").orderBy("persona")) > 1
-        marked = _by_contact(personas).withColumn(EXTRA_PERSONA, is_extra)
-        people = materialize(people.join(marked, "contact_id", "full"))
+        people = materialize(people.join(_by_contact(personas), "contact_id", "full"))
     return lookup(events, people, "contact_id")
 
 
-def with_personas(events: DataFrame, personas: DataFrame) -> DataFrame:
-    """Add only ``persona``."""
-    return lookup(events, _by_contact(personas), "contact_id")
-
-
 def _by_contact(personas: DataFrame) -> DataFrame:
     """A contact has a persona if its id is also a donor's account id; nothing else links the two."""
     return personas.selectExpr("account_id AS contact_id", "persona")
@@ -90,16 +79,27 @@ def enrich(
     return matched.select(*ENRICHED_COLUMNS, *([] if personas is None else ["persona"]))
 
 
-def match_counts() -> dict[str, Column]:
-    """Aggregates over a tally by activity, persona and ``EXTRA_PERSONA``: the enriched events before and after they
-    are matched to personas, and how many of the latter found one and are opens."""
-    counted = {
-        "events_before": ~F.col(EXTRA_PERSONA).eqNullSafe(True),
-        "events_after": F.lit(True),
-        "events_matched": F.col("persona").isNotNull(),
-        "events_opened": has_activity(OPENED),
-    }
-    return {name: sum_or_zero(F.when(condition, F.col("n_events"))) for name, condition in counted.items()}
+def events_per_contact(events: DataFrame, campaigns: DataFrame, contacts: DataFrame | None = None) -> DataFrame:
+    """``contact_id, n_events, opens``: the enriched events of each contact, null included, counted without making them.
+
+    Without ``contacts`` no contact is taken to be listed twice.
+    """
+    listed = campaigns.groupBy(*_CAMPAIGN_KEY).agg(F.count("*").alias("copies"))
+    rows = lookup(events, listed, _CAMPAIGN_KEY).selectExpr("contact_id", "activity", "coalesce(copies, 1) AS n")
+    if contacts is not None:
+        rows = rows.unionByName(contacts.select("contact_id").dropna(), allowMissingColumns=True)
+    records = "greatest(count_if(n IS NULL), 1)"
+    totals = f"sum(n) * {records} AS n_events", f"sum(if(activity = '{OPENED}', n, 0)) * {records} AS opens"
+    return rows.groupBy("contact_id").agg(*map(F.expr, totals)).where("n_events > 0")
+
+
+def events_per_persona(per_contact: DataFrame, personas: DataFrame) -> DataFrame:
+    """``persona, n_events, opens`` from ``events_per_contact``, with a null persona for those who are not donors.
+
+    A contact is one row by now, so even a mail scanner with a third of all events does not skew the join.
+    """
+    matched = per_contact.join(_by_contact(personas), "contact_id", "left")
+    return matched.groupBy("persona").agg(*(F.sum(name).alias(name) for name in ("n_events", "opens")))
 
 
 def tally(events: DataFrame, campaigns: DataFrame, *by: str) -> DataFrame:

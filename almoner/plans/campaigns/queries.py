@@ -8,11 +8,12 @@ from almoner.plans.campaigns.events import (
     OPENED,
     campaign_ids,
     enrich,
+    events_per_contact,
+    events_per_persona,
     has_activity,
     of_campaigns,
     tally,
     with_contacts,
-    with_personas,
 )
 from almoner.plans.churches.queries import closed_gifts
 from almoner.plans.donors.queries import assign_personas
@@ -90,8 +91,8 @@ def opens_by_persona(spark: SparkSession, data_dir: str, as_of_year: int = DEFAU
     """Which donor personas open the emails."""
     events, campaigns = read_tables(spark, data_dir, "email_events", "campaigns")
     personas = assign_personas(spark, data_dir, as_of_year)
-    opens = with_personas(events.where(has_activity(OPENED)), personas)
-    return rankings.opens_by_persona(tally(opens, campaigns, "activity", "persona"))
+    openers = events_per_contact(events.where(has_activity(OPENED)), campaigns)
+    return rankings.opens_by_persona(events_per_persona(openers, personas))
 
 
 def opened_count_7d(spark: SparkSession, data_dir: str) -> DataFrame:

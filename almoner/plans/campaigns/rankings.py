@@ -74,10 +74,9 @@ def gender_engagement(tally: DataFrame) -> DataFrame:
     return tally.where(F.col("gender").isin(*COMPARED_GENDERS)).groupBy("gender").agg(*statistics)
 
 
-def opens_by_persona(tally: DataFrame) -> DataFrame:
-    """Opens per persona, most first. Opens by contacts who are not donors are left out."""
-    opened = tally.where(has_activity(OPENED) & F.col("persona").isNotNull())
-    opens = opened.groupBy("persona").agg(F.sum("n_events").alias("opens"))
+def opens_by_persona(per_persona: DataFrame) -> DataFrame:
+    """The opens of ``events_per_persona``, most first. Opens by contacts who are not donors are left out."""
+    opens = per_persona.where("persona IS NOT NULL AND opens > 0").select("persona", "opens")
     return top_k(opens, len(PERSONAS), [F.desc("opens"), "persona"])
 
 

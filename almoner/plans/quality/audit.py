@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.plans.campaigns.events import ENRICHED_COLUMNS, EXTRA_PERSONA, match_counts, tally, with_contacts
+from almoner.functions.arithmetic import sum_or_zero
+from almoner.plans.campaigns.events import ENRICHED_COLUMNS, events_per_contact, events_per_persona
 from almoner.plans.churches.accounts import matched_opportunities
 from almoner.plans.gifts.ledger import closed_opportunities
 from almoner.sources.scratch import materialize
@@ -36,14 +37,13 @@ def join_audit(
     }
     parts = [_count_stages(table, {stage: (F.count("*"), len(table.columns))}) for stage, table in tables.items()]
 
-    matched_events = tally(with_contacts(events, contacts, personas), campaigns, "activity", EXTRA_PERSONA)
-    width, counts = len(ENRICHED_COLUMNS), match_counts()
-    email_stages = {
-        "enrich_email_events": (counts["events_before"], width),
-        "events_with_personas": (counts["events_after"], width + 1),
-        "opened_events": (counts["events_opened"], width + 1),
+    per_contact, width = materialize(events_per_contact(events, campaigns, contacts)), len(ENRICHED_COLUMNS)
+    parts.append(_count_stages(per_contact, {"enrich_email_events": (sum_or_zero("n_events"), width)}))
+    persona_stages = {
+        "events_with_personas": (sum_or_zero("n_events"), width + 1),
+        "opened_events": (sum_or_zero("opens"), width + 1),
     }
-    parts.append(_count_stages(matched_events, email_stages))
+    parts.append(_count_stages(events_per_persona(per_contact, personas), persona_stages))
 
     closed = matched_opportunities(ledger, clean_accounts)
     church_stages = {

@@ -69,7 +69,7 @@ class Location:
     def read_blocks(self) -> Iterator[bytes]:
         """The file's content, decompressed if its name says so, and only as far as the caller iterates."""
         file_system, path = self._resolve()
-        codecs = self.spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+        codecs = self._hadoop_class("io.compress.CompressionCodecFactory")(file_system.getConf())
         codec, stored = codecs.getCodec(path), file_system.open(path)
         with closing(codec.createInputStream(stored) if codec else stored) as stream:
             while block := stream.readNBytes(_BLOCK_BYTES):
@@ -88,9 +88,13 @@ class Location:
             stream.write(bytearray(content))
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = self._hadoop_class("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _hadoop_class(self, name: str):
+        """Asked for by its full name. Going package by package would search the whole class path for each of them."""
+        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+
 
 class OwnFolders:
     """Hands out fresh folders under a parent, and can remove those folders and no others."""

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from almoner.sources.locations import Location, OwnFolders
 
@@ -57,3 +57,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "table").path
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """``materialize(frame)`` and these aggregates of it, taken while it is written. A repeated task counts once."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, *(total.alias(name) for name, total in totals.items())))
+    return stored, seen.get

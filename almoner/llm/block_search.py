@@ -2,7 +2,8 @@
 
 The index cuts the id range into small blocks. Each has a forward index of its vectors and the extremes of every
 term (dimension), which bound the score of anything in it. A query visits blocks from the highest bound down, and
-stops at the first that cannot beat its k-th hit. How much that skips depends on how alike neighbouring ids are.
+stops at the first that cannot beat its k-th hit. How much that skips depends on how alike neighbouring ids are;
+where they are unrelated, the index can renumber its rows first.
 """
 
 from collections.abc import Iterator
@@ -36,13 +37,17 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return embeddings.where(F.isnotnull("vec_id") & finite).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def build_index(vectors: DataFrame, block_size: int = 32, shard_size: int = 32_768) -> DataFrame:
-    """One row per block of ``vec_id, vector`` rows, in shards of about ``shard_size`` vectors at most."""
+def build_index(vectors: DataFrame, block_size: int = 32, shard_size: int = 32_768, reorder: bool = False) -> DataFrame:
+    """One row per block of ``vec_id, vector`` rows, in shards of about ``shard_size`` vectors at most.
+
+    With ``reorder`` each shard puts alike vectors side by side before it is cut into blocks. That tightens the
+    bounds of clustered vectors whose ids say nothing about them, and never changes a result.
+    """
     spark = vectors.sparkSession
     ship_library(spark)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _reordered(batches, block_size) if reorder else batches:
             matrix, starts = _matrix(batch["vector"]), np.arange(0, len(batch), block_size)
             sizes, widths = np.diff(starts, append=len(batch)), [matrix.shape[1]] * len(starts)
             contents = (list_array(batch[name], sizes) for name in ("vec_id", "vector"))
@@ -93,7 +98,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 8192)
 
 @dataclass(frozen=True)
 class Shard:
-    """Blocks in order of id. Block b has the rows ``offsets[b]:offsets[b + 1]`` of ``ids`` and ``forward``."""
+    """Blocks in order of first id. Block b has the rows ``offsets[b]:offsets[b + 1]`` of ``ids`` and ``forward``."""
 
     ids: np.ndarray
     offsets: np.ndarray
@@ -161,6 +166,23 @@ class _Leaders:
         self.scores, self.ids = scores[best], ids[best]
 
 
+def _reordered(batches: Iterator[pa.RecordBatch], block_size: int) -> Iterator[pa.RecordBatch]:
+    """A shard, halved along its most varied term until each part is a block. A block's rows stay in id order."""
+
+    def bisect(rows: np.ndarray) -> np.ndarray:
+        if len(rows) <= block_size:
+            return np.sort(rows)
+        terms = matrix[rows]
+        rows = rows[np.argsort(terms[:, terms.var(axis=0).argmax()], kind="stable")]
+        middle = ceil(len(rows) / (2 * block_size)) * block_size
+        return np.concatenate([bisect(rows[:middle]), bisect(rows[middle:])])
+
+    if batches := list(batches):
+        shard = pa.concat_batches(batches)
+        matrix = _matrix(shard["vector"])
+        yield shard.take(bisect(np.arange(len(shard))))
+
+
 def _grouped(keys: np.ndarray, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)

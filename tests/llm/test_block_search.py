@@ -1,6 +1,7 @@
 """Block-max search against scoring every pair. The vectors are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from almoner.llm import sql
@@ -32,12 +33,14 @@ def test_odd_vectors_match_sql(spark, tmp_path):
     assert_same(nearest_vectors(spark, folder), sql_over(sql.NEAREST_VECTORS, folder, "embeddings"))
 
 
+@pytest.mark.parametrize("reorder", [False, True])
 @pytest.mark.parametrize("scale", [1, 300_000_001])
-def test_ties_and_huge_scores_are_exact_across_shards_and_batches(spark, scale):
+def test_ties_and_huge_scores_are_exact_across_shards_and_batches(spark, scale, reorder):
     vectors = np.random.default_rng(1).integers(-2, 3, (600, 6)) * scale
     vectors[::3] = vectors[0]
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
-    found = search(build_index(table, block_size=8, shard_size=200), table.where("vec_id % 10 = 0"), 7, batch_size=25)
+    index = build_index(table, block_size=8, shard_size=200, reorder=reorder)
+    found = search(index, table.where("vec_id % 10 = 0"), 7, batch_size=25)
     assert rows(found) == best_by_brute_force(vectors, range(0, 600, 10), 7)
 
 
@@ -48,3 +51,19 @@ def test_blocks_that_cannot_win_are_not_scored(spark):
     hits, scored = Shard.of(blocks, vectors[query_ids]).top_k(np.array(query_ids), vectors[query_ids], 5)
     assert rows(hits) == sorted((query, *hit) for query, _, *hit in best_by_brute_force(vectors, query_ids, 5))
     assert scored < 0.05 * len(blocks) * len(query_ids)
+
+
+def test_reordering_lets_clusters_be_skipped_whatever_their_ids(spark):
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-100, 100, (12, 32))[draw.integers(0, 12, 24_000)] + draw.integers(-5, 5, (24_000, 32))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "vector": vectors.tolist()}))
+    query_ids = range(0, len(vectors), 1000)
+    expected = sorted((query, *hit) for query, _, *hit in best_by_brute_force(vectors, query_ids, 5))
+
+    def share_scored(reorder: bool) -> float:
+        blocks = build_index(table, reorder=reorder).toArrow()
+        hits, scored = Shard.of(blocks, vectors[query_ids]).top_k(np.array(query_ids), vectors[query_ids], 5)
+        assert rows(hits) == expected
+        return scored / (len(blocks) * len(query_ids))
+
+    assert share_scored(reorder=True) < 0.25 and share_scored(reorder=False) > 0.9

@@ -16,7 +16,7 @@ from almoner.sources.csv_records import CsvFormatError, read_header
 from almoner.sources.entities import ACCOUNTS, CAMPAIGNS, CONTACTS, ENTITIES, OPPORTUNITIES
 from almoner.sources.extracts import ExtractText, find_extract, read_extract, write_extract
 from almoner.sources.locations import Location, OwnFolders
-from almoner.sources.scratch import materialize, scratch_root, scratch_scope
+from almoner.sources.scratch import materialize, materialize_with_totals, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
 from almoner.sources.tables import read_table
 from tests.support import assert_same, frame, rows
@@ -278,6 +278,13 @@ def test_only_folders_that_were_handed_out_are_removed(folder):
     assert kept.exists()
 
 
+@pytest.mark.parametrize(("condition", "n", "total"), [("true", 10, 45), ("false", 0, None), ("id % 11 = 10", 0, None)])
+def test_totals_are_taken_while_a_table_is_written_even_if_it_turns_out_empty(spark, as_if_large, condition, n, total):
+    joined = spark.range(10).join(spark.range(10).where(condition).repartition(2), "id")
+    stored, totals = materialize_with_totals(joined, n=F.count("*"), total=F.sum("id"))
+    assert totals == {"n": n, "total": total} and stored.count() == n
+
+
 def test_scratch_tables_are_in_the_shared_folder_and_end_with_their_scope(spark):
     outside = materialize(spark.range(1))
     with scratch_scope(spark):

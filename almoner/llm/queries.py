@@ -77,12 +77,13 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the stretches of 30 words or more whose lines, sentences or phrases have occurred earlier.
+    """Each document without the lines that have occurred earlier, however short, and without repeated passages.
 
+    Within a line, a stretch is cut if it has 30 words or more whose sentences or phrases have occurred earlier.
     A passage of over 50 words is cut from every later copy, wherever it is pasted; at most ten words stay at each end.
     """
     documents = read_documents(spark, data_dir).select("doc_id", "text")
-    return remove_repeated_text(documents, Splitter("sentence", phrase_words=11), min_words=30)
+    return remove_repeated_text(documents, Splitter("sentence", phrase_words=11, whole_lines=True), min_words=30)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

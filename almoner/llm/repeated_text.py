@@ -32,8 +32,9 @@ def remove_repeated_text(
     """The documents with repeats cut from ``text``, ``n_removed_words``, and the spans ``removed``.
 
     Occurrences are ordered by ``rank`` if given, then by id and place; nulls come last. Neighbouring repeats form a
-    span, which is cut if it has ``min_words`` words, so that short phrases which recur by chance can stay. A span
-    takes the white space after it along. Its ``start`` and ``end`` count code points of the original text.
+    span, which is cut if it has ``min_words`` words, so that short phrases which recur by chance can stay. If the
+    splitter adds ``whole_lines``, every later copy of a line is cut, however short. A span takes the white space
+    after it along. Its ``start`` and ``end`` count code points of the original text.
 
     Every row comes back. A null text stays null and an empty one empty. Rows that are equal in id and text are one
     occurrence and get the same result. Other columns are unchanged, but for earlier ones with the two new names.
@@ -58,26 +59,34 @@ def remove_repeated_text(
 def _cut(texts: pa.Array, originals: pa.ListArray, splitter: Splitter, min_words: int) -> pa.Array:
     """The text is null where nothing is cut, so that untouched texts do not travel back."""
     units = splitter.split(texts)
-    words, is_repeat = units.words, _repeated_words(units, originals)
+    words, is_cut = units.words, _words_to_cut(units, originals, min_words)
     results = [(None, 0, [])] * len(texts)
-    for row in np.flatnonzero(np.bincount(words.owners(), is_repeat) >= min_words).tolist():
+    for row in np.flatnonzero(np.bincount(words.owners(), is_cut)).tolist():
         own = slice(words.offsets[row], words.offsets[row + 1])
-        runs = np.flatnonzero(np.diff(is_repeat[own], prepend=False, append=False)).reshape(-1, 2)
-        runs = runs[runs[:, 1] - runs[:, 0] >= min_words]
-        if len(runs):
-            start, end = words.bounds[row], words.bounds[row + 1] - 1
-            borders = [start, *np.append(words.starts[own], end)[runs.ravel()], end]
-            parts = [words.data[left:right].tobytes().decode() for left, right in pairwise(borders)]
-            spans = np.cumsum([len(part) for part in parts[:-1]]).reshape(-1, 2).tolist()
-            results[row] = ("".join(parts[::2]), int(np.diff(runs).sum()), list(map(tuple, spans)))
+        runs = np.flatnonzero(np.diff(is_cut[own], prepend=False, append=False)).reshape(-1, 2)
+        start, end = words.bounds[row], words.bounds[row + 1] - 1
+        borders = [start, *np.append(words.starts[own], end)[runs.ravel()], end]
+        parts = [words.data[left:right].tobytes().decode() for left, right in pairwise(borders)]
+        spans = np.cumsum([len(part) for part in parts[:-1]]).reshape(-1, 2).tolist()
+        results[row] = ("".join(parts[::2]), int(np.diff(runs).sum()), list(map(tuple, spans)))
     return pa.array(results, _CUT)
 
 
-def _repeated_words(units: Units, originals: pa.ListArray) -> np.ndarray:
-    """Whether each word lies in a unit that is not listed among the originals of its text."""
+def _words_to_cut(units: Units, originals: pa.ListArray, min_words: int) -> np.ndarray:
+    """Whether each word lies in a repeated line or a long run of repeats. All units but the originals are repeats."""
     is_repeat = np.ones(len(units.first), bool)
     first_units = np.repeat(units.offsets[:-1], originals.value_lengths().fill_null(0))
     is_repeat[first_units + originals.flatten().to_numpy()] = False
+    repeated = _words_in(units, is_repeat)
+    opens_run = np.diff(repeated, prepend=False)
+    opens_run[units.words.offsets[:-1][units.words.counts > 0]] = True
+    run = opens_run.cumsum()
+    in_long_run = repeated & (np.bincount(run) >= min_words)[run]
+    return in_long_run | _words_in(units, is_repeat & units.is_line)
+
+
+def _words_in(units: Units, chosen: np.ndarray) -> np.ndarray:
+    """Whether each word lies in one of the chosen units."""
     places = len(units.words.starts) + 1
-    opened, closed = (np.bincount(ends[is_repeat], minlength=places) for ends in (units.first, units.last))
+    opened, closed = (np.bincount(ends[chosen], minlength=places) for ends in (units.first, units.last))
     return (opened - closed).cumsum()[:-1] > 0

@@ -23,7 +23,7 @@ class Units:
     """The units of a batch of texts, in order of their first word.
 
     Unit u has the words ``first[u]:last[u]``. Those of text t are numbered from ``offsets[t]`` to ``offsets[t + 1]``.
-    ``lowered`` has the same words in lower case.
+    ``lowered`` has the same words in lower case. ``is_line`` marks the units that ``Splitter.whole_lines`` adds.
     """
 
     words: Words
@@ -31,6 +31,7 @@ class Units:
     first: np.ndarray
     last: np.ndarray
     offsets: np.ndarray
+    is_line: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -40,10 +41,13 @@ class Splitter:
     A passage that is pasted into a text runs into the units around it. So a longer unit is also cut into phrases of
     ``phrase_words`` words, which are units too. Wherever two copies of a passage of over four phrases stand, the
     units that they share cover all of it but for less than a phrase at either end. None turns this off.
+
+    With ``whole_lines`` each line is one more unit, which matches only other whole lines and no part of a line.
     """
 
     unit: Literal["paragraph", "line", "sentence"] = "line"
     phrase_words: int | None = None
+    whole_lines: bool = False
 
     def __post_init__(self) -> None:
         if self.unit not in ("paragraph", "line", "sentence"):
@@ -53,20 +57,22 @@ class Splitter:
 
     def split(self, texts: pa.Array) -> Units:
         words, lowered = Words.of(texts), Words.of(pc.utf8_lower(texts))
-        closes_unit = words.line_breaks() >= (2 if self.unit == "paragraph" else 1)
-        closes_unit[words.offsets[1:][words.counts > 0] - 1] = True
-        if self.unit == "sentence":
-            closes_unit |= _SENTENCE_END[words.data[words.ends - 1]]
-        last = np.flatnonzero(closes_unit) + 1
-        first = np.append(0, last)[:-1]
+        spans = _unit_spans(words, self.unit)
         if self.phrase_words:
-            phrases = _phrase_starts(lowered, first, last, self.phrase_words)
-            spans = np.hstack([(first, last), (phrases, phrases + self.phrase_words)])
-            first, last = spans[:, np.argsort(spans[0], kind="stable")]
-        return Units(words, lowered, first, last, np.searchsorted(first, words.offsets))
+            phrases = _phrase_starts(lowered, *spans, self.phrase_words)
+            spans = np.hstack([spans, (phrases, phrases + self.phrase_words)])
+        before_lines = spans.shape[1]
+        if self.whole_lines:
+            spans = np.hstack([spans, _unit_spans(words, "line")])
+        order = np.argsort(spans[0], kind="stable")
+        first, last = spans[:, order]
+        return Units(words, lowered, first, last, np.searchsorted(first, words.offsets), order >= before_lines)
 
     def digests(self, texts: pa.Array) -> pa.ListArray:
-        """A 64-bit digest of each unit of each text, regardless of case, ASCII punctuation and white space."""
+        """A 64-bit digest of each unit of each text, regardless of case, ASCII punctuation and white space.
+
+        Of the ``whole_lines``, one that is nothing but punctuation is hashed as written, or all such would be equal.
+        """
         units = self.split(texts)
         words = units.lowered
         is_content = _IS_CONTENT[words.data]
@@ -74,9 +80,23 @@ class Splitter:
         before_word = np.append(0, np.add.reduceat(is_content, words.starts, dtype=np.int64).cumsum())
         spans = zip(before_word[units.first].tolist(), before_word[units.last].tolist())
         digests = np.fromiter((xxh3_64_intdigest(content[start:end]) for start, end in spans), np.uint64)
+        for line in np.flatnonzero(units.is_line & (before_word[units.first] == before_word[units.last])).tolist():
+            start, end = words.starts[units.first[line]], words.ends[units.last[line] - 1]
+            digests[line] = xxh3_64_intdigest(words.data[start:end])
+        np.invert(digests, out=digests, where=units.is_line)  # Sets a line apart from a sentence with the same words.
         return pa.ListArray.from_arrays(units.offsets.astype(np.int32), digests.view(np.int64))
 
 
+def _unit_spans(words: Words, unit: str) -> np.ndarray:
+    """Two rows: the first word of each unit, and the word after its last."""
+    closes_unit = words.line_breaks() >= (2 if unit == "paragraph" else 1)
+    closes_unit[words.offsets[1:][words.counts > 0] - 1] = True
+    if unit == "sentence":
+        closes_unit |= _SENTENCE_END[words.data[words.ends - 1]]
+    last = np.flatnonzero(closes_unit) + 1
+    return np.stack([np.append(0, last)[:-1], last])
+
+
 def _phrase_starts(words: Words, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
     """Phrases are laid from both ends of a unit, so they line up in copies of a passage that holds such an end.
 

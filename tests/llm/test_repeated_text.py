@@ -46,6 +46,31 @@ def test_passages_pasted_into_a_sentence_are_cut_and_short_repeats_stay(spark, t
     assert all(texts[n][a:b].strip() in passages[n % 3] for n, row in enumerate(results) for a, b in row.removed)
 
 
+def test_later_copies_of_a_line_are_cut_however_short_and_parts_of_lines_stay(spark, tmp_path):
+    a, b, c, d = (prose(n, 18) for n in range(4))
+    before_and_after = [
+        (f"{a}\nAll rights reserved.\n---", f"{a}\nAll rights reserved.\n---"),
+        (f"{b}\nALL rights  reserved\r\nÉté. Menu.\n}}", f"{b}\nÉté. Menu.\n}}"),
+        (f"{c} All rights reserved.\nÉté. Menu.\n---\n{d}", f"{c} All rights reserved.\n{d}"),
+        ("Menu.\nMenu.", "Menu.\n"),
+        ("Menu.", ""),
+        (a, ""),
+        (" \n", " \n"),
+        ("", ""),
+    ]
+    table = documents(spark, enumerate(text for text, _ in before_and_after))
+    results = repeated_passages(spark, as_folder(tmp_path, documents=table)).sort("doc_id").collect()
+    for (text, expected), row in zip(before_and_after, results, strict=True):
+        assert row.text == expected
+        assert "".join(c for at, c in enumerate(text) if not any(a <= at < b for a, b in row.removed)) == expected
+        assert row.n_removed_words == len(text.split()) - len(expected.split())
+
+
+def test_texts_without_any_word_have_no_lines_to_cut(spark, tmp_path):
+    found = repeated_passages(spark, as_folder(tmp_path, documents=documents(spark, [(1, None), (2, ""), (3, "\n")])))
+    assert rows(found.select("doc_id", "text", "n_removed_words")) == [(1, None, 0), (2, "", 0), (3, "\n", 0)]
+
+
 def test_a_passage_of_over_fifty_words_is_cut_wherever_its_sentences_end(spark, tmp_path):
     draw, texts, places = random.Random(2), [], []
     for n in range(400):

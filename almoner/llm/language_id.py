@@ -36,23 +36,22 @@ class LanguageModels:
 def train_language_models(documents: DataFrame, order: int = 3, max_entries: int = 4_000_000) -> LanguageModels:
     """Count every byte of every ``text`` under its ``lang``. Rows that lack either are skipped; repeated rows count.
 
-    The models are collected and broadcast, so ``max_entries`` bounds them: it is divided evenly between languages
-    and orders, and with n entries to fill, a gram is kept if it makes up at least 1/n of its language. Rarer ones
-    count towards the escape of their context, and are coded through it.
+    The models are collected and broadcast, so ``max_entries`` bounds them. Every gram is kept while all fit.
+    Beyond that, those with the smallest share of their language are left out until the rest fit, equal shares
+    together. They count towards the escape of their context, and are coded through it.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}.")
     counts = materialize(_gram_counts(documents, order))
     sizes = materialize(counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("bytes")))
     languages = sizes.count()
-    entries = max_entries // (max(languages, 1) * (order + 1))
-    if entries < 256:
+    if max_entries < 256 * max(languages, 1) * (order + 1):
         raise ValueError(f"max_entries is too small for {languages} languages.")
-    is_rare = F.col("count") < F.col("bytes") / entries
+    shares = lookup(counts, sizes, "lang", spread_by="xxhash64(gram)").withColumn("share", F.expr("count / bytes"))
+    is_rare = F.col("share") <= (_largest_share_left_out(shares, max_entries) if counts.count() > max_entries else 0)
     same_context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))  # At most 256 rows.
     left_out = F.sum(F.col("count") * is_rare.cast("int")).over(same_context)
-    weighed = lookup(counts, sizes, "lang", spread_by="xxhash64(gram)").withColumn("left_out", left_out)
-    table = weighed.where(~is_rare).drop("bytes").toArrow().sort_by("gram")
+    table = shares.withColumn("left_out", left_out).where(~is_rare).drop("bytes", "share").toArrow().sort_by("gram")
     trees = {}
     for language in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == language)
@@ -79,6 +78,15 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     return documents.withColumns({"lang_pred": language, "score": score})
 
 
+def _largest_share_left_out(shares: DataFrame, max_entries: int) -> float:
+    """The share of the first gram that does not fit. A gram's shorter forms are no rarer, so they stay with it.
+
+    Only distinct shares are collected. Their number grows at most with the square root of a language's bytes.
+    """
+    tally = shares.groupBy("share").count().toArrow().sort_by([("share", "descending")])
+    return tally["share"][int(np.searchsorted(tally["count"].to_numpy().cumsum(), max_entries, "right"))].as_py()
+
+
 def _gram_counts(documents: DataFrame, order: int) -> DataFrame:
     """``lang, order, gram, count``. Tasks count the longest grams; the shorter ones are sums of those."""
     ship_library(documents.sparkSession)

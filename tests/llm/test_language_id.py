@@ -47,6 +47,23 @@ def test_code_lengths_are_exact(spark, order, monkeypatch):
     assert found == pytest.approx([textbook_bits(training, text, order) for text in texts])
 
 
+def test_rare_grams_are_kept_while_the_model_has_room(spark):
+    training, text = ["ab" * 2000, "été à Noël"], "Noël abbé"
+    models = train_language_models(documents(spark, [(1, text, "xx") for text in training]), max_entries=1024)
+    found = text_code_lengths(pa.array([text]), [models.trees["xx"]], 3)[0, 0]
+    assert found == pytest.approx(textbook_bits(training, text, 3))
+
+
+def test_a_full_model_leaves_out_only_the_rarest_grams(spark):
+    text = prose(1, 3000)
+    data = b"\xff" * 3 + text.encode()
+    counts = Counter(data[at - k : at + 1] for at in range(3, len(data)) for k in range(4))
+    too_rare = sorted(counts.values(), reverse=True)[1024]
+    tree = train_language_models(documents(spark, [(1, text, "xx")]), max_entries=1024).trees["xx"]
+    kept = {int(gram).to_bytes(k + 1) for k, level in enumerate(tree._levels) for gram in level.grams[:-1]}
+    assert kept == {gram for gram, n in counts.items() if n > too_rare} and len(kept) <= 1024
+
+
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_dir, tmp_path):
     table, predicted = read_corpus_table(spark, medium_dir, "documents"), languages(spark, medium_dir)
     unseen = to_pandas(predicted.where("held_out").join(table.select("doc_id", "lang"), "doc_id"))

@@ -64,14 +64,25 @@ _HARMLESS = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(HARMLESS_FORMS)})(?![A-Za
 # Words with separators between them: snake_case, CONSTANT_NAMES, page-slugs and paths.
 _NAME_PART = r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}"
 _IDENTIFIER = re.compile(rf"[-+/_]*+(?:{_NAME_PART}(?:[-+/_=]++|$))*+")
+# Words of this length in other languages than the vocabulary's can tokenize as badly as keys.
+_SHORT_WORD = re.compile(r"[A-Za-z][a-z]{,18}|[A-Z]{,19}")
+
+# What stands around a value in prose and code.
+_DELIMITERS = "\"'`()[]{}<>,;:=."
+_OTHER_PUNCTUATION = re.compile(r"[^A-Za-z0-9+/_-]")
+_ESCAPE_OR_PUNCTUATION = re.compile(r"\\(?:[xuU][0-9a-fA-F]+|[0-7]+|[nrt])|%[0-9A-F]{2}|[^A-Za-z0-9]")
+_CHANGE_OF_CLASS = re.compile(r"[a-z](?=[A-Z])|[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|(?<=[A-Z])[A-Z](?=[a-z])")
 
 
 @dataclass(frozen=True)
 class SecretScanner:
-    """Runs of ``min_length`` or more key characters are random if they take under ``min_ratio`` characters a token."""
+    """Runs of ``min_length`` or more key characters are random if they take under ``min_ratio`` characters a token.
+
+    So are runs of any ASCII but white space, if their letters and digits take as few and are jumbled.
+    """
 
     vocabulary: str = "byte_bpe_50k.tiktoken"
-    min_length: int = 20
+    min_length: int = 16
     min_ratio: float = 1.9
     known_forms: tuple[KnownForm, ...] = KNOWN_FORMS
 
@@ -86,15 +97,53 @@ class SecretScanner:
             known = {span[1:] for span in found[row]}
             unknown = (match for match in matches if match.span() not in known)
             found[row] += [Span(RANDOM, *match.span()) for match in unknown if self.is_random(match[0], encoding)]
+        for row, matches in _matches(texts, rf"[!-~]{{{self.min_length},}}"):
+            found[row] = self._with_punctuated_keys(found[row], matches, encoding)
         return [sorted(spans, key=lambda span: span.start) for spans in found]
 
     def is_random(self, candidate: str, encoding: tiktoken.Encoding) -> bool:
         """The test, on what is left of a run without its digests and numbers."""
         rest = _HARMLESS.sub("", candidate)
-        if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest):
+        if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest) or _SHORT_WORD.fullmatch(rest):
             return False
         if rest.isalpha() and rest.isupper():  # Vocabularies have few long tokens in capitals.
             rest = rest.lower()
+        return self._tokenizes_badly(rest, encoding)
+
+    def _with_punctuated_keys(
+        self, spans: list[Span], runs: Iterator[re.Match], encoding: tiktoken.Encoding
+    ) -> list[Span]:
+        """``spans`` and the keys that punctuation splits, each in place of the random spans inside it.
+
+        A run with delimiters that holds a secret already is the assignment, address or call around it, and no key.
+        """
+        keys, taken, replaced = [], None, bytearray()
+        for run in runs:
+            key = run[0].lstrip(_DELIMITERS).rstrip(_DELIMITERS + "!?")
+            if not self._is_punctuated_key(key, encoding):
+                continue
+            if taken is None:
+                taken, replaced = bytearray(len(run.string)), bytearray(len(run.string))
+                for _, start, end in spans:
+                    taken[start:end] = b"\1" * (end - start)
+            start = run.start() + run[0].index(key)
+            end = start + len(key)
+            if 1 not in taken[start:end] or set(key).isdisjoint(_DELIMITERS):
+                keys.append(Span(RANDOM, start, end))
+                replaced[start:end] = b"\1" * len(key)
+        return [span for span in spans if span.kind != RANDOM or not replaced[span.start]] + keys if keys else spans
+
+    def _is_punctuated_key(self, candidate: str, encoding: tiktoken.Encoding) -> bool:
+        """Code tokenizes badly too, but changes less often between capitals, small letters and digits."""
+        if not _OTHER_PUNCTUATION.search(candidate):
+            return False
+        rest = _HARMLESS.sub("", candidate)
+        parts = _ESCAPE_OR_PUNCTUATION.split(rest)
+        content, changes = "".join(parts), len(_CHANGE_OF_CLASS.findall(" ".join(parts)))
+        is_jumbled = 2 * len(content) >= self.min_length and changes >= max(3, len(content) / 7)
+        return is_jumbled and self._tokenizes_badly(content, encoding)
+
+    def _tokenizes_badly(self, rest: str, encoding: tiktoken.Encoding) -> bool:
         # Merging takes more than linear time, so a very long run is counted in parts.
         tokens = sum(len(encoding.encode_ordinary(rest[at : at + 1024])) for at in range(0, len(rest), 1024))
         return len(rest) < self.min_ratio * tokens

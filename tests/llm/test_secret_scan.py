@@ -7,6 +7,7 @@ import string
 import uuid
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from almoner.llm.queries import secret_spans
@@ -76,6 +77,20 @@ def test_digests_identifiers_and_words_are_not_random(encoding, harmless):
     assert not SecretScanner().is_random(harmless, encoding)
 
 
+@pytest.mark.parametrize(("symbols", "lengths", "least"), [("", (16, 19), 495), ("!#$%&*@^~", (20, 60), 475)])
+def test_short_and_punctuated_keys_get_one_whole_span(encoding, symbols, lengths, least):
+    draw, alphabet = random.Random(4), string.ascii_letters + string.digits + symbols
+    keys = ["".join(draw.choices(alphabet, k=draw.randint(*lengths))) for _ in range(500)]
+    found = SecretScanner().scan(pa.array([f"é ({key}), so" for key in keys]), encoding)
+    assert sum(spans == [("random", 3, 3 + len(key))] for key, spans in zip(keys, found)) >= least
+
+
+def test_words_code_and_the_address_around_a_key_get_no_span(encoding):
+    harmless = "einpfauaueinchpf self.getValue(rowCount,1) jo.doe77@mail.example.org 2024-03-09T10:11:12Z"
+    found = SecretScanner().scan(pa.array([harmless, f"http://a.example/?k={RANDOM_KEY}"]), encoding)
+    assert found == [[], [("random", 20, 44)]]
+
+
 def test_redaction_masks_overlapping_secrets_once_and_changes_nothing_else(spark):
     leaky = f'é token = "{"0f" * 20}" and {RANDOM_KEY}.'
     table = documents(spark, [(1, leaky), *ODD_ROWS])

@@ -72,19 +72,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as of its latest complete batch."""
-        return self._read(F.lit(True))
+        return self._read()
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """A part of the table that has all its rows with the keys of ``rows``."""
         if self._is_small():
             return self.read()
-        touched = "|".join(str(bucket) for (bucket,) in rows.select(self._bucket()).distinct().collect())
-        path, folder = F.col("_metadata.file_path"), f"/{self._bucket_column}="
-        return self._read(path.rlike(f"{folder}({touched})/") | ~path.contains(folder))
+        return self._read([bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()])
 
     def read_batch(self, batch_id: BatchId) -> DataFrame:
         """The rows that one batch appended to a table without a key."""
-        return self._scan([self._commits[self.batch_ids.index(str(batch_id))]], F.lit(True))
+        return self._scan([self._commits[self.batch_ids.index(str(batch_id))]])
 
     def append(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Add rows. A keyed table is folded into one folder every so many batches, so it stays quick to list."""
@@ -131,14 +129,14 @@ class StoredTable:
         return F.pmod(F.xxhash64(*self._key), F.lit(self._buckets))
 
     def _is_small(self) -> bool:
-        return fits_broadcast(self._scan(self._live(), F.lit(True)))
+        return fits_broadcast(self._scan(self._live()))
 
-    def _read(self, files: Column) -> DataFrame:
+    def _read(self, buckets: list[int] | None = None) -> DataFrame:
         live = self._live()
         if not live:
             raise FileNotFoundError(f"Nothing has been stored in {self._location.path} yet")
-        settled = self._scan([commit for commit in live if commit.kind != _CHANGED], files)
-        changes = [self._scan([c], files).withColumn("_commit", F.lit(c.number)) for c in live if c.kind == _CHANGED]
+        settled = self._scan([commit for commit in live if commit.kind != _CHANGED], buckets)
+        changes = [self._scan([c], buckets).withColumn("_commit", F.lit(c.number)) for c in live if c.kind == _CHANGED]
         if not changes:
             return settled
         changed = reduce(DataFrame.union, changes)
@@ -150,12 +148,20 @@ class StoredTable:
         start = max((commit.number for commit in self._commits if commit.kind == _WHOLE), default=0)
         return self._commits[start:]
 
-    def _scan(self, commits: Sequence[_Commit], files: Column) -> DataFrame:
-        """``files`` is a condition on the file's path, which Spark applies before it opens any."""
+    def _scan(self, commits: Sequence[_Commit], buckets: list[int] | None = None) -> DataFrame:
+        """The rows of the commits. Given ``buckets``, Spark prunes the partitions of all others."""
         folders = [self._location / commit.folder for commit in commits]
         self._schema = self._schema or _schema_of(folders[0])
-        reader = self._location.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders)).where(files)
+        reader = self._location.spark.read.schema(self._schema)
+        if buckets is None:
+            return reader.option("recursiveFileLookup", True).parquet(*(folder.path for folder in folders))
+        return reduce(DataFrame.union, (self._pruned(reader.parquet(folder.path), buckets) for folder in folders))
+
+    def _pruned(self, batch: DataFrame, buckets: list[int]) -> DataFrame:
+        """A batch that is empty, or has another number of buckets, lacks the partition column and is read in full."""
+        if self._bucket_column in batch.columns:
+            batch = batch.where(F.col(self._bucket_column).isin(buckets))
+        return batch.drop(*(name for name in batch.columns if name not in self._schema.names))
 
     def _write(self, rows: DataFrame, folder: Location) -> None:
         if self._key:

@@ -233,6 +233,17 @@ def test_a_batch_with_one_key_reads_one_bucket(spark, folder, tmp_path, as_if_la
     assert len(other_buckets) == 7 and (7, 2) in rows(table.read_around(ones(spark, 7, 8)))
 
 
+def test_buckets_are_chosen_by_partition_pruning_also_beside_an_empty_batch(spark, folder, as_if_large, capsys):
+    table = StoredTable(folder, ["key"], buckets=8)
+    table.append("base", ones(spark, 0, 100))
+    table.append("empty", ones(spark, 0, 0))
+    around = table.read_around(ones(spark, 7, 8))
+    around.explain("formatted")
+    assert any("PartitionFilters" in line and "bucket_of_8" in line for line in capsys.readouterr().out.splitlines())
+    assert around.columns == ["n", "key"] and (1, 7) in rows(around) and around.count() < 100
+    assert table.read_around(ones(spark, 0, 0)).isEmpty()
+
+
 def test_the_number_of_buckets_may_change_between_runs(spark, folder, as_if_large):
     for buckets in (8, 3, 8):
         table = StoredTable(folder, ["key"], buckets)

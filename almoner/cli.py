@@ -67,13 +67,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate a folder of CSV extracts and write the persona, campaign and church tables."""
     analyses = args.only or tuple(OUTPUTS)
-    options = args.personas, args.resume, args.single_line
-    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, *options)
+    run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas, args.resume)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of CSV extracts into a folder of Parquet tables."""
-    written = convert_extracts(Location(spark, args.extracts), Location(spark, args.tables), args.single_line)
+    written = convert_extracts(Location(spark, args.extracts), Location(spark, args.tables))
     print("Wrote", ", ".join(written))
 
 
@@ -157,8 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     def options() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
-    year, tables, store, result, csv = (options() for _ in range(5))
-    csv.add_argument("--single-line", action="store_true", help="no field holds a line break, so split large files")
+    year, tables, store, result = (options() for _ in range(4))
     year.add_argument("--as-of-year", type=int, default=DEFAULT_AS_OF_YEAR, help="default: %(default)s")
     tables.add_argument("--tables", required=True, help="folder with one <name>.parquet per table")
     store.add_argument("--store", required=True, help="folder in which the job keeps its tables")
@@ -174,14 +172,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    report = command("report", _report, year, csv)
+    report = command("report", _report, year)
     report.add_argument("extracts", help="folder with the six CSV extracts")
     report.add_argument("output", help="folder for the report's tables, log and status")
     report.add_argument("--only", nargs="+", choices=tuple(OUTPUTS), help="run only these analyses")
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
     report.add_argument("--resume", action="store_true", help="keep analyses that are finished for these extracts")
 
-    command("convert", _convert, tables, csv).add_argument("extracts", help="folder with CSV extracts")
+    command("convert", _convert, tables).add_argument("extracts", help="folder with CSV extracts")
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")
     command("ingest", _ingest, tables, store)
     command("branch-reports", _branch_reports, tables, store, year)

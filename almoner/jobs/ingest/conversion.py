@@ -7,17 +7,17 @@ from almoner.sources.extracts import find_extract, read_extract
 from almoner.sources.locations import Location
 
 
-def convert_extracts(extracts: Location, tables: Location, single_line: bool = False) -> list[str]:
+def convert_extracts(extracts: Location, tables: Location) -> list[str]:
     """Write a table for each extract that is there, and return their names. No table may exist yet.
 
     Optional columns that an extract lacks read as null. Without an index column, rows are numbered afresh.
-    ``single_line`` promises that no field holds a line break, which lets large files be split between tasks.
+    A damaged extract raises ``DamagedFileError`` before its table is written.
     """
     found = {entity: extract for entity in ENTITIES if (extract := find_extract(extracts, entity))}
     if not found:
         raise FileNotFoundError(f"There are no extracts in {extracts.path}")
     for entity, extract in found.items():
-        rows = read_extract(extract, entity, single_line=single_line)
+        rows = read_extract(extract, entity)
         if missing := [field.header for field in entity.source_fields if field.name not in rows.columns]:
             raise ValueError(f"{extract.name} is missing columns: {', '.join(missing)}")
         if ROW_NO in entity.fields and ROW_NO.name not in rows.columns:

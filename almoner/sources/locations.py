@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_BLOCK_BYTES = 1 << 16
+_BLOCK_CHARACTERS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -66,17 +66,19 @@ class Location:
             if status.isFile() and status.getLen() > 0 and not file.name.startswith(("_", ".")):
                 yield file
 
-    def read_blocks(self) -> Iterator[bytes]:
-        """The file's content, decompressed if its name says so, and only as far as the caller iterates."""
+    def read_blocks(self) -> Iterator[str]:
+        """The file's UTF-8 text, decompressed if its name says so, and only as far as the caller iterates."""
         file_system, path = self._resolve()
         codecs = self._hadoop_class("io.compress.CompressionCodecFactory")(file_system.getConf())
         codec, stored = codecs.getCodec(path), file_system.open(path)
-        with closing(codec.createInputStream(stored) if codec else stored) as stream:
-            while block := stream.readNBytes(_BLOCK_BYTES):
-                yield bytes(block)
+        stream = codec.createInputStream(stored) if codec else stored
+        block = self._java_class("java.nio.CharBuffer").allocate(_BLOCK_CHARACTERS)
+        with closing(self._java_class("java.io.InputStreamReader")(stream, "UTF-8")) as reader:
+            while reader.read(block.clear()) > 0:
+                yield block.flip().toString()
 
     def read_text(self) -> str:
-        return b"".join(self.read_blocks()).decode()
+        return "".join(self.read_blocks())
 
     def write_text(self, text: str) -> None:
         self.write_bytes(text.encode())
@@ -92,8 +94,11 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def _hadoop_class(self, name: str):
+        return self._java_class(f"org.apache.hadoop.{name}")
+
+    def _java_class(self, name: str):
         """Asked for by its full name. Going package by package would search the whole class path for each of them."""
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{name}")
+        return getattr(self.spark._jvm, name)
 
 
 class OwnFolders:

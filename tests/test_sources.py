@@ -1,8 +1,5 @@
-"""CSV extracts, stored tables and scratch space. The files and their faults are made up for the tests."""
+"""Stored tables and scratch space. The faults are made up for the tests."""
 
-import gzip
-import itertools
-from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,191 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.functions.csv_text import null_if_missing
-from almoner.session import session_settings
-from almoner.sources.csv_records import CsvFormatError, read_header
-from almoner.sources.entities import ACCOUNTS, CAMPAIGNS, CONTACTS, ENTITIES, OPPORTUNITIES
-from almoner.sources.extracts import ExtractText, find_extract, read_extract, write_extract
 from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize, materialize_with_totals, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
-from almoner.sources.tables import read_table
-from tests.support import assert_same, frame, rows
-
-SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
-
-
-def file_with(folder: Location, name: str, text: str) -> Location:
-    (folder / name).write_text(text)
-    return folder / name
-
-
-@pytest.mark.parametrize("entity", ENTITIES, ids=lambda entity: entity.name)
-def test_every_table_survives_an_extract(spark, awkward_dir, folder, entity):
-    table = read_table(spark, awkward_dir, entity.name)
-    write_extract(table.limit(1), entity, folder / "extract.csv")
-    write_extract(table.repartition(3), entity, folder / "extract.csv")
-    blanked = {name: null_if_missing(F.col(name)) for name, kind in table.dtypes if kind == "string"}
-    assert_same(read_extract(folder / "extract.csv", entity), table.withColumns(blanked))
-
-
-@pytest.mark.parametrize("split_bytes", ["128m", "500"])
-def test_any_short_run_of_special_characters_survives_an_extract(spark, folder, split_bytes):
-    alphabet = ['"', ",", "\\", "\r", "\n", " ", "\t", "#", "\x00", "\N{BOM}", "a"]
-    texts = ["".join(run) for length in (1, 2, 3) for run in itertools.product(alphabet, repeat=length)]
-    contacts = frame(spark, "contact_id string, quality_note string", [(text, text) for text in texts])
-    write_extract(contacts.coalesce(2), CONTACTS, folder / "contacts.csv")
-    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
-        assert_same(read_extract(folder / "contacts.csv", CONTACTS), contacts)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_record_may_be_longer_than_a_split(spark, folder, line_end):
-    note = line_end.join(['a "quote"', "", "Id,quality_note", *["longer than a split"] * 20])
-    quoted = note.replace('"', '""')
-    lines = ["", "Id,quality_note", "p1,plain", f'p2,"{quoted}"', "", 'p3,"a\nb"', "p4,last"]
-    with session_settings(spark, {SPLIT_BYTES: "100"}):
-        contacts = read_extract(file_with(folder, "contacts.csv", line_end.join(lines)), CONTACTS)
-        assert rows(contacts) == [("p1", "plain"), ("p2", note), ("p3", "a\nb"), ("p4", "last")]
-
-
-@pytest.fixture(params=["128m", "16"])
-def any_split_size(spark, request):
-    with session_settings(spark, {SPLIT_BYTES: request.param}):
-        yield
-
-
-@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
-@pytest.mark.parametrize(
-    ("records", "expected"),
-    [
-        ("p1,a\np2,b\n", [("p1", "a"), ("p2", "b")]),
-        ("p1,a\r\n\r\np2\r\n", [("p1", "a"), ("p2", None)]),
-        ('p1,"a\r\nb"\np2,"c\n"\r\np3,d \r\np4,e', [("p1", "a\r\nb"), ("p2", "c\n"), ("p3", "d "), ("p4", "e")]),
-        ('p1,"a\r"\np2,b\n', [("p1", "a\r"), ("p2", "b")]),
-        ('p1,5" nail,"a\nb",6" x\n  \n', [("  ", None), ("p1", '5" nail')]),
-    ],
-)
-def test_records_end_in_either_line_ending(folder, any_split_size, header_end, records, expected):
-    extract = file_with(folder, "contacts.csv", f"Id,quality_note{header_end}{records}")
-    assert rows(read_extract(extract, CONTACTS)) == expected
-    assert rows(ExtractText(extract, CONTACTS.fields).store(materialize)) == expected
-
-
-def test_a_quoted_carriage_return_is_kept_among_crlf_endings(folder):
-    extract = file_with(folder, "contacts.csv", 'Id,quality_note\r\np1,"a\r"\r\n\r\np2,b\r\n')
-    assert rows(read_extract(extract, CONTACTS)) == [("p1", "a\r"), ("p2", "b")]
-
-
-@pytest.mark.parametrize("text", ["Id\rp1\np2\n", 'Id,quality_note\r\np1,"a\r"\r\np2,b\np3,c\r\n'])
-def test_endings_that_cannot_be_told_from_values_are_refused(folder, text):
-    with pytest.raises(CsvFormatError, match="mixed line endings"):
-        read_extract(file_with(folder, "contacts.csv", text), CONTACTS)
-
-
-def test_a_single_line_file_is_read_by_many_tasks(spark, folder):
-    extract = file_with(folder, "contacts.csv", "Id,quality_note\r\n" + 'p1,"a, ""b"""\np2,c\r\n\n' * 20)
-    with session_settings(spark, {SPLIT_BYTES: "100"}):
-        split = read_extract(extract, CONTACTS, single_line=True)
-        assert split.rdd.getNumPartitions() > 1
-        assert rows(split) == rows(read_extract(extract, CONTACTS)) == [("p1", 'a, "b"')] * 20 + [("p2", "c")] * 20
-
-
-@pytest.mark.parametrize("record", ['p1,"a\nb"', 'p1,5" nail', "  "])
-def test_a_broken_promise_of_single_lines_is_refused(folder, record):
-    with pytest.raises(CsvFormatError, match="not whole records"):
-        read_extract(file_with(folder, "contacts.csv", f"Id,quality_note\n{record}\n"), CONTACTS, single_line=True)
-
-
-@pytest.mark.parametrize("split_bytes", ["128m", "8k"])
-def test_a_header_is_read_to_its_end(spark, folder, split_bytes):
-    names = [f"A_Custom_Field_With_A_Very_Long_Name_Number_{n}__c" for n in range(1500)]
-    extract = file_with(folder, "accounts.csv", f"{','.join(names)},Id\n{',' * 1500}a1\n")
-    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
-        assert extract.size() > 1 << 16 and rows(read_extract(extract, ACCOUNTS)) == [("a1",)]
-
-
-def test_many_even_parts_are_read_straight_from_their_files(spark, folder):
-    for part in range(8):
-        file_with(folder, f"part-{part}.csv", 'Id,quality_note\np1,"two\nlines"\n')
-    with session_settings(spark, {SPLIT_BYTES: "4"}):
-        assert [Path(file).suffix for file in read_extract(folder, CONTACTS).inputFiles()] == [".csv"] * 8
-
-
-@pytest.mark.parametrize("records", ['p1,5" nail\np2,"a\nb"\np3,6" nail\n', 'p1,plain\np2,"cut off\np3,x\n'])
-def test_badly_quoted_files_read_the_same_at_any_size(spark, folder, records):
-    extract = file_with(folder, "contacts.csv", "Id,quality_note\n" + records)
-    with session_settings(spark, {SPLIT_BYTES: "10"}):
-        as_large = read_extract(extract, CONTACTS)
-    assert_same(as_large, read_extract(extract, CONTACTS))
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("split_bytes", ["128m", "16"])
-def test_columns_are_found_by_header(spark, folder, line_end, split_bytes):
-    lines = [
-        '\N{BOM}"Account Record Type",Owner.Name,NPO02__LASTCLOSEDATE__C,ID',
-        '"Church, Old",Desk,3/9/2024,a1',
-        "",
-        "N/A,,never,a2",
-        "short",
-    ]
-    extract = file_with(folder, "accounts.csv", line_end.join(lines))
-    with session_settings(spark, {SPLIT_BYTES: split_bytes}):
-        accounts = read_extract(extract, ACCOUNTS, keep_extra=True)
-    assert accounts.columns == ["account_id", "record_type", "last_close_date", "Owner.Name"]
-    assert rows(accounts) == [
-        ("a1", "Church, Old", date(2024, 3, 9), "Desk"),
-        ("a2", None, None, None),
-        (None, "short", None, None),
-    ]
-    assert rows(accounts.select("account_id")) == [("a1",), ("a2",), (None,)]
-
-
-def test_first_of_two_equal_headers_counts(folder):
-    extract = file_with(folder, "accounts.csv", ",Id,id,account_id\n0,a,b,c\n")
-    accounts = read_extract(extract, ACCOUNTS, keep_extra=True)
-    assert accounts.first().asDict() == {"account_id": "a", "id": "b", "account_id_3": "c"}
-
-
-def test_only_an_earlier_output_is_replaced(spark, folder):
-    precious = file_with(folder / "documents", "contacts.csv", "Id\n")
-    for target in (precious, folder / "documents"):
-        with pytest.raises(FileExistsError):
-            write_extract(frame(spark, "contacts", []), CONTACTS, target)
-    assert precious.read_text() == "Id\n"
-
-
-def test_compressed_parts_are_read(folder, tmp_path):
-    (tmp_path / "part-0.csv.gz").write_bytes(gzip.compress(b"Id\na1\n"))
-    assert rows(read_extract(folder, ACCOUNTS)) == [("a1",)]
-
-
-def test_parts_with_different_headers_are_refused(folder):
-    file_with(folder, "part-0.csv", "AccountId,Amount\na1,5\n")
-    file_with(folder, "part-1.csv", "Amount,AccountId\n5,a1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_extract(folder, OPPORTUNITIES).collect()
-
-
-@pytest.mark.parametrize("text", ["", "\n\n", 'Id,"Name\na,b\n', 'I"d\n'])
-def test_unreadable_headers(folder, text):
-    assert read_header(file_with(folder, "accounts.csv", text)) is None
-
-
-def test_extracts_are_also_found_under_their_export_names(folder):
-    assert find_extract(folder, ACCOUNTS) is None
-    assert file_with(folder, "crm_account.csv", "Id\n") == find_extract(folder, ACCOUNTS)
-    file_with(folder, "campaign_member_extract.csv", "Id\n")
-    assert file_with(folder, "campaign_monitor_extract.csv", "Id\n") == find_extract(folder, CAMPAIGNS)
-
-
-@pytest.mark.parametrize("other", ["accounts.csv", "2023_account.csv"])
-def test_two_files_for_one_extract_are_refused(folder, other):
-    for name in (other, "crm_account.csv"):
-        file_with(folder, name, "Id\n")
-    with pytest.raises(CsvFormatError, match=f"{other} and crm_account.csv could each be"):
-        find_extract(folder, ACCOUNTS)
+from tests.support import file_with, rows
 
 
 def add_up(counts):

@@ -5,7 +5,8 @@ log are taken while the tables are written.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from almoner.functions.arithmetic import sum_or_zero
 from almoner.jobs.report.journal import Journal
 from almoner.jobs.report.staging import StagedExtract
-from almoner.operators.joins import fits_broadcast
+from almoner.operators.layout import in_one_task_if_small
 from almoner.plans.campaigns import gift_weeks, rankings
 from almoner.plans.campaigns.events import campaign_ids, events_per_contact, events_per_persona, tally, with_contacts
 from almoner.plans.churches import series
 from almoner.plans.churches.accounts import clean_accounts, closed_totals
 from almoner.plans.donors import profile, reports, standing
-from almoner.plans.donors.personas import donor_values
-from almoner.plans.gifts.ledger import closed_opportunities, with_year_and_month
+from almoner.plans.donors.personas import RankedDonors
+from almoner.plans.gifts.ledger import with_year_and_month
 from almoner.sources.entities import ACCOUNTS, ADDRESSES, CAMPAIGNS, CONTACTS, EMAIL_EVENTS, OPPORTUNITIES, Entity
 from almoner.sources.scratch import materialize, materialize_with_totals
 
@@ -56,40 +57,67 @@ _MATCH_MESSAGES = {
     "events_opened": "{} events are opens",
 }
 
-Extracts = Mapping[Entity, StagedExtract]
+# Gives an entity's staged extract, and waits for it if need be.
+Extracts = Callable[[Entity], StagedExtract]
+# Short tables by name, each as soon as it can be computed. One that is not among the outputs belongs to the log.
+Summaries = Iterator[tuple[str, DataFrame]]
 
 
-def persona_tables(extracts: Extracts, as_of_year: int) -> dict[str, DataFrame]:
-    """Profiles, ranks and personas, with the tables that describe them."""
-    profiles = _stored(profile.full_profile(with_year_and_month(extracts[OPPORTUNITIES].rows), as_of_year))
-    donors = profile.value_donors(profiles)
-    spread = _stored(standing.donor_distribution(donors))
-    values = _stored(donor_values(donors, spread))
-    places = reports.address_distribution(_in_one_task_if_small(extracts[ADDRESSES].rows))
+class Personas(NamedTuple):
+    """A table with ``account_id`` and ``persona``, and its length."""
+
+    rows: DataFrame
+    n_rows: int
+
+
+class DonorBase(NamedTuple):
+    """Every account's stored profile, and those of the donors ranked."""
+
+    profiles: DataFrame
+    donors: RankedDonors
+
+
+def donor_base(extracts: Extracts, as_of_year: int, journal: Journal) -> DonorBase:
+    """What the persona tables and the campaign analysis both start from. The cut points go to the log."""
+    profiles = _stored(profile.full_profile(with_year_and_month(extracts(OPPORTUNITIES).rows), as_of_year))
+    donors = RankedDonors(profile.value_donors(profiles))
+    cut_points = {name: None if value is None else float(value) for name, value in donors.cut_points.items()}
+    listed = ", ".join(f"{name} = {value}" for name, value in cut_points.items())
+    journal.note("cut_points", f"The personas are cut at {listed}", **cut_points)
+    if not donors.n_personas:
+        journal.log("No donor gets a persona: no account has both net giving and a dated gift", logging.WARNING)
+    return DonorBase(profiles, donors)
+
+
+def persona_listings(extracts: Extracts, base: DonorBase) -> dict[str, DataFrame]:
+    """The outputs that grow with the input: donors with their ranks and personas, accounts, prospects and places."""
+    values = base.donors.values()
+    places = reports.address_distribution(in_one_task_if_small(extracts(ADDRESSES).rows))
     return {
+        "accounts_with_personas": reports.accounts_with_personas(extracts(ACCOUNTS).rows, values),
         "donor_values": values,
-        "donor_quantiles": standing.quantile_table(spread),
-        "potential_donors": profile.potential_donors(profiles),
-        "accounts_with_personas": reports.accounts_with_personas(extracts[ACCOUNTS].rows, values),
+        "potential_donors": profile.potential_donors(base.profiles),
         "address_distribution": places.orderBy("state", "city"),
-        "donor_histograms": reports.histograms(values),
-        "persona_summary": reports.persona_summary(values),
-        "donor_leaderboard": reports.leaderboard(values),
     }
 
 
-def campaign_tables(
-    extracts: Extracts, get_personas: Callable[[], DataFrame | None], journal: Journal
-) -> dict[str, DataFrame]:
-    """The campaign rankings and figures. Without personas, only ``opens_by_persona`` is left out.
+def persona_summaries(donors: RankedDonors) -> Summaries:
+    """The tables that describe the donors and their personas."""
+    personas = donors.personas()
+    yield "donor_leaderboard", reports.leaderboard(personas)
+    yield "persona_summary", reports.persona_summary(personas)
+    yield "donor_quantiles", standing.quantile_table(donors.spread)
+    yield "donor_histograms", reports.histograms(personas)
 
-    The personas are asked for last, so the events are reduced while the persona analysis is still at work.
-    """
-    events, campaigns, contacts = (extracts[entity].rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
-    n_events, n_campaigns, n_contacts = (extracts[entity].n_rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
+
+def campaign_summaries(extracts: Extracts, journal: Journal) -> Summaries:
+    """The campaign rankings and figures."""
+    events, campaigns, contacts = (extracts(entity).rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
+    n_events, n_campaigns, n_contacts = (extracts(entity).n_rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS))
     journal.log(f"Before matching: {n_events} events, {n_campaigns} campaigns, {n_contacts} contacts")
 
-    campaigns = _in_one_task_if_small(campaigns)
+    campaigns = in_one_task_if_small(campaigns)
+    yield "campaign_summary", rankings.campaign_summary(campaigns)
     best = campaign_ids(rankings.highest_campaigns(campaigns))
     # Days and genders that no output looks at are blanked, which keeps the tally small.
     matched = with_contacts(events, contacts).withColumns(
@@ -101,66 +129,53 @@ def campaign_tables(
     counts = tally(matched, campaigns, "activity", "gender", gift_weeks.DAY)
     counts, found = _stored_with_totals(counts, events_before=sum_or_zero("n_events"))
     _log_matches(found, journal)
-    journal.attach("activities", counts.groupBy("activity").agg(F.sum("n_events").alias("n")))
-    per_contact = _stored(events_per_contact(events, campaigns, contacts))
-
-    tables = {
-        "top_campaigns_per_activity": rankings.top_per_activity(counts),
-        "top_campaigns_per_category": rankings.top_per_category(counts),
-        "top_campaigns_by_count": rankings.top_by_count(counts),
-        "gender_engagement": rankings.gender_engagement(counts),
-        "campaign_summary": rankings.campaign_summary(campaigns),
-        "campaign_gifts_7d": gift_weeks.campaign_window_giving(counts, best).orderBy(F.desc("total_gifts_7d")),
-    }
-    if (personas := get_personas()) is None:
+    yield "campaign_gifts_7d", gift_weeks.campaign_window_giving(counts, best).orderBy(F.desc("total_gifts_7d"))
+    yield "top_campaigns_per_activity", rankings.top_per_activity(counts)
+    yield "top_campaigns_per_category", rankings.top_per_category(counts)
+    yield "top_campaigns_by_count", rankings.top_by_count(counts)
+    yield "gender_engagement", rankings.gender_engagement(counts)
+    yield "activities", counts.groupBy("activity").agg(F.sum("n_events").alias("n"))
+
+
+def persona_opens(extracts: Extracts, personas: Personas | None, journal: Journal) -> Summaries:
+    """The one campaign table that needs personas. Without them it is left out."""
+    if personas is None:
         journal.log("There are no personas for this run, so opens_by_persona is left out", logging.WARNING)
-    else:
-        tables["opens_by_persona"] = rankings.opens_by_persona(_matched_to_personas(per_contact, personas, journal))
-    return tables
+        return
+    per_contact = events_per_contact(*(extracts(entity).rows for entity in (EMAIL_EVENTS, CAMPAIGNS, CONTACTS)))
+    per_persona, found = _stored_with_totals(
+        events_per_persona(per_contact, personas.rows),
+        events_after=sum_or_zero("n_events"),
+        events_matched=sum_or_zero(F.when(F.isnotnull("persona"), F.col("n_events"))),
+        events_opened=sum_or_zero("opens"),
+    )
+    _log_matches({"personas": personas.n_rows, **found}, journal)
+    yield "opens_by_persona", rankings.opens_by_persona(per_persona)
 
 
-def church_tables(extracts: Extracts, as_of_year: int, journal: Journal) -> dict[str, DataFrame]:
+def church_summaries(extracts: Extracts, as_of_year: int, journal: Journal) -> Summaries:
     """The three series that set religious institutions against other donors."""
-    accounts = _in_one_task_if_small(extracts[ACCOUNTS].rows)
-    ledger = with_year_and_month(extracts[OPPORTUNITIES].rows)
-    record_types = accounts.groupBy("record_type").agg(F.count("*").alias("n"))
-    journal.attach("record_types", record_types)
-    n_types = record_types.count()
-    journal.note("record_types", f"Found {n_types} record types", n=n_types)
-
-    clean, listed = _stored_with_totals(clean_accounts(accounts).drop("record_type"), n=F.count("*"))
+    accounts = in_one_task_if_small(extracts(ACCOUNTS).rows)
+    clean, n_clean = clean_accounts(accounts), extracts(ACCOUNTS).n_usable("first_gift_year")
+    yield "donors_gained", series.donors_gained_per_year(clean)
+    yield "record_types", accounts.groupBy("record_type").agg(F.count("*").alias("n"))
+
     counts, gifts = _stored_with_totals(
-        closed_totals(ledger, clean, "year", "month"),
-        matched=sum_or_zero("n_gifts"),
-        dated=sum_or_zero(F.when(F.isnotnull("year"), F.col("n_gifts"))),
+        closed_totals(with_year_and_month(extracts(OPPORTUNITIES).rows), clean, "year", "month", how="left"),
+        closed=sum_or_zero("n_gifts"),
+        matched=sum_or_zero(F.expr("if(is_church IS NULL, 0, n_gifts)")),
+        dated=sum_or_zero(F.expr("if(is_church IS NULL OR year IS NULL, 0, n_gifts)")),
     )
-
-    n_clean, n_matched, n_dated = listed["n"], gifts["matched"], gifts["dated"]
-    n_closed = closed_opportunities(_in_one_task_if_small(ledger)).count()
-    journal.log(f"Before matching: {n_closed} closed gifts, {n_clean} accounts with a first-gift year")
-    journal.log(f"After matching: {n_matched} closed gifts, {n_dated} of them dated")
+    journal.log(f"Before matching: {gifts['closed']} closed gifts, {n_clean} accounts with a first-gift year")
+    journal.log(f"After matching: {gifts['matched']} closed gifts, {gifts['dated']} of them dated")
     if not n_clean:
         journal.log("No account has a usable first-gift year", logging.ERROR)
-    if not n_dated:
+    if not gifts["dated"]:
         journal.log("No closed gift with a usable close date is left", logging.ERROR)
 
-    monthly = series.monthly_giving(counts)
-    return {
-        "donors_gained": series.donors_gained_per_year(clean),
-        "amount_by_year": series.amount_by_year(monthly),
-        "amount_by_month": series.amount_by_month(monthly, as_of_year),
-    }
-
-
-def _matched_to_personas(per_contact: DataFrame, personas: DataFrame, journal: Journal) -> DataFrame:
-    per_persona, found = _stored_with_totals(
-        events_per_persona(per_contact, personas),
-        events_after=sum_or_zero("n_events"),
-        events_matched=sum_or_zero(F.when(F.isnotnull("persona"), F.col("n_events"))),
-        events_opened=sum_or_zero("opens"),
-    )
-    _log_matches({"personas": personas.count(), **found}, journal)
-    return per_persona
+    monthly = series.monthly_giving(counts.where("is_church IS NOT NULL"))
+    yield "amount_by_year", series.amount_by_year(monthly)
+    yield "amount_by_month", series.amount_by_month(monthly, as_of_year)
 
 
 def _log_matches(counts: Mapping[str, int], journal: Journal) -> None:
@@ -169,14 +184,9 @@ def _log_matches(counts: Mapping[str, int], journal: Journal) -> None:
 
 
 def _stored(frame: DataFrame) -> DataFrame:
-    return _in_one_task_if_small(materialize(frame))
+    return in_one_task_if_small(materialize(frame))
 
 
 def _stored_with_totals(frame: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
     stored, found = materialize_with_totals(frame, **totals)
-    return _in_one_task_if_small(stored), found
-
-
-def _in_one_task_if_small(stored: DataFrame) -> DataFrame:
-    """A table that could be broadcast is read as one partition, so what is derived from it needs no shuffles."""
-    return stored.coalesce(1) if fits_broadcast(stored) else stored
+    return in_one_task_if_small(stored), found

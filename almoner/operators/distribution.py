@@ -3,7 +3,8 @@
 Spark's ``percentile`` gathers every distinct value of a group in one buffer, and ``rank`` over a whole table
 runs in one task. Here equal values are first counted, which takes care of ties of any size. The distinct
 values are then cut into order-preserving buckets; running totals are taken inside each bucket in parallel,
-and only the few bucket totals are accumulated in order.
+and only the few bucket totals are accumulated in order. For quantiles alone, a histogram of the buckets tells which
+of them hold a wanted position, and the values in all others are never shuffled or sorted.
 """
 
 from collections.abc import Sequence
@@ -22,9 +23,17 @@ _BUCKET = "CAST(signum(value) * floor(256 * log1p(abs(CAST(value AS DOUBLE)))) A
 
 def value_counts(frame: DataFrame, measures: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
     """``metric, value, ties``: how often each non-null value of each measure occurs, per group."""
+    return _stacked(frame, measures, per).groupBy(*per, "metric", "value").agg(F.count("*").alias("ties"))
+
+
+def _stacked(frame: DataFrame, measures: Sequence[str], per: Sequence[str]) -> DataFrame:
     pairs = ", ".join(f"'{name}', CAST({name} AS {MONEY_TOTAL})" for name in measures)
-    stacked = frame.selectExpr(*per, f"stack({len(measures)}, {pairs}) AS (metric, value)")
-    return stacked.where("value IS NOT NULL").groupBy(*per, "metric", "value").agg(F.count("*").alias("ties"))
+    return frame.selectExpr(*per, f"stack({len(measures)}, {pairs}) AS (metric, value)").where("value IS NOT NULL")
+
+
+def _before(name: str, within: Sequence[str], order: str) -> Column:
+    earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(name).over(earlier), F.lit(0))
 
 
 def cumulate(counts: DataFrame, per: Sequence[str], few_groups: bool = True) -> DataFrame:
@@ -36,25 +45,21 @@ def cumulate(counts: DataFrame, per: Sequence[str], few_groups: bool = True) ->
     """
     bucketed = fence(counts).selectExpr("*", f"{_BUCKET} AS bucket", "value * ties AS mass")
 
-    def before(name: str, within: Sequence[str], order: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
     offsets = (
         bucketed.groupBy(*per, "bucket")
         .agg(F.sum("ties").alias("ties"), F.sum("mass").alias("mass"))
         .select(
             *per,
             "bucket",
-            before("ties", per, "bucket").alias("n_offset"),
-            before("mass", per, "bucket").alias("sum_offset"),
+            _before("ties", per, "bucket").alias("n_offset"),
+            _before("mass", per, "bucket").alias("sum_offset"),
             F.sum("ties").over(Window.partitionBy(*per)).alias("n"),
             F.sum("mass").over(Window.partitionBy(*per)).alias("sum_all"),
         )
     )
     bucket = [*per, "bucket"]
     within_bucket = bucketed.withColumns(
-        {"n_within": before("ties", bucket, "value"), "sum_within": before("mass", bucket, "value")}
+        {"n_within": _before("ties", bucket, "value"), "sum_within": _before("mass", bucket, "value")}
     )
     return within_bucket.join(F.broadcast(offsets) if few_groups else offsets, bucket).selectExpr(
         *per,
@@ -74,20 +79,48 @@ def distribution(
     return cumulate(value_counts(frame, measures, per), [*per, "metric"], few_groups)
 
 
+def around_quantiles(
+    frame: DataFrame, measures: Sequence[str], levels: Sequence[Decimal], per: Sequence[str] = ()
+) -> DataFrame:
+    """``metric, value, ties, n_below, n`` as in ``distribution``, but only for the buckets that these levels fall in.
+
+    ``per`` may name columns with a fixed few values, which bounds the buckets that are broadcast.
+    """
+    group = [*per, "metric"]
+    values = _stacked(fence(frame), measures, per).withColumn("bucket", F.expr(_BUCKET))
+    histogram = values.groupBy(*group, "bucket").count().withColumns(
+        {"n_offset": _before("count", group, "bucket"), "n": F.sum("count").over(Window.partitionBy(*group))}
+    )
+    # A position between two buckets needs both. The margin is wider than any rounding error.
+    is_wanted = " OR ".join(f"{level}D * (n - 1) BETWEEN n_offset - 2 AND n_offset + count + 1" for level in levels)
+    wanted = values.join(F.broadcast(histogram.where(is_wanted)), [*group, "bucket"])
+    counts = wanted.groupBy(*group, "bucket", "n_offset", "n", "value").agg(F.count("*").alias("ties"))
+    n_below = F.col("n_offset") + _before("ties", [*group, "bucket"], "value")
+    return counts.select(*group, "value", "ties", n_below.alias("n_below"), "n")
+
+
 def quantile_parts(cumulated: DataFrame, levels: Sequence[Decimal]) -> DataFrame:
     """The one or two rows beside position ``quantile * (n - 1)``, for each level and group.
 
     Their ``part`` values add up to the linearly interpolated quantile. Positions and values stay decimal,
     so a cut point that should equal a data value does so exactly.
     """
-    # A value's weight is 1 on the positions that it fills, and fades to 0 over one step on either side.
-    distance = "greatest(n_below - quantile * (n - 1), quantile * (n - 1) - (n_below + ties - 1), 0)"
-    return (
-        cumulated.withColumn("quantile", F.explode(F.lit(list(levels))))
-        .withColumn("distance", F.expr(distance))
-        .where("distance < 1")
-        .withColumn("part", F.expr("value * CAST(1 - distance AS DECIMAL(7,6))"))
-    )
+    at_levels = cumulated.withColumn("quantile", F.explode(F.lit(list(levels))))
+    return at_levels.where(f"{_distance('quantile')} < 1").withColumn("part", F.expr(_part("quantile")))
+
+
+def quantile(metric: str, level: Decimal) -> Column:
+    """The sum of one measure's ``quantile_parts`` at one level, as an aggregate over a distribution."""
+    return F.expr(f"sum(if(metric = '{metric}' AND {_distance(level)} < 1, {_part(level)}, NULL))")
+
+
+def _distance(level: Decimal | str) -> str:
+    return f"greatest(n_below - {level} * (n - 1), {level} * (n - 1) - (n_below + ties - 1), 0)"
+
+
+def _part(level: Decimal | str) -> str:
+    """A value's weight is 1 on the positions that it fills, and fades to 0 over one step on either side."""
+    return f"value * CAST(greatest(1 - {_distance(level)}, 0) AS DECIMAL(7,6))"
 
 
 def percentile_ranks(cumulated: DataFrame) -> DataFrame:

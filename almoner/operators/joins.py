@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from almoner.operators.ranking import top_k
+
 # Any key with more than a thousandth of the rows is among the thousand most frequent ones.
 _HOT_KEY_CANDIDATES = 1000
 _SAMPLE_FRACTION = 0.01
@@ -22,25 +25,55 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     spread_by: str = _INPUT_PARTITION,
-    keys_from: DataFrame | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join a large table to one that has few rows per key (``left``, ``inner``, ``semi`` or ``anti``).
 
     If either side is within the session's broadcast limit, Spark's own join is left alone. Otherwise the join
     key is salted: the facts of each hot key, null included, are spread over all tasks by the whole number that
     the SQL expression ``spread_by`` gives. Where facts have an id, a hash of it spreads them most evenly.
-    Hot keys are looked for in a sample of the facts, or of ``keys_from`` if that has the same keys more cheaply.
+    Hot keys are looked for in a sample of the facts, unless several joins share one in ``hot_keys``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension) or fits_broadcast(facts):
         return facts.join(dimension, keys, how)
-    return SaltedKey.sampled_from(keys_from or facts, keys).join(facts, dimension, how, spread_by)
+    return (hot_keys or HotKeys(facts, keys)).salted(keys).join(facts, dimension, how, spread_by)
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """Spark's estimate of a table's size. For stored files it is their size."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+class HotKeys:
+    """The hot values of a table's join keys, all from one sample that is drawn when a join first needs it.
+
+    A value is hot if it has over a quarter of one task's share. That steers where rows are joined, never whether.
+    """
+
+    def __init__(self, facts: DataFrame, *keys: Sequence[str]):
+        self._facts = facts
+        self._keys = [list(columns) for columns in keys]
+
+    def salted(self, columns: Sequence[str]) -> SaltedKey:
+        number = self._keys.index(list(columns))
+        counts = {value: count for key, _, value, count in self._most_frequent if key == number}
+        tasks = int(self._facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        least = max(2, counts.pop(None, 0) / (4 * tasks))
+        return SaltedKey(list(columns), [value for value, count in counts.items() if count > least], tasks)
+
+    @cached_property
+    def _most_frequent(self) -> list[Row]:
+        """``key, rank, hash, count``. The row without a hash counts the whole sample."""
+        hashes = F.posexplode(F.array(*(F.xxhash64(*columns) for columns in self._keys))).alias("key", "hash")
+        sample = self._facts.sample(_SAMPLE_FRACTION, seed=0).select(hashes)
+        counts = sample.groupingSets([["key", "hash"], ["key"]], "key", "hash").count()
+        return top_k(counts, _HOT_KEY_CANDIDATES + 1, [F.desc("count"), "hash"], per=["key"]).collect()
 
 
 @dataclass(frozen=True)
@@ -51,16 +84,6 @@ class SaltedKey:
     hot_hashes: list[int]
     salts: int
 
-    @classmethod
-    def sampled_from(cls, facts: DataFrame, columns: Sequence[str]) -> SaltedKey:
-        """Take as hot the keys that have over a quarter of one task's share of a sample. That steers where rows are
-        joined, never whether."""
-        hashes = facts.sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*columns).alias("hash"))
-        counts = dict(hashes.rollup("hash").count().orderBy(F.desc("count"), "hash").take(_HOT_KEY_CANDIDATES + 1))
-        tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        least = max(2, counts.pop(None, 0) / (4 * tasks))
-        return cls(list(columns), [key for key, count in counts.items() if count > least], tasks)
-
     def join(self, facts: DataFrame, dimension: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Give each hot fact one of the salts, repeat each hot dimension row for all of them, and join."""
         if not self.hot_hashes:

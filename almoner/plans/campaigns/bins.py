@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import money_sum
-from almoner.operators.joins import with_scalars
-from almoner.plans.campaigns.events import campaign_ids, of_campaigns, tally
-from almoner.plans.campaigns.rankings import top_by_gifts
-from almoner.sources.scratch import materialize
+from almoner.operators.sharing import fence
 
 _MARGIN = 0.001
 
@@ -18,22 +15,21 @@ def gifts_by_opens_bin(events: DataFrame, campaigns: DataFrame, k: int = 5, bins
 
     The first edge is lowered by 0.1% of the range to take in the minimum. If all counters are equal, the
     range instead reaches 0.1% of their value to either side.
+
+    The events are summed once. The ranking, the range and the bins all read that one shuffle.
     """
     key = ["campaign_id", "campaign_name"]
-    giving = materialize(events.groupBy(*key).agg(F.sum("total_gifts").alias("total_gifts")))
-    chosen = of_campaigns(giving, campaign_ids(top_by_gifts(tally(giving, campaigns), k)))
-    counted = chosen.join(campaigns, key, "left").selectExpr(
-        "campaign_id", "total_gifts", "CAST(num_opens AS DECIMAL(19,0)) AS opens"
-    )
-    bounds = counted.selectExpr("min(opens) AS least", "max(opens) - min(opens) AS span")
+    giving = events.where("campaign_id IS NOT NULL").groupBy(*key).agg(F.sum("total_gifts").alias("gifts"))
+    matched = giving.join(campaigns, key, "left")
+    counted = fence(matched.selectExpr("campaign_id", "gifts", "CAST(num_opens AS DECIMAL(19,0)) AS opens"))
 
     # Whole-number arithmetic decides the bin, so that a counter on an edge cannot slip across it.
     own_bin = f"if(span = 0, {(bins + 1) // 2}, greatest(1, ((opens - least) * {bins} + span - 1) DIV span))"
     totals = (
-        with_scalars(counted, bounds)
+        counted.join(F.broadcast(_top_with_range(counted, k)), "campaign_id")
         .withColumn("bin", F.explode(F.sequence(F.lit(1), F.when(F.col("span").isNotNull(), bins))))
         .groupBy("campaign_id", "bin", "least", "span")
-        .agg(money_sum(F.expr(f"if(opens IS NOT NULL AND bin = {own_bin}, total_gifts, NULL)")).alias("total_gifts"))
+        .agg(money_sum(F.expr(f"if(opens IS NOT NULL AND bin = {own_bin}, gifts, NULL)")).alias("total_gifts"))
     )
 
     least, span, number = F.col("least").cast("double"), F.col("span").cast("double"), F.col("bin")
@@ -41,3 +37,12 @@ def gifts_by_opens_bin(events: DataFrame, campaigns: DataFrame, k: int = 5, bins
     start, width = least - widening, (span + 2 * widening) / bins
     lo = F.when(number == 1, start - span * _MARGIN).otherwise(start + (number - 1) * width)
     return totals.select("campaign_id", "bin", lo.alias("lo"), (start + number * width).alias("hi"), "total_gifts")
+
+
+def _top_with_range(counted: DataFrame, k: int) -> DataFrame:
+    """The ``k`` campaigns with the most giving, each with the ``least`` of all their counters and their ``span``."""
+    per_campaign = counted.groupBy("campaign_id").agg(
+        money_sum("gifts").alias("gifts"), F.min("opens").alias("least"), F.max("opens").alias("most")
+    )
+    top = per_campaign.orderBy(F.desc("gifts"), "campaign_id").limit(k)
+    return top.selectExpr("campaign_id", "min(least) OVER () AS least", "max(most) OVER () - min(least) OVER () AS span")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.joins import lookup
+from almoner.operators.joins import HotKeys, lookup
 from almoner.sources.scratch import materialize
 
 SENT, OPENED, CLICKED, UNSUBSCRIBED = "Sent", "Opened", "Clicked", "Unsubscribed"
@@ -52,7 +52,9 @@ def of_campaigns(events: DataFrame, ids: Sequence[str]) -> DataFrame:
     return events.where(F.col("campaign_id").isin(list(ids)))
 
 
-def with_contacts(events: DataFrame, contacts: DataFrame, personas: DataFrame | None = None) -> DataFrame:
+def with_contacts(
+    events: DataFrame, contacts: DataFrame, personas: DataFrame | None = None, hot_keys: HotKeys | None = None
+) -> DataFrame:
     """Add the contact's gender, last gift date and lifetime giving, and its persona if ``personas`` is given.
 
     Contacts and personas are put side by side first, so that the events are joined only once.
@@ -60,7 +62,7 @@ def with_contacts(events: DataFrame, contacts: DataFrame, personas: DataFrame |
     people = contacts.select("contact_id", *_CONTACT_FIELDS)
     if personas is not None:
         people = materialize(people.join(_by_contact(personas), "contact_id", "full"))
-    return lookup(events, people, "contact_id")
+    return lookup(events, people, "contact_id", hot_keys=hot_keys)
 
 
 def _by_contact(personas: DataFrame) -> DataFrame:
@@ -75,7 +77,8 @@ def enrich(
     own = events.select("*", activity_category()).withColumnRenamed("campaign_name", "event_campaign_name")
     listed = campaigns.selectExpr(*_CAMPAIGN_KEY, "campaign_name AS event_campaign_name", *_CAMPAIGN_COUNTERS)
     key = ["campaign_id", "event_campaign_name"]
-    matched = lookup(with_contacts(own, contacts, personas), listed, key, keys_from=own)
+    hot_keys = HotKeys(own, ["contact_id"], key)
+    matched = lookup(with_contacts(own, contacts, personas, hot_keys), listed, key, hot_keys=hot_keys)
     return matched.select(*ENRICHED_COLUMNS, *([] if personas is None else ["persona"]))
 
 

@@ -7,11 +7,12 @@ the windows are taken over days, and the result is looked up or weighted by each
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.arithmetic import ratio, sum_or_zero
 from almoner.operators.joins import lookup
+from almoner.operators.layout import in_one_task_if_small
 from almoner.operators.periods import trailing_sums
 from almoner.plans.campaigns.events import OPENED, has_activity, of_campaigns
 from almoner.sources.scratch import materialize
@@ -22,26 +23,35 @@ DAY = "last_gift_date"
 def opened_count(enriched: DataFrame, days: int = 7) -> DataFrame:
     """Each open with the number of opens, of any campaign, in its window; 0 if it has no date."""
     opens = materialize(enriched.where(has_activity(OPENED)).select("campaign_id", "contact_id", DAY, "total_gifts"))
-    windows = trailing_sums(opens.groupBy(DAY).count(), DAY, ["count"], days).where("count IS NOT NULL")
+    daily = in_one_task_if_small(opens).groupBy(DAY).count()
+    windows = trailing_sums(daily, DAY, ["count"], days).where("count IS NOT NULL")
     return lookup(opens, materialize(windows.select(DAY, "trailing_count")), DAY).selectExpr(
         "campaign_id", "contact_id", DAY, "total_gifts", f"coalesce(trailing_count, 0) AS opened_count_{days}d"
     )
 
 
+def only_opens_giving(events: DataFrame) -> DataFrame:
+    """The events with ``total_gifts`` blanked on all but the opens, so that a tally need not tell activities apart."""
+    return events.withColumn("total_gifts", F.when(has_activity(OPENED), F.col("total_gifts")))
+
+
 def opener_giving_by_day(tally: DataFrame, days: int = 7) -> DataFrame:
-    """Per campaign and day of a tally by activity and day: its ``n_events``, and as ``window_mean`` the mean
-    lifetime giving over the campaign's opens in that day's window."""
-    measures = ["total_gifts", "total_gifts_count"]
-    of_opens = tally.withColumns({name: F.when(has_activity(OPENED), F.col(name)) for name in measures})
-    windows = trailing_sums(of_opens, DAY, ["n_events", *measures], days, per=["campaign_id"])
-    mean = ratio("trailing_total_gifts", "trailing_total_gifts_count")
-    return windows.where("n_events IS NOT NULL").select("campaign_id", DAY, "n_events", mean.alias("window_mean"))
+    """Per campaign and day of a daily tally of ``only_opens_giving``: its ``n_events``, and as ``window_mean`` the
+    mean lifetime giving over the campaign's opens in that day's window.
+
+    A campaign's rows are bounded by the calendar, so they can share a window frame.
+    """
+    week = Window.partitionBy("campaign_id").orderBy(F.unix_date(DAY)).rangeBetween(-days, 0)
+    sums = (F.sum(name).alias(name) for name in ("n_events", "total_gifts", "total_gifts_count"))
+    daily = tally.where(F.isnotnull(DAY)).groupBy("campaign_id", DAY).agg(*sums)
+    mean = ratio(F.sum("total_gifts").over(week), F.sum("total_gifts_count").over(week))
+    return daily.select("campaign_id", DAY, "n_events", mean.alias("window_mean"))
 
 
 def event_opener_giving(enriched: DataFrame, days: int = 7) -> DataFrame:
     """Each event, of any activity, with the window mean of its campaign and day."""
     events = materialize(enriched.select("campaign_id", "contact_id", "activity", DAY, "total_gifts"))
-    tally = events.groupBy("campaign_id", "activity", DAY).agg(
+    tally = only_opens_giving(events).groupBy("campaign_id", DAY).agg(
         *map(F.expr, ("count(*) n_events", "sum(total_gifts) total_gifts", "count(total_gifts) total_gifts_count"))
     )
     means = materialize(opener_giving_by_day(tally, days).drop("n_events"))

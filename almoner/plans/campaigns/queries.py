@@ -112,8 +112,8 @@ def campaign_avg_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most opened campaigns, scored by their mean trailing-week giving."""
     events, campaigns, contacts = _email_tables(spark, data_dir)
     chosen = campaign_ids(top_opened_campaigns(spark, data_dir))
-    daily = tally(with_contacts(of_campaigns(events, chosen), contacts), campaigns, "activity", gift_weeks.DAY)
-    return gift_weeks.campaign_opener_giving(daily, chosen)
+    giving = gift_weeks.only_opens_giving(with_contacts(of_campaigns(events, chosen), contacts))
+    return gift_weeks.campaign_opener_giving(tally(giving, campaigns, gift_weeks.DAY), chosen)
 
 
 def campaign_gifts_7d(spark: SparkSession, data_dir: str) -> DataFrame:

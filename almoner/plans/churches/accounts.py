@@ -45,8 +45,9 @@ def matched_opportunities(ledger: DataFrame, clean: DataFrame) -> DataFrame:
     return lookup(closed_opportunities(ledger), clean.select("account_id", "is_church"), "account_id", "inner")
 
 
-def closed_totals(ledger: DataFrame, clean: DataFrame, *periods: str) -> DataFrame:
+def closed_totals(ledger: DataFrame, clean: DataFrame, *periods: str, how: str = "inner") -> DataFrame:
     """``n_gifts`` and ``amount`` of the ``matched_opportunities`` per ``is_church`` and period, null if undated.
+    With ``how="left"`` the other closed opportunities are counted too, under a null ``is_church``.
 
     Unless the accounts can be broadcast, each account's gifts are summed before the join. A catch-all account then
     brings one row per period, so the join needs neither a sample nor a salt.
@@ -55,7 +56,7 @@ def closed_totals(ledger: DataFrame, clean: DataFrame, *periods: str) -> DataFra
     closed = closed_opportunities(ledger).withColumn("n_gifts", F.lit(1))
     if not fits_broadcast(flags):
         closed = closed.groupBy("account_id", *periods).agg(*sums)
-    return closed.join(flags, "account_id").groupBy("is_church", *periods).agg(*sums)
+    return closed.join(flags, "account_id", how).groupBy("is_church", *periods).agg(*sums)
 
 
 def closed_gifts(ledger: DataFrame, clean: DataFrame) -> DataFrame:

@@ -55,4 +55,5 @@ def _closed_totals(spark: SparkSession, data_dir: str, *periods: str) -> DataFra
 
 
 def _monthly_giving(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series.monthly_giving(_closed_totals(spark, data_dir, "year", "month"))
+    """There are two totals per calendar month, so all that follows them is done in one task."""
+    return series.monthly_giving(_closed_totals(spark, data_dir, "year", "month").repartition(1))

@@ -7,13 +7,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.distribution import distribution, quantile_parts
+from almoner.operators.distribution import around_quantiles, distribution, quantile
 from almoner.operators.joins import lookup, with_scalars
 from almoner.operators.kmeans import refine_groups, standardize
+from almoner.operators.layout import in_one_task_if_small
 from almoner.operators.sharing import fence
 from almoner.plans.donors.profile import full_profile, value_donors
-from almoner.plans.donors.standing import SKETCH_ACCURACY, with_percentile_ranks
-from almoner.sources.scratch import materialize
+from almoner.plans.donors.standing import SKETCH_ACCURACY, donor_distribution, with_percentile_ranks
+from almoner.sources.scratch import materialize, materialize_with_totals
 
 # How the report names the third of donors that each value tier covers.
 _TIER_SHARES = {"high": "Top", "medium": "Middle", "low": "Lowest"}
@@ -62,13 +63,13 @@ def persona_attribute(attribute: str) -> Column:
 
 def thresholds(spread: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The exact cut points, as one row (per group), from a distribution of the deciding measures."""
-    parts = quantile_parts(spread, sorted({level for _, level in CUT_POINTS.values()}))
-    return parts.groupBy(*per).agg(
-        *(
-            F.expr(f"sum(part) FILTER (WHERE metric = '{measure}' AND quantile = {level}) AS {name}")
-            for name, (measure, level) in CUT_POINTS.items()
-        )
-    )
+    return spread.groupBy(*per).agg(*(quantile(*cut).alias(name) for name, cut in CUT_POINTS.items()))
+
+
+def own_thresholds(donors: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The ``thresholds`` of these donors. All their columns are computed, so pass only those that are needed."""
+    levels = [level for _, level in CUT_POINTS.values()]
+    return thresholds(around_quantiles(donors, DECIDING_MEASURES, levels, per), per)
 
 
 def estimated_thresholds(donors: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -108,9 +109,7 @@ def assign_personas(donors: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     Undated donors count toward the cut points but get no row. All columns of ``donors`` are computed, so
     pass only those that are needed. ``per`` may name a column with a fixed few values, such as years.
     """
-    donors = fence(donors)
-    cut_points = thresholds(distribution(donors, DECIDING_MEASURES, per), per)
-    return classify(donors, cut_points, per).drop(*CUT_POINTS)
+    return classify(fence(donors), own_thresholds(donors, per), per).drop(*CUT_POINTS)
 
 
 def assign_personas_within(donors: DataFrame, group: str) -> DataFrame:
@@ -137,9 +136,34 @@ def donor_personas(ledger: DataFrame, as_of_year: int, *extra: str) -> DataFrame
     return assign_personas(donor_measures(ledger, as_of_year, *extra))
 
 
-def donor_values(donors: DataFrame, spread: DataFrame) -> DataFrame:
-    """The whole donor table: every column of ``donors`` with percentile ranks and persona."""
-    return classify(with_percentile_ranks(donors, spread), thresholds(spread)).drop(*CUT_POINTS)
+class RankedDonors:
+    """Stored donors set against their own distribution, which is computed and stored once.
+
+    The ``cut_points`` and ``n_personas``, the number of donors who get a persona, are taken while it is written.
+    """
+
+    def __init__(self, donors: DataFrame):
+        self._donors = donors
+        spread, found = materialize_with_totals(
+            donor_distribution(donors),
+            n_dated=F.expr("coalesce(max(if(metric = 'dormancy_years', n, NULL)), 0)"),
+            **{name: quantile(*cut) for name, cut in CUT_POINTS.items()},
+        )
+        self.spread = in_one_task_if_small(spread)
+        self.n_personas: int = found["n_dated"]
+        self.cut_points: dict[str, Decimal | None] = {name: found[name] for name in CUT_POINTS}
+
+    def personas(self) -> DataFrame:
+        """Every column of the dated donors, with ``persona`` and ``persona_group``. This needs no join."""
+        return self._with_personas(self._donors)
+
+    def values(self) -> DataFrame:
+        """The whole donor table: the ``personas`` with their percentile ranks."""
+        return self._with_personas(with_percentile_ranks(self._donors, self.spread))
+
+    def _with_personas(self, donors: DataFrame) -> DataFrame:
+        cut_points = {name: F.lit(value) for name, value in self.cut_points.items()}
+        return _named(donors.where("dormancy_years IS NOT NULL").withColumns(cut_points)).drop(*CUT_POINTS)
 
 
 def control_sample(personas: DataFrame, share: float = 0.1, draw: str = "control") -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner import DEFAULT_AS_OF_YEAR
-from almoner.operators.distribution import distribution
+from almoner.operators.layout import in_one_task_if_small
 from almoner.plans.donors import history, personas, profile, reports, standing
 from almoner.plans.gifts.ledger import read_ledger
 from almoner.sources.scratch import materialize, scratch_folder
@@ -37,7 +37,7 @@ def potential_donors(spark: SparkSession, data_dir: str, as_of_year: int = DEFAU
 
 def donor_quantiles(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Exact quantiles of donors' total, gift count and dormancy."""
-    return standing.quantile_table(standing.donor_distribution(value_donors(spark, data_dir, as_of_year)))
+    return standing.donor_quantiles(value_donors(spark, data_dir, as_of_year))
 
 
 def approx_donor_quantiles(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
@@ -48,7 +48,7 @@ def approx_donor_quantiles(spark: SparkSession, data_dir: str, as_of_year: int =
 def donor_percentile_ranks(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Each donor's place among all donors by total, gift count and dormancy."""
     donors = materialize(value_donors(spark, data_dir, as_of_year).select("account_id", *standing.RANKED_MEASURES))
-    spread = materialize(standing.donor_distribution(donors))
+    spread = materialize(standing.donor_distribution(in_one_task_if_small(donors)))
     return standing.with_percentile_ranks(donors, spread).drop(*standing.RANKED_MEASURES)
 
 
@@ -59,8 +59,8 @@ def giving_concentration(spark: SparkSession, data_dir: str, as_of_year: int = D
 
 def persona_thresholds(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The cut points between value tiers, and between active and dormant donors."""
-    spread = distribution(value_donors(spark, data_dir, as_of_year), personas.DECIDING_MEASURES)
-    return personas.thresholds(spread).select(*(F.col(name).cast("double") for name in personas.CUT_POINTS))
+    donors = value_donors(spark, data_dir, as_of_year).select(*personas.DECIDING_MEASURES)
+    return personas.own_thresholds(donors).select(*(F.col(name).cast("double") for name in personas.CUT_POINTS))
 
 
 def assign_personas(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
@@ -76,9 +76,8 @@ def approx_personas(spark: SparkSession, data_dir: str, as_of_year: int = DEFAUL
 
 def accounts_with_personas(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The full account list with each donor's profile, ranks and persona."""
-    donors = materialize(value_donors(spark, data_dir, as_of_year))
-    values = personas.donor_values(donors, materialize(standing.donor_distribution(donors)))
-    return reports.accounts_with_personas(read_table(spark, data_dir, "accounts"), values)
+    donors = personas.RankedDonors(in_one_task_if_small(materialize(value_donors(spark, data_dir, as_of_year))))
+    return reports.accounts_with_personas(read_table(spark, data_dir, "accounts"), donors.values())
 
 
 def donor_histograms(spark: SparkSession, data_dir: str, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.dates import parse_date
 from almoner.functions.numbers import parse_amount, plain_number
+from almoner.operators.layout import dealt_out_if_unsplit
 from almoner.sources.tables import read_table
 
 # Close dates outside these years are taken for typing errors.
@@ -49,7 +50,7 @@ def with_year_and_month(typed: DataFrame) -> DataFrame:
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """``parse_ledger`` of a folder's opportunities table."""
-    return parse_ledger(read_table(spark, data_dir, "opportunities"))
+    return parse_ledger(dealt_out_if_unsplit(read_table(spark, data_dir, "opportunities"), "account_id"))
 
 
 def closed_opportunities(ledger: DataFrame) -> DataFrame:

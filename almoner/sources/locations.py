@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _BLOCK_CHARACTERS = 1 << 19
+_SAMPLED_FILES = 6
 
 
 @dataclass(frozen=True)
@@ -56,15 +58,10 @@ class Location:
         names = sorted(status.getPath().getName() for status in file_system.globStatus(path) or ())
         return [self / name for name in names]
 
-    def data_files(self) -> Iterator[Location]:
-        """This file, or the files in this folder, leaving out empty and bookkeeping files as Spark does."""
-        file_system, path = self._resolve()
-        statuses = file_system.listStatusIterator(path)
-        while statuses.hasNext():
-            status = statuses.next()
-            file = Location(self.spark, status.getPath().toString())
-            if status.isFile() and status.getLen() > 0 and not file.name.startswith(("_", ".")):
-                yield file
+    def sample_file(self) -> Location | None:
+        """This file, or the largest of the first few in this folder. Empty and bookkeeping files do not count."""
+        _, path = max(islice(self._data_files(), _SAMPLED_FILES), default=(0, None))
+        return Location(self.spark, path) if path else None
 
     def read_blocks(self) -> Iterator[str]:
         """The file's UTF-8 text, decompressed if its name says so, and only as far as the caller iterates."""
@@ -89,6 +86,15 @@ class Location:
         with closing(file_system.create(path, True)) as stream:
             stream.write(bytearray(content))
 
+    def _data_files(self) -> Iterator[tuple[int, str]]:
+        file_system, path = self._resolve()
+        statuses = file_system.listStatusIterator(path)
+        while statuses.hasNext():
+            status = statuses.next()
+            file = Location(self.spark, status.getPath().toString())
+            if not file.name.startswith(("_", ".")) and status.isFile() and (size := status.getLen()):
+                yield size, file.path
+
     def _resolve(self):
         path = self._hadoop_class("fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

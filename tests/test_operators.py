@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.operators.components import connected_components
-from almoner.operators.distribution import distribution, percentile_ranks, quantile_parts
-from almoner.operators.joins import lookup
+from almoner.operators.distribution import around_quantiles, distribution, percentile_ranks, quantile_parts
+from almoner.operators.joins import HotKeys, lookup
 from almoner.operators.kmeans import refine_groups, standardize
+from almoner.operators.layout import dealt_out_if_unsplit
 from almoner.operators.markov import removal_effects
 from almoner.operators.overlap import shared_members
 from almoner.operators.periods import fill_period_gaps, trailing_sums
@@ -22,7 +23,7 @@ from almoner.operators.ranking import top_k
 from almoner.operators.regression import fit_mean, fit_probability
 from almoner.session import session_settings
 from tests.direct import removal_effects_by_removing
-from tests.support import frame, rows
+from tests.support import frame, recorded_work, rows
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,14 @@ def test_quantiles_interpolate_linearly(spark, amounts):
     assert [float(value) for _, value in found] == pytest.approx(expected)
 
 
+def test_quantiles_need_only_the_buckets_around_their_positions(spark, amounts):
+    table, levels = frame(spark, "x decimal(28,2)", [(x,) for x in amounts]), [Decimal(n) / 100 for n in (0, 9, 93, 100)]
+    whole, chosen = distribution(table, ["x"]), around_quantiles(table, ["x"], levels)
+    assert set(rows(chosen)) < set(rows(whole.select(chosen.columns))) and chosen.count() < whole.count() / 20
+    parts = [rows(quantile_parts(spread, levels).select("quantile", "part")) for spread in (whole, chosen)]
+    assert parts[0] == parts[1]
+
+
 def test_a_quantile_on_a_data_value_equals_it_exactly(spark):
     spread = distribution(spark.range(101).selectExpr("id * 0.1 AS x"), ["x"])
     assert rows(quantile_parts(spread, [Decimal("0.33")]).select("part")) == [(Decimal("3.3"),)]
@@ -73,6 +82,23 @@ def test_salted_lookup_spreads_hot_keys(spark, skewed, as_if_large):
         assert [n_tasks > 1 for _, n_tasks in rows(tasks)] == [True, True]
 
 
+def test_one_sample_gives_the_hot_values_of_several_keys(spark):
+    facts = spark.range(60_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "id % 2 AS b", "id AS c")
+    hot_keys = HotKeys(facts, ["a"], ["b"], ["b", "c"])
+    with recorded_work(spark) as work:
+        found = [len(hot_keys.salted(key).hot_hashes) for key in (["a"], ["b"], ["b", "c"])]
+    assert found == [1, 2, 0] and len(work.plans) == 1
+
+
+def test_only_a_lone_file_that_one_task_would_read_is_dealt_out(spark, tmp_path):
+    def is_shuffled(name: str, n_rows: int, n_files: int) -> bool:
+        spark.range(n_rows, numPartitions=n_files).selectExpr("xxhash64(id) AS key").write.parquet(f"{tmp_path}/{name}")
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        return dealt_out_if_unsplit(stored, "key") is not stored
+
+    assert is_shuffled("lone", 200_000, 1) and not is_shuffled("parts", 200_000, 2) and not is_shuffled("tiny", 10, 1)
+
+
 def test_top_k(spark):
     scores = frame(spark, "team string, score int", [("a", 1), ("a", 3), ("a", 2), (None, 5)])
     assert rows(top_k(scores, 2, [F.desc("score")])) == [(1, None, 5), (2, "a", 3)]

@@ -78,6 +78,12 @@ def test_activity_filter_reaches_the_scan(spark, small_dir):
     assert "EqualTo(activity,Opened)" in scan and "contact_id" not in scan
 
 
+def test_ranking_range_and_bins_share_one_pass_over_the_events(spark, small_dir):
+    with recorded_work(spark) as work:
+        plan = final_plan(QUERIES["gifts_by_opens_bin"](spark, small_dir))
+    assert len(work.plans) == 1 and sum("campaign_id" in scan for scan in scans_of("contact_id", plan)) == 1
+
+
 def test_top_campaigns_reach_the_scan(spark, small_dir):
     (scan,) = scans_of("activity", final_plan(QUERIES["campaign_avg_gifts_7d"](spark, small_dir)))
     assert "PushedFilters: [In(campaign_id" in scan
@@ -93,12 +99,13 @@ def test_tables_that_can_grow_are_not_broadcast_beyond_the_limit(spark, small_di
     [
         ("closed_amount_by_year", "opportunities", 1, 8),
         ("closed_amount_by_month", "opportunities", 1, 8),
-        ("opened_count_7d", "email_events", 3, 20),
-        ("avg_gifts_7d", "email_events", 4, 26),
+        ("opened_count_7d", "email_events", 2, 20),
+        ("avg_gifts_7d", "email_events", 3, 26),
+        ("gifts_by_opens_bin", "email_events", 2, 12),
     ],
 )
 def test_all_the_work_of_a_query_without_broadcasts(spark, small_dir, as_if_large, name, table, passes, jobs):
-    """Events are sampled for each of their two joins, and then joined once."""
+    """Events are sampled once for all their joins, and then joined once."""
     with recorded_work(spark) as work:
         QUERIES[name](spark, small_dir).collect()
     assert work.passes_over(f"{table}.parquet") == passes and work.passes_over("contacts.parquet") <= 1

@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,17 +13,23 @@ from almoner import DEFAULT_AS_OF_YEAR
 from almoner.catalog import QUERIES
 from almoner.jobs.appeals.send_list import send_decisions, write_send_list
 from almoner.jobs.branches.reports import write_branch_reports
+from almoner.jobs.cleanup.ledger import judge_rows, write_clean_ledger
 from almoner.jobs.incremental.contacts import ContactStore
 from almoner.jobs.incremental.profiles import ProfileStore
 from almoner.jobs.ingest.conversion import convert_extracts
 from almoner.jobs.ingest.warehouse import Warehouse
+from almoner.jobs.privacy.pseudonyms import write_pseudonymised_extracts
 from almoner.jobs.report.analyses import OUTPUTS
+from almoner.jobs.report.folders import OutputFolder
+from almoner.jobs.report.outcomes import analysis_outcomes
 from almoner.jobs.report.run import ReportError, run_report
 from almoner.plans.donors.history import backfill_history
 from almoner.plans.donors.personas import donor_personas
 from almoner.plans.gifts.ledger import read_ledger
 from almoner.session import build_session
+from almoner.sources.csv_records import CsvFormatError
 from almoner.sources.csv_tables import write_csv_table
+from almoner.sources.entities import ENTITIES
 from almoner.sources.locations import Location
 from almoner.sources.scratch import scratch_scope
 from almoner.sources.stored_table import StoredTable
@@ -58,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             args.run(spark, args)
-    except ReportError as error:
+    except (ReportError, CsvFormatError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -70,6 +77,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     run_report(spark, args.extracts, args.output, args.as_of_year, analyses, args.personas, args.resume)
 
 
+def _status(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show how the latest report run into a folder went."""
+    outputs = OutputFolder(Location(spark, args.output))
+    analysis_outcomes(outputs).show(truncate=False)
+    print(outputs.error_summary() or "No error stopped the run.")
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a folder of CSV extracts into a folder of Parquet tables."""
     written = convert_extracts(Location(spark, args.extracts), Location(spark, args.tables))
@@ -89,6 +103,18 @@ def _send_list(spark: SparkSession, args: argparse.Namespace) -> None:
     write_send_list(send_decisions(contacts, events, personas), Location(spark, args.store))
 
 
+def _clean_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the ledger of money that came in and stayed, and the rows set aside with their reasons."""
+    judged = judge_rows(*read_tables(spark, args.tables, "opportunities", "accounts"))
+    write_clean_ledger(judged, Location(spark, args.store))
+
+
+def _pseudonymise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the six extracts for outside analysts, without names, email addresses, notes or real ids."""
+    tables = {entity: read_table(spark, args.tables, entity.name) for entity in ENTITIES}
+    write_pseudonymised_extracts(tables, Location(spark, args.store), args.secret_file.read_bytes())
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a stored table that are no longer read and may be removed."""
     for folder in StoredTable(Location(spark, args.table)).superseded():
@@ -179,11 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--personas", help="stored personas, for a campaign analysis without the persona analysis")
     report.add_argument("--resume", action="store_true", help="keep analyses that are finished for these extracts")
 
+    command("status", _status).add_argument("output", help="folder that a report was written to")
     command("convert", _convert, tables).add_argument("extracts", help="folder with CSV extracts")
     command("query", _query, tables, year, result).add_argument("name", choices=tuple(QUERIES), metavar="name")
     command("ingest", _ingest, tables, store)
     command("branch-reports", _branch_reports, tables, store, year)
     command("send-list", _send_list, tables, store, year)
+    command("clean-ledger", _clean_ledger, tables, store)
+    pseudonymise = command("pseudonymise", _pseudonymise, tables, store)
+    pseudonymise.add_argument("--secret-file", type=Path, required=True, help="the same secret gives the same ids")
     command("superseded", _superseded).add_argument("table", help="folder of a stored table, such as JOB/table")
     merge = command("merge-gifts", _merge_gifts, tables, store, year, result)
     merge.add_argument("--batch-id", required=True, help="a batch with the same id is merged only once")

@@ -1,4 +1,4 @@
-"""Each command reaches its job and delivers the result."""
+"""Each command reaches its job and delivers the result. The files written here are made up for the tests."""
 
 import shutil
 
@@ -6,9 +6,11 @@ import pytest
 
 from almoner.catalog import QUERIES
 from almoner.cli import main
+from almoner.jobs.cleanup.ledger import read_statuses
+from almoner.jobs.cleanup.sql import GIFT_LEDGER_CLEANUP
 from almoner.jobs.incremental.sql import CONTACT_UPSERT
 from almoner.jobs.ingest.warehouse import Warehouse
-from almoner.jobs.report.folders import OutputFolder
+from almoner.jobs.report.folders import InputFolder, OutputFolder
 from almoner.plans.donors.history import read_history
 from almoner.plans.donors.sql import DONOR_PROFILE
 from almoner.sources.csv_tables import read_csv_table
@@ -42,6 +44,29 @@ def test_report(folder):
     assert run(f"report {folder.path}/absent {folder.path}/out") == 1
 
 
+def test_a_damaged_extract_is_named_by_the_report_its_status_and_the_conversion(folder, capsys):
+    (folder / "accounts.csv").write_text("Id,RecordTypeId,First_Gift_Year__c,npo02__LastCloseDate__c\n")
+    (folder / "opportunities.csv").write_text("AccountId,Amount,CloseDate,Probability\na1,1,250.00,3/9/2024,100%\n")
+    commands = {
+        f"report {folder.path} {folder.path}/out --only church": 1,
+        f"status {folder.path}/out": 0,
+        f"convert {folder.path} --tables {folder.path}/tables": 1,
+    }
+    for command, exit_code in commands.items():
+        assert run(command) == exit_code and "opportunities.csv is damaged" in "".join(capsys.readouterr())
+
+
+def test_clean_ledger(small_dir, folder):
+    assert run(f"clean-ledger --tables {small_dir} --store {folder.path}") == 0
+    assert_same(read_statuses(folder), run_sql(GIFT_LEDGER_CLEANUP, small_dir))
+
+
+def test_pseudonymise(small_dir, folder):
+    (folder / "secret").write_text("made up for this test")
+    assert run(f"pseudonymise --tables {small_dir} --store {folder.path}/out --secret-file {folder.path}/secret") == 0
+    assert InputFolder(folder / "out").faults("campaign") == []
+
+
 @pytest.mark.parametrize(
     ("command", "expected"),
     [("merge-gifts --batch-id week-1", DONOR_PROFILE), ("update-contacts", CONTACT_UPSERT)],

@@ -31,6 +31,7 @@ UNSTATED = {
     "next_year_giving_model": 0,
     "persona_control_sample": 0,
     "persona_kmeans_refinement": 0,
+    "pseudonymised_extracts": 0,
 }
 
 

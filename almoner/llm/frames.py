@@ -14,9 +14,9 @@ _BROADCAST_ROWS = 500_000
 _SALTS = 64
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text and broken UTF-8 replaced."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
+def whole_text(column: str = "text") -> Column:
+    """A column of text, with null as the empty text and broken UTF-8 replaced."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def row_key() -> Column:

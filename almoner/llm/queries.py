@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.block_search import build_index, quantize, search
+from almoner.llm.clustering import cluster_vectors, integer_vectors
+from almoner.llm.divergence import audit_sources
+from almoner.llm.frames import whole_text
 from almoner.llm.language_id import identify_languages, train_language_models
+from almoner.llm.line_dedup import drop_frequent_lines
 from almoner.llm.mixing import plan_mix, smoothed_marginals
 from almoner.llm.near_duplicates import near_duplicate_groups
 from almoner.llm.packing import pack
@@ -123,6 +127,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_LENGTH)
 
 
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place in 16 clusters after three updates, with the inertia and a checksum of its centroid."""
+    vectors = integer_vectors(read_corpus_table(spark, data_dir, "embeddings"), dimensions=64, scale=64)
+    clustering = cluster_vectors(vectors, k=16, updates=3)
+    clusters = clustering.clusters.selectExpr(
+        "cluster",
+        "try_cast(inertia AS BIGINT) AS cluster_inertia",
+        "try_cast(sum(inertia) OVER () AS BIGINT) AS inertia",
+        "sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+    )
+    members = clustering.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from every other of its language, and the 200 terms that it overuses most."""
+    return audit_sources(read_documents(spark, data_dir), min_documents=3, top_terms=200)
+
+
+def frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses for being in ten documents or more, with a checksum of what stays."""
+    cleaned = drop_frequent_lines(read_documents(spark, data_dir).select("doc_id", "text"), min_documents=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
 def _held_out() -> Column:
     """False for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)

@@ -99,3 +99,81 @@ SELECT page_id, host, path, written.site || written.prefix AS rule,
        coalesce(written.verdict, bare.verdict, 'allow') AS verdict
 FROM matched
 """
+
+
+def _assignment(number: int) -> str:
+    return f"""
+assigned_{number} AS MATERIALIZED (
+    SELECT vec_id, vector, cluster, centroid,
+           list_sum(list_transform(vector, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+    FROM vectors, centroids_{number}
+    QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY distance, cluster) = 1)"""
+
+
+def _update(number: int) -> str:
+    return f"""{_assignment(number)},
+sums_{number} AS (
+    SELECT cluster, axis, sum(x) AS total, count(*) AS n
+    FROM (SELECT cluster, unnest(vector) AS x, generate_subscripts(vector, 1) AS axis FROM assigned_{number})
+    GROUP BY ALL),
+means_{number} AS (
+    SELECT cluster, list(((total - (total % n + n) % n) // n)::BIGINT ORDER BY axis) AS mean
+    FROM sums_{number} GROUP BY cluster),
+centroids_{number + 1} AS MATERIALIZED (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids_{number} LEFT JOIN means_{number} USING (cluster))"""
+
+
+VECTOR_CLUSTERS = f"""
+WITH vectors AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, vec_id,
+           list_transform(embedding, lambda x: floor(64 * x::DOUBLE)::BIGINT) AS vector
+    FROM embeddings WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64),
+centroids_0 AS MATERIALIZED (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id), vector) - 1)::INT AS cluster, vector AS centroid
+    FROM vectors QUALIFY cluster < 16),
+{",".join(map(_update, range(3)))},{_assignment(3)}
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
+    FROM documents),
+uses AS MATERIALIZED (
+    SELECT row_no, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+vocabulary AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT row_no) >= 3),
+counts AS (SELECT lang, source, term, count(*) AS n_uses FROM uses GROUP BY ALL),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, q, coalesce(n_uses, 0) AS n,
+           1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM texts) LEFT JOIN vocabulary USING (lang)
+    LEFT JOIN counts USING (lang, source, term)),
+items AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source != b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+FREQUENT_LINES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts)),
+frequent AS (SELECT key, true AS dropped FROM lines WHERE key != '' GROUP BY key HAVING count(DISTINCT row_no) >= 10)
+SELECT doc_id, count(*) AS n_lines, count(dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (dropped IS NULL), '')) AS kept_sha256
+FROM lines LEFT JOIN frequent USING (key) GROUP BY row_no, doc_id
+"""

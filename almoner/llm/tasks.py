@@ -43,15 +43,19 @@ def text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[sl
     return map(slice, starts, [*starts[1:], len(texts)])
 
 
-def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
-    """The column that ``function`` computes from non-null texts. ``returns`` is its type, as DDL.
+def prepare_text_tasks(spark: SparkSession) -> None:
+    """Ship the library. Unless the session has its own limit for Arrow batches, it also gets one of a few slices.
 
-    Unless the session has its own limit for Arrow batches, it gets one of a few slices. Spark's default lets each
-    task hold 64 MB of text outside the heap, once in the JVM and once in Python.
+    Spark's default lets each task hold 64 MB of text outside the heap, once in the JVM and once in Python.
     """
     ship_library(spark)
     spark.conf.set(_BATCH_LIMIT, spark.conf.get(_BATCH_LIMIT, str(4 * _SLICE_BYTES)))
 
+
+def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+    """The column that ``function`` computes from non-null texts. ``returns`` is its type, as DDL."""
+    prepare_text_tasks(spark)
+
     def by_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (function(texts[rows]) for texts in batches for rows in text_slices(texts))
 

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Masks for the first n bytes of a little-endian word.
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _VECTORISED_BYTES = 32
 # The odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -66,10 +67,10 @@ class Words:
         """A 64-bit hash of each whole word, taken eight bytes at a time."""
         eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))
         lengths = self.ends - self.starts
-        hashes = _mix(eights[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN
+        hashes = _mix(eights[self.starts] & FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * _GOLDEN
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _VECTORISED_BYTES, 8):
-            more = eights[self.starts[longer] + done] & _FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
+            more = eights[self.starts[longer] + done] & FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
             hashes[longer] = _mix(hashes[longer] ^ more)
             longer = longer[lengths[longer] > done + 8]
         spans = zip(self.starts[longer].tolist(), self.ends[longer].tolist())

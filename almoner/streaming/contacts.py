@@ -10,8 +10,10 @@ from almoner.operators.joins import lookup
 from almoner.plans.campaigns.events import CLICKED, OPENED, SENT, UNSUBSCRIBED, has_activity
 from almoner.sources.locations import Location
 from almoner.sources.scratch import materialize
-from almoner.sources.stored_table import StoredTable
 from almoner.streaming.job import StreamJob
+from almoner.streaming.log import DatedLog
+
+_SENDS = "contact_id string, campaign_id string, sent_at timestamp_ntz"
 
 
 class ContactSessions(StreamJob):
@@ -58,14 +60,14 @@ class SuppressionList(StreamJob):
     """The contacts who have unsubscribed: when they first did, and how many campaigns were sent after that.
 
     New sends are checked against the list. An unsubscribe may arrive after the mail that followed it, so sends
-    are also logged, and new unsubscribes are checked against their own buckets of that log.
+    are also logged, and new unsubscribes are checked against the months of that log since then.
     """
 
     key = ("contact_id",)
 
     def __init__(self, location: Location):
         super().__init__(location)
-        self._sends = StoredTable(location / "sends", self.key)
+        self._sends = DatedLog(location / "sends", _SENDS, "sent_at", "month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         relevant = stream.where(has_activity(SENT, UNSUBSCRIBED)).where("contact_id IS NOT NULL")
@@ -73,15 +75,14 @@ class SuppressionList(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sends = batch.where(has_activity(SENT)).selectExpr("contact_id", "campaign_id", "activity_at AS sent_at")
-        self._sends.append(batch_id, sends)
+        self._sends.append(sends)
 
         unsubscribes = batch.where(has_activity(UNSUBSCRIBED))
         leaving = materialize(unsubscribes.groupBy("contact_id").agg(F.min("activity_at").alias("unsubscribed_at")))
-        # As a literal, this bound lets the scan skip the log's older files.
-        since = F.lit(leaving.agg(F.to_date(F.min("unsubscribed_at"))).first()[0]).cast("timestamp_ntz")
+        since = leaving.agg(F.to_date(F.min("unsubscribed_at"))).first()[0]
         entries = [
             leaving.withColumn("mailed_after", F.array().cast("array<string>")),
-            _mailed_after(self._sends.read_around(leaving).where(F.col("sent_at") >= since), leaving),
+            _mailed_after(self._sends.periods_between(since), leaving),
         ]
         if self.table.batch_ids:
             entries.append(_mailed_after(sends, self.table.read_around(sends)))

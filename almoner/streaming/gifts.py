@@ -13,8 +13,11 @@ from almoner.plans.donors.profile import value_donors, with_tenure
 from almoner.plans.gifts.ledger import parse_ledger, received_gifts
 from almoner.sources.locations import Location
 from almoner.sources.scratch import materialize
-from almoner.sources.stored_table import StoredTable
 from almoner.streaming.job import RunningTotals, StreamJob
+from almoner.streaming.log import DatedLog
+
+_GIFTS = "row_no bigint, account_id string, close_date date, amount decimal(18,2)"
+_OPENS = "account_id string, campaign_id string, opened_on date"
 
 
 class DonorPersonas(StreamJob):
@@ -49,13 +52,11 @@ class GiftsAfterOpens(StreamJob):
     """Pairs each received gift with every campaign that its donor opened on that day or in the ``days`` before.
     Takes two streams, opportunities and email events; either side of a pair may come first.
 
-    Both are logged by account, and each batch is joined to the buckets and days of the other log that it can
-    reach. A join of two streams would fix its keys on the first start. These joins look for catch-all accounts
-    anew in every batch, and spread them over all tasks.
+    Both are logged by date, and each batch is joined to the periods of the other log that it can reach. A join of
+    two streams would fix its keys on the first start. These joins look for catch-all accounts anew in every batch,
+    and spread them over all tasks.
     """
 
-    key = ("account_id",)
-
     def __init__(self, location: Location, days: int = 7):
         super().__init__(location)
         window_file = location / "window_days"
@@ -64,7 +65,8 @@ class GiftsAfterOpens(StreamJob):
         if window_file.read_text() != str(days):
             raise ValueError(f"{location.path} was started with a window of {window_file.read_text()} days")
         self._days = days
-        self._gifts, self._opens = (StoredTable(location / log, self.key) for log in ("gifts", "opens"))
+        self._gifts = DatedLog(location / "gifts", _GIFTS, "close_date", "year")
+        self._opens = DatedLog(location / "opens", _OPENS, "opened_on", "month")
 
     def prepare(self, opportunities: DataFrame, events: DataFrame) -> DataFrame:
         gifts = received_gifts(parse_ledger(opportunities)).select("row_no", "account_id", "close_date", "amount")
@@ -77,20 +79,22 @@ class GiftsAfterOpens(StreamJob):
         batch = materialize(batch.distinct())
         gifts = batch.where("close_date IS NOT NULL").drop("campaign_id", "opened_on")
         opens = batch.where("opened_on IS NOT NULL").select("account_id", "campaign_id", "opened_on")
-        self._gifts.append(batch_id, gifts)
-        self._opens.append(batch_id, opens)
-
-        # As literals, these bounds let the scans skip the logs' files of other days.
-        bounds = (pick(day) for day in ("close_date", "opened_on") for pick in (F.min, F.max))
-        first_gift, last_gift, first_open, last_open = (F.lit(day).cast("date") for day in batch.agg(*bounds).first())
-        before_gifts = F.col("opened_on").between(first_gift - self._days, last_gift)
-        after_opens = F.col("close_date").between(first_open, last_open + self._days)
-        of_new_gifts = self._pairs(gifts, self._opens.read_around(gifts).where(before_gifts))
-        of_new_opens = self._pairs(self._gifts.read_around(opens).where(after_opens), opens)
+        self._gifts.append(gifts)
+        self._opens.append(opens)
+
+        reach = batch.selectExpr(
+            f"min(close_date) - {self._days} AS first_open",
+            "max(close_date) AS last_open",
+            "min(opened_on) AS first_gift",
+            f"max(least(opened_on + {self._days}, DATE '9999-12-31')) FILTER (WHERE opened_on IS NOT NULL) AS last_gift",
+        ).first()
+        of_new_gifts = self._pairs(gifts, self._opens.periods_between(reach.first_open, reach.last_open))
+        of_new_opens = self._pairs(self._gifts.periods_between(reach.first_gift, reach.last_gift), opens)
         pairs = of_new_gifts.union(of_new_opens).distinct()
-        if self.table.batch_ids:
-            in_reach = after_opens | F.col("close_date").between(first_gift, last_gift)
-            pairs = pairs.join(self.table.read_around(batch).where(in_reach), ["row_no", "campaign_id"], "anti")
+        if self.table.batch_ids and (days := [day for day in reach if day]):
+            # As literals, these bounds let the scan skip the files of other days.
+            earlier = self.table.read().where(F.col("close_date").between(min(days), max(days)))
+            pairs = pairs.join(earlier, ["row_no", "campaign_id"], "anti")
         self.table.append(batch_id, pairs)
 
     def _pairs(self, gifts: DataFrame, opens: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Each streaming job ends with the batch result, although rows arrive shuffled and the job is made to crash."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from almoner.streaming.campaigns import CampaignDailyActivity, EnrichedEvents, T
 from almoner.streaming.contacts import ContactSessions, SuppressionList
 from almoner.streaming.gifts import ChurchGiving, DonorPersonas, GiftsAfterOpens
 from almoner.streaming.job import StreamJob, landing_stream
+from almoner.streaming.log import DatedLog
 from tests.support import arrow_table, assert_same, rows, run_sql
 
 EVENTS, GIFTS = "email_events", "opportunities"
@@ -119,3 +120,17 @@ def test_a_stream_that_starts_empty_spreads_a_hot_account_that_comes_later(folde
         landing.deliver(GIFTS, arrow_table(SCHEMAS[GIFTS], gifts))
         assert landing.run(GiftsAfterOpens(folder / "job"), [GIFTS, EVENTS]).result().count() == n_gifts
     assert splits[0] == 0 and max(splits) > 1
+
+
+def test_a_log_only_adds_files_and_is_read_by_period(spark, folder, tmp_path):
+    log, sizes, written = DatedLog(folder / "log", "id long, day date", "day", "month"), {}, []
+    assert log.periods_between(date.min).isEmpty()
+    for week in range(40):
+        log.append(spark.range(100, numPartitions=1).selectExpr("id", f"DATE '2024-01-01' + {7 * week} AS day"))
+        now = {file: file.stat().st_size for file in tmp_path.rglob("*.parquet")}
+        assert sizes.items() < now.items()
+        written.append(sum(now.values()) - sum(sizes.values()))
+        sizes = now
+    assert max(written) < 1.1 * min(written)
+    february = log.periods_between(date(2024, 2, 10), date(2024, 2, 11))
+    assert (len(february.inputFiles()), february.count()) == (4, 400) and log.periods_between(None).isEmpty()

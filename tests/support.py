@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from almoner.session import session_settings
 from almoner.sources.locations import Location
 from almoner.sources.tables import SCHEMAS
 
@@ -104,7 +105,8 @@ def recorded_work(spark: SparkSession) -> Iterator[Work]:
         return (executions.apply(at) for at in reversed(range(executions.size())))
 
     work, before = Work(), next((execution.executionId() for execution in newest_first()), -1)
-    yield work
+    with session_settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield work
     for execution in takewhile(lambda execution: execution.executionId() > before, newest_first()):
         work.plans.append(execution.physicalPlanDescription())
         work.jobs += execution.jobs().size()

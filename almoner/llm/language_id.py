@@ -6,13 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.frames import whole_text
+from almoner.llm.frames import let, unpack, whole_text
 from almoner.llm.ppm import MAX_ORDER, ContextTree, gram_mask, grams_of, text_code_lengths
-from almoner.llm.tasks import map_texts, ship_library, text_slices
-from almoner.operators.joins import lookup
+from almoner.llm.tasks import list_array, map_texts, ship_library, text_slices
 from almoner.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -20,71 +19,96 @@ UNDETERMINED = "und"
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A context tree of depth ``order`` for each language, in alphabetical order."""
+    """Every ``lang, order, gram, count`` of the training texts, as a stored table.
 
-    trees: dict[str, ContextTree]
+    Branch b of the i-th of the sorted ``languages`` has the number ``256 i + b``. ``parts`` cuts these numbers into
+    ranges that are small enough to be broadcast.
+    """
+
+    counts: DataFrame
     order: int
+    languages: list[str]
+    parts: list[range]
+
+    def trees(self, part: range) -> dict[int, ContextTree]:
+        """The branches in a part, by the position of their language."""
+        own = {at: range(part.start - 256 * at, part.stop - 256 * at) for at in {number // 256 for number in part}}
+        names = [self.languages[at] for at in sorted(own)]
+        number = 256 * (min(own) + F.array_position(F.lit(names), F.col("lang")) - 1) + _branch()
+        is_needed = F.col("lang").isin(names) & ((F.col("order") == 0) | number.between(part.start, part.stop - 1))
+        table = self.counts.where(is_needed).toArrow().sort_by("gram")
 
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The cheapest language of each text, and its posterior probability if all are equally likely at first."""
-        bits = text_code_lengths(texts, list(self.trees.values()), self.order)
-        posterior = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
-        languages = pa.array(list(self.trees)).take(bits.argmin(axis=1))
-        return pa.StructArray.from_arrays([languages, pa.array(posterior)], ["lang", "score"])
+        def level(at: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+            rows = table.filter((pc.field("lang") == self.languages[at]) & (pc.field("order") == order))
+            return rows["gram"].to_numpy(), rows["count"].to_numpy()
 
+        return {at: ContextTree([level(at, order) for order in range(self.order + 1)], own[at]) for at in own}
 
-def train_language_models(documents: DataFrame, order: int = 3, max_entries: int = 4_000_000) -> LanguageModels:
+
+def train_language_models(documents: DataFrame, order: int = 3, part_entries: int = 4_000_000) -> LanguageModels:
     """Count every byte of every ``text`` under its ``lang``. Rows that lack either are skipped; repeated rows count.
 
-    The models are collected and broadcast, so ``max_entries`` bounds them. Every gram is kept while all fit.
-    Beyond that, those with the smallest share of their language are left out until the rest fit, equal shares
-    together. They count towards the escape of their context, and are coded through it.
+    No gram is ever left out. Models of more than ``part_entries`` grams are cut into parts of at most that many, or of
+    a single branch, which changes how many passes scoring takes and no code length. No rows give no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}.")
     counts = materialize(_gram_counts(documents, order))
-    sizes = materialize(counts.where("order = 0").groupBy("lang").agg(F.sum("count").alias("bytes")))
-    languages = sizes.count()
-    if max_entries < 256 * max(languages, 1) * (order + 1):
-        raise ValueError(f"max_entries is too small for {languages} languages.")
-    shares = lookup(counts, sizes, "lang", spread_by="xxhash64(gram)").withColumn("share", F.expr("count / bytes"))
-    is_rare = F.col("share") <= (_largest_share_left_out(shares, max_entries) if counts.count() > max_entries else 0)
-    same_context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))  # At most 256 rows.
-    left_out = F.sum(F.col("count") * is_rare.cast("int")).over(same_context)
-    table = shares.withColumn("left_out", left_out).where(~is_rare).drop("bytes", "share").toArrow().sort_by("gram")
-    trees = {}
-    for language in sorted(table["lang"].unique().to_pylist()):
-        own = table.filter(pc.field("lang") == language)
-        levels = (own.filter(pc.field("order") == depth) for depth in range(order + 1))
-        columns = ("gram", "count", "left_out")
-        trees[language] = ContextTree([tuple(level[name].to_numpy() for name in columns) for level in levels])
-    return LanguageModels(trees, order)
+    sizes = sorted(counts.groupBy("lang", _branch()).count().collect())
+    positions = {language: at for at, language in enumerate(dict.fromkeys(language for language, *_ in sizes))}
+    starts, load = [0] * bool(sizes), 0
+    for language, branch, size in sizes:
+        if load and load + size > part_entries:
+            starts.append(256 * positions[language] + branch)
+            load = 0
+        load += size
+    return LanguageModels(counts, order, list(positions), list(map(range, starts, [*starts[1:], 256 * len(positions)])))
 
 
-def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """The documents with ``lang_pred`` and its ``score`` from 0 to 1, which replace earlier columns of these names.
+def code_lengths(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each row as the struct ``document``, with the ``bits`` of its whole text under each of the models' languages.
 
-    Only the text is read, and all of it. A text that is null or has no letter is ``und`` with score 0, as is every
-    text if no language was learned. Ties go to the language that sorts first. Nothing is shuffled.
+    There is a pass for each part of the models, with a stored table between passes, so tasks hold one part at a time.
     """
-    language, score = F.lit(UNDETERMINED), F.lit(0.0)
-    if models.trees:
-        spark = documents.sparkSession
-        shared = spark.sparkContext.broadcast(models)
-        best = map_texts(spark, lambda texts: shared.value.predict(texts), "lang string, score double", whole_text())
-        has_letter = F.col("text").rlike(r"\p{L}")
-        language = F.when(has_letter, best["lang"]).otherwise(language)
-        score = F.when(has_letter, best["score"]).otherwise(score)
-    return documents.withColumns({"lang_pred": language, "score": score})
+    spark, width, order = documents.sparkSession, len(models.languages), models.order
+    scored = documents.select(F.struct("*").alias("document"), F.array_repeat(F.lit(0.0), width).alias("bits"))
+    for part in models.parts:
+        shared = spark.sparkContext.broadcast(models.trees(part))
+
+        def bits_in_part(texts: pa.Array, trees=shared) -> pa.Array:
+            bits = np.zeros((len(texts), width))
+            bits[:, list(trees.value)] = text_code_lengths(texts, list(trees.value.values()), order)
+            return list_array(bits.ravel(), [width] * len(texts))
+
+        more = map_texts(spark, bits_in_part, "array<double>", whole_text("document.text"))
+        scored = scored.withColumn("bits", F.zip_with("bits", more, lambda so_far, added: so_far + added))
+        if part != models.parts[-1]:
+            scored = materialize(scored)
+            shared.destroy()
+    return scored
 
 
-def _largest_share_left_out(shares: DataFrame, max_entries: int) -> float:
-    """The share of the first gram that does not fit. A gram's shorter forms are no rarer, so they stay with it.
+def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The documents with ``lang_pred`` and its ``score`` from 0 to 1, which replace earlier columns of these names.
 
-    Only distinct shares are collected. Their number grows at most with the square root of a language's bytes.
+    The score is the cheapest language's posterior probability if all are equally likely at first. Only the text is
+    read, and all of it. A text that is null or has no letter is ``und`` with score 0, as is every text if no language
+    was learned. Ties go to the language that sorts first. Nothing is shuffled, and no rows give no rows.
     """
-    tally = shares.groupBy("share").count().toArrow().sort_by([("share", "descending")])
-    return tally["share"][int(np.searchsorted(tally["count"].to_numpy().cumsum(), max_entries, "right"))].as_py()
+    least = F.array_min("bits")
+    cheapest = F.get(F.lit(models.languages).cast("array<string>"), F.array_position("bits", least).cast("int") - 1)
+    odds = let(least, lambda low: F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, low - bits)))
+    is_judged = F.col("document.text").rlike(r"\p{L}") & F.lit(bool(models.languages))
+    verdicts = {
+        "lang_pred": F.when(is_judged, cheapest).otherwise(UNDETERMINED),
+        "score": F.when(is_judged, F.try_divide(F.lit(1.0), odds)).otherwise(0.0),
+    }
+    return unpack(code_lengths(documents, models).withColumns(verdicts), "document", *verdicts)
+
+
+def _branch() -> Column:
+    """The last byte of a gram's context."""
+    return F.shiftright("gram", 8).bitwiseAND(0xFF)
 
 
 def _gram_counts(documents: DataFrame, order: int) -> DataFrame:

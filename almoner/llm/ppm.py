@@ -45,21 +45,25 @@ class _Level:
     counts: np.ndarray
     contexts: np.ndarray
     totals: np.ndarray
-    # The count of the context's escape: one for each different byte, and all occurrences of those left out.
+    # The count of the context's escape: one for each different byte.
     escapes: np.ndarray
     # How often those bytes follow the next shorter context, where an escape has ruled them out.
     ruled_out: np.ndarray
 
 
 class ContextTree:
-    """Frozen statistics of one language: coding a text never changes them."""
+    """Frozen statistics of one language: coding a text never changes them.
 
-    def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``counted[k]`` has the sorted grams of order k, their counts, and how often their contexts were followed by
-        bytes that are too rare to be listed. The shorter forms of a listed gram must be listed too."""
+    All contexts through which a byte escapes end in the byte before it. So a tree can be cut into ``branches`` by that
+    byte, each with the root, and the code lengths under the branches add up to exactly those under the whole tree.
+    """
+
+    def __init__(self, counted: Sequence[tuple[np.ndarray, np.ndarray]], branches: range = range(256)):
+        """``counted[k]`` has the sorted grams of order k and their counts."""
+        self._branches = branches
         self._levels: list[_Level] = []
-        for order, (grams, counts, left_out) in enumerate(counted):
-            contexts, first, node = np.unique(grams >> 8, return_index=True, return_inverse=True)
+        for order, (grams, counts) in enumerate(counted):
+            contexts, node = np.unique(grams >> 8, return_inverse=True)
             in_shorter_context = np.zeros(len(grams))
             if order:
                 shorter = self._levels[-1]
@@ -69,14 +73,18 @@ class ContextTree:
                 counts=np.append(counts, 0),
                 contexts=np.append(contexts, _BEYOND_ALL_GRAMS),
                 totals=np.append(np.bincount(node, counts), 0),
-                escapes=np.append(np.bincount(node) + left_out[first], 0),
+                escapes=np.append(np.bincount(node), 0),
                 ruled_out=np.append(np.bincount(node, in_shorter_context), 0),
             )
             self._levels.append(level)
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
-        """The bits for the last byte of each gram: an escape from every context that has not seen it, then the byte."""
-        bits, ruled_out, pending = np.zeros(len(grams)), np.zeros(len(grams)), np.arange(len(grams))
+        """The bits for the last byte of each gram: an escape from every context that has not seen it, then the byte.
+
+        Grams of other branches get none.
+        """
+        bits, ruled_out, branch = np.zeros(len(grams)), np.zeros(len(grams)), grams >> 8 & 0xFF
+        pending = np.flatnonzero((branch >= self._branches.start) & (branch < self._branches.stop))
         for order, level in reversed(list(enumerate(self._levels))):
             shortened = grams[pending] & gram_mask(order)
             entry, node = np.searchsorted(level.grams, shortened), np.searchsorted(level.contexts, shortened >> 8)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.llm.language_id import identify_languages, train_language_models
+from almoner.llm.language_id import code_lengths, identify_languages, train_language_models
 from almoner.llm.ppm import text_code_lengths
 from almoner.llm.queries import languages, read_corpus_table
 from tests.llm.corpus import ODD_ROWS, as_folder, documents, prose
@@ -43,25 +43,25 @@ def test_code_lengths_are_exact(spark, order, monkeypatch):
     monkeypatch.setattr("almoner.llm.ppm._WINDOW_BYTES", 5)
     training, texts = [prose(1, 300), "", "été à Noël"], [prose(2, 40), "", "Noé 😀 \x00", "t"]
     models = train_language_models(documents(spark, [(1, text, "xx") for text in training]), order)
-    found = text_code_lengths(pa.array(texts), [models.trees["xx"]], order)[:, 0]
+    found = text_code_lengths(pa.array(texts), [models.trees(*models.parts)[0]], order)[:, 0]
     assert found == pytest.approx([textbook_bits(training, text, order) for text in texts])
 
 
 def test_rare_grams_are_kept_while_the_model_has_room(spark):
     training, text = ["ab" * 2000, "été à Noël"], "Noël abbé"
-    models = train_language_models(documents(spark, [(1, text, "xx") for text in training]), max_entries=1024)
-    found = text_code_lengths(pa.array([text]), [models.trees["xx"]], 3)[0, 0]
+    models = train_language_models(documents(spark, [(1, text, "xx") for text in training]), part_entries=1024)
+    found = text_code_lengths(pa.array([text]), [models.trees(*models.parts)[0]], 3)[0, 0]
     assert found == pytest.approx(textbook_bits(training, text, 3))
 
 
-def test_a_full_model_leaves_out_only_the_rarest_grams(spark):
-    text = prose(1, 3000)
-    data = b"\xff" * 3 + text.encode()
-    counts = Counter(data[at - k : at + 1] for at in range(3, len(data)) for k in range(4))
-    too_rare = sorted(counts.values(), reverse=True)[1024]
-    tree = train_language_models(documents(spark, [(1, text, "xx")]), max_entries=1024).trees["xx"]
-    kept = {int(gram).to_bytes(k + 1) for k, level in enumerate(tree._levels) for gram in level.grams[:-1]}
-    assert kept == {gram for gram, n in counts.items() if n > too_rare} and len(kept) <= 1024
+def test_a_model_too_large_for_one_part_gives_the_same_code_lengths(spark):
+    training, texts = {"aa": prose(1, 3000), "zz": prose(2, 200) + " été à Noël"}, [prose(3, 40), "Noé 😀 \x00", ""]
+    table = documents(spark, [(1, text, language) for language, text in training.items()])
+    models = train_language_models(table, part_entries=900)
+    found = rows(code_lengths(documents(spark, enumerate(texts)), models).select("document.doc_id", "bits"))
+    assert len(models.parts) > 3 and any(len(models.trees(part)) == 2 for part in models.parts)
+    for (_, bits), text in zip(found, texts, strict=True):
+        assert bits == pytest.approx([textbook_bits([own], text, 3) for own in training.values()])
 
 
 def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_dir, tmp_path):
@@ -74,7 +74,7 @@ def test_held_out_documents_are_recognised_and_never_learned_from(spark, medium_
 
 def test_odd_rows_under_a_tightly_bounded_model(spark):
     table = documents(spark, [*ODD_ROWS, (1, "12 + 34 😀", "en")])
-    found = identify_languages(table, train_language_models(table, max_entries=2048))
+    found = identify_languages(table, train_language_models(table, part_entries=2048))
     found = rows(found.select("doc_id", "lang_pred", "score"))
     assert [row for row in found if row[1] == "und"] == [(doc_id, "und", 0) for doc_id in (1, 1001, 1002, 1003)]
     assert len(found) == len(ODD_ROWS) + 1 and {(1005, "fr", 1), (1006, "en", 1), (None, "en", 1)} <= set(found)

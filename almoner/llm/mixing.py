@@ -4,8 +4,7 @@ Documents are summed into cells, one for each combination of values. Iterative p
 Stephan, 1940) then scales the cells' sampling rates to one marginal after another until all of them hold.
 """
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -15,7 +14,7 @@ from almoner.llm.frames import WORD, let, uniform_draw, unpack, whole_text
 from almoner.operators.joins import fits_broadcast, lookup
 from almoner.sources.scratch import materialize
 
-_log = logging.getLogger(__name__)
+MAX_SWEEPS = 500
 
 # Lower-case cues for a coarse topic, for corpora that have no topic column. The first topic with a cue wins.
 TOPIC_CUES = {
@@ -25,6 +24,10 @@ TOPIC_CUES = {
 }
 
 
+class UnsettledMixError(RuntimeError):
+    """The sampling rates still moved in the last sweep that was allowed, so no mix is drawn from them."""
+
+
 @dataclass(frozen=True, eq=False)
 class Marginal:
     """A way to divide the corpus, and the share of the mix that each of its values should get.
@@ -55,12 +58,12 @@ def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Co
     return let(F.lower(text), first_topic)
 
 
-def smoothed_marginals() -> list[Marginal]:
-    """Targets that lift small sources, languages and topics, whichever a corpus has."""
+def smoothed_marginals(columns: Collection[str] = ()) -> list[Marginal]:
+    """Targets that lift small sources, languages and topics. A ``topic`` among the columns goes before the cues."""
     return [
         Marginal("source", F.col("source")),
         Marginal("lang", F.col("lang"), exponent=0.7),
-        Marginal("topic", topic_of(F.col("text")), exponent=0.9),
+        Marginal("topic", F.col("topic") if "topic" in columns else topic_of(F.col("text")), exponent=0.9),
     ]
 
 
@@ -70,37 +73,49 @@ def plan_mix(
     token_share: float = 0.5,
     seed: int = 0,
     carry: Sequence[str] = ("doc_id",),
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """For each row the columns ``carry``, its value of each marginal, ``n_tokens``, ``probability`` and ``sampled``.
 
     The sample is expected to hold ``token_share`` of all tokens, counting a document's words and one end marker, so
     a null or empty text has one. No document is drawn twice: a value that has fewer tokens than its target is taken
     whole, and the mix falls short by the rest. Null is a value like any other. The draw depends only on the seed, id
-    and text, so repeated rows share their fate and a repeated task draws the same. Other columns are ignored.
+    and text, so repeated rows share their fate and a repeated task draws the same. Texts of any length are counted
+    whole, other columns are ignored, and no rows give no rows. See ``rake`` for ``max_sweeps``.
     """
     carried = F.struct(*carry).alias("document")
     measured = materialize(documents.select(carried, _cell(marginals), _n_tokens(), _draw(seed)))
-    drawn = _drawn(measured, measured, marginals, token_share)
+    drawn = _drawn(measured, rake(_cells(measured), marginals, token_share, max_sweeps=max_sweeps))
     values = {marginal.name: F.col("cell")[at] for at, marginal in enumerate(marginals)}
     return unpack(drawn.withColumns(values), "document", *values, "n_tokens", "probability", "sampled")
 
 
 def sample_mix(
-    documents: DataFrame, marginals: Sequence[Marginal], token_share: float = 0.5, seed: int = 0
+    documents: DataFrame,
+    marginals: Sequence[Marginal],
+    token_share: float = 0.5,
+    seed: int = 0,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """The rows that ``plan_mix`` samples, with all their columns unchanged. Texts are read twice, not copied."""
     rows = documents.select(F.struct("*").alias("document"), _cell(marginals), _draw(seed))
-    drawn = _drawn(rows, documents.select(_cell(marginals), _n_tokens()), marginals, token_share)
+    cells = _cells(documents.select(_cell(marginals), _n_tokens()))
+    drawn = _drawn(rows, rake(cells, marginals, token_share, max_sweeps=max_sweeps))
     return unpack(drawn.where("sampled"), "document")
 
 
 def rake(
-    cells: DataFrame, marginals: Sequence[Marginal], token_share: float, tolerance: float = 2e-3, max_sweeps: int = 50
+    cells: DataFrame,
+    marginals: Sequence[Marginal],
+    token_share: float,
+    tolerance: float = 2e-3,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """``cell, probability`` from ``cell, tokens``, where a cell is an array with a value for each marginal.
 
     Sweeps end when none of the probabilities moves by more than ``tolerance`` times ``token_share``, so a small mix
-    is fitted as closely as a large one. Where targets contradict each other, the last marginal prevails.
+    is fitted as closely as a large one. Where targets contradict each other, the last marginal prevails. Rates that
+    still move after ``max_sweeps`` raise ``UnsettledMixError``.
     """
     if not 0 < token_share <= 1:
         raise ValueError("token_share must be above 0 and at most 1.")
@@ -117,7 +132,7 @@ def rake(
         if not tokens_per_weight or not moves.get["cells"]:
             break
     else:
-        _log.warning("The mix has not settled after %d sweeps; its targets may contradict each other.", max_sweeps)
+        raise UnsettledMixError(f"The mix has not settled after {max_sweeps} sweeps. Do its targets contradict?")
     return cells.select("cell", _probability().alias("probability"))
 
 
@@ -133,9 +148,12 @@ def _draw(seed: int) -> Column:
     return uniform_draw(F.lit(seed), "doc_id", "text").alias("draw")
 
 
-def _drawn(rows: DataFrame, measured: DataFrame, marginals: Sequence[Marginal], token_share: float) -> DataFrame:
-    """Rows of ``cell, draw`` with their fate, by the rates that the corpus's ``cell, n_tokens`` are raked to."""
-    rates = rake(measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens")), marginals, token_share)
+def _cells(measured: DataFrame) -> DataFrame:
+    return measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
+
+
+def _drawn(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Rows of ``cell, draw`` with their cell's probability and their fate."""
     return lookup(rows, rates, "cell").withColumn("sampled", F.col("draw") < F.col("probability"))
 
 

@@ -105,7 +105,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a mix of half the tokens that lifts small groups, and whether it is drawn."""
-    return plan_mix(read_documents(spark, data_dir), smoothed_marginals())
+    documents = read_documents(spark, data_dir)
+    return plan_mix(documents, smoothed_marginals(documents.columns))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half the tokens, lifting small sources, languages and topics. Null is a source or language of its own."""
-    return sample_mix(docs, smoothed_marginals())
+    return sample_mix(docs, smoothed_marginals(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

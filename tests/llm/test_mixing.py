@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.llm.mixing import Marginal, plan_mix, rake, sample_mix, smoothed_marginals, topic_of
-from tests.llm.corpus import ODD_ROWS, documents, words_of
+from almoner.llm.mixing import Marginal, UnsettledMixError, plan_mix, rake, sample_mix, smoothed_marginals, topic_of
+from almoner.llm.queries import training_mix
+from tests.llm.corpus import ODD_ROWS, as_folder, documents, words_of
 from tests.support import frame, rows, to_pandas
 
 CELLS = "cell array<string>, tokens long"
@@ -66,3 +67,28 @@ def test_odd_rows_are_planned_and_the_draw_survives_repartitioning(spark, small_
     sample = sample_mix(table.repartition(3), smoothed_marginals())
     assert sample.columns == table.columns
     assert sorted(str(row[:2]) for row in sample.collect()) == sorted(str(row[:2]) for row in plan if row.sampled)
+
+
+def test_the_smoothed_mix_by_a_given_topic_equals_plain_raking_of_the_documents(spark, tmp_path):
+    draw = random.Random(3)
+    values = [[draw.choice("aabbc"), draw.choice("xxy"), draw.choice("ppqqr")] for _ in range(600)]
+    table = [(n, "word " * (n % 30), *own) for n, own in enumerate(values)]
+    given = frame(spark, "doc_id long, text string, source string, lang string, topic string", table)
+    tokens, expected = np.arange(600) % 30 + 1.0, np.full(600, 0.5)
+    for column, exponent in list(zip(np.array(values).T, (0.5, 0.7, 0.9))) * 50:
+        weights = {value: tokens[column == value].sum() ** exponent for value in set(column)}
+        for value, weight in weights.items():
+            target = 0.5 * tokens.sum() * weight / sum(weights.values())
+            expected[column == value] *= target / (tokens * expected)[column == value].sum()
+    found = rows(training_mix(spark, as_folder(tmp_path, documents=given)).select("doc_id", "topic", "probability"))
+    assert [row[1] for row in found] == [own[2] for own in values]
+    assert [row[2] for row in found] == pytest.approx(expected, abs=0.002)
+
+
+def test_contradictory_targets_settle_on_the_last_one_or_raise(spark):
+    cells = frame(spark, CELLS, [(["web", "en"], 500), (["books", "fr"], 500)])
+    by_source = Marginal("source", F.col("source"), {"web": 9, "books": 1})
+    by_language = Marginal("lang", F.col("lang"), {"en": 1, "fr": 3})
+    assert [p for _, p in rows(rake(cells, [by_source, by_language], 0.2))] == pytest.approx([0.3, 0.1])
+    with pytest.raises(UnsettledMixError, match="after 1 sweeps"):
+        rake(cells, [by_source, by_language], 0.2, max_sweeps=1)

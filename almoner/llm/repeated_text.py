@@ -38,6 +38,7 @@ def remove_repeated_text(
 
     Every row comes back. A null text stays null and an empty one empty. Rows that are equal in id and text are one
     occurrence and get the same result. Other columns are unchanged, but for earlier ones with the two new names.
+    Texts of any length are read whole, and no rows give no rows.
     """
     digests = map_texts(documents.sparkSession, splitter.digests, "array<long>", whole_text())
     standing = F.struct(*([] if rank is None else [F.isnull(rank), rank]), F.isnull("doc_id"))

@@ -1,6 +1,5 @@
 """Cut texts into paragraphs, lines or sentences, and hash each in a normal form."""
 
-import string
 from dataclasses import dataclass
 from typing import Literal
 
@@ -13,7 +12,7 @@ from xxhash import xxh3_64_intdigest
 from almoner.llm.words import Words, byte_set, window_fingerprints
 
 _SENTENCE_END = byte_set(".!?")
-_IS_CONTENT = ~byte_set(string.punctuation + string.whitespace)
+_PAUSE = byte_set(".,;:!?")
 # A unit that is longer than this many phrases also gets phrases that are chosen by content.
 _LONG_UNIT_PHRASES = 4
 
@@ -69,24 +68,25 @@ class Splitter:
         return Units(words, lowered, first, last, np.searchsorted(first, words.offsets), order >= before_lines)
 
     def digests(self, texts: pa.Array) -> pa.ListArray:
-        """A 64-bit digest of each unit of each text, regardless of case, ASCII punctuation and white space.
-
-        Of the ``whole_lines``, one that is nothing but punctuation is hashed as written, or all such would be equal.
-        """
+        """A 64-bit digest of each unit of each text, regardless of case, of the white space between words and of
+        a stop, comma or the like at the end of a word. Signs, operators, decimal points and word breaks all count."""
         units = self.split(texts)
-        words = units.lowered
-        is_content = _IS_CONTENT[words.data]
-        content = words.data[is_content].tobytes()
-        before_word = np.append(0, np.add.reduceat(is_content, words.starts, dtype=np.int64).cumsum())
+        content, before_word = _normal_form(units.lowered)
         spans = zip(before_word[units.first].tolist(), before_word[units.last].tolist())
         digests = np.fromiter((xxh3_64_intdigest(content[start:end]) for start, end in spans), np.uint64)
-        for line in np.flatnonzero(units.is_line & (before_word[units.first] == before_word[units.last])).tolist():
-            start, end = words.starts[units.first[line]], words.ends[units.last[line] - 1]
-            digests[line] = xxh3_64_intdigest(words.data[start:end])
         np.invert(digests, out=digests, where=units.is_line)  # Sets a line apart from a sentence with the same words.
         return pa.ListArray.from_arrays(units.offsets.astype(np.int32), digests.view(np.int64))
 
 
+def _normal_form(words: Words) -> tuple[bytes, np.ndarray]:
+    """All words, each without its final pause mark and followed by one space, and where each starts in that text."""
+    ends = words.ends - (_PAUSE[words.data[words.ends - 1]] & (words.ends - words.starts > 1))
+    data = words.data.copy()
+    is_kept = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    data[ends], is_kept[ends] = 0x20, True
+    return data[is_kept].tobytes(), np.append(0, (ends - words.starts + 1).cumsum())
+
+
 def _unit_spans(words: Words, unit: str) -> np.ndarray:
     """Two rows: the first word of each unit, and the word after its last."""
     closes_unit = words.line_breaks() >= (2 if unit == "paragraph" else 1)

@@ -2,7 +2,6 @@
 
 import random
 import re
-import string
 
 import pyarrow as pa
 import pytest
@@ -17,6 +16,10 @@ from tests.support import rows
 UNIT_ENDS = {"paragraph": r"\n\s*\n", "line": r"\n", "sentence": r"\n|(?<=[.!?])\s"}
 
 
+def normal_form(words: list[str]) -> tuple[str, ...]:
+    return tuple(re.sub(r"(?<=.)[.,;:!?]$", "", word.lower()) for word in words)
+
+
 @pytest.mark.parametrize("unit", UNIT_ENDS)
 def test_each_unit_stays_only_where_it_comes_first(spark, unit):
     draw = random.Random(1)
@@ -29,7 +32,7 @@ def test_each_unit_stays_only_where_it_comes_first(spark, unit):
     for text, row in zip(texts, found.collect(), strict=True):
         expected = ""
         for piece in re.findall(rf"(?s)\S.*?(?:{UNIT_ENDS[unit]}|\Z)\s*", text):
-            content = piece.lower().translate(dict.fromkeys(map(ord, string.punctuation + string.whitespace)))
+            content = normal_form(piece.split())
             expected += "" if content in seen else piece
             seen.add(content)
         assert row.text == expected
@@ -109,3 +112,40 @@ def test_odd_rows_and_extra_columns_come_back_unchanged(spark):
     found = remove_repeated_text(table, Splitter("sentence", phrase_words=11), min_words=30)
     assert rows(found.to(table.drop("removed").schema)) == rows(table.drop("removed"))
     assert found.where("n_removed_words > 0 OR size(removed) > 0").isEmpty()
+
+
+def test_lines_that_differ_in_a_sign_a_point_or_a_word_break_are_no_copies(spark, tmp_path):
+    first, differing = "x = a + b\nDose: 1.5 mg\nBalance: -40\nnow here\n", "x = a - b\nDose: 15 mg\nBalance: 40\nnowhere\n"
+    table = documents(spark, enumerate([first, differing + "X  =\ta + B\nDOSE: 1.5 mg."]))
+    found = repeated_passages(spark, as_folder(tmp_path, documents=table))
+    assert rows(found.select("doc_id", "text")) == [(0, first), (1, differing)]
+
+
+def test_lines_sentences_and_phrases_together_go_as_in_a_plain_reading(spark, tmp_path):
+    """No sentence here is long enough for phrases that are chosen by their hash."""
+    draw = random.Random(3)
+    stock = [prose(n, length, sentence_words=length) for n, length in enumerate(draw.choices(range(2, 40), k=150))]
+
+    def line() -> str:
+        return " ".join(draw.choice(["", f"x{draw.random()} "]) + draw.choice(stock) for _ in range(draw.randint(1, 4)))
+
+    texts, seen, expected = ["\n".join(line() for _ in range(3)) for _ in range(60)], set(), []
+    for text in texts:
+        words, units, start = text.split(), [], 0
+        for own_line in text.split("\n"):
+            units.append((start, start + len(own_line.split()), "line"))
+            for sentence in re.split(r"(?<=\.) ", own_line):
+                end = start + len(sentence.split())
+                steps = range(11, end - start, 11)
+                phrases = {*(start + step - 11 for step in steps), *(end - step for step in steps)}
+                units += [(start, end, "part"), *((at, at + 11, "part") for at in phrases)]
+                start = end
+        marks = [" "] * len(words)
+        for start, end, kind in sorted(units, key=lambda unit: (unit[2] == "line", unit[0])):
+            if (key := (kind, normal_form(words[start:end]))) in seen:
+                marks[start:end] = kind[0] * (end - start)
+            seen.add(key)
+        cuts = re.sub("[lp]{30,}", lambda run: "l" * len(run[0]), "".join(marks))
+        expected.append([word for word, mark in zip(words, cuts) if mark != "l"])
+    found = repeated_passages(spark, as_folder(tmp_path, documents=documents(spark, enumerate(texts))))
+    assert [row.text.split() for row in found.sort("doc_id").collect()] == expected

@@ -8,22 +8,27 @@ where they are unrelated, the index can renumber its rows first.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.tasks import list_array, ship_library
+from almoner.operators.ranking import top_k
 from almoner.sources.scratch import materialize
 
 _BLOCKS = "ids array<long>, forward array<array<long>>, maxima array<long>, minima array<long>"
+_VISITS = "vec_id long, vector array<long>, floor long, shard int"
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _NO_SCORE = np.iinfo(np.int64).min
+_DIRECTORY_TERMS = 1 << 21
+_VISITS_AT_ONCE = 1 << 15
 # Queries advance together, by a number of blocks that doubles up to this one.
-_QUERIES_AT_ONCE = 1024
 _LONGEST_STRIDE = 64
 
 
@@ -61,39 +66,99 @@ def build_index(vectors: DataFrame, block_size: int = 32, shard_size: int = 32_7
     return materialize(ranges.mapInArrow(blocks, _BLOCKS).withColumn("shard", F.spark_partition_id()))
 
 
-def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 8192) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int, batch_size: int = 1024) -> DataFrame:
     """``query_id, rank, vec_id, score``: the k highest inner products of each of the ``vec_id, vector`` queries.
 
     Rows with the query's own id are no candidates; every other indexed row is, also a repeated one. Ties go to the
     smaller id, and a query with fewer than k candidates gets them all. Missing components of a shorter vector
     count as 0. Of several queries with one id, the smallest vector is taken. A score beyond 64 bits is an error.
+    Other columns are ignored, and no queries or an empty index give no rows.
 
-    Queries are dealt into batches of about ``batch_size``, and a task holds one shard and one batch at a time.
+    A query first visits the shard with the highest bound. It then goes, with its k-th score from there, only to the
+    shards whose bound reaches that score. A task holds one shard while the queries stream past it in batches of
+    ``batch_size``, so the index is moved twice however many queries there are.
     """
     spark = index.sparkSession
     ship_library(spark)
+    directory = spark.sparkContext.broadcast(ShardDirectory.of(index))
     queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
-    batches = max(1, ceil(queries.count() / batch_size))
 
-    def best_hits(blocks: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(blocks) or not len(asked):
-            return _HITS.empty_table()
-        ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked["vector"].combine_chunks())
-        shard = Shard.of(blocks, vectors)
-        groups = (slice(at, at + _QUERIES_AT_ONCE) for at in range(0, len(ids), _QUERIES_AT_ONCE))
-        return pa.concat_tables(shard.top_k(ids[group], vectors[group], k)[0] for group in groups)
+    def hits(asked: DataFrame, is_first: bool) -> DataFrame:
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (visits for batch in batches for visits in directory.value.visits(batch, is_first))
 
-    def by_cell(rows: DataFrame, missing: str, count: int):
-        repeated = rows.withColumn(missing, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        tasks = min(shards * batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        return repeated.repartition(tasks, "shard", "batch").groupBy("shard", "batch")
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _shard_hits(batches, k, batch_size)
 
-    dealt = queries.withColumn("batch", F.pmod(F.hash("vec_id"), F.lit(batches)))
-    cells = by_cell(index, "batch", batches).cogroup(by_cell(dealt, "shard", shards))
-    hits = cells.applyInArrow(best_hits, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        visits = asked.select("vec_id", "vector", "floor").mapInArrow(route, _VISITS)
+        rows = index.unionByName(visits, allowMissingColumns=True)
+        tasks = min(directory.value.n_shards or 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        blocks_first = rows.repartition(tasks, "shard").sortWithinPartitions("shard", F.isnull("ids"))
+        return blocks_first.mapInArrow(answer, "query_id long, vec_id long, score long")
+
+    first = materialize(hits(queries.withColumn("floor", F.lit(None).cast("long")), is_first=True))
+    kth_score = F.when(F.count("*") == k, F.min("score")).alias("floor")
+    floors = first.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
+    found = first.union(hits(queries.join(floors, "vec_id", "left"), is_first=False))
+    return top_k(found, k, [F.desc("score"), "vec_id"], per=["query_id"])
+
+
+@dataclass(frozen=True)
+class ShardDirectory:
+    """The extremes of every term in each shard. Beyond 32 MB of them, ``span`` neighbouring shards share a row."""
+
+    n_shards: int
+    span: int
+    maxima: np.ndarray
+    minima: np.ndarray
+
+    @classmethod
+    def of(cls, index: DataFrame) -> "ShardDirectory":
+        last_shard, width = index.agg(F.max("shard"), F.max(F.size("maxima"))).first()
+        n_shards, width = 0 if last_shard is None else last_shard + 1, width or 1
+        span = max(1, ceil(n_shards * width / _DIRECTORY_TERMS))
+        terms = index.selectExpr(f"shard DIV {span} AS row", "maxima", "minima", f"explode(sequence(0, {width - 1})) term")
+        extremes = (F.expr(f"{pick}(coalesce(get({pick}ima, term), 0))") for pick in ("max", "min"))
+        row, term, *found = (column.to_numpy() for column in terms.groupBy("row", "term").agg(*extremes).toArrow())
+        both = np.zeros((2, ceil(n_shards / span), width))
+        both[:, row, term] = found
+        return cls(n_shards, span, *both)
+
+    def visits(self, queries: pa.RecordBatch, is_first: bool) -> Iterator[pa.RecordBatch]:
+        """Each query with its most promising ``shard``, or else once for every other that can reach its ``floor``."""
+        step = max(1, _VISITS_AT_ONCE // max(self.n_shards, 1))
+        for at in range(0, len(queries) if self.n_shards else 0, step):
+            asked = queries[at : at + step]
+            bounds = np.array([self._bounds(vector) for vector in _matrix(asked["vector"], self.maxima.shape[1])])
+            is_best = np.arange(self.n_shards) == bounds.argmax(axis=1)[:, None]
+            floors = asked["floor"].fill_null(_NO_SCORE).to_numpy()[:, None]
+            query, shard = (is_best if is_first else ~is_best & (bounds >= floors)).nonzero()
+            yield asked.take(query).append_column("shard", pa.array(shard, pa.int32()))
+
+    def _bounds(self, vector: np.ndarray) -> np.ndarray:
+        """Summed alike in any batch, so both visits agree on the best shard, and raised beyond any rounding error."""
+        terms = np.where(vector > 0, self.maxima, self.minima) * vector
+        return np.repeat((terms + 1e-9 * np.abs(terms)).sum(axis=1), self.span)[: self.n_shards]
+
+
+def _shard_hits(batches: Iterator[pa.RecordBatch], k: int, batch_size: int) -> Iterator[pa.RecordBatch]:
+    """The rows come shard by shard: first its blocks, then the queries that visit it."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            shards, starts, lengths = np.unique(batch["shard"], return_index=True, return_counts=True)
+            yield from zip(shards, map(batch.slice, starts, lengths))
+
+    for _, own_runs in groupby(runs(), itemgetter(0)):
+        blocks = []
+        for _, rows in own_runs:
+            n_blocks = len(rows) - rows["ids"].null_count
+            blocks += [rows[:n_blocks]] if n_blocks else []
+            for at in range(n_blocks, len(rows) if blocks else 0, batch_size):
+                asked = rows[at : at + batch_size]
+                vectors, floors = _matrix(asked["vector"]), asked["floor"].fill_null(_NO_SCORE + 1).to_numpy()
+                shard = Shard.of(pa.Table.from_batches(blocks), vectors)
+                yield from shard.top_k(asked["vec_id"].to_numpy(), vectors, k, floors)[0].to_batches()
 
 
 @dataclass(frozen=True)
@@ -119,12 +184,15 @@ class Shard:
                 return cls(ids.flatten().to_numpy(), ids.offsets.to_numpy(), *(m.astype(number) for m in matrices))
         raise OverflowError("Inner products may not fit 64 bits; quantize with a smaller scale.")
 
-    def top_k(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[pa.Table, int]:
-        """Each query's best hits in this shard, and how many blocks had to be scored for all of them."""
+    def top_k(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | int = _NO_SCORE + 1
+    ) -> tuple[pa.Table, int]:
+        """Each query's best hits from its floor up, and how many blocks had to be scored for all of them."""
         queries = queries.astype(self.forward.dtype)
         bounds = (queries.clip(min=0) @ self.maxima.T + queries.clip(max=0) @ self.minima.T).astype(np.int64)
         visiting_order = np.argsort(-bounds, axis=1, kind="stable")
-        leaders = _Leaders(np.full((len(queries), k), _NO_SCORE), np.zeros((len(queries), k), np.int64))
+        too_low = np.full((len(queries), k), np.reshape(floors, (-1, 1)) - 1)
+        leaders = _Leaders(too_low, np.full(too_low.shape, _NO_SCORE))
         active, visited, stride, scored = np.arange(len(queries)), 0, 1, 0
         while len(active) and visited < bounds.shape[1]:
             upcoming = visiting_order[active, visited : visited + stride]
@@ -141,7 +209,7 @@ class Shard:
                 leaders.admit(askers[others], scores[others], ids[others])
             scored += int(promising.sum())
             active, visited, stride = active[promising[:, -1]], visited + stride, min(2 * stride, _LONGEST_STRIDE)
-        found = leaders.scores != _NO_SCORE
+        found = leaders.scores > too_low
         return pa.table([query_ids[found.nonzero()[0]], leaders.ids[found], leaders.scores[found]], _HITS.names), scored
 
 

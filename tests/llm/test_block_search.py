@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 
 from almoner.llm import sql
-from almoner.llm.block_search import Shard, build_index, search
+from almoner.llm.block_search import Shard, ShardDirectory, build_index, search
 from almoner.llm.queries import nearest_vectors
 from tests.llm.corpus import as_folder, sql_over, with_clashing_columns
-from tests.support import assert_same, frame, rows
+from tests.support import assert_same, frame, recorded_work, rows
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 
@@ -67,3 +67,27 @@ def test_reordering_lets_clusters_be_skipped_whatever_their_ids(spark):
         return scored / (len(blocks) * len(query_ids))
 
     assert share_scored(reorder=True) < 0.25 and share_scored(reorder=False) > 0.9
+
+
+@pytest.mark.parametrize(("directory_terms", "most_visits"), [(1 << 21, 0.1), (200, 0.6)])
+def test_queries_skip_whole_shards_and_the_index_is_never_copied(spark, monkeypatch, directory_terms, most_visits):
+    monkeypatch.setattr("almoner.llm.block_search._DIRECTORY_TERMS", directory_terms)
+    vectors = np.repeat(100 * np.eye(20, dtype=int), 100, axis=0) + np.random.default_rng(4).integers(-3, 4, (2000, 20))
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    index, asked = build_index(table, block_size=8, shard_size=50), table.where("vec_id % 10 = 0")
+    with recorded_work(spark) as work:
+        found = rows(search(index, asked, 5, batch_size=7))
+    assert found == best_by_brute_force(vectors, range(0, 2000, 10), 5)
+    moving_blocks = [plan for plan in work.plans if "forward" in plan]
+    assert len(moving_blocks) == 2 and not any("Generate" in plan for plan in moving_blocks)
+
+    floors = [score for _, rank, _, score in found if rank == 5]
+    queries = pa.record_batch({"vector": vectors[::10].tolist(), "floor": floors})
+    assert sum(map(len, ShardDirectory.of(index).visits(queries, is_first=False))) < most_visits * 200 * 40
+
+
+def test_no_vectors_give_no_rows_and_a_score_beyond_64_bits_is_an_error(spark):
+    nothing, huge = frame(spark, VECTORS, []), frame(spark, VECTORS, [(0, [2**40]), (1, [2**40])])
+    assert rows(search(build_index(nothing), huge, 5)) == rows(search(build_index(huge), nothing, 5)) == []
+    with pytest.raises(Exception, match="may not fit 64 bits"):
+        search(build_index(huge), huge, 5).collect()

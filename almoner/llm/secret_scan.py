@@ -64,7 +64,7 @@ _HARMLESS = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(HARMLESS_FORMS)})(?![A-Za
 # Words with separators between them: snake_case, CONSTANT_NAMES, page-slugs and paths.
 _NAME_PART = r"(?:[A-Z]?[a-z]{1,15}|[A-Z]{1,15})[0-9]{0,4}"
 _IDENTIFIER = re.compile(rf"[-+/_]*+(?:{_NAME_PART}(?:[-+/_=]++|$))*+")
-# Words of this length in other languages than the vocabulary's can tokenize as badly as keys.
+# Words of this length in other languages than the vocabulary's can tokenize as badly as keys, but have more vowels.
 _SHORT_WORD = re.compile(r"[A-Za-z][a-z]{,18}|[A-Z]{,19}")
 
 # What stands around a value in prose and code.
@@ -104,7 +104,7 @@ class SecretScanner:
     def is_random(self, candidate: str, encoding: tiktoken.Encoding) -> bool:
         """The test, on what is left of a run without its digests and numbers."""
         rest = _HARMLESS.sub("", candidate)
-        if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest) or _SHORT_WORD.fullmatch(rest):
+        if len(rest) < self.min_length or _IDENTIFIER.fullmatch(rest) or _could_be_spoken(rest):
             return False
         if rest.isalpha() and rest.isupper():  # Vocabularies have few long tokens in capitals.
             rest = rest.lower()
@@ -153,7 +153,8 @@ def find_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner())
     """The documents with ``secrets``, a list of ``kind, start, end`` in code points, the end exclusive.
 
     Spans of different kinds may overlap. A null or empty text has none. Each row is scanned on its own, whatever
-    its id or length, and nothing is shuffled. An earlier column named ``secrets`` is replaced.
+    its id or length, and nothing is shuffled. An earlier column named ``secrets`` is replaced, and no rows give
+    no rows.
     """
     spark = documents.sparkSession
     encoding = spark.sparkContext.broadcast(load_tiktoken(scanner.vocabulary))
@@ -179,6 +180,10 @@ def redact_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner(
     return documents.withColumn("text", F.when(F.isnotnull("text"), text))
 
 
+def _could_be_spoken(run: str) -> bool:
+    return bool(_SHORT_WORD.fullmatch(run)) and 3 * sum(map(run.lower().count, "aeiou")) > len(run)
+
+
 def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, Iterator[re.Match]]]:
     """The matches in each text that has any. RE2 finds those texts, so the others never become Python strings."""
     compiled = re.compile(pattern, re.ASCII)

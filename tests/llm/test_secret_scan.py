@@ -85,6 +85,19 @@ def test_short_and_punctuated_keys_get_one_whole_span(encoding, symbols, lengths
     assert sum(spans == [("random", 3, 3 + len(key))] for key, spans in zip(keys, found)) >= least
 
 
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_short_keys_of_letters_alone_are_judged_by_their_tokens_unless_they_could_be_words(encoding, letters):
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(letters, k=draw.randint(16, 19))) for _ in range(500)]
+    expected = [
+        len(key) / len(encoding.encode(key)) < 1.9 and len(re.findall("[aeiou]", key)) / len(key) <= 1 / 3
+        for key in map(str.lower, keys)
+    ]
+    found = SecretScanner().scan(pa.array([f"key {key}." for key in keys]), encoding)
+    assert found == [[("random", 4, 4 + len(key))] * is_key for key, is_key in zip(keys, expected)]
+    assert sum(expected) > 375
+
+
 def test_words_code_and_the_address_around_a_key_get_no_span(encoding):
     harmless = "einpfauaueinchpf self.getValue(rowCount,1) jo.doe77@mail.example.org 2024-03-09T10:11:12Z"
     found = SecretScanner().scan(pa.array([harmless, f"http://a.example/?k={RANDOM_KEY}"]), encoding)

@@ -93,7 +93,8 @@ def _pair_values(shares: DataFrame, sources: DataFrame) -> DataFrame:
     No count is sent twice. A row without a term tells a shard the p that a source gives to terms that it lacks.
     """
     used = shares.select(*GROUP, F.pmod(F.xxhash64("term"), "shards").alias("shard"), "term", "p")
-    unused = sources.select(*GROUP, F.expr("explode(sequence(0, shards - 1)) AS shard"), share("0", "n_terms").alias("p"))
+    every_shard = F.expr("explode(sequence(0, shards - 1)) AS shard")
+    unused = sources.select(*GROUP, every_shard, share("0", "n_terms").alias("p"))
     shards = used.unionByName(unused, allowMissingColumns=True).groupBy("lang", "shard")
     sums = shards.applyInArrow(_shard_sums, "lang string, source string, item string, value long")
     return sums.groupBy(*GROUP, "item").agg(F.sum("value").alias("value"))
@@ -101,9 +102,9 @@ def _pair_values(shares: DataFrame, sources: DataFrame) -> DataFrame:
 
 def _shard_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each source against all others: first as if those used no term, then corrected for the terms that they use."""
-    shard = pa.Table.from_batches(batches).combine_chunks()
-    used, sources = shard.filter(pc.field("term").is_valid()), shard.filter(pc.field("term").is_null()).to_batches()[0]
-    terms = used["term"].combine_chunks().dictionary_encode()
+    shard = pa.concat_batches(list(batches))
+    used, sources = shard.filter(shard["term"].is_valid()), shard.filter(shard["term"].is_null())
+    terms = used["term"].dictionary_encode()
     term, owner = terms.indices.to_numpy(), pc.index_in(used["source"], sources["source"]).to_numpy()
     q, unused_q = used["p"].to_numpy(), sources["p"].to_numpy()
     for source in range(len(sources)):
@@ -113,8 +114,8 @@ def _shard_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = n_at_level @ _gap(levels[:, None], unused_q)
         np.add.at(values, owner, _gap(p[term], q) - _gap(p[term], unused_q[owner]))
         own_name = pa.repeat(sources["source"][source], len(sources))
-        pairs = pa.record_batch({"lang": sources["lang"], "source": own_name, "item": sources["source"], "value": values})
-        yield pairs.filter(np.arange(len(sources)) != source)
+        pairs = {"lang": sources["lang"], "source": own_name, "item": sources["source"], "value": values}
+        yield pa.record_batch(pairs).filter(np.arange(len(sources)) != source)
 
 
 def _gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:

@@ -20,7 +20,8 @@ ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def test_terms_of_every_length_are_counted_exactly(spark):
     draw = random.Random(0)
     # Made-up terms on both sides of each bucket's width, which differ only in their last byte.
-    terms = [stem * n + last for stem in "aé" for n in (0, 3, 4, 6, 7, 8, 14, 15, 16, 31, 32, 64, 300) for last in "abÉZ"]
+    lengths = (0, 3, 4, 6, 7, 8, 14, 15, 16, 31, 32, 64, 300)
+    terms = [stem * n + last for stem in "aé" for n in lengths for last in "abÉZ"]
     texts = ["".join(draw.choice(terms) + draw.choice(" 1\x00@[`{\x7f") for _ in range(60)) for _ in range(80)]
     table = [(at, text, draw.choice(["en", "", None]), draw.choice("xy")) for at, text in enumerate(texts)]
     table += [*ODD_ROWS, (2000, "Ab " * 1_500_000 + "東" * 400_000, "en", "long")]
@@ -44,14 +45,14 @@ def test_worked_example(spark):
 
 def test_odd_rows_in_many_shards_without_broadcasts(spark, tmp_path, as_if_large):
     table = [(at, prose(at, 150), "en", "hot" if at % 3 else f"site {at % 7}") for at in range(60)]
-    table += [(100, "lonely words", "xx", "a"), (101, None, "xx", "b"), *[(102, "é z 😀 ￿", None, "é")] * 3]
+    table += [(100, "lonely words", "xx", "a"), (101, None, "xx", "b"), *[(102, "é z 😀 \uffff", None, "é")] * 3]
     table = documents(spark, [*table, *ODD_ROWS]).withColumnsRenamed({"row": "term", "cell": "count", "draw": "p"})
     expected = sql_over(SOURCE_DIVERGENCE, as_folder(tmp_path, documents=table), "documents")
     assert_same(audit_sources(table.repartition(3), shard_rows=700), expected)
 
 
-def test_sample_documents(spark, small_dir):
-    assert_same(queries.source_divergence(spark, small_dir), sql_over(SOURCE_DIVERGENCE, small_dir, "documents"))
+def test_sample_documents_whose_shards_span_many_arrow_batches(spark, medium_dir):
+    assert_same(queries.source_divergence(spark, medium_dir), sql_over(SOURCE_DIVERGENCE, medium_dir, "documents"))
 
 
 @pytest.mark.parametrize("count", [0, 9_223_372_034, 9_223_372_036, 4 * 10**12])

@@ -117,7 +117,7 @@ class ShardDirectory:
         last_shard, width = index.agg(F.max("shard"), F.max(F.size("maxima"))).first()
         n_shards, width = 0 if last_shard is None else last_shard + 1, width or 1
         span = max(1, ceil(n_shards * width / _DIRECTORY_TERMS))
-        terms = index.selectExpr(f"shard DIV {span} AS row", "maxima", "minima", f"explode(sequence(0, {width - 1})) term")
+        terms = index.selectExpr("*", f"shard DIV {span} AS row", f"explode(sequence(0, {width - 1})) AS term")
         extremes = (F.expr(f"{pick}(coalesce(get({pick}ima, term), 0))") for pick in ("max", "min"))
         row, term, *found = (column.to_numpy() for column in terms.groupBy("row", "term").agg(*extremes).toArrow())
         both = np.zeros((2, ceil(n_shards / span), width))

@@ -45,7 +45,7 @@ def add_and_clean_batch(index: LineIndex, batch: int, documents: DataFrame) -> D
 
 
 def _hashed_lines(documents: DataFrame) -> DataFrame:
-    """``row, high, low, line_no`` of the lines that are not blank, and whether each ``is_first`` of its kind in its row."""
+    """``row, high, low, line_no`` of the lines that are not blank, with ``is_first`` once per row and hash."""
 
     def hashed(key: Column, line_no: Column) -> Column:
         halves = F.xxhash64(key).alias("high"), F.xxhash64(F.octet_length(key), key).alias("low")

@@ -30,7 +30,7 @@ def near_duplicate_groups(
     Texts are linked if the Jaccard similarity of their sets is at least ``threshold``. A group is named by its
     smallest id, and the rows with that id are ``kept``. A text that is null or has no word is linked with nothing.
     Links depend on texts alone, so rows with a null or repeated id are grouped like any others; a null id names a
-    group only if it has no other. Other columns are ignored, and no rows give no rows.
+    group only if it has no other. Texts of any length count whole, other columns are ignored, and no rows give no rows.
     """
     return _grouped_rows(documents, threshold, minhash).select("row.doc_id", "n_shingles", "component_id", "kept")
 

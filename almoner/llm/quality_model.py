@@ -68,7 +68,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """The documents with ``score``, the probability of label 1, which replaces an earlier column of that name.
 
-    Only the text is read, and all of it. A null text scores like an empty one. Nothing is shuffled.
+    Only the text is read, and all of it. A null text scores like an empty one. Nothing is shuffled, and no rows
+    give no rows.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

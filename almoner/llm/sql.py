@@ -144,7 +144,8 @@ WITH texts AS MATERIALIZED (
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS body
     FROM documents),
 uses AS MATERIALIZED (
-    SELECT row_no, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts),
+    SELECT row_no, lang, source, unnest(regexp_extract_all(body, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
 vocabulary AS (
     SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
     FROM uses GROUP BY lang, term HAVING count(DISTINCT row_no) >= 3),

@@ -97,7 +97,7 @@ def judge_urls(
     The host is lower-cased but otherwise as written. Where no rule fits it, ``rule`` is null and the verdict is
     that of the host without user name, port and final dot, so that these do not get around a block; failing
     that it is ``default``. A URL that is null or lacks ``://`` has an empty host and path. Each row is judged on
-    its own, and earlier columns with the four names are replaced.
+    its own, and earlier columns with the four names are replaced. No rows give no rows.
 
     A trie is broadcast and holds at most ``rules_per_trie`` rules. A longer list takes one pass for each trie.
     """

@@ -27,7 +27,7 @@ def plain_kmeans(vectors: list[tuple], k: int, updates: int) -> tuple[list[tuple
     centroids = [vector for _, vector in sorted(vectors, key=draw)[:k]]
     for _ in range(updates):
         labels = [nearest(vector)[1] for _, vector in vectors]
-        groups = [[vector for (_, vector), label in zip(vectors, labels) if label == at] for at in range(len(centroids))]
+        groups = [[row[1] for row, label in zip(vectors, labels) if label == at] for at in range(len(centroids))]
         centroids = [[sum(axis) // len(own) for axis in zip(*own)] or old for own, old in zip(groups, centroids)]
     return [(vec_id, *nearest(vector)[::-1]) for vec_id, vector in vectors], centroids
 

@@ -1,4 +1,4 @@
-"""The quality classifier, by its accuracy on rows that it has not seen."""
+"""The quality classifier, against plain boosting and by its accuracy on rows that it has not seen."""
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +56,19 @@ def test_the_sample_is_bounded_and_no_labels_give_a_half(spark):
     bounded = train_quality_model(table, frame(spark, LABELS, [(1, 1)]), max_rows=4)
     assert (bounded.intercept, bounded.terms) == (pytest.approx(np.log(4.5 / 0.5)), ())
     assert score_quality(table, train_quality_model(table, frame(spark, LABELS, []))).first().score == 0.5
+
+
+def test_boosted_tables_equal_stumps_that_are_found_by_trying_every_cut():
+    draw = np.random.default_rng(7)
+    features = draw.integers(0, 6, (300, 2)).astype(float)
+    labels = (draw.random(300) < (features[:, 0] + 2 * (features[:, 1] > 3)) / 8).astype(float)
+    log_odds = np.full(300, np.log((labels.sum() + 0.5) / (300 - labels.sum() + 0.5)))
+    for column in list(features.T) * 5:
+        expected = 1 / (1 + np.exp(-log_odds))
+        residuals, weights = labels - expected, expected * (1 - expected)
+        stumps = [(column <= cut, column > cut) for cut in range(6)]
+        gains = [sum(residuals[leaf].sum() ** 2 / (weights[leaf].sum() + 2) for leaf in leaves) for leaves in stumps]
+        for leaf in stumps[np.argmax(gains)]:
+            log_odds[leaf] += 0.1 * residuals[leaf].sum() / (weights[leaf].sum() + 2)
+    model = CyclicBooster(rounds=5, depth=1, pairs=0).fit(features, labels)
+    assert model.probabilities(features) == pytest.approx(1 / (1 + np.exp(-log_odds)))

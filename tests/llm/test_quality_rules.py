@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
+
 from almoner.llm import sql
-from almoner.llm.quality_rules import MEASURES, filter_documents, judge_documents
+from almoner.llm.quality_rules import MEASURES, filter_documents, host_verdicts, judge_documents
 from almoner.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_ROWS, as_folder, documents, prose, sql_over
-from tests.support import assert_same, rows
+from tests.support import assert_same, frame, rows
 
 
 def test_sample_table_matches_sql(spark, medium_dir):
@@ -32,3 +34,12 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
     junk = [(n, "buy now " * 20, "en", host) for host, (_, n_junk) in sizes.items() for n in range(n_junk)]
     expected = documents(spark, [row for row in good if row[3] != "spam"])
     assert_same(filter_documents(documents(spark, good + junk)), expected)
+
+
+def test_the_prior_by_hand(spark):
+    """Rates of 0.2, 0.4 and 0.6 among ten documents each have mean 0.4 and variance 0.04. That is a sixth of
+    0.4 * 0.6, of which chance explains a tenth. The correlation is 2/27, so the prior weighs 12.5 documents."""
+    outcomes = [(host, n < failures) for host, failures in {"a": 2, "b": 4, "c": 6}.items() for n in range(10)]
+    found = rows(host_verdicts(frame(spark, "host string, failed boolean", outcomes)))
+    assert [rate for _, rate, _ in found] == pytest.approx([7 / 22.5, 9 / 22.5, 11 / 22.5])
+    assert not any(rejected for *_, rejected in found)

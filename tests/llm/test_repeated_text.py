@@ -115,7 +115,8 @@ def test_odd_rows_and_extra_columns_come_back_unchanged(spark):
 
 
 def test_lines_that_differ_in_a_sign_a_point_or_a_word_break_are_no_copies(spark, tmp_path):
-    first, differing = "x = a + b\nDose: 1.5 mg\nBalance: -40\nnow here\n", "x = a - b\nDose: 15 mg\nBalance: 40\nnowhere\n"
+    first = "x = a + b\nDose: 1.5 mg\nBalance: -40\nnow here\n"
+    differing = "x = a - b\nDose: 15 mg\nBalance: 40\nnowhere\n"
     table = documents(spark, enumerate([first, differing + "X  =\ta + B\nDOSE: 1.5 mg."]))
     found = repeated_passages(spark, as_folder(tmp_path, documents=table))
     assert rows(found.select("doc_id", "text")) == [(0, first), (1, differing)]

@@ -92,7 +92,8 @@ def _with_partners(payments: DataFrame) -> DataFrame:
     is_gift = F.col("amount") > 0
     size, in_turn = ("account_id", "size"), ("close_date", F.desc("amount"))
     count = F.sum(F.when(is_gift, 1).otherwise(-1)).over(Window.partitionBy(*size).orderBy(*in_turn))
-    stepped = payments.withColumn("size", F.abs("amount")).withColumn("step", F.when(is_gift, count).otherwise(count + 1))
+    step = F.when(is_gift, count).otherwise(count + 1)
+    stepped = payments.withColumn("size", F.abs("amount")).withColumn("step", step)
     on_step = Window.partitionBy(*size, "step").orderBy(*in_turn)
     partner = F.when(is_gift, F.lead("first_row_no").over(on_step)).otherwise(F.lag("first_row_no").over(on_step))
     return stepped.select(*payments.columns, partner.alias("partner"))

@@ -10,9 +10,10 @@ WITH short_ids AS (
 ),
 repaired AS (
     SELECT row_no, close_date, amount, closed,
-        if(account_id IN (SELECT account_id FROM accounts), account_id, full_id) AS known_id,
-        coalesce(known_id, account_id) AS account
-    FROM ({LEDGER}) LEFT JOIN short_ids ON short_id = account_id
+        coalesce(own_id, full_id) AS known_id, coalesce(own_id, full_id, account_id) AS account
+    FROM ({LEDGER})
+    LEFT JOIN (SELECT DISTINCT account_id AS own_id FROM accounts) ON own_id = account_id
+    LEFT JOIN short_ids ON short_id = account_id
 ),
 judged AS (
     SELECT *, min(row_no) FILTER (closed) OVER (PARTITION BY account, close_date, amount) AS first_row_no,

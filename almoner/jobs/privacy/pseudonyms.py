@@ -70,7 +70,8 @@ def pseudonym_register(folder: Location, as_of_year: int) -> DataFrame:
 
     extracts = dict(zip(personal, side_by_side(folder.spark, read, personal)))
     mentions = (
-        rows.select(rows[0].alias("pseudonym"), F.lit(entity.name).alias("extract")) for entity, rows in extracts.items()
+        rows.select(rows[0].alias("pseudonym"), F.lit(entity.name).alias("extract"))
+        for entity, rows in extracts.items()
     )
     counts = (F.count_if(F.col("extract") == entity.name).alias(f"n_{entity.name}") for entity in personal)
     register = reduce(DataFrame.union, mentions).dropna().groupBy("pseudonym").agg(*counts)

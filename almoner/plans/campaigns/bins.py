@@ -45,4 +45,5 @@ def _top_with_range(counted: DataFrame, k: int) -> DataFrame:
         money_sum("gifts").alias("gifts"), F.min("opens").alias("least"), F.max("opens").alias("most")
     )
     top = per_campaign.orderBy(F.desc("gifts"), "campaign_id").limit(k)
-    return top.selectExpr("campaign_id", "min(least) OVER () AS least", "max(most) OVER () - min(least) OVER () AS span")
+    least = "min(least) OVER ()"
+    return top.selectExpr("campaign_id", f"{least} AS least", f"max(most) OVER () - {least} AS span")

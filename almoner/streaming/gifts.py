@@ -82,11 +82,12 @@ class GiftsAfterOpens(StreamJob):
         self._gifts.append(gifts)
         self._opens.append(opens)
 
-        reach = batch.selectExpr(
+        # No gift is dated near the ends of the calendar, where Python's dates would overflow.
+        reach = batch.where("year(coalesce(close_date, opened_on)) BETWEEN 1000 AND 9000").selectExpr(
             f"min(close_date) - {self._days} AS first_open",
             "max(close_date) AS last_open",
             "min(opened_on) AS first_gift",
-            f"max(least(opened_on + {self._days}, DATE '9999-12-31')) FILTER (WHERE opened_on IS NOT NULL) AS last_gift",
+            f"max(opened_on) + {self._days} AS last_gift",
         ).first()
         of_new_gifts = self._pairs(gifts, self._opens.periods_between(reach.first_open, reach.last_open))
         of_new_opens = self._pairs(self._gifts.periods_between(reach.first_gift, reach.last_gift), opens)

@@ -44,7 +44,8 @@ def test_quantiles_interpolate_linearly(spark, amounts):
 
 
 def test_quantiles_need_only_the_buckets_around_their_positions(spark, amounts):
-    table, levels = frame(spark, "x decimal(28,2)", [(x,) for x in amounts]), [Decimal(n) / 100 for n in (0, 9, 93, 100)]
+    table = frame(spark, "x decimal(28,2)", [(x,) for x in amounts])
+    levels = [Decimal(n) / 100 for n in (0, 9, 93, 100)]
     whole, chosen = distribution(table, ["x"]), around_quantiles(table, ["x"], levels)
     assert set(rows(chosen)) < set(rows(whole.select(chosen.columns))) and chosen.count() < whole.count() / 20
     parts = [rows(quantile_parts(spread, levels).select("quantile", "part")) for spread in (whole, chosen)]

@@ -29,7 +29,7 @@ def expected_pseudonym(identifier: str, secret: bytes = SECRET) -> str:
 @pytest.mark.parametrize("secret", [SECRET, OTHER_SECRET])
 def test_a_pseudonym_is_the_standard_keyed_hash(spark, secret):
     ids = ["a1", "A1", "a1 ", "é😀"]
-    named = frame(spark, "id string", [(identifier,) for identifier in ids]).select("id", pseudonym(F.col("id"), secret))
+    named = frame(spark, "id string", zip(ids)).select("id", pseudonym(F.col("id"), secret))
     assert dict(rows(named)) == {identifier: expected_pseudonym(identifier, secret) for identifier in ids}
 
 

@@ -20,10 +20,11 @@ from almoner.operators.ranking import top_k
 from almoner.sources.scratch import materialize
 
 _WHOLE = 1_000_000_000
+_LARGEST_SHARD_ROWS = 1_000_000
 
 
 def audit_sources(
-    documents: DataFrame, min_documents: int = 3, top_terms: int = 200, shard_rows: int = 500_000
+    documents: DataFrame, min_documents: int = 3, top_terms: int = 200, shard_rows: int = 10_000
 ) -> DataFrame:
     """``lang, source, part, item, value, rank``, ranked per source and part by value, and on ties by item.
 
@@ -71,7 +72,12 @@ def _in_vocabulary(counts: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _source_totals(names: DataFrame, counts: DataFrame, shard_rows: int) -> DataFrame:
-    """Each source's ``n_terms``, and its language's ``lang_terms``, ``vocabulary`` and number of ``shards``."""
+    """Each source's ``n_terms``, and its language's ``lang_terms``, ``vocabulary`` and number of ``shards``.
+
+    A shard returns a row for every pair of sources, so with many sources it gets as many rows to work on.
+    """
+    n_sources = "count(*) OVER (PARTITION BY lang)"
+    shard_size = f"greatest({shard_rows}, least({n_sources} * {n_sources}, {_LARGEST_SHARD_ROWS}))"
     rows = counts.select(*GROUP, "count", "is_first").unionByName(names, allowMissingColumns=True)
     sums = "coalesce(sum(count), 0) AS n_terms", "count_if(is_first) AS n_first", "count(count) AS n_rows"
     return (
@@ -82,7 +88,7 @@ def _source_totals(names: DataFrame, counts: DataFrame, shard_rows: int) -> Data
             "n_terms",
             "sum(n_terms) OVER (PARTITION BY lang) AS lang_terms",
             "sum(n_first) OVER (PARTITION BY lang) AS vocabulary",
-            f"1 + sum(n_rows) OVER (PARTITION BY lang) DIV {shard_rows} AS shards",
+            f"1 + sum(n_rows) OVER (PARTITION BY lang) DIV {shard_size} AS shards",
         )
     )
 

@@ -51,8 +51,10 @@ def test_odd_rows_in_many_shards_without_broadcasts(spark, tmp_path, as_if_large
     assert_same(audit_sources(table.repartition(3), shard_rows=700), expected)
 
 
-def test_sample_documents_whose_shards_span_many_arrow_batches(spark, medium_dir):
-    assert_same(queries.source_divergence(spark, medium_dir), sql_over(SOURCE_DIVERGENCE, medium_dir, "documents"))
+def test_sample_documents_also_in_shards_that_span_many_arrow_batches(spark, medium_dir):
+    expected = sql_over(SOURCE_DIVERGENCE, medium_dir, "documents")
+    assert_same(queries.source_divergence(spark, medium_dir), expected)
+    assert_same(audit_sources(queries.read_documents(spark, medium_dir), shard_rows=1_000_000), expected)
 
 
 @pytest.mark.parametrize("count", [0, 9_223_372_034, 9_223_372_036, 4 * 10**12])

@@ -1,17 +1,19 @@
 """Confirm on full sets which bucket mates are similar, without listing the pairs of any bucket.
 
-The links connect exactly the nodes that verifying every pair of bucket mates would connect. Three steps each
-settle what they can, and only the last one does more than linear work:
+The links connect all nodes that verifying every pair of bucket mates would connect, and only nodes that a chain of
+similar sets connects. Three steps each settle what they can, and only the last one does more than linear work:
 
 1. Each node is compared with one leader, its most central mate. A match takes the leader's label, and a bucket
    with a single label is settled. That is all that a family of near copies needs, however large.
 2. A node whose shingles mostly occur under no other label cannot be similar to anything there. That empties the
    buckets which only a common passage has filled.
 3. The remaining buckets are pooled by leader, and pools are cut into tiles of bounded size. A task compares two
-   tiles, skips pairs that it has already connected, and returns a spanning forest.
+   tiles, skips pairs that it has already connected, and returns a spanning forest. A pool with more unsettled
+   nodes than one tile holds is first split up by their deviations from its template; see ``templates``.
 """
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.frames import with_group_summary
 from almoner.llm.tasks import ship_library
+from almoner.llm.templates import credit, excess, template_links
 from almoner.operators.joins import lookup
 from almoner.sources.scratch import materialize
 
@@ -33,14 +36,18 @@ def confirmed_links(candidates: DataFrame, sets: DataFrame, threshold: Fraction,
     labelled = materialize(_follow_leaders(candidates, sets, threshold))
     unsettled = _in_mixed_buckets(labelled).groupBy("node", "label", "leader").agg(_buckets())
     viable = materialize(_with_enough_in_common(materialize(unsettled.join(sets, "node")), threshold))
-    members = materialize(_pooled(viable, threshold))
-    cells = _dealt_to_tile_pairs(members, viable.select("node", "shingles"), tile_load)
+    members, sets = materialize(_pooled(viable, threshold)), viable.select("node", "shingles")
+    compare = partial(_links_within_groups, threshold=threshold, tile_load=tile_load)
+    links = labelled.where("node != label").selectExpr("node AS a", "label AS b")
 
-    def compare(cell: pa.Table) -> pa.Table:
-        return _spanning_links(cell, threshold)
-
-    between_labels = cells.groupBy("pool", "low", "high").applyInArrow(compare, "a long, b long")
-    return labelled.where("node != label").selectExpr("node AS a", "label AS b").unionByName(between_labels)
+    open_loads = members.where("NOT follows").groupBy("pool").agg(F.sum("load").alias("load"))
+    crowded = materialize(open_loads.where(F.col("load") > tile_load).select("pool"))
+    if not crowded.isEmpty():
+        crowds, members = (lookup(members, crowded, "pool", how, "xxhash64(node)") for how in ("semi", "anti"))
+        crowds = materialize(crowds.select("pool", "node", "label").join(sets, "node"))
+        links = links.unionByName(template_links(crowds, threshold, compare))
+    whole_pools = members.withColumnRenamed("pool", "group").withColumn("trails", F.lit(False))
+    return links.unionByName(compare(whole_pools, sets))
 
 
 def _is_similar[Numbers: (Column, np.ndarray)](overlap: Numbers, both_sizes: Numbers, threshold: Fraction) -> Numbers:
@@ -91,23 +98,48 @@ def _pooled(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per pool and node. A bucket goes to one pool as a whole, and a family's buckets mostly to the same."""
     members = _in_mixed_buckets(nodes.drop("shingles"), pool=F.max("leader")["node"], smallest=F.min("size"))
     able = members.where(_is_similar(F.col("common"), F.col("size") + F.col("smallest"), threshold))
-    return able.groupBy("pool", "node", "label", "size", "common").agg(_buckets())
+    return able.select("pool", "node", "label", "size", "common").distinct().withColumns(
+        {
+            "follows": F.col("label") == F.col("pool"),
+            "load": F.greatest("size", F.lit(_LEAST_LOAD)),
+            "excess": excess(F.col("size"), F.col("size"), threshold),
+        }
+    )
+
+
+def _links_within_groups(members: DataFrame, sets: DataFrame, threshold: Fraction, tile_load: int) -> DataFrame:
+    """Links between the labels of ``group, node, label, follows, trails, load, excess, common``."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        return _spanning_links(cell, threshold)
+
+    cells = _dealt_to_tile_pairs(members, sets, tile_load)
+    return cells.groupBy("group", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def _dealt_to_tile_pairs(members: DataFrame, sets: DataFrame, tile_load: int) -> DataFrame:
     """Each member with its set, once for every pair of tiles ``low <= high`` that its own ``tile`` is in.
 
-    The followers of the pool's leader are connected already. They get the last tiles, which do not meet each other.
+    Two members that both follow are connected already, and two that both trail meet in another group if they are
+    similar. The larger of these kinds gets the last tiles, which do not meet each other, unless one tile holds all.
     """
-    follows, load = F.col("label") == F.col("pool"), F.greatest("size", F.lit(_LEAST_LOAD))
-    others, followers = (F.ceil(F.sum(load * chosen.cast("int")) / tile_load) for chosen in (~follows, follows))
-    sized = with_group_summary(members, "pool", "node", open_tiles=others, tiles=others + followers)
-    draw, open_tiles, tiles = F.xxhash64("node"), F.col("open_tiles"), F.col("tiles")
-    tile = F.when(follows, open_tiles + F.pmod(draw, tiles - open_tiles)).otherwise(F.pmod(draw, open_tiles))
-    partners = F.sequence(F.lit(0), F.when(follows, open_tiles).otherwise(tiles) - 1)
-    dealt = sized.where("open_tiles > 0").join(sets, "node").withColumns({"tile": tile, "partner": F.explode(partners)})
+    loads = {f"{flag}_load": F.expr(f"sum(if({flag}, load, 0))") for flag in ("follows", "trails")}
+    is_mixed = F.min("label") != F.max("label")
+    summed = with_group_summary(members, "group", "node", "mixed", mixed=is_mixed, all_load=F.sum("load"), **loads)
+    resting = "greatest(follows_load, trails_load)"
+    sized = summed.where(f"all_load > {resting}").selectExpr(
+        "*",
+        f"all_load > {tile_load} AND if(follows_load >= trails_load, follows, trails) AS rests",
+        f"if(all_load > {tile_load}, ceil({resting} / {tile_load}), 0) AS last_tiles",
+        f"ceil((all_load - {resting}) / {tile_load}) AS open_tiles",
+    )
+    dealt = sized.join(sets, sets.drop("shingles").columns).selectExpr(
+        "*",
+        "if(rests, open_tiles + pmod(xxhash64(node), last_tiles), pmod(xxhash64(node), open_tiles)) AS tile",
+        "explode(sequence(0, open_tiles + if(rests, 0, last_tiles) - 1)) AS partner",
+    )
     pair = F.least("tile", "partner").alias("low"), F.greatest("tile", "partner").alias("high")
-    return dealt.select("pool", *pair, "tile", "label", "size", "common", "buckets", "shingles")
+    return dealt.select("group", *pair, "tile", "label", "excess", "common", "shingles")
 
 
 class _Sets:
@@ -127,16 +159,16 @@ class _Sets:
 
 
 def _spanning_links(cell: pa.Table, threshold: Fraction) -> pa.Table:
-    """Links between labels, just enough to connect all similar bucket mates in a pair of tiles."""
-    columns = ("label", "size", "common", "tile", "low", "high")
-    labels, sizes, common, tile, low, high = (cell[name].to_numpy() for name in columns)
-    buckets, shingles = _Sets(cell["buckets"]), _Sets(cell["shingles"])
+    """Links between labels, just enough to connect all similar members of a pair of tiles."""
+    columns = ("label", "excess", "common", "tile", "low", "high")
+    labels, excesses, common, tile, low, high = (cell[name].to_numpy() for name in columns)
+    shingles, each = _Sets(cell["shingles"]), credit(threshold)
     groups, links = labels.copy(), []
     for row in np.flatnonzero(tile == low):
-        within_reach = _is_similar(np.minimum(common, common[row]), sizes + sizes[row], threshold)
-        partners = (tile == high) & (groups != groups[row]) & within_reach & (buckets.overlaps(row) > 0)
+        needed = excesses + excesses[row]
+        partners = (tile == high) & (groups != groups[row]) & (np.minimum(common, common[row]) * each >= needed)
         if partners.any():
-            partners &= _is_similar(shingles.overlaps(row), sizes + sizes[row], threshold)
+            partners &= shingles.overlaps(row) * each >= needed
             for group in set(groups[partners].tolist()):
                 links.append((labels[row], group))
                 groups[groups == group] = groups[row]

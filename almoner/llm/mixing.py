@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.frames import WORD, let, uniform_draw, unpack, whole_text
+from almoner.llm.topics import LearnedTopics
 from almoner.operators.joins import fits_broadcast, lookup
 from almoner.sources.scratch import materialize
 
 MAX_SWEEPS = 500
 
-# Lower-case cues for a coarse topic, for corpora that have no topic column. The first topic with a cue wins.
+# Lower-case cues for topics that are to have targets by name. The first topic with a cue wins.
 TOPIC_CUES = {
     "legal": ("license", "copyright", "all rights reserved", "terms of service"),
     "technical": (" = ", "://", "();"),
@@ -34,10 +35,11 @@ class Marginal:
 
     ``shares`` are relative weights; a value that they leave out gets nothing. Without them each value's weight is
     its tokens to the power ``exponent``: 1 keeps the corpus as it is, and 0 makes all values equal.
+    ``LearnedTopics`` are fitted on the documents that are mixed.
     """
 
     name: str
-    value: Column
+    value: Column | LearnedTopics
     shares: Mapping[str, float] | None = None
     exponent: float = 0.5
 
@@ -59,11 +61,11 @@ def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Co
 
 
 def smoothed_marginals(columns: Collection[str] = ()) -> list[Marginal]:
-    """Targets that lift small sources, languages and topics. A ``topic`` among the columns goes before the cues."""
+    """Targets that lift small sources, languages and topics. Without a ``topic`` column, topics are learned."""
     return [
         Marginal("source", F.col("source")),
         Marginal("lang", F.col("lang"), exponent=0.7),
-        Marginal("topic", F.col("topic") if "topic" in columns else topic_of(F.col("text")), exponent=0.9),
+        Marginal("topic", F.col("topic") if "topic" in columns else LearnedTopics(), exponent=0.9),
     ]
 
 
@@ -84,8 +86,9 @@ def plan_mix(
     whole, other columns are ignored, and no rows give no rows. See ``rake`` for ``max_sweeps``.
     """
     carried = F.struct(*carry).alias("document")
-    measured = materialize(documents.select(carried, _cell(marginals), _n_tokens(), _draw(seed)))
-    drawn = _drawn(measured, rake(_cells(measured), marginals, token_share, max_sweeps=max_sweeps))
+    measured = materialize(documents.select(carried, *_values(marginals), _n_tokens(), _draw(seed)))
+    placed = _cell_finder(measured, marginals)(measured)
+    drawn = _drawn(placed, rake(_cells(placed), marginals, token_share, max_sweeps=max_sweeps))
     values = {marginal.name: F.col("cell")[at] for at, marginal in enumerate(marginals)}
     return unpack(drawn.withColumns(values), "document", *values, "n_tokens", "probability", "sampled")
 
@@ -98,9 +101,10 @@ def sample_mix(
     max_sweeps: int = MAX_SWEEPS,
 ) -> DataFrame:
     """The rows that ``plan_mix`` samples, with all their columns unchanged. Texts are read twice, not copied."""
-    rows = documents.select(F.struct("*").alias("document"), _cell(marginals), _draw(seed))
-    cells = _cells(documents.select(_cell(marginals), _n_tokens()))
-    drawn = _drawn(rows, rake(cells, marginals, token_share, max_sweeps=max_sweeps))
+    measured = materialize(documents.select(*_values(marginals), _n_tokens()))
+    in_cells = _cell_finder(measured, marginals)
+    rows = in_cells(documents.select(F.struct("*").alias("document"), *_values(marginals), _draw(seed)))
+    drawn = _drawn(rows, rake(_cells(in_cells(measured)), marginals, token_share, max_sweeps=max_sweeps))
     return unpack(drawn.where("sampled"), "document")
 
 
@@ -136,8 +140,24 @@ def rake(
     return cells.select("cell", _probability().alias("probability"))
 
 
-def _cell(marginals: Sequence[Marginal]) -> Column:
-    return F.array(*(marginal.value.cast("string") for marginal in marginals)).alias("cell")
+def _values(marginals: Sequence[Marginal]) -> list[Column]:
+    """``value_<position>``: a document's value of each marginal, or the features that it is learned from."""
+    values = (marginal.value for marginal in marginals)
+    columns = (value.features() if isinstance(value, LearnedTopics) else value.cast("string") for value in values)
+    return [column.alias(f"value_{at}") for at, column in enumerate(columns)]
+
+
+def _cell_finder(measured: DataFrame, marginals: Sequence[Marginal]) -> Callable[[DataFrame], DataFrame]:
+    """Learns what has to be learned from the stored ``_values``, and gives the step from such values to a ``cell``."""
+    values = {f"value_{at}": marginal.value for at, marginal in enumerate(marginals)}
+    models = {name: value.fit(measured, name) for name, value in values.items() if isinstance(value, LearnedTopics)}
+
+    def in_cells(rows: DataFrame) -> DataFrame:
+        for name, model in models.items():
+            rows = model.label(rows, name)
+        return rows.withColumn("cell", F.array(*values)).drop(*values)
+
+    return in_cells
 
 
 def _n_tokens() -> Column:

@@ -87,7 +87,7 @@ def plan_mix(
     """
     carried = F.struct(*carry).alias("document")
     measured = materialize(documents.select(carried, *_values(marginals), _n_tokens(), _draw(seed)))
-    placed = _cell_finder(measured, marginals)(measured)
+    placed = materialize(_cell_finder(measured, marginals)(measured))
     drawn = _drawn(placed, rake(_cells(placed), marginals, token_share, max_sweeps=max_sweeps))
     values = {marginal.name: F.col("cell")[at] for at, marginal in enumerate(marginals)}
     return unpack(drawn.withColumns(values), "document", *values, "n_tokens", "probability", "sampled")

@@ -6,6 +6,7 @@ all rows. Vectors are whole numbers, so the topics do not depend on partitioning
 """
 
 from dataclasses import dataclass
+from itertools import batched
 from math import hypot, sumprod
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +16,12 @@ from almoner.llm.frames import let, whole_text
 from almoner.operators.joins import lookup
 from almoner.sources.scratch import materialize
 
-_WORD = r"\p{L}{3,}+"
+_WORD = r"\p{L}{3,}"
 # The length of a unit vector.
 _UNIT = 1000
 _CANDIDATES_PER_TOPIC = 32
+# Up to this many dimensions, the product of two rounded unit vectors fits 21 bits with its sign. A long holds three.
+_MOST_DIMENSIONS, _LANE_BITS, _LANES = 2048, 21, 3
 
 
 @dataclass(frozen=True)
@@ -48,8 +51,8 @@ class LearnedTopics:
     updates: int = 3
 
     def __post_init__(self):
-        if self.n_topics < 1 or self.dimensions < 1 or self.updates < 0:
-            raise ValueError("n_topics and dimensions must be at least 1, and updates at least 0.")
+        if self.n_topics < 1 or not 1 <= self.dimensions <= _MOST_DIMENSIONS or self.updates < 0:
+            raise ValueError(f"n_topics must be at least 1, dimensions 1 to {_MOST_DIMENSIONS} and updates at least 0.")
 
     def features(self) -> Column:
         """All that fitting and labelling need of a document, in a fixed size."""
@@ -101,9 +104,22 @@ def _own_wording(rows: DataFrame, column: str, languages: DataFrame) -> tuple[Da
 
 
 def _nearest(vector: Column, centroids: list[list[int]]) -> Column:
-    listed = F.from_json(F.lit(str(centroids)), "array<array<int>>")
-    scores = let(vector, lambda own: F.transform(listed, lambda centroid: _dot(own, centroid)))
-    return let(scores, lambda own: F.array_position(own, F.array_max(own)) - 1)
+    """Centroids lie side by side in the bits of longs, so that one pass over the vector scores three, exactly."""
+    shifts = range(0, _LANES * _LANE_BITS, _LANE_BITS)
+    by_axis = (zip(*several) for several in batched(centroids, _LANES))
+    packed = [[sum(x << shift for x, shift in zip(axis, shifts)) for axis in axes] for axes in by_axis]
+    # Each lane starts half full, so a negative score does not borrow from its neighbour.
+    start = F.lit(sum(1 << (shift + _LANE_BITS - 1) for shift in shifts))
+
+    def lanes(total: Column) -> Column:
+        return F.array(*(F.shiftright(total, shift).bitwiseAND((1 << _LANE_BITS) - 1) for shift in shifts))
+
+    def scores_of(own: Column, several: Column) -> Column:
+        return F.aggregate(F.zip_with(own, several, lambda x, y: x * y), start, lambda total, x: total + x, lanes)
+
+    listed = F.from_json(F.lit(str(packed)), "array<array<long>>")
+    nested = let(vector.cast("array<long>"), lambda own: F.transform(listed, lambda several: scores_of(own, several)))
+    return let(F.slice(F.flatten(nested), 1, len(centroids)), lambda own: F.array_position(own, F.array_max(own)) - 1)
 
 
 def _sums(vectors: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.llm.mixing import plan_mix, smoothed_marginals
-from almoner.llm.topics import LearnedTopics
+from almoner.llm.topics import LearnedTopics, TopicModel
 from almoner.sources.scratch import materialize
 from tests.llm.corpus import documents
 from tests.support import frame, rows, to_pandas
@@ -61,6 +61,19 @@ def test_features_are_the_signed_counts_of_distinct_words(spark):
     assert found == {1: np.rint(1000 * (plus - minus) / np.linalg.norm(plus - minus)).tolist(), 2: [0] * 8, 3: [0] * 8}
 
 
+@pytest.mark.parametrize("n_topics", [1, 3, 8])
+def test_the_nearest_topic_is_that_of_the_largest_plain_product(spark, n_topics):
+    draw = np.random.default_rng(n_topics)
+    units = np.array([[1000, 0, 0, 0], [600, 800, 0, 0], [500, 500, 500, 500], [100, 300, 300, 900]])
+    vectors = draw.permuted(np.repeat(units, 100, axis=0), axis=1) * draw.choice([-1, 1], (400, 4))
+    centroids = draw.choice(vectors, n_topics)
+    features = [(n, {"language": ["en"], "words": vector}) for n, vector in enumerate(vectors.tolist())]
+    table = frame(spark, "n long, topic struct<language: array<string>, words: array<int>>", features)
+    model = TopicModel(frame(spark, "_language array<string>, _usual array<int>", []), centroids.tolist())
+    expected = [f"topic_{at}" for at in (vectors @ centroids.T).argmax(axis=1)]
+    assert rows(model.label(table, "topic")) == list(enumerate(expected))
+
+
 def test_texts_without_words_get_the_first_topic(spark):
     table = documents(spark, [(1, None), (2, "", "en"), (2, "", "en"), (3, "a 1", "fr")])
     assert learned(table, LearnedTopics()) == [(1, "topic_0"), (2, "topic_0"), (2, "topic_0"), (3, "topic_0")]

@@ -6,6 +6,9 @@ A table has one writer at a time.
 
 A table with a key is divided into buckets by a hash of it and sorted within them, so that a batch reads only the
 buckets of its own keys.
+
+Spark takes a key's share of a file to be its share of the columns. Ids compress far worse than counts and sums, so it
+would broadcast several times its limit. Keys are therefore left to it only if their whole files are within that limit.
 """
 
 import json
@@ -14,7 +17,7 @@ from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -136,6 +139,10 @@ class StoredTable:
         if not changes:
             return settled
         changed = reduce(DataFrame.union, changes)
+        if not fits_broadcast(changed):
+            versions = settled.withColumn("_commit", F.lit(-1)).unionByName(changed)
+            is_newest = F.col("_commit") == F.max("_commit").over(Window.partitionBy(*self._key))
+            return versions.withColumn("_is_newest", is_newest).where("_is_newest").select(*settled.columns)
         newest = changed.groupBy(*self._key).agg(F.max("_commit").alias("_commit"))
         current = changed.join(newest, [*self._key, "_commit"], "semi").drop("_commit")
         return settled.join(newest, self._key, "anti").unionByName(current).select(*settled.columns)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.session import session_settings
 from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize, materialize_with_totals, scratch_root, scratch_scope
 from almoner.sources.stored_table import StoredTable
-from tests.support import file_with, rows
+from tests.support import file_with, recorded_work, rows
 
 
 def add_up(counts):
@@ -125,3 +126,27 @@ def test_a_cluster_must_name_a_shared_folder(master):
     unconfigured = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_root(unconfigured)
+
+
+# Well below the size of the keys of a ``wide_batch``, and well above Spark's estimate of it.
+BELOW_THE_KEYS = {"spark.sql.autoBroadcastJoinThreshold": "100k"}
+COUNTS = [f"n{at}" for at in range(30)]
+
+
+def wide_batch(spark, start: int):
+    ids = spark.range(start, start + 4000, numPartitions=1)
+    return ids.selectExpr("sha2(string(id), 256) AS key", *(f"1L AS {name}" for name in COUNTS))
+
+
+def add_up_wide(counts):
+    return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+
+def test_reading_does_not_broadcast_the_keys_of_large_changes(spark, folder):
+    table = StoredTable(folder, ["key"], buckets=2)
+    with session_settings(spark, BELOW_THE_KEYS):
+        for start in (0, 1000):
+            table.merge(start, wide_batch(spark, start), add_up_wide)
+        with recorded_work(spark) as work:
+            assert rows(table.read().groupBy("n0").count()) == [(1, 2000), (2, 3000)]
+    assert work.plans and not any("BroadcastExchange" in plan for plan in work.plans)

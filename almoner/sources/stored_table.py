@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.operators.joins import fits_broadcast
+from almoner.operators.sharing import fence
 from almoner.sources.locations import Location, OwnFolders
 from almoner.sources.scratch import materialize
 
@@ -108,8 +109,7 @@ class StoredTable:
             self.replace(batch_id, combine(self.read().unionByName(rows)))
         else:
             rows = materialize(rows)
-            touched = self.read_around(rows).join(rows.select(*self._key).distinct(), self._key, "semi")
-            self._commit(batch_id, _CHANGED, combine(rows.unionByName(touched)))
+            self._commit(batch_id, _CHANGED, combine(rows.unionByName(self._touched_by(rows))))
 
     def superseded(self) -> list[Location]:
         """The folders that the table no longer reads, for a retention job to remove.
@@ -130,6 +130,14 @@ class StoredTable:
     def _is_small(self) -> bool:
         return fits_broadcast(self._scan(self._live()))
 
+    def _touched_by(self, batch: DataFrame) -> DataFrame:
+        """The table's rows with the keys of a stored batch."""
+        around, keys = self.read_around(batch), batch.select(*self._key).distinct()
+        if fits_broadcast(batch):
+            return around.join(keys, self._key, "semi")
+        # Without the fence, the join would be repeated for each of the table's pending changes.
+        return fence(around).join(keys.hint("merge"), self._key, "semi")
+
     def _read(self, buckets: list[int] | None = None) -> DataFrame:
         live = self._live()
         if not live:

@@ -150,3 +150,12 @@ def test_reading_does_not_broadcast_the_keys_of_large_changes(spark, folder):
         with recorded_work(spark) as work:
             assert rows(table.read().groupBy("n0").count()) == [(1, 2000), (2, 3000)]
     assert work.plans and not any("BroadcastExchange" in plan for plan in work.plans)
+
+
+def test_merging_does_not_broadcast_the_keys_of_a_large_batch(spark, folder):
+    table = StoredTable(folder, ["key"], buckets=2)
+    with session_settings(spark, BELOW_THE_KEYS), recorded_work(spark) as work:
+        for start in (0, 1000, 2000):
+            table.merge(start, wide_batch(spark, start), add_up_wide)
+    assert rows(table.read().groupBy("n0").count()) == [(1, 2000), (2, 2000), (3, 2000)]
+    assert work.plans and not any("BroadcastExchange" in plan for plan in work.plans)

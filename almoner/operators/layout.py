@@ -1,4 +1,6 @@
-"""How many tasks work on a small table. Neither choice changes a result, and large tables are left as they are."""
+"""How many tasks work on a table. No choice changes a result."""
+
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from almoner.operators.joins import estimated_bytes, fits_broadcast
 
 _WORTH_A_SHUFFLE_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
+# Some 60 MB of narrow rows in a sort or a hash table.
+_ROWS_PER_TASK = 500_000
 
 
 def in_one_task_if_small(stored: DataFrame) -> DataFrame:
@@ -19,3 +23,12 @@ def dealt_out_if_unsplit(table: DataFrame, key: str) -> DataFrame:
     if _WORTH_A_SHUFFLE_BYTES < estimated_bytes(table) < _ROW_GROUP_BYTES and len(table.inputFiles()) == 1:
         return table.repartition(table.sparkSession.sparkContext.defaultParallelism, F.hash(key))
     return table
+
+
+def in_bounded_tasks(table: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """A table of at most ``n_rows`` narrow rows, dealt out by ``key`` for a grouping or window on it.
+
+    More rows make more tasks, not larger ones, whatever the session's number of shuffle partitions.
+    """
+    tasks = max(table.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / _ROWS_PER_TASK))
+    return table.repartition(tasks, *key)

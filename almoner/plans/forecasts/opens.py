@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import lookup
+from almoner.operators.layout import in_bounded_tasks
 from almoner.operators.regression import fit_probability
 from almoner.plans.campaigns.events import OPENED, SENT, has_activity
 from almoner.sources.scratch import materialize
@@ -30,13 +31,17 @@ def mailings(events: DataFrame, campaigns: DataFrame, cutoff: date) -> DataFrame
     topics = campaigns.groupBy("campaign_id").agg(F.min(F.substring_index("tags", ";", 1)).alias("topic"))
     relevant = events.where(has_activity(SENT, OPENED)).where("campaign_id IS NOT NULL AND contact_id IS NOT NULL")
 
-    def first_day(activity: str) -> Column:
-        return F.min(F.when(has_activity(activity), F.to_date("activity_at")))
+    def day_of(activity: str) -> Column:
+        return F.when(has_activity(activity), F.to_date("activity_at"))
 
+    days = lookup(relevant, topics, "campaign_id").select(
+        "campaign_id", "contact_id", "topic", day_of(SENT).alias("sent_on"), day_of(OPENED).alias("opened_on")
+    )
+    # Most mailings have one or two events, so grouping before the shuffle would hold nearly a whole split in memory.
     sent = (
-        lookup(relevant, topics, "campaign_id")
+        in_bounded_tasks(days, events.count(), "campaign_id", "contact_id")
         .groupBy("campaign_id", "contact_id", F.coalesce("topic", F.lit("")).alias("topic"))
-        .agg(first_day(SENT).alias("sent_on"), first_day(OPENED).alias("opened_on"))
+        .agg(F.min("sent_on").alias("sent_on"), F.min("opened_on").alias("opened_on"))
         .where("sent_on IS NOT NULL")
     )
     is_past, opened = F.col("sent_on") < cutoff, F.col("opened_on").isNotNull()
@@ -52,8 +57,9 @@ def open_probabilities(events: DataFrame, campaigns: DataFrame, cutoff: date) ->
     A contact has one row per campaign by then, however many events it has.
     """
     sent = materialize(mailings(events, campaigns, cutoff))
-    overall = sent.selectExpr("(count_if(past_open) + 1) / (count_if(is_past) + 2)").first()[0]
+    n_sent, overall = sent.selectExpr("count(*)", "(count_if(past_open) + 1) / (count_if(is_past) + 2)").first()
     topic_rate = (F.count_if("past_open") + _TOPIC_PRIOR * overall) / (F.count_if("is_past") + _TOPIC_PRIOR)
+    topic_rates = materialize(sent.groupBy("topic").agg(topic_rate.alias("topic_rate")))
 
     def rate_of_others(per: list[str], prior: Column) -> Column:
         opens, n = (
@@ -63,7 +69,7 @@ def open_probabilities(events: DataFrame, campaigns: DataFrame, cutoff: date) ->
         return (opens + _CONTACT_PRIOR * prior) / (n + _CONTACT_PRIOR)
 
     described = materialize(
-        lookup(sent, sent.groupBy("topic").agg(topic_rate.alias("topic_rate")), "topic")
+        in_bounded_tasks(lookup(sent, topic_rates, "topic"), n_sent, "contact_id")
         .withColumn("contact_rate", rate_of_others(["contact_id"], F.lit(overall)))
         .withColumn("contact_topic_rate", rate_of_others(["contact_id", "topic"], F.col("contact_rate")))
     )

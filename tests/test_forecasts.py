@@ -1,12 +1,13 @@
 """The models beat simple rules on a period that they have not seen, and that period does not leak into them."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from almoner.operators import layout
 from almoner.plans.churches.queries import closed_gifts
 from almoner.plans.churches.sql import CLOSED_GIFTS
 from almoner.plans.forecasts import queries
@@ -154,3 +155,16 @@ def test_later_opens_and_counters_do_not_change_open_probabilities(spark, awkwar
     blind = open_probabilities(earlier, campaigns.withColumn("num_opens", F.lit(0)), cutoff).drop("opened")
     assert rows(open_probabilities(events, campaigns, cutoff).drop("opened")) == rows(blind)
     assert all(0 <= chance <= 1 for *_, chance in rows(blind))
+
+
+def test_more_mailings_make_more_tasks_and_the_same_chances(spark, monkeypatch):
+    mailed = [(f"campaign {month}", None, f"contact {n}", month, n) for month in (2, 4, 8) for n in range(400)]
+    sent = [(*key, "Sent", datetime(2024, month, 1)) for *key, month, _ in mailed]
+    opened = [(*key, "Opened", datetime(2024, month, 2)) for *key, month, n in mailed if n % 9 < month]
+    tables = frame(spark, "email_events", sent + opened), frame(spark, "campaigns", [])
+    expected = open_probabilities(*tables, date(2024, 7, 1))
+    tasks = 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(layout, "_ROWS_PER_TASK", len(mailed) / tasks)
+    found = open_probabilities(*tables, date(2024, 7, 1))
+    assert len(found.inputFiles()) > 2 * len(expected.inputFiles()) and found.count() == 400
+    assert_same(found, expected)
